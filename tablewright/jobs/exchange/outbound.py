@@ -10,6 +10,7 @@ from tablewright.frames import union_all
 from tablewright.functions.numbers import total
 from tablewright.functions.time import period_date
 from tablewright.jobs.raw import RawTables
+from tablewright.jobs.registry import job
 from tablewright.jobs.shared import scratch_store
 from tablewright.plans.publish import full_refresh
 from tablewright.session import scratch_folder
@@ -40,6 +41,7 @@ def publish_orders_by_month(raw: RawTables, store: Store) -> DataFrame:
     return full_refresh(store, "orders", orders, partition_by="order_month", cluster_by=["customer_id", "order_id"])
 
 
+@job
 def partitioned_table_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, customers and revenue per month and site, read from the partitioned table."""
     stored = publish_orders_by_month(RawTables(spark, data_dir), scratch_store(spark, "orders-by-month"))
@@ -56,6 +58,7 @@ def refresh_open_orders(raw: RawTables, table: str) -> DataFrame:
     return refresh_managed(table, open_orders, OPEN_ORDERS)
 
 
+@job
 def managed_table_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog table of open orders, first built at the start of April and then refreshed in full."""
     database = f"operations_{uuid.uuid4().hex}"
@@ -70,6 +73,7 @@ def export_orders(raw: RawTables, store: Store) -> dict[str, str]:
     return export(store, "orders", orders, ORDER_PORTS)
 
 
+@job
 def export_output_ports(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a consumer of each port reads after an export."""
     store = scratch_store(spark, "order-ports")

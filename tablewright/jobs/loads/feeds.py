@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.jobs.raw import RawTables, in_loads
+from tablewright.jobs.registry import job
 from tablewright.jobs.shared import scratch_store
 from tablewright.plans.history import HistoryTable
 from tablewright.plans.keyed import KeyedTable
@@ -21,6 +22,7 @@ def merge_orders(load: RawTables, store: Store, batch_no: int) -> KeyedTable:
     return table
 
 
+@job
 def orders_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current row per order, after merging the feed load by load."""
     store = scratch_store(spark, "current-orders")
@@ -37,6 +39,7 @@ def load_customer_history(load: RawTables, store: Store) -> HistoryTable:
     return table
 
 
+@job
 def customer_history_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type-2 customer history after all loads. Versions that arrived behind a later one are left out."""
     store = scratch_store(spark, "customer-history")
@@ -53,6 +56,7 @@ def load_subscription_history(load: RawTables, store: Store) -> HistoryTable:
     return table
 
 
+@job
 def subscription_history_by_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type-2 subscription history after one run per quarter. An account that disappears is closed."""
     store = scratch_store(spark, "subscription-history")

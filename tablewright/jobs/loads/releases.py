@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tablewright.frames import conform, small_frame, union_all
 from tablewright.functions.time import period_date, period_start
 from tablewright.jobs.raw import RawTables, in_loads
+from tablewright.jobs.registry import job
 from tablewright.jobs.shared import order_totals, scratch_store
 from tablewright.plans.environments import Environment
 from tablewright.plans.publish import offer_in_turn
@@ -22,6 +23,7 @@ OUTCOME = "CASE succeeded WHEN true THEN 'success' WHEN false THEN 'failure' ELS
 SUCCEEDED = "CASE outcome WHEN 'success' THEN true WHEN 'failure' THEN false END"
 
 
+@job
 def audited_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offer each month of subscriptions as the published table: its verdict, and what readers then saw."""
     candidates = RawTables(spark, data_dir).table("raw_subscriptions")
@@ -57,6 +59,7 @@ def customer_months(orders: DataFrame, customers: DataFrame) -> DataFrame:
     return totals.join(customers, "customer_id", "left_semi")
 
 
+@job
 def dev_to_prod_promotion(spark: SparkSession, data_dir: str) -> DataFrame:
     """What changes when national accounts come into a model and cancelled orders go out; then promote it."""
     raw, grain = RawTables(spark, data_dir), ["customer_id", "order_month"]
@@ -79,6 +82,7 @@ def dev_to_prod_promotion(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def schema_version_rollout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Installs as readers of the old and of the new schema see them, after a change of version in April."""
     before, after = in_loads(spark, data_dir, cutoffs=(datetime(2024, 4, 1),))

@@ -10,6 +10,7 @@ from tablewright.functions.expressions import classify
 from tablewright.functions.numbers import total
 from tablewright.functions.time import instant, period_start
 from tablewright.jobs.raw import BUSINESS_START, REPORTING_TIME, RawTables
+from tablewright.jobs.registry import job
 from tablewright.jobs.shared import invoiced_amounts, order_totals, scratch_store
 from tablewright.operators.periods import calendar
 from tablewright.plans.time_range import TimeRangeTable
@@ -53,6 +54,7 @@ def restate_daily_revenue(store: Store, data_dir: str, first_day: date, last_day
     daily_revenue_table(store).replace(model, [days])
 
 
+@job
 def daily_revenue_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily revenue after scheduled runs in March, May and July, each resuming from the stored table."""
     store = scratch_store(spark, "daily-revenue")
@@ -62,6 +64,7 @@ def daily_revenue_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_revenue_table(store).read()
 
 
+@job
 def daily_revenue_restate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily revenue backfilled at the start of April, with five weeks restated to take in late corrections."""
     store, first_day, last_day = scratch_store(spark, "daily-revenue"), date(2024, 3, 10), date(2024, 4, 14)
@@ -89,6 +92,7 @@ def run_settled_revenue(store: Store, data_dir: str, run_at: datetime) -> None:
     table.replace(days.withColumn("run_at", instant(run_at)), ready)
 
 
+@job
 def signal_gated_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every day of the half year after runs in April and July: processed with its figures, or still waiting."""
     store = scratch_store(spark, "settled-revenue")

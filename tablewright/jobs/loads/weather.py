@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tablewright.frames import conform, union_all
 from tablewright.jobs.raw import RawTables
+from tablewright.jobs.registry import job
 from tablewright.jobs.shared import scratch_store
 from tablewright.operators.asof import join_as_of
 from tablewright.plans.deferred import DeferringTable
@@ -39,6 +40,7 @@ def run_weather_enrichment(
     return table
 
 
+@job
 def weather_enriched_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order's outcome after a run with the readings loaded by May, and a recheck with all of them."""
     raw, store = RawTables(spark, data_dir), scratch_store(spark, "order-weather")

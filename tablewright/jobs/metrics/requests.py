@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.jobs.metrics import models
 from tablewright.jobs.raw import RawTables
+from tablewright.jobs.registry import job
 from tablewright.jobs.shared import scratch_store
 from tablewright.plans.publish import full_refresh
 from tablewright.semantic import Periods, Rollup, SemanticLayer
 
 
+@job
 def order_measures_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order measures of all ten types, by customer tier."""
     raw = RawTables(spark, data_dir)
@@ -27,6 +29,7 @@ def order_measures_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     return SemanticLayer(models.orders_model(raw), models.customers_model(raw)).query(measures, ["customer_tier"])
 
 
+@job
 def filtered_order_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures that each have their own row filters, side by side per week and site."""
     raw = RawTables(spark, data_dir)
@@ -36,6 +39,7 @@ def filtered_order_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     return weekly.withColumnRenamed("period_start", "order_week")
 
 
+@job
 def segment_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers, orders and revenue of the online and retail channels, per customer segment and region."""
     raw = RawTables(spark, data_dir)
@@ -47,6 +51,7 @@ def segment_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def revenue_by_line_product_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole orders by the product types on their lines. An order counts once in each of its types."""
     raw = RawTables(spark, data_dir)
@@ -54,6 +59,7 @@ def revenue_by_line_product_type(spark: SparkSession, data_dir: str) -> DataFram
     return layer.query(["total_orders", "total_revenue", "avg_order_value"], ["line_products.product_type", "site"])
 
 
+@job
 def cross_model_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """One measure each from customers, orders, lines and quotes, by the customer's region and channel."""
     raw = RawTables(spark, data_dir)
@@ -63,6 +69,7 @@ def cross_model_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     return layer.query(["customer_count", "total_revenue", "total_units", "total_quotes"], ["region", "channel"])
 
 
+@job
 def formatted_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines per price and discount, with both shown as currency and percent beside their raw values."""
     layer = SemanticLayer(models.lines_model(RawTables(spark, data_dir)))
@@ -70,6 +77,7 @@ def formatted_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.withColumnsRenamed({"unit_price_label": "price_label", "discount_rate_label": "discount_label"})
 
 
+@job
 def aggregate_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarterly order measures by product type, answered from a stored aggregate by day, site and product."""
     raw = RawTables(spark, data_dir)
@@ -83,6 +91,7 @@ def aggregate_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def active_devices_rollup_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct devices per region and week, month and quarter, estimated from stored daily sketches."""
     reports = models.device_reports_model(RawTables(spark, data_dir))

@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from tablewright.functions.time import GRANULARITIES, period_date
 from tablewright.jobs.metrics import models
 from tablewright.jobs.raw import RawTables
+from tablewright.jobs.registry import job
 from tablewright.operators.staging import earliest
 from tablewright.semantic import Periods, SemanticLayer
 
 
+@job
 def revenue_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue and orders by customer tier and region."""
     raw = RawTables(spark, data_dir)
@@ -18,12 +20,14 @@ def revenue_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.withColumnRenamed("total_orders", "order_count")
 
 
+@job
 def revenue_at_each_granularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, buyers and revenue as series by hour, day, week, month, quarter and year, in one pass."""
     layer = SemanticLayer(models.orders_model(RawTables(spark, data_dir)))
     return layer.query(["total_orders", "buyer_count", "total_revenue"], periods=Periods("order_date", GRANULARITIES))
 
 
+@job
 def installation_failure_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly share of finished installs that failed, by release and device type."""
     layer, counts = SemanticLayer(models.installs_model(RawTables(spark, data_dir))), ["failed_installs", "finished_installs"]
@@ -31,12 +35,14 @@ def installation_failure_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.select("period_start", "release_version", "device_type", *counts, "failure_rate")
 
 
+@job
 def signups_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly signups by the channel through which each customer was first recorded."""
     first_versions = earliest(RawTables(spark, data_dir).table("raw_customers"), ["customer_id"], ["updated_at"])
     return SemanticLayer(models.signups_model(first_versions)).metric(models.SIGNUPS_BY_CHANNEL)
 
 
+@job
 def stock_flow_ratio_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """A flow, opening and closing stocks and a ratio of stocks, per week and plan."""
     days = RawTables(spark, data_dir).once("raw_subscriptions", "plan_type", "mrr")
@@ -67,6 +73,7 @@ def monthly_renewals(snapshots: DataFrame) -> DataFrame:
     )
 
 
+@job
 def churn_rate_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly subscription churn and the recurring revenue lost, by plan and customer tier."""
     raw = RawTables(spark, data_dir)

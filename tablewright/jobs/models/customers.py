@@ -7,6 +7,7 @@ from tablewright.frames import conform
 from tablewright.functions.expressions import holds
 from tablewright.functions.text import ascii_lower
 from tablewright.jobs.raw import RawTables
+from tablewright.jobs.registry import job
 from tablewright.jobs.shared import order_totals
 from tablewright.operators.hierarchy import find_roots
 from tablewright.operators.joins import enrich, flag_related
@@ -20,6 +21,7 @@ from tablewright.sources.store import Store
 SCORED_BY = {"recency_score": "last_order_at", "frequency_score": "order_count", "revenue_score": "total_revenue"}
 
 
+@job
 def model_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """A look at the customer totals model without storing it: its ten rows of highest revenue."""
     totals = order_totals(RawTables(spark, data_dir).orders().dropna(subset="customer_id"), "customer_id")
@@ -27,6 +29,7 @@ def model_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return top.select("customer_id", "row_no", "order_count", "total_revenue", "last_order_at")
 
 
+@job
 def customer_order_population(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each customer has orders and subscriptions, and whether the source's own order flag is right."""
     raw = RawTables(spark, data_dir)
@@ -36,6 +39,7 @@ def customer_order_population(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.select("customer_id", "has_ordered", "has_subscription", "order_flag", agrees)
 
 
+@job
 def customer_ntile_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score all buyers from 1 to 5 by exact quintiles of recency, frequency and revenue."""
     orders = RawTables(spark, data_dir).orders().dropna(subset=["customer_id", "order_date"])
@@ -46,6 +50,7 @@ def customer_ntile_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("customer_id", *SCORED_BY.values(), *SCORED_BY)
 
 
+@job
 def account_family_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's top account, through any number of owners, and the revenue of that whole family."""
     raw = RawTables(spark, data_dir)

@@ -8,6 +8,7 @@ from tablewright.functions.expressions import classify
 from tablewright.functions.numbers import exact_ratio, total
 from tablewright.functions.time import period_date, seconds_between
 from tablewright.jobs.raw import RawTables
+from tablewright.jobs.registry import job
 from tablewright.operators import windows
 from tablewright.operators.balances import with_limited_balance
 from tablewright.operators.bands import with_band
@@ -26,6 +27,7 @@ def _along_customer(raw: RawTables, **functions: windows.WindowFunction) -> Data
     return windows.over_ordered(_sequenced(raw.orders()), ["customer_id"], IN_SEQUENCE, functions, like=feed)
 
 
+@job
 def order_amount_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's size band, by the thresholds kept in `score_bands`."""
     raw = RawTables(spark, data_dir)
@@ -33,6 +35,7 @@ def order_amount_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_band(raw.orders().select("order_id", "amount"), "amount", bands, label="band", priority="band_id")
 
 
+@job
 def customer_order_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order beside its customer's previous, next, first and last orders."""
     orders = _along_customer(
@@ -50,6 +53,7 @@ def customer_order_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def customer_running_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order with its customer's running total, revenue over 30 calendar days and mean of five orders."""
     raw, day_no = RawTables(spark, data_dir), F.unix_date(period_date("order_date"))
@@ -71,6 +75,7 @@ def customer_running_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def credit_hold_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approve or hold each order against the credit that its customer has left in the month.
 

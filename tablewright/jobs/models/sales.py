@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.time import period_start
 from tablewright.jobs.raw import RawTables
+from tablewright.jobs.registry import job
 from tablewright.jobs.shared import order_totals
 from tablewright.operators.asof import join_as_of
 from tablewright.operators.joins import enrich
@@ -45,6 +46,7 @@ WINDOW ties AS (PARTITION BY t.order_month, t.product_type, t.units ORDER BY t.p
 """
 
 
+@job
 def product_rank_sql_model(spark: SparkSession, data_dir: str, min_quantity: int = 1) -> DataFrame:
     """Products ranked by units sold within each month and product type, by a model written as SQL."""
     raw = RawTables(spark, data_dir)
@@ -58,6 +60,7 @@ def product_rank_sql_model(spark: SparkSession, data_dir: str, min_quantity: int
     )
 
 
+@job
 def revenue_by_tier_at_order_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue by the tier that the customer held when ordering, next to the tier held now."""
     raw = RawTables(spark, data_dir)

@@ -11,6 +11,7 @@ from tablewright.functions.keys import hashed_key
 from tablewright.functions.text import ascii_lower, clean_text
 from tablewright.functions.time import delay_class, period_date
 from tablewright.jobs.raw import RawTables
+from tablewright.jobs.registry import job
 from tablewright.jobs.shared import LINE_VALUE, enriched_orders
 from tablewright.operators.joins import enrich
 from tablewright.sources.catalog import read_view, register_view
@@ -23,6 +24,7 @@ ARRIVAL_RULES = {
 }
 
 
+@job
 def orders_enriched_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the view `stg_orders_enriched`, orders with their customer and product, and read through it."""
     raw = RawTables(spark, data_dir)
@@ -35,6 +37,7 @@ def orders_enriched_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_view(spark, "stg_orders_enriched")
 
 
+@job
 def stage_clean_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current row per customer with tidy text, a signup timestamp and the number of versions seen."""
     raw = RawTables(spark, data_dir)
@@ -53,6 +56,7 @@ def net_lines(lines: DataFrame) -> DataFrame:
     return lines.filter("quantity > 0 AND unit_price IS NOT NULL").withColumn("net", F.round(F.expr(LINE_VALUE), 2))
 
 
+@job
 def embedded_shared_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Net revenue by product type and by site: two models that embed `net_lines`, which is stored nowhere."""
     raw = RawTables(spark, data_dir)
@@ -70,6 +74,7 @@ def embedded_shared_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return by_product_type.unionByName(net_revenue_by(raw.orders(), "order_id", "site"))
 
 
+@job
 def hashed_grain_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """One stable identifier for each device, release and day, with the attempts it stands for."""
     attempts = RawTables(spark, data_dir).once("raw_installs", "device_id", "release_version", "install_date")
@@ -78,6 +83,7 @@ def hashed_grain_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.select(*grain, hashed_key(*grain).alias("grain_key"), F.col("count").alias("attempt_count"))
 
 
+@job
 def shared_rule_macro(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late the rows of three feeds arrive, by one rule that each feed gives its own columns and limits."""
     raw = RawTables(spark, data_dir)

@@ -9,6 +9,7 @@ from tablewright.frames import conform
 from tablewright.functions.time import instant
 from tablewright.jobs.pricing import willingness
 from tablewright.jobs.raw import RawTables
+from tablewright.jobs.registry import job
 from tablewright.jobs.shared import scratch_store
 from tablewright.plans.publish import full_refresh
 from tablewright.quality import audits
@@ -32,6 +33,7 @@ def publish_quote_scores(raw: RawTables, store: Store, cutoff: datetime) -> Data
     return full_refresh(store, "wtp_scores", scores, blocking)
 
 
+@job
 def wtp_score_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that each quote since June is accepted, learned from the quotes before."""
     return publish_quote_scores(RawTables(spark, data_dir), scratch_store(spark, "pricing"), datetime(2024, 6, 1))
@@ -78,6 +80,7 @@ def publish_recommendations(raw: RawTables, store: Store) -> DataFrame:
     return full_refresh(store, "recommended_prices", recommendations, [*audits.grain("customer_id", "product_id"), sound])
 
 
+@job
 def pricing_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recommended price per customer and product, from a model trained on all decided quotes."""
     raw, store = RawTables(spark, data_dir), scratch_store(spark, "pricing")

@@ -7,6 +7,7 @@ from tablewright.frames import conform
 from tablewright.functions.numbers import total
 from tablewright.jobs.metrics.models import subscriptions_model
 from tablewright.jobs.raw import RawTables
+from tablewright.jobs.registry import job
 from tablewright.jobs.shared import order_totals, scratch_store
 from tablewright.plans.publish import full_refresh
 from tablewright.plans.resumable import Step, build_missing
@@ -21,6 +22,7 @@ def publish_subscription_days(raw: RawTables, store: Store) -> DataFrame:
     return full_refresh(store, "subscription_days", days, audits.grain("account_id", "snapshot_date"))
 
 
+@job
 def subscription_revenue_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly and annual recurring revenue by plan, as levels on each month's last snapshot."""
     published = publish_subscription_days(RawTables(spark, data_dir), scratch_store(spark, "subscription-revenue"))
@@ -73,6 +75,7 @@ def account_overview_steps(raw: RawTables, store: Store) -> list[Step]:
     return [*aggregates, Step("account_overview", overview, audits.grain("customer_id"))]
 
 
+@job
 def account_overview_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's orders, subscriptions and quotes, from a run that stops after one table and is restarted."""
     raw, store = RawTables(spark, data_dir), scratch_store(spark, "account-overview")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.numbers import exact_ratio
 from tablewright.functions.time import period_start
 from tablewright.jobs.raw import RawTables
+from tablewright.jobs.registry import job
 from tablewright.jobs.shared import scratch_store
 from tablewright.plans.publish import publish
 from tablewright.quality import audits
@@ -44,6 +45,7 @@ def publish_release_health(raw: RawTables, store: Store) -> DataFrame:
     return store.read("release_health")
 
 
+@job
 def release_health_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published success rate per device, release and day; see `publish_release_health`."""
     return publish_release_health(RawTables(spark, data_dir), scratch_store(spark, "release-health"))

@@ -10,6 +10,7 @@ from tablewright.functions.keys import hashed_key, padded_key, padded_key_fault
 from tablewright.functions.numbers import exact_ratio, total
 from tablewright.functions.time import period_date, period_start
 from tablewright.jobs.raw import SCHEMAS, RawTables
+from tablewright.jobs.registry import job
 from tablewright.jobs.shared import LINE_VALUE, REPORTED_CUSTOMER, enriched_orders, order_totals, scratch_store
 from tablewright.operators.joins import enrich
 from tablewright.operators.staging import latest
@@ -100,6 +101,7 @@ def publish_site_customers(raw: RawTables, store: Store) -> DataFrame:
     return store.read("site_customers")
 
 
+@job
 def site_customer_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published businesses with their order totals; see `publish_site_customers`."""
     return publish_site_customers(RawTables(spark, data_dir), scratch_store(spark, "site-customers"))
@@ -151,6 +153,7 @@ def publish_sales_star(raw: RawTables, store: Store) -> None:
     publish(store, builds, blocking)
 
 
+@job
 def sales_star_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order line, read back through the published star; see `publish_sales_star`."""
     store = scratch_store(spark, "sales-star")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tablewright.frames import conform, union_all
 from tablewright.functions.time import period_date
 from tablewright.jobs.raw import RawTables
+from tablewright.jobs.registry import job
 from tablewright.operators import profiling
 
 INSTALL_GRAINS = (
@@ -32,6 +33,7 @@ def _profiles(raw: RawTables, tables: Iterable[str], exact: bool) -> DataFrame:
     )
 
 
+@job
 def source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact null and distinct counts, and latest times, of every column of orders, customers and products."""
     return conform(
@@ -41,6 +43,7 @@ def source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def source_profile_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """A cheap profile of the largest tables: exact null counts and estimated distinct counts."""
     tables = ["raw_order_lines", "raw_installs", "raw_subscriptions"]
@@ -49,6 +52,7 @@ def source_profile_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def profile_top_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most frequent values in columns of install reports, which reveal skew and stray spellings."""
     columns = ["device_id", "device_type", "region", "release_version", "succeeded"]
@@ -56,6 +60,7 @@ def profile_top_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return top.select("column_name", "value_rank", "value_text", "row_count", "share")
 
 
+@job
 def profile_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order amounts, unit prices and install durations in 20 bins of equal width."""
     raw = RawTables(spark, data_dir)
@@ -68,6 +73,7 @@ def profile_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def profile_grain_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which of the `INSTALL_GRAINS` identify an install attempt."""
     attempts = RawTables(spark, data_dir).once("raw_installs", "device_id", "release_version", "install_date")
@@ -88,11 +94,13 @@ def _rated_joins(raw: RawTables, joins: Iterable[tuple[str, str, str]]) -> DataF
     )
 
 
+@job
 def profile_join_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The match rate, fan-out and size of the `PROPOSED_JOINS`, none of which is carried out."""
     return _rated_joins(RawTables(spark, data_dir), PROPOSED_JOINS)
 
 
+@job
 def suggest_check_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bounds for checks on amounts, prices and durations, taken from the data's own quantiles."""
     raw, quantiles = RawTables(spark, data_dir), {"lower_bound": 0.01, "median_value": 0.5, "upper_bound": 0.99}

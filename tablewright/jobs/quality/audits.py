@@ -9,6 +9,7 @@ from tablewright.frames import conform
 from tablewright.functions.numbers import total
 from tablewright.functions.time import period_date
 from tablewright.jobs.raw import RawTables
+from tablewright.jobs.registry import job
 from tablewright.jobs.shared import order_totals
 from tablewright.operators.compare import compare_rows, diff_summary
 from tablewright.operators.joins import enrich
@@ -23,24 +24,28 @@ ORDER_CRITERIA = {
 OVER_REFUNDED = "SELECT * FROM {this_model} WHERE refunded > invoiced"
 
 
+@job
 def audit_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current orders that lack a customer, site, date or amount."""
     audit = audits.not_null("customer_id", "site", "order_date", "amount")
     return audit.violations(RawTables(spark, data_dir).orders()).select("order_id", "null_columns")
 
 
+@job
 def audit_unique_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Email addresses that more than one customer currently holds."""
     audit = audits.unique_values("email", details={"first_customer_id": "min(customer_id)"})
     return audit.violations(RawTables(spark, data_dir).customers()).withColumnRenamed("row_count", "customer_count")
 
 
+@job
 def audit_unique_grain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Combinations of device, release and day that more than one install report holds."""
     reports = RawTables(spark, data_dir).table("raw_installs").withColumn("install_day", period_date("install_date"))
     return audits.unique_combination("device_id", "release_version", "install_day").violations(reports)
 
 
+@job
 def audit_accepted_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discounts, quantities and prices of order lines that are out of range.
 
@@ -53,12 +58,14 @@ def audit_accepted_range(spark: SparkSession, data_dir: str) -> DataFrame:
     ).distinct()
 
 
+@job
 def audit_forall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Versions of orders, old ones included, that break one of the `ORDER_CRITERIA`."""
     broken = audits.forall(ORDER_CRITERIA).violations(RawTables(spark, data_dir).table("raw_orders"))
     return broken.select("order_id", "updated_at", "criterion").distinct()
 
 
+@job
 def audit_custom_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders that were refunded by more than was invoiced, found by an audit written as SQL."""
     entries = RawTables(spark, data_dir).table("ledger_entries").dropna(subset="order_id")
@@ -73,6 +80,7 @@ def audit_custom_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def audit_revenue_matches_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days on which a model that inner-joins customers has lost orders or revenue that its source has."""
     raw = RawTables(spark, data_dir)
@@ -88,6 +96,7 @@ def audit_revenue_matches_source(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
+@job
 def expected_rows_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fulfilled orders tested against the invoices that they should equal, on order and amount alone."""
     raw = RawTables(spark, data_dir)
@@ -96,6 +105,7 @@ def expected_rows_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_rows(fulfilled, invoices, ["order_id", "amount"])
 
 
+@job
 def table_diff_by_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the table of customers who are not closed has changed since the start of April, per column."""
     old, new = (

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tablewright.frames import conform, union_all
 from tablewright.functions.time import instant, period_date, period_start
 from tablewright.jobs.raw import ARRIVAL_COLUMNS, BUSINESS_START, REPORTING_TIME, ROW_KEYS, RawTables
+from tablewright.jobs.registry import job
 from tablewright.jobs.shared import LINE_VALUE, invoiced_amounts, scratch_store
 from tablewright.operators.joins import orphan_keys
 from tablewright.operators.periods import calendar
@@ -58,12 +59,14 @@ def monitor_orders(raw: RawTables, store: Store, run_at: datetime) -> DataFrame:
     return record_results(store, "order_check_history", union_all(results, fill_missing=True), run_at)
 
 
+@job
 def orders_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The state of orders in each quality dimension, as read back from the stored history."""
     results = monitor_orders(RawTables(spark, data_dir), scratch_store(spark, "order-checks"), REPORTING_TIME)
     return results.select("dimension", "observed", "check_status", "severity")
 
 
+@job
 def check_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day by day, the share of orders in which each important column is filled."""
     orders = RawTables(spark, data_dir).orders().withColumn("order_day", period_date("order_date"))
@@ -81,6 +84,7 @@ def check_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def check_validity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per release, the share of install reports with a known device type, a plausible time and a duration."""
     columns = ["release_version", "device_type", "install_date", "received_at", "succeeded", "duration_ms"]
@@ -105,6 +109,7 @@ def check_validity(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def check_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per site, the share of invoiced orders whose amount is within a cent of the trusted ledger's."""
     raw = RawTables(spark, data_dir)
@@ -120,6 +125,7 @@ def check_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def check_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Week by week, the share of orders whose amount is within a cent of the total of their lines."""
     raw, value = RawTables(spark, data_dir), F.expr(LINE_VALUE)
@@ -134,6 +140,7 @@ def check_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def check_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed and month of arrival, distinct keys as a share of the rows delivered."""
     raw, results = RawTables(spark, data_dir), []
@@ -151,6 +158,7 @@ def check_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def check_timeliness(spark: SparkSession, data_dir: str, as_of: datetime = REPORTING_TIME) -> DataFrame:
     """The age of each site's newest order at a given time, which shows the feeds that have gone stale."""
     gauge = checks.age_of_newest("order_date", as_of, details={"last_loaded_at": "max(loaded_at)"})
@@ -160,6 +168,7 @@ def check_timeliness(spark: SparkSession, data_dir: str, as_of: datetime = REPOR
     )
 
 
+@job
 def check_conformity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of customers' emails, sites, numbers and flags that have their required format."""
     rules = [
@@ -182,6 +191,7 @@ def check_conformity(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def check_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month and region, the share of active customers, signed up before it, who ordered in it."""
     raw = RawTables(spark, data_dir)
@@ -203,6 +213,7 @@ def check_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def check_referential(spark: SparkSession, data_dir: str) -> DataFrame:
     """Foreign keys that have no parent, across the five declared relationships."""
     raw = RawTables(spark, data_dir)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tablewright.frames import conform, union_all
 from tablewright.functions.time import period_date, period_start
 from tablewright.jobs.raw import BUSINESS_START, REPORTING_TIME, RawTables
+from tablewright.jobs.registry import job
 from tablewright.operators.periods import missing_periods
 from tablewright.quality import monitors
 from tablewright.quality.checks import Rule, above, below, filled, meeting, run_checks
@@ -16,6 +17,7 @@ from tablewright.quality.checks import Rule, above, below, filled, meeting, run_
 AMOUNT_BIN = "CASE WHEN amount < 0 THEN -1 WHEN amount >= 1000 THEN 10 ELSE amount DIV 100 END"
 
 
+@job
 def check_volume_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's order count against the day before, failing on a drop of 40% or more."""
     days = monitors.volume_change(RawTables(spark, data_dir).orders(), "order_date", "day", max_drop=0.4)
@@ -25,6 +27,7 @@ def check_volume_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def check_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each site's daily revenue lies from that of its own last four weeks."""
     orders = RawTables(spark, data_dir).orders().dropna(subset="site")
@@ -36,6 +39,7 @@ def check_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def check_distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each month's amounts, sites and statuses have shifted from those of the first month."""
     bins = {"amount": AMOUNT_BIN, "site": "site", "status": "status"}
@@ -47,6 +51,7 @@ def check_distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def slo_attainment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per site and month, on how many days orders arrived by 06:00 the next day and had their amounts."""
     orders = (
@@ -71,6 +76,7 @@ def slo_attainment(spark: SparkSession, data_dir: str) -> DataFrame:
     return months.withColumnsRenamed({"judged": "days_judged", "met": "days_met"})
 
 
+@job
 def missing_intervals(spark: SparkSession, data_dir: str, as_of: datetime = REPORTING_TIME) -> DataFrame:
     """The elapsed days or hours for which a feed still has no rows: the work list for a backfill."""
     raw = RawTables(spark, data_dir)
