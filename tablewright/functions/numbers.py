@@ -1,7 +1,5 @@
 """Ratios that are reproducible to the last digit, and mergeable distinct counts."""
 
-from decimal import Decimal
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,19 +9,21 @@ from tablewright.functions.expressions import Expression, as_column
 # 2**14 registers: a standard error of 0.8% in at most 16 KiB per sketch.
 SKETCH_BITS = 14
 
+_WIDE = "decimal(38,6)"
+_QUOTIENT_SCALE = 6
+
 
 def exact_ratio(numerator: Expression, denominator: Expression, scale: int = 4) -> Column:
-    """Divide integers or decimals, rounding half away from zero; null for a zero denominator.
+    """Divide numbers of up to six decimals, rounding half away from zero; null for a zero denominator.
 
-    Spark rounds a decimal quotient to as few as six places, and rounding that again can land on the
-    wrong side of a half. Taking off the remainder first leaves a quotient that needs no rounding.
+    Spark rounds the quotient of two wide decimals to six places, and rounding that again can land on
+    the wrong side of a half. So the point is shifted until Spark's own rounding is the one wanted.
     """
-    if not 0 <= scale <= 5:
-        raise DeclarationError("an exact ratio has from 0 to 5 decimal places")
-    numerator, denominator = as_column(numerator), as_column(denominator)
-    step = denominator * F.lit(Decimal(1).scaleb(-scale - 1))
-    quotient = F.try_divide(numerator - F.try_mod(numerator, step), denominator)
-    return F.round(quotient, scale).cast(f"decimal(28,{scale})")
+    if not 0 <= scale <= _QUOTIENT_SCALE:
+        raise DeclarationError(f"an exact ratio has from 0 to {_QUOTIENT_SCALE} decimal places")
+    shift = 10 ** (_QUOTIENT_SCALE - scale)
+    quotient = F.try_divide(as_column(numerator).cast(_WIDE), as_column(denominator).cast(_WIDE) * shift)
+    return (quotient * shift).cast(f"decimal(28,{scale})")
 
 
 def share(part: Expression, whole: Expression) -> Column:

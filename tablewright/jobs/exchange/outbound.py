@@ -35,6 +35,7 @@ OPEN_ORDERS = Documentation(
 )
 
 
+@job
 def publish_orders_by_month(raw: RawTables, store: Store) -> DataFrame:
     """Publish current orders so that a reader skips other months by folder and other customers by file."""
     orders = raw.orders().withColumn("order_month", period_date("order_date", "month"))
@@ -52,6 +53,7 @@ def partitioned_table_write(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def refresh_open_orders(raw: RawTables, table: str) -> DataFrame:
     """Rebuild the documented catalog table of open orders."""
     open_orders = raw.orders().filter("status IN ('placed', 'shipped')").select(*OPEN_ORDERS.columns)
@@ -67,6 +69,7 @@ def managed_table_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh_open_orders(RawTables(spark, data_dir), f"{database}.open_orders")
 
 
+@job
 def export_orders(raw: RawTables, store: Store) -> dict[str, str]:
     """Deliver current orders through every port. An empty note becomes null, as CSV cannot tell them apart."""
     orders = raw.orders().select("order_id", "order_date", "amount", F.nullif("note", F.lit("")).alias("note"))

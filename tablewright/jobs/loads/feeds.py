@@ -15,6 +15,7 @@ from tablewright.sources.store import Store
 CUSTOMER_ATTRIBUTES = ("customer_tier", "region", "status", "channel")
 
 
+@job
 def merge_orders(load: RawTables, store: Store, batch_no: int) -> KeyedTable:
     """Merge one load of the order feed into `current_orders`, marking the rows it wins with `batch_no`."""
     table = KeyedTable(store, "current_orders", ["order_id"], "updated_at")
@@ -31,6 +32,7 @@ def orders_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+@job
 def load_customer_history(load: RawTables, store: Store) -> HistoryTable:
     """Continue `customer_history` with one load of the customer feed."""
     table = HistoryTable(store, "customer_history", ["customer_id"])
@@ -48,6 +50,7 @@ def customer_history_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().select("customer_id", "valid_from", "valid_to", *CUSTOMER_ATTRIBUTES)
 
 
+@job
 def load_subscription_history(load: RawTables, store: Store) -> HistoryTable:
     """Continue `subscription_history` with the load's snapshots. Plan and revenue are tracked; seats are not."""
     table = HistoryTable(store, "subscription_history", ["account_id"])

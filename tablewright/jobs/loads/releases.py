@@ -5,7 +5,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.frames import conform, small_frame, union_all
+from tablewright.errors import SchemaMismatch
+from tablewright.frames import conform
 from tablewright.functions.time import period_date, period_start
 from tablewright.jobs.raw import RawTables, in_loads
 from tablewright.jobs.registry import job
@@ -39,14 +40,8 @@ def audited_publish(spark: SparkSession, data_dir: str) -> DataFrame:
             audits.number_of_rows(MIN_MONTHLY_SUBSCRIPTION_ROWS),
         ],
     )
-    seen = [
-        live.agg(F.lit(month).alias("month_start"), F.max("month_start").alias("live_month"), F.count("*").alias("live_rows"))
-        for month, live in offers.live_after.items()
-    ]
-    none_seen = small_frame(spark, [], "month_start date, live_month date, live_rows bigint")
-    report = offers.verdicts.join(union_all([none_seen, *seen]), "month_start", "left")
     return conform(
-        report.fillna(0, "live_rows").withColumnRenamed("passed", "published"),
+        offers.withColumnsRenamed({"passed": "published", "live_candidate": "live_month"}),
         "month_start date, row_count bigint, null_rows bigint, range_rows bigint, duplicate_keys bigint, "
         "published boolean, live_month date, live_rows bigint",
     )
@@ -84,15 +79,22 @@ def dev_to_prod_promotion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def schema_version_rollout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Installs as readers of the old and of the new schema see them, after a change of version in April."""
+    """Installs as readers of the old and of the new schema see them, after a change of version in April.
+
+    The second quarter arrives in the new shape. It is refused until that version has been declared.
+    """
     before, after = in_loads(spark, data_dir, cutoffs=(datetime(2024, 4, 1),))
     table = VersionedTable(scratch_store(spark, "install-outcomes"), "install_outcomes")
-
-    table.declare(INSTALLS_V1)
+    table.declare(1, INSTALLS_V1)
     table.load(before.once("raw_installs", "release_version", "succeeded"), batch_id="first quarter")
-    table.declare(INSTALLS_V2, upgrade={"outcome": OUTCOME}, downgrade={"succeeded": SUCCEEDED})
+
     later = after.once("raw_installs", "release_version", "region", "succeeded")
-    table.load(later.withColumn("outcome", F.expr(OUTCOME)).drop("succeeded"), batch_id="second quarter")
+    later = later.withColumn("outcome", F.expr(OUTCOME)).drop("succeeded")
+    try:
+        table.load(later, batch_id="second quarter")
+    except SchemaMismatch:
+        table.declare(2, INSTALLS_V2, upgrade={"outcome": OUTCOME}, downgrade={"succeeded": SUCCEEDED})
+        table.load(later, batch_id="second quarter")
 
     table.register_views()
     old_view = spark.table(table.version_name(1)).select("install_id", "succeeded")

@@ -1,6 +1,11 @@
-"""Daily revenue, maintained by time range: on a schedule, by restatement and behind a signal."""
+"""Daily revenue, maintained by time range: on a schedule, by restatement and behind a signal.
 
+A run reads only the part of the order feed that can bear on the days it loads; see `RawTables.orders`.
+"""
+
+from collections.abc import Sequence
 from datetime import date, datetime, time, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,8 +17,9 @@ from tablewright.functions.time import instant, period_start
 from tablewright.jobs.raw import BUSINESS_START, REPORTING_TIME, RawTables
 from tablewright.jobs.registry import job
 from tablewright.jobs.shared import invoiced_amounts, order_totals, scratch_store
+from tablewright.operators.joins import having_related
 from tablewright.operators.periods import calendar
-from tablewright.plans.time_range import TimeRangeTable
+from tablewright.plans.time_range import Range, TimeRangeTable, within
 from tablewright.session import materialize
 from tablewright.sources.store import Store
 
@@ -26,32 +32,63 @@ def daily_revenue_table(store: Store, name: str = "daily_revenue") -> TimeRangeT
     return TimeRangeTable(store, name, "order_day", partition="month")
 
 
-def daily_site_revenue(orders: DataFrame) -> DataFrame:
-    """The model: order count and revenue per day and site."""
-    order_day = period_start("order_date", "day").alias("order_day")
-    return order_totals(orders.dropna(subset="order_date"), order_day, "site").drop("last_order_at")
-
-
-def _revenue_as_of(store: Store, data_dir: str, run_at: datetime) -> DataFrame:
-    orders = RawTables(store.spark, data_dir, before=run_at).orders()
-    return daily_site_revenue(orders).withColumn("run_at", instant(run_at))
+def daily_site_revenue(raw: RawTables, run_at: datetime, days: Sequence[Range] | None = None) -> DataFrame:
+    """The model: order count and revenue per site and day, for the given days or else for all."""
+    orders = raw.orders().dropna(subset="order_date") if days is None else raw.orders(within("order_date", days))
+    totals = order_totals(orders, period_start("order_date", "day").alias("order_day"), "site")
+    return totals.drop("last_order_at").withColumn("run_at", instant(run_at))
 
 
+@job
 def run_daily_revenue(store: Store, data_dir: str, run_at: datetime) -> None:
     """One scheduled run: fill the days that have ended and that no earlier run processed."""
-    daily_revenue_table(store).fill(_revenue_as_of(store, data_dir, run_at), BUSINESS_START, run_at)
+    raw = RawTables(store.spark, data_dir, before=run_at)
+    daily_revenue_table(store).fill(partial(daily_site_revenue, raw, run_at), BUSINESS_START, run_at)
 
 
+@job
 def backfill_daily_revenue(store: Store, data_dir: str, run_at: datetime) -> None:
     """Build the table's whole history from the orders that had arrived by `run_at`."""
-    daily_revenue_table(store).backfill(_revenue_as_of(store, data_dir, run_at), run_at)
+    raw = RawTables(store.spark, data_dir, before=run_at)
+    daily_revenue_table(store).backfill(daily_site_revenue(raw, run_at), run_at)
 
 
+@job
 def restate_daily_revenue(store: Store, data_dir: str, first_day: date, last_day: date, run_at: datetime) -> None:
     """Recompute the days from `first_day` to `last_day`, inclusive, from every row that the feed now holds."""
-    model = daily_site_revenue(RawTables(store.spark, data_dir).orders()).withColumn("run_at", instant(run_at))
-    days = datetime.combine(first_day, time()), datetime.combine(last_day + timedelta(days=1), time())
-    daily_revenue_table(store).replace(model, [days])
+    days = [(datetime.combine(first_day, time()), datetime.combine(last_day + timedelta(days=1), time()))]
+    daily_revenue_table(store).replace(daily_site_revenue(RawTables(store.spark, data_dir), run_at, days), days)
+
+
+@job
+def restate_stale_days(store: Store, data_dir: str, since: datetime, run_at: datetime) -> None:
+    """Recompute just the processed days that rows which arrived from `since` until `run_at` may have changed.
+
+    A correction can move an order, so the days of all versions of an order count, not only the new one's.
+    """
+    raw, table = RawTables(store.spark, data_dir, before=run_at), daily_revenue_table(store)
+    arrivals = RawTables(store.spark, data_dir, since, run_at).table("raw_orders")
+    days = table.processed_at(having_related(raw.table("raw_orders"), arrivals, "order_id"), "order_date")
+    table.replace(daily_site_revenue(raw, run_at, days), days)
+
+
+@job
+def run_settled_revenue(store: Store, data_dir: str, run_at: datetime) -> None:
+    """One run: store the unprocessed days that are mostly invoiced. The others wait for a later run."""
+    raw, table = RawTables(store.spark, data_dir, before=run_at), daily_revenue_table(store, "settled_revenue")
+    invoiced = invoiced_amounts(raw.table("ledger_entries")).select("order_id", F.lit(True).alias("invoiced"))
+    days = materialize(
+        raw.orders(within("order_date", table.pending(BUSINESS_START, run_at)))
+        .join(invoiced, "order_id", "left")
+        .groupBy(period_start("order_date", "day").alias("order_day"))
+        .agg(
+            F.count("*").alias("order_count"),
+            total("amount").alias("total_revenue"),
+            F.count("invoiced").alias("invoiced_orders"),
+        )
+    )
+    ready = table.ready(days, MOSTLY_INVOICED, BUSINESS_START, run_at)
+    table.replace(days.withColumn("run_at", instant(run_at)), ready)
 
 
 @job
@@ -74,22 +111,13 @@ def daily_revenue_restate(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_revenue_table(store).read().withColumn("restated", restated).drop("run_at")
 
 
-def run_settled_revenue(store: Store, data_dir: str, run_at: datetime) -> None:
-    """One run: store the unprocessed days that are mostly invoiced. The others wait for a later run."""
-    raw, table = RawTables(store.spark, data_dir, before=run_at), daily_revenue_table(store, "settled_revenue")
-    invoiced = invoiced_amounts(raw.table("ledger_entries")).select("order_id", F.lit(True).alias("invoiced"))
-    days = materialize(
-        raw.orders()
-        .join(invoiced, "order_id", "left")
-        .groupBy(period_start("order_date", "day").alias("order_day"))
-        .agg(
-            F.count("*").alias("order_count"),
-            total("amount").alias("total_revenue"),
-            F.count("invoiced").alias("invoiced_orders"),
-        )
-    )
-    ready = table.ready(days, MOSTLY_INVOICED, BUSINESS_START, run_at)
-    table.replace(days.withColumn("run_at", instant(run_at)), ready)
+@job
+def daily_revenue_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily revenue loaded at the start of May, after July's run has restated the days that late rows touched."""
+    store, first_run = scratch_store(spark, "daily-revenue"), datetime(2024, 5, 1, 6)
+    run_daily_revenue(store, data_dir, first_run)
+    restate_stale_days(store, data_dir, first_run, REPORTING_TIME)
+    return daily_revenue_table(store).read()
 
 
 @job

@@ -1,6 +1,8 @@
 """Orders enriched with the weather at their site. A late weather feed delays orders but fails nothing."""
 
+from dataclasses import replace
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,37 +18,47 @@ from tablewright.sources.store import Store
 FRESH_FOR = timedelta(hours=1)
 
 
-def run_weather_enrichment(
-    store: Store, readings: DataFrame, run_no: int, raw: RawTables | None = None
-) -> DeferringTable:
-    """One run: enrich the deferred orders, and any new ones in `raw`, that now have a fresh reading."""
-    readings = readings.select("site", "observed_at", "temperature_c", "conditions")
+def orders_with_weather(store: Store) -> DeferringTable:
+    """The orders that have found a reading, and apart from them those that still wait for one."""
+    return DeferringTable(store, "orders_with_weather", ["order_id"], succeeded="observed_at IS NOT NULL")
 
-    def attempt(orders: DataFrame) -> DataFrame:
-        return join_as_of(
-            orders,
-            readings,
-            ["site"],
-            fact_id="order_id",
-            fact_time="order_date",
-            side_time="observed_at",
-            max_age=FRESH_FOR,
-            like=(raw.table("raw_orders") if raw else orders, readings),
-        ).withColumn("run_no", F.lit(run_no))
 
-    arrivals = raw.orders().select("order_id", "customer_id", "site", "order_date", "amount") if raw else None
-    table = DeferringTable(store, "orders_with_weather", ["order_id"])
-    table.run(attempt, "observed_at IS NOT NULL", arrivals)
-    return table
+def with_weather(orders: DataFrame, raw: RawTables, run_no: int, like: DataFrame | None = None) -> DataFrame:
+    """Add the site's latest reading of the hour before each order, if there is one, and `run_no`."""
+    return join_as_of(
+        orders,
+        raw.table("weather_readings").drop("loaded_at"),
+        ["site"],
+        fact_id="order_id",
+        fact_time="order_date",
+        side_time="observed_at",
+        max_age=FRESH_FOR,
+        like=like,
+    ).withColumn("run_no", F.lit(run_no))
+
+
+@job
+def enrich_new_orders(raw: RawTables, store: Store, run_no: int, readings_before: datetime | None = None) -> None:
+    """One run: look for fresh weather for the orders not met before, and for any that were deferred."""
+    weather = replace(raw, since=None, before=readings_before)
+    attempt = partial(with_weather, raw=weather, run_no=run_no, like=raw.table("raw_orders"))
+    orders = raw.orders().select("order_id", "customer_id", "site", "order_date", "amount")
+    orders_with_weather(store).run(attempt, arrivals=orders)
+
+
+@job
+def recheck_deferred_orders(raw: RawTables, store: Store, run_no: int) -> None:
+    """One run that reads no orders but the deferred ones, for when late readings have come in."""
+    orders_with_weather(store).run(partial(with_weather, raw=raw, run_no=run_no))
 
 
 @job
 def weather_enriched_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order's outcome after a run with the readings loaded by May, and a recheck with all of them."""
     raw, store = RawTables(spark, data_dir), scratch_store(spark, "order-weather")
-    early = RawTables(spark, data_dir, before=datetime(2024, 5, 1))
-    run_weather_enrichment(store, early.table("weather_readings"), run_no=1, raw=raw)
-    table = run_weather_enrichment(store.reopened(), raw.table("weather_readings"), run_no=2)
+    enrich_new_orders(raw, store, run_no=1, readings_before=datetime(2024, 5, 1))
+    recheck_deferred_orders(raw, store.reopened(), run_no=2)
+    table = orders_with_weather(store.reopened())
     outcomes = {"enriched": table.finished(), "deferred": table.deferred()}
     return conform(
         union_all((rows.withColumn("outcome", F.lit(name)) for name, rows in outcomes.items()), fill_missing=True),

@@ -172,3 +172,16 @@ def renewals_model(renewals: DataFrame) -> SemanticModel:
         ],
         joins=[Join("customers", "customer_id", "many_to_one")],
     )
+
+
+def movements_model(movements: DataFrame) -> SemanticModel:
+    """One row per change of an account's recurring revenue. Changes are flows, unlike the level they move."""
+    return SemanticModel(
+        "movements",
+        movements,
+        dimensions=["movement", Dimension("moved_at", grain="day")],
+        measures=[
+            Measure("moved_accounts", "count_distinct", "account_id"),
+            Measure("mrr_change", "sum", "change", behavior=Flow()),
+        ],
+    )

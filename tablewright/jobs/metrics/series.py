@@ -8,7 +8,10 @@ from tablewright.jobs.metrics import models
 from tablewright.jobs.raw import RawTables
 from tablewright.jobs.registry import job
 from tablewright.operators.staging import earliest
-from tablewright.semantic import Periods, SemanticLayer
+from tablewright.semantic import Measure, On, Periods, Ratio, SemanticLayer
+
+# Also takes in the customers whose status was typed in another case or with stray spaces.
+PROPOSED_ACTIVE = "trim(status) ILIKE 'active'"
 
 
 @job
@@ -20,6 +23,25 @@ def revenue_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.withColumnRenamed("total_orders", "order_count")
 
 
+@job
+def segment_definition_impact(spark: SparkSession, data_dir: str, proposed: str = PROPOSED_ACTIVE) -> DataFrame:
+    """How the monthly revenue of `active_customers` would move if the segment were defined as `proposed`.
+
+    Everyone who uses a segment is affected by a new definition, so this is looked at before it ships.
+    """
+    raw = RawTables(spark, data_dir)
+    customers = models.customers_model(raw)
+    current = customers.segments["active_customers"].condition
+    comparison = [
+        Measure("current_revenue", "sum", "amount", filters=[On("customers", current)], default=0),
+        Measure("proposed_revenue", "sum", "amount", filters=[On("customers", proposed)], default=0),
+        Measure("shift", "number", "proposed_revenue - current_revenue", inputs=["proposed_revenue", "current_revenue"]),
+        Measure("relative_shift", "number", behavior=Ratio("shift", "current_revenue")),
+    ]
+    layer = SemanticLayer(models.orders_model(raw).with_measures(comparison), customers)
+    return layer.query([measure.name for measure in comparison], ["region"], periods=Periods("order_date", "month"))
+
+
 @job
 def revenue_at_each_granularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, buyers and revenue as series by hour, day, week, month, quarter and year, in one pass."""
@@ -30,7 +52,8 @@ def revenue_at_each_granularity(spark: SparkSession, data_dir: str) -> DataFrame
 @job
 def installation_failure_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly share of finished installs that failed, by release and device type."""
-    layer, counts = SemanticLayer(models.installs_model(RawTables(spark, data_dir))), ["failed_installs", "finished_installs"]
+    layer = SemanticLayer(models.installs_model(RawTables(spark, data_dir)))
+    counts = ["failed_installs", "finished_installs"]
     series = layer.metric(models.INSTALLATION_FAILURE_RATE, beside=counts)
     return series.select("period_start", "release_version", "device_type", *counts, "failure_rate")
 

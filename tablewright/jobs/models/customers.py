@@ -13,7 +13,7 @@ from tablewright.operators.hierarchy import find_roots
 from tablewright.operators.joins import enrich, flag_related
 from tablewright.operators.services import Service
 from tablewright.operators.staging import preview
-from tablewright.operators.windows import with_ntile
+from tablewright.operators.windows import with_ntiles
 from tablewright.plans.answers import AnswerTable
 from tablewright.session import materialize
 from tablewright.sources.store import Store
@@ -43,10 +43,7 @@ def customer_order_population(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_ntile_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score all buyers from 1 to 5 by exact quintiles of recency, frequency and revenue."""
     orders = RawTables(spark, data_dir).orders().dropna(subset=["customer_id", "order_date"])
-    totals = scored = materialize(order_totals(orders, "customer_id"))
-    for score, value in SCORED_BY.items():
-        quintiles = with_ntile(totals, score, 5, order_by=[value, "customer_id"])
-        scored = scored.join(quintiles.select("customer_id", score), "customer_id")
+    scored = with_ntiles(materialize(order_totals(orders, "customer_id")), "customer_id", SCORED_BY, tiles=5)
     return scored.select("customer_id", *SCORED_BY.values(), *SCORED_BY)
 
 

@@ -58,18 +58,15 @@ def customer_running_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order with its customer's running total, revenue over 30 calendar days and mean of five orders."""
     raw, day_no = RawTables(spark, data_dir), F.unix_date(period_date("order_date"))
     orders = _along_customer(
-        raw, running_revenue=windows.running_sum("coalesce(amount, 0)"), recent=windows.trailing("amount", 5)
+        raw, running_revenue=windows.running_sum("coalesce(amount, 0)"), avg_last_5=windows.moving_mean("amount", 5)
     )
-    known = F.array_compact("recent")
-    recent_total = F.aggregate(known, F.lit(0).cast("decimal(38,2)"), lambda so_far, amount: so_far + amount)
-    orders = orders.withColumns({"avg_last_5": exact_ratio(recent_total, F.size(known)), "day_no": day_no})
 
     # A customer has one row per day here, so this window is bounded by the calendar.
     days = _sequenced(raw.orders()).groupBy("customer_id", day_no.alias("day_no")).agg(total("amount").alias("revenue"))
     last_30_days = Window.partitionBy("customer_id").orderBy("day_no").rangeBetween(-29, 0)
     days = days.select("customer_id", "day_no", F.sum("revenue").over(last_30_days).alias("revenue_30d"))
     return conform(
-        enrich(orders, days, ["customer_id", "day_no"]),
+        enrich(orders.withColumn("day_no", day_no), days, ["customer_id", "day_no"]),
         "order_id bigint, customer_id bigint, running_revenue decimal(28,2), revenue_30d decimal(28,2), "
         "avg_last_5 decimal(28,4)",
     )

@@ -72,7 +72,7 @@ def revenue_by_tier_at_order_time(spark: SparkSession, data_dir: str) -> DataFra
         fact_id="order_id",
         fact_time="order_date",
         side_time="since",
-        like=(raw.table("raw_orders"), versions),
+        like=raw.table("raw_orders"),
     )
     order_month = period_start("order_date", "month").alias("order_month")
     tiers_now = raw.customers().selectExpr("customer_id", "customer_tier AS tier_now")

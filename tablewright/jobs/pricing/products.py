@@ -1,6 +1,8 @@
 """Published scores of new quotes, and recommended prices."""
 
+import math
 from datetime import datetime
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,12 +25,14 @@ def _featured(raw: RawTables, quotes: DataFrame) -> DataFrame:
     return willingness.with_features(quotes, raw.customers(), raw.table("raw_products"))
 
 
+@job
 def publish_quote_scores(raw: RawTables, store: Store, cutoff: datetime) -> DataFrame:
     """Train on the quotes before `cutoff`, and publish in `wtp_scores` the stored model's score of the rest."""
     quotes, is_past = _featured(raw, raw.table("price_quotes")), F.col("quoted_at") < instant(cutoff)
     willingness.train(store, quotes.filter(is_past))
     score = F.round(willingness.probability(F.col("log_odds")), 6).alias("wtp_score")
-    scores = willingness.with_log_odds(store, quotes.filter(~is_past)).select("quote_id", "customer_id", "accepted", score)
+    scored = willingness.with_log_odds(store, quotes.filter(~is_past))
+    scores = scored.select("quote_id", "customer_id", "accepted", score)
     blocking = [*audits.grain("quote_id"), audits.not_null("wtp_score"), audits.accepted_range({"wtp_score": (0, 1)})]
     return full_refresh(store, "wtp_scores", scores, blocking)
 
@@ -39,11 +43,25 @@ def wtp_score_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_quote_scores(RawTables(spark, data_dir), scratch_store(spark, "pricing"), datetime(2024, 6, 1))
 
 
+def best_percent(log_odds_at_list: Column, slope: float) -> Column:
+    """The allowed whole percent of list that earns most, if each percent adds `slope` to the log-odds.
+
+    Expected earnings rise to one peak and then fall, and one more percent pays exactly when the log-odds
+    at list exceed a threshold. So the best price follows from the number of thresholds exceeded.
+    """
+    percent = F.lit(LOWEST_PERCENT)
+    for offered in range(LOWEST_PERCENT, HIGHEST_PERCENT):
+        odds_needed = offered * math.exp(-slope) - (offered + 1)
+        threshold = math.log(odds_needed) - slope * (offered - 100) if odds_needed > 0 else -math.inf
+        percent += (log_odds_at_list > threshold).cast("int")
+    return percent
+
+
+@job
 def publish_recommendations(raw: RawTables, store: Store) -> DataFrame:
     """Publish the price that earns most per unit offered, by the stored model, for each customer and product.
 
-    It covers the pairs that have ever been quoted and have a list price, at their mean quantity. Each
-    pair tries every whole percent in the allowed range within its own row.
+    It covers the pairs that have ever been quoted and have a list price, at their mean quantity.
     """
     pairs = (
         raw.table("price_quotes")
@@ -55,21 +73,14 @@ def publish_recommendations(raw: RawTables, store: Store) -> DataFrame:
         )
     )
     at_list = _featured(raw, pairs).filter("list_price > 0").withColumn("quoted_price", F.col("list_price"))
-    slope = sum(weight for term, _, weight in willingness.stored_weights(store) if term == "markup")
-
-    def chance(percent: Column) -> Column:
-        return willingness.probability(F.col("log_odds") + slope * (percent / 100 - 1))
-
-    offers = F.transform(
-        F.sequence(F.lit(LOWEST_PERCENT), F.lit(HIGHEST_PERCENT)),
-        lambda percent: F.struct((percent * chance(percent)).alias("earning"), percent.alias("percent")),
-    )
+    slope = sum(weight for term, _, weight in willingness.stored_weights(store) if term == "markup") / 100
+    log_odds, percent = F.col("log_odds"), F.col("percent_of_list")
     priced = (
         willingness.with_log_odds(store, at_list)
-        .withColumn("percent_of_list", F.array_max(offers)["percent"])
-        .withColumn("recommended_price", F.round(F.col("list_price") * F.col("percent_of_list") / 100, 2))
-        .withColumn("wtp_score", F.round(chance(F.col("percent_of_list")), 6))
-        .withColumn("wtp_score_at_list", F.round(chance(F.lit(100)), 6))
+        .withColumn("percent_of_list", best_percent(log_odds, slope))
+        .withColumn("recommended_price", F.round(F.col("list_price") * percent * Decimal("0.01"), 2))
+        .withColumn("wtp_score", F.round(willingness.probability(log_odds + slope * (percent - 100)), 6))
+        .withColumn("wtp_score_at_list", F.round(willingness.probability(log_odds), 6))
     )
     recommendations = conform(
         priced,
@@ -77,7 +88,8 @@ def publish_recommendations(raw: RawTables, store: Store) -> DataFrame:
         "recommended_price decimal(19,2), wtp_score double, wtp_score_at_list double",
     )
     sound = audits.forall({"priced": "recommended_price > 0", "scored": "wtp_score BETWEEN 0 AND 1"})
-    return full_refresh(store, "recommended_prices", recommendations, [*audits.grain("customer_id", "product_id"), sound])
+    blocking = [*audits.grain("customer_id", "product_id"), sound]
+    return full_refresh(store, "recommended_prices", recommendations, blocking)
 
 
 @job

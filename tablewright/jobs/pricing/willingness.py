@@ -7,14 +7,16 @@ towards zero when their quotes are few. Both are stored as tables, so scoring is
 
 import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.frames import small_frame
-from tablewright.functions.expressions import holds
+from tablewright.functions.expressions import holds, named
+from tablewright.functions.numbers import total
 from tablewright.functions.text import ascii_lower, clean_text
 from tablewright.operators.joins import enrich
 from tablewright.operators.profiling import top_values
@@ -24,11 +26,12 @@ from tablewright.sources.store import Store
 WEIGHTS_TABLE = "wtp_weights"
 CUSTOMER_EFFECTS_TABLE = "wtp_customer_effects"
 
-# `markup` is the price over list, less one. It is limited so that a mistyped price cannot steer the fit.
+# `markup` is the price over list, less one, limited so that a mistyped price cannot steer the fit.
+# Every term takes a fixed set of values, so any number of quotes falls into a bounded number of cells.
 NUMERIC_TERMS = {
-    "markup": "IF(list_price > 0, least(greatest(double(quoted_price) / double(list_price) - 1, -1), 1), 0)",
+    "markup": "IF(list_price > 0, rint(100 * least(greatest(double(quoted_price) / list_price, 0), 2)) / 100 - 1, 0)",
     "no_list_price": "IF(list_price > 0, 0, 1)",
-    "log_quantity": "ln(greatest(quantity, 1))",
+    "quantity_doublings": "rint(log2(greatest(quantity, 1)))",
     "no_quantity": "IF(quantity IS NULL, 1, 0)",
 }
 CATEGORIES = ("product_type", "customer_tier", "channel")
@@ -36,31 +39,37 @@ CATEGORIES = ("product_type", "customer_tier", "channel")
 # The most frequent levels of a category get a weight each; all rarer ones share the intercept.
 LEVELS_PER_CATEGORY = 20
 
-# Prior precisions: roughly how many quotes it takes to move a weight or a customer's effect.
-WEIGHT_PRIOR = 2.0
-CUSTOMER_PRIOR = 2.0
+# How strongly a weight and a customer's effect are pulled towards zero while they rest on few quotes.
+WEIGHT_PRIOR = 1.0
+CUSTOMER_PRIOR = 4.0
 
 # Weights are kept to four decimals, far above the noise of summing in a different order, so a rerun
 # stores the same model.
 _DECIMALS = 4
 
-Weight = tuple[str, str | None, float]
-"""A term, its level if it is a category, and what it adds to the log-odds."""
+
+class Weight(NamedTuple):
+    """What a term, or one level of a category, adds to the log-odds."""
+
+    term: str
+    level: str | None
+    weight: float
 
 
 def with_features(quotes: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Add the categories to each quote, and use the catalogue's list price where the quote has none."""
-    catalogue = products.selectExpr("product_id", "product_type", "list_price AS catalogue_price")
+    product_type, customer_tier, channel = (ascii_lower(clean_text(name)).alias(name) for name in CATEGORIES)
+    catalogue = products.select("product_id", product_type, F.col("list_price").alias("catalogue_price"))
     quotes = enrich(quotes, catalogue, "product_id")
-    quotes = enrich(quotes, customers.select("customer_id", "customer_tier", "channel"), "customer_id")
-    tidy = {name: ascii_lower(clean_text(name)) for name in CATEGORIES}
+    quotes = enrich(quotes, customers.select("customer_id", customer_tier, channel), "customer_id")
     list_price = F.expr("IF(list_price > 0, list_price, catalogue_price)")
-    return quotes.withColumns({**tidy, "list_price": list_price}).drop("catalogue_price")
+    return quotes.withColumn("list_price", list_price).drop("catalogue_price")
 
 
 def train(store: Store, quotes: DataFrame) -> None:
     """Learn from the quotes that have an outcome, and publish the weights and customer effects together."""
-    decided = materialize(quotes.dropna(subset="accepted"))
+    decided = quotes.dropna(subset="accepted")
+    decided = materialize(decided.select("customer_id", "accepted", *CATEGORIES, *named(NUMERIC_TERMS)))
     weights = _fit_weights(decided)
 
     chance = probability(_log_odds(weights))
@@ -74,43 +83,51 @@ def train(store: Store, quotes: DataFrame) -> None:
     store.commit(store.write_all(model))
 
 
-def _fit_weights(decided: DataFrame) -> list[Weight]:
-    accepted, declined = decided.selectExpr("count_if(accepted)", "count_if(NOT accepted)").first()
-    if not accepted or not declined:
-        return [("intercept", None, round(math.log((accepted + 1) / (declined + 1)), _DECIMALS))]
+def stored_weights(store: Store) -> list[Weight]:
+    """The published weights in a fixed order. Their number is bounded by the terms and levels above."""
+    weights = [Weight(*row) for row in store.read(WEIGHTS_TABLE).collect()]
+    return sorted(weights, key=lambda weight: (weight.term, weight.level or ""))
+
 
+def with_log_odds(store: Store, quotes: DataFrame) -> DataFrame:
+    """Add the stored model's `log_odds` of acceptance. The quotes' own outcomes are never looked at."""
+    scored = enrich(quotes, store.read(CUSTOMER_EFFECTS_TABLE), "customer_id").select("*", *named(NUMERIC_TERMS))
+    log_odds = _log_odds(stored_weights(store)) + F.zeroifnull("effect")
+    return scored.select(*quotes.columns, log_odds.alias("log_odds"))
+
+
+def probability(log_odds: Column) -> Column:
+    """The logistic function."""
+    return 1 / (1 + F.exp(-log_odds))
+
+
+def _fit_weights(decided: DataFrame) -> list[Weight]:
+    """Count the quotes per cell of equal features in one pass; the fit then iterates over the cells alone."""
     levels = top_values(decided, CATEGORIES, LEVELS_PER_CATEGORY).select("column_name", "value_text").collect()
     terms = [(name, None) for name in NUMERIC_TERMS] + sorted(map(tuple, levels))
-    examples = decided.select(
-        array_to_vector(F.array(*[_feature(*term) for term in terms])).alias("features"),
-        F.col("accepted").cast("double").alias("label"),
-    )
-    fitted = LogisticRegression(regParam=WEIGHT_PRIOR / (accepted + declined)).fit(examples)
+    frequent = {
+        name: F.when(F.col(name).isin([level for term, level in terms if term == name]), F.col(name))
+        for name in CATEGORIES
+    }
+    cells = materialize(decided.groupBy("accepted", *NUMERIC_TERMS, *named(frequent)).agg(F.count("*").alias("quotes")))
+
+    accepted, declined = cells.agg(total("IF(accepted, quotes, 0)"), total("IF(accepted, 0, quotes)")).first()
+    if not accepted or not declined:
+        return [Weight("intercept", None, round(math.log((accepted + 1) / (declined + 1)), _DECIMALS))]
+
+    features = array_to_vector(F.array(*[_feature(*term) for term in terms]))
+    examples = cells.select(features.alias("features"), F.col("accepted").cast("double").alias("label"), "quotes")
+    pull = WEIGHT_PRIOR / (accepted + declined)
+    fitted = GeneralizedLinearRegression(family="binomial", weightCol="quotes", regParam=pull).fit(examples)
     learned = zip([("intercept", None), *terms], [fitted.intercept, *fitted.coefficients], strict=True)
-    return [(term, level, round(float(weight), _DECIMALS)) for (term, level), weight in learned]
+    return [Weight(term, level, round(float(weight), _DECIMALS)) for (term, level), weight in learned]
 
 
 def _feature(term: str, level: str | None) -> Column:
     if term == "intercept":
         return F.lit(1.0)
-    return (F.expr(NUMERIC_TERMS[term]) if level is None else holds(F.col(term) == level)).cast("double")
+    return (F.col(term) if level is None else holds(F.col(term) == level)).cast("double")
 
 
 def _log_odds(weights: Sequence[Weight]) -> Column:
     return sum((_feature(term, level) * weight for term, level, weight in weights), F.lit(0.0))
-
-
-def probability(log_odds: Column) -> Column:
-    """The logistic function."""
-    return 1 / (1 + F.exp(-log_odds))
-
-
-def stored_weights(store: Store) -> list[Weight]:
-    """The published weights in a fixed order. Their number is bounded by the terms and levels above."""
-    return sorted(map(tuple, store.read(WEIGHTS_TABLE).collect()), key=lambda weight: (weight[0], weight[1] or ""))
-
-
-def with_log_odds(store: Store, quotes: DataFrame) -> DataFrame:
-    """Add the stored model's `log_odds` of acceptance. The quotes' own outcomes are never looked at."""
-    quotes = enrich(quotes, store.read(CUSTOMER_EFFECTS_TABLE), "customer_id")
-    return quotes.withColumn("log_odds", _log_odds(stored_weights(store)) + F.zeroifnull("effect")).drop("effect")

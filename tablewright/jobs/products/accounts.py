@@ -1,6 +1,6 @@
 """Account products: recurring revenue, and an overview of everything a customer does."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewright.frames import conform
@@ -16,6 +16,7 @@ from tablewright.semantic import Periods, SemanticLayer
 from tablewright.sources.store import Store
 
 
+@job
 def publish_subscription_days(raw: RawTables, store: Store) -> DataFrame:
     """Publish `subscription_days`: one row per account and day, the day as a timestamp."""
     days = raw.once("raw_subscriptions").withColumn("snapshot_date", F.col("snapshot_date").cast("timestamp_ntz"))
@@ -26,17 +27,15 @@ def publish_subscription_days(raw: RawTables, store: Store) -> DataFrame:
 def subscription_revenue_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly and annual recurring revenue by plan, as levels on each month's last snapshot."""
     published = publish_subscription_days(RawTables(spark, data_dir), scratch_store(spark, "subscription-revenue"))
-    layer, months = SemanticLayer(subscriptions_model(published)), Periods("snapshot_at", "month")
-    levels = layer.query(["active_accounts", "closing_mrr", "closing_arr"], ["plan_type"], periods=months)
-    closings = layer.query(["last_snapshot_at"], periods=months)
-    names = {
-        "period_start": "month_start",
-        "last_snapshot_at": "closing_date",
-        "closing_mrr": "total_mrr",
-        "closing_arr": "total_arr",
-    }
+    levels = SemanticLayer(subscriptions_model(published)).query(
+        ["active_accounts", "closing_mrr", "closing_arr", "last_snapshot_at"],
+        ["plan_type"],
+        periods=Periods("snapshot_at", "month"),
+    )
+    closing_date = F.max("last_snapshot_at").over(Window.partitionBy("period_start"))
+    names = {"period_start": "month_start", "closing_mrr": "total_mrr", "closing_arr": "total_arr"}
     return conform(
-        levels.join(closings, "period_start").withColumnsRenamed(names),
+        levels.withColumn("closing_date", closing_date).withColumnsRenamed(names),
         "month_start timestamp_ntz, plan_type string, closing_date date, active_accounts bigint, "
         "total_mrr decimal(28,2), total_arr decimal(28,2)",
     )
@@ -75,11 +74,16 @@ def account_overview_steps(raw: RawTables, store: Store) -> list[Step]:
     return [*aggregates, Step("account_overview", overview, audits.grain("customer_id"))]
 
 
+@job
+def build_account_overview(raw: RawTables, store: Store, run_id: str) -> DataFrame:
+    """Publish `account_overview` and its aggregates. A restart under the same `run_id` builds only what is missing."""
+    build_missing(store, account_overview_steps(raw, store), run_id)
+    return store.read("account_overview")
+
+
 @job
 def account_overview_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's orders, subscriptions and quotes, from a run that stops after one table and is restarted."""
     raw, store = RawTables(spark, data_dir), scratch_store(spark, "account-overview")
     build_missing(store, account_overview_steps(raw, store)[:1], run_id="initial")
-    store = store.reopened()
-    build_missing(store, account_overview_steps(raw, store), run_id="initial")
-    return store.read("account_overview")
+    return build_account_overview(raw, store.reopened(), run_id="initial")

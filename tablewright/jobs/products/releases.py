@@ -17,12 +17,14 @@ GRAIN = ("device_id", "release_version", "install_day")
 _PLACEABLE = "device_id IS NOT NULL AND release_version IS NOT NULL AND install_date IS NOT NULL"
 
 
+@job
 def publish_release_health(raw: RawTables, store: Store) -> DataFrame:
     """Publish `release_health`, and in `release_health_set_aside` the attempts that lack a part of its grain.
 
     A device's type and region are those of its latest attempt. An attempt that sent no outcome counts
     in the total but not as a success.
     """
+    raw.verify("raw_installs")
     attempts = raw.once(
         "raw_installs", "device_id", "device_type", "region", "release_version", "install_date", "succeeded"
     )

@@ -1,6 +1,7 @@
 """Sales products: daily revenue, businesses by site, and a star schema of order lines."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from tablewright.operators.star import dimension_of, with_dimension_key
 from tablewright.plans.publish import full_refresh, publish
 from tablewright.quality import audits
 from tablewright.quality.checks import Rule, above, age_of_newest, below, meeting, record_results, run_checks
+from tablewright.session import concurrently
 from tablewright.sources.catalog import register_view
 from tablewright.sources.seeds import write_seed
 from tablewright.sources.store import Store
@@ -31,6 +33,7 @@ CUSTOMER_KEY_WIDTHS = {"site": 4, "customer_no": 7}
 SEGMENT_ATTRIBUTES = ("customer_tier", "region", "channel")
 
 
+@job
 def build_daily_sales(spark: SparkSession, input_dir: str, output_dir: str, run_at: datetime) -> DataFrame:
     """Take CSV files through raw tables and staging to audited daily revenue by tier and region.
 
@@ -38,12 +41,11 @@ def build_daily_sales(spark: SparkSession, input_dir: str, output_dir: str, run_
     folder of files. A refused file or a failed audit leaves the published table as it was.
     """
     store = Store(spark, output_dir)
-    store.commit(
-        {
-            f"raw.{name}": write_seed(store, f"raw.{name}", f"{input_dir}/raw_{name}.csv", SCHEMAS[f"raw_{name}"])
-            for name in ("orders", "customers", "products")
-        }
-    )
+    loads = {
+        f"raw.{name}": partial(write_seed, store, f"raw.{name}", f"{input_dir}/raw_{name}.csv", SCHEMAS[f"raw_{name}"])
+        for name in ("orders", "customers", "products")
+    }
+    store.commit(concurrently(spark, loads))
     orders = latest(store.read("raw.orders"), ["order_id"], ["updated_at"])
     customers = latest(store.read("raw.customers"), ["customer_id"], ["updated_at"])
     register_view("stg_sales_orders", enriched_orders(orders, customers, store.read("raw.products")))
@@ -73,6 +75,7 @@ def build_daily_sales(spark: SparkSession, input_dir: str, output_dir: str, run_
     return published
 
 
+@job
 def publish_site_customers(raw: RawTables, store: Store) -> DataFrame:
     """Publish one row per business, keyed by its zero-padded site and customer number.
 
@@ -107,6 +110,7 @@ def site_customer_product(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_site_customers(RawTables(spark, data_dir), scratch_store(spark, "site-customers"))
 
 
+@job
 def publish_sales_star(raw: RawTables, store: Store) -> None:
     """Publish `fact_sales`, one row per order line, together with `dim_day`, `dim_segment` and `dim_product`.
 

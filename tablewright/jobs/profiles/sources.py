@@ -10,6 +10,7 @@ from tablewright.functions.time import period_date
 from tablewright.jobs.raw import RawTables
 from tablewright.jobs.registry import job
 from tablewright.operators import profiling
+from tablewright.session import materialize
 
 INSTALL_GRAINS = (
     ("install_id",),
@@ -80,12 +81,15 @@ def profile_grain_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.grain_candidates(attempts.withColumn("install_day", period_date("install_date")), INSTALL_GRAINS)
 
 
-def _rated_joins(raw: RawTables, joins: Iterable[tuple[str, str, str]]) -> DataFrame:
+@job
+def profile_join_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The match rate, fan-out and size of the `PROPOSED_JOINS`, none of which is carried out."""
+    raw = RawTables(spark, data_dir)
     rated = union_all(
         profiling.join_profile(raw.table(left), raw.table(right), key).withColumns(
             {"left_table": F.lit(left), "right_table": F.lit(right), "key_column": F.lit(key)}
         )
-        for left, right, key in joins
+        for left, right, key in PROPOSED_JOINS
     )
     return conform(
         rated,
@@ -95,9 +99,19 @@ def _rated_joins(raw: RawTables, joins: Iterable[tuple[str, str, str]]) -> DataF
 
 
 @job
-def profile_join_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The match rate, fan-out and size of the `PROPOSED_JOINS`, none of which is carried out."""
-    return _rated_joins(RawTables(spark, data_dir), PROPOSED_JOINS)
+def discovered_join_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every join between the business's entities that column names suggest, with its match rate and cardinality."""
+    raw = RawTables(spark, data_dir)
+    entities = {
+        "quotes": raw.table("price_quotes"),
+        "ledger": raw.table("ledger_entries"),
+        "orders": materialize(raw.orders().drop("note")),
+        "customers": materialize(raw.customers()),
+        "products": raw.table("raw_products"),
+    }
+    return profiling.discover_joins(entities).select(
+        "key_column", "left_table", "right_table", "match_rate", "max_fan_out", "cardinality"
+    )
 
 
 @job

@@ -65,6 +65,12 @@ def audit_forall(spark: SparkSession, data_dir: str) -> DataFrame:
     return broken.select("order_id", "updated_at", "criterion").distinct()
 
 
+@job
+def audit_number_of_rows(spark: SparkSession, data_dir: str, at_least: int = 20) -> DataFrame:
+    """Dealers' files with so few lines that their transfer was probably cut off."""
+    return audits.number_of_rows(at_least).violations(RawTables(spark, data_dir).table("landing_lines"), ["file_name"])
+
+
 @job
 def audit_custom_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders that were refunded by more than was invoiced, found by an audit written as SQL."""

@@ -13,9 +13,11 @@ from tablewright.jobs.registry import job
 from tablewright.jobs.shared import LINE_VALUE, invoiced_amounts, scratch_store
 from tablewright.operators.joins import orphan_keys
 from tablewright.operators.periods import calendar
+from tablewright.operators.profiling import suggest_bounds
 from tablewright.quality import checks
 from tablewright.quality.checks import Rule, above, below, record_results, run_checks
 from tablewright.quality.monitors import coverage_by_period
+from tablewright.session import materialize
 from tablewright.sources.store import Store
 
 ONE_CENT = Decimal("0.01")
@@ -29,7 +31,10 @@ CUSTOMER_FORMATS = {
     "order_flag": r"[YN]",
 }
 
+NUMERIC_KEYS = {"site": "smallint", "customer_no": "int"}
 
+
+@job
 def monitor_orders(raw: RawTables, store: Store, run_at: datetime) -> DataFrame:
     """Run one rule per quality dimension on orders, and add the results to `order_check_history`."""
 
@@ -191,6 +196,38 @@ def check_conformity(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
+def check_key_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month of arrival, the share of customers' text keys that a downstream model could take as numbers."""
+    rules = [
+        Rule(column, "conformity", checks.parsing_as(column, dtype), f"{column} IS NOT NULL", warn=below(1))
+        for column, dtype in NUMERIC_KEYS.items()
+    ]
+    versions = RawTables(spark, data_dir).once("raw_customers", *NUMERIC_KEYS, "loaded_at")
+    months = run_checks(versions.withColumn("month_start", period_date("loaded_at", "month")), rules, ["month_start"])
+    return months.selectExpr(
+        "month_start", "rule_name AS column_name", "checked AS checked_rows", "passed AS numeric_rows", "check_status"
+    )
+
+
+@job
+def check_calibrated_range(spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2024, 4, 1)) -> DataFrame:
+    """Week by week, the share of order amounts within the range that held 98% of those before `cutoff`.
+
+    The range comes from the data instead of a guess. Without earlier amounts nothing is checked.
+    """
+    orders = materialize(RawTables(spark, data_dir).orders().select("order_date", "amount").dropna())
+    is_earlier = F.col("order_date") < instant(cutoff)
+    bounds = suggest_bounds(orders.filter(is_earlier), "amount", {"lower_bound": 0.01, "upper_bound": 0.99})
+    later = orders.filter(~is_earlier).withColumn("bounds", bounds.select(F.struct("*")).scalar())
+    later = later.select(period_date("order_date", "week").alias("order_week"), "amount", "bounds.*")
+
+    usual = checks.meeting("amount BETWEEN lower_bound AND upper_bound")
+    rule = Rule("amount_usual", "validity", usual, "value_count > 0", warn=below(0.975), fail=below(0.95))
+    by = ["order_week", "lower_bound", "upper_bound"]
+    return run_checks(later, [rule], by).selectExpr(*by, "checked AS checked_rows", "observed AS share", "check_status")
+
+
 @job
 def check_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month and region, the share of active customers, signed up before it, who ordered in it."""
@@ -217,20 +254,21 @@ def check_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_referential(spark: SparkSession, data_dir: str) -> DataFrame:
     """Foreign keys that have no parent, across the five declared relationships."""
     raw = RawTables(spark, data_dir)
-    lines = raw.once("raw_order_lines", "product_id")
+    lines, line_key = raw.table("raw_order_lines"), ROW_KEYS["raw_order_lines"]
+    # The children, the key by which their copies count once, their foreign key, and its parent table and column.
     relationships = {
-        "order_customer": (raw.orders(), "customer_id", "raw_customers", "customer_id"),
-        "line_order": (lines, "order_id", "raw_orders", "order_id"),
-        "line_product": (lines, "product_id", "raw_products", "product_id"),
-        "entry_order": (raw.table("ledger_entries"), "order_id", "raw_orders", "order_id"),
-        "customer_parent": (raw.customers(), "parent_id", "raw_customers", "customer_id"),
+        "order_customer": (raw.orders(), (), "customer_id", "raw_customers", "customer_id"),
+        "line_order": (lines, line_key, "order_id", "raw_orders", "order_id"),
+        "line_product": (lines, line_key, "product_id", "raw_products", "product_id"),
+        "entry_order": (raw.table("ledger_entries"), (), "order_id", "raw_orders", "order_id"),
+        "customer_parent": (raw.customers(), (), "parent_id", "raw_customers", "customer_id"),
     }
     return union_all(
-        orphan_keys(children, raw.table(parents), {foreign_key: key}).select(
+        orphan_keys(children, raw.table(parents), {foreign_key: key}, identity=identity).select(
             F.lit(name).alias("relationship"),
             F.col(foreign_key).alias("missing_key"),
             "child_rows",
             F.lit("consistency").alias("dimension"),
         )
-        for name, (children, foreign_key, parents, key) in relationships.items()
+        for name, (children, identity, foreign_key, parents, key) in relationships.items()
     )

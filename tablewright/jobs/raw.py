@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tablewright.errors import SchemaMismatch
 from tablewright.frames import as_schema
+from tablewright.functions.expressions import Expression
 from tablewright.functions.time import instant
-from tablewright.operators.staging import latest
+from tablewright.operators.staging import latest, latest_where
 
 BUSINESS_START = datetime(2024, 1, 1)
 REPORTING_TIME = datetime(2024, 7, 1, 6)
@@ -107,9 +108,12 @@ class RawTables:
         rows = self.table(name)
         return rows.select(*dict.fromkeys([*ROW_KEYS[name], *(columns or rows.columns)])).distinct()
 
-    def orders(self) -> DataFrame:
-        """The current version of each order."""
-        return latest(self.table("raw_orders"), ["order_id"], ["updated_at"])
+    def orders(self, condition: Expression | None = None) -> DataFrame:
+        """The current version of each order, or of those whose current version meets a selective condition."""
+        feed = self.table("raw_orders")
+        if condition is None:
+            return latest(feed, ["order_id"], ["updated_at"])
+        return latest_where(feed, ["order_id"], "updated_at", condition)
 
     def customers(self) -> DataFrame:
         """The current version of each customer."""

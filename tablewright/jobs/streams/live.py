@@ -10,6 +10,7 @@ from tablewright.frames import conform
 from tablewright.functions.time import period_start
 from tablewright.jobs.metrics.models import install_measures
 from tablewright.jobs.raw import SCHEMAS
+from tablewright.jobs.registry import job
 from tablewright.plans.keyed import KeyedTable
 from tablewright.quality import audits
 from tablewright.quality.checks import Rule, below, filled
@@ -25,6 +26,7 @@ HOURLY_INSTALLS = "hour_start timestamp_ntz, release_version string, total_insta
 LIVE_CUSTOMER_COLUMNS = ("customer_id", "customer_tier", "region", "status", "channel", "email", "updated_at")
 
 
+@job
 def stream_hourly_installs(spark: SparkSession, inbox: str, output: str, checkpoint: str) -> DataStreamWriter:
     """Write each hour's installs and failures per release once no timely report can still add to it.
 
@@ -59,9 +61,12 @@ def live_revenue(store: Store) -> TotalsTable:
         return standing.withColumn("order_day", period_start("order_date", "day"))
 
     orders = KeyedTable(store, "live_orders", ["order_id"], "updated_at")
-    return TotalsTable(orders, "live_revenue", counted, by=["order_day", "site"], sums={"total_revenue": "amount"})
+    return TotalsTable(
+        orders, "live_revenue", counted, by=["order_day", "site"], count="order_count", sums={"total_revenue": "amount"}
+    )
 
 
+@job
 def stream_live_revenue(store: Store, inbox: str, checkpoint: str) -> DataStreamWriter:
     """Keep `live_revenue` current from the order feed, withdrawing what corrections and cancellations undo."""
     feed = read_stream(store.spark, inbox, SCHEMAS["raw_orders"])
@@ -74,6 +79,7 @@ def live_customers(store: Store) -> KeyedTable:
     return KeyedTable(store, "live_customers", ["customer_id"], "updated_at")
 
 
+@job
 def stream_live_customers(store: Store, inbox: str, checkpoint: str) -> DataStreamWriter:
     """Keep `live_customers` current from versions that may be repeated or out of order."""
     versions = read_stream(store.spark, inbox, SCHEMAS["raw_customers"]).select(*LIVE_CUSTOMER_COLUMNS)
@@ -94,6 +100,7 @@ def snapshot_gate(store: Store) -> DeliveryGate:
     )
 
 
+@job
 def stream_snapshots(store: Store, inbox: str, checkpoint: str) -> DataStreamWriter:
     """Pass each arriving subscription snapshot through `snapshot_gate`."""
     snapshots = read_stream(store.spark, inbox, SCHEMAS["raw_subscriptions"])

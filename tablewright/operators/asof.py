@@ -3,12 +3,15 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewright.operators.windows import filled_forward, over_ordered
+from tablewright.frames import union_all
+from tablewright.operators.slices import SLICE, Slices
+from tablewright.operators.staging import latest
 
-_ORDER = ["_time", "_is_fact", "_spread"]
+# At one instant a side row comes before the facts, and the facts are spread by a hash of their id.
+_TIMELINE = ("_time", "_is_fact", "_spread")
 
 
 def join_as_of(
@@ -21,7 +24,7 @@ def join_as_of(
     side_time: str,
     side_end: str | None = None,
     max_age: timedelta | None = None,
-    like: tuple[DataFrame, DataFrame] | None = None,
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """Add to each fact the columns of its key's latest side row at or before the fact's time.
 
@@ -30,28 +33,38 @@ def join_as_of(
     the same key and time should be copies.
 
     Both sides are merged into one timeline per key and the side row is carried forward along it, so no
-    fact is paired with more than one side row. Frequent keys are cut into slices, also within a single
-    instant thanks to `fact_id`. `like` gives cheaper stand-ins for both sides; see `with_slices`.
+    fact is paired with more than one side row. The timeline of a frequent key is cut into slices, even
+    within a single instant. `like` is a cheaper stand-in for the facts; see `Slices`.
     """
     added = [name for name in side.columns if name not in keys]
+    as_fact = dict(zip(_TIMELINE, [F.col(fact_time), F.lit(True), F.xxhash64(fact_id)], strict=True))
+    as_change = dict(zip(_TIMELINE, [F.col(side_time), F.lit(False), F.lit(0).cast("bigint")], strict=True))
+    changes = side.dropna(subset=[*keys, side_time]).withColumns(as_change)
+    changes = changes.select(*keys, *_TIMELINE, F.struct(*added).alias("_side"))
 
-    def timeline(fact_rows: DataFrame, side_rows: DataFrame) -> DataFrame:
-        fact_order = [F.col(fact_time), F.lit(True), F.xxhash64(fact_id)]
-        side_order = [F.col(side_time), F.lit(False), F.lit(0).cast("bigint")]
-        events = side_rows.dropna(subset=[*keys, side_time]).select(
-            *keys,
-            *[column.alias(name) for name, column in zip(_ORDER, side_order, strict=True)],
-            F.struct(*[name for name in side_rows.columns if name not in keys]).alias("_side"),
-        )
-        fact_rows = fact_rows.withColumns(dict(zip(_ORDER, fact_order, strict=True)))
-        return fact_rows.unionByName(events, allowMissingColumns=True)
-
-    current = {"_current": filled_forward("_side")}
-    merged = over_ordered(timeline(facts, side), keys, _ORDER, current, like=timeline(*like) if like else None)
-
-    match, usable = F.col("_current"), F.lit(True)
+    expected = (facts if like is None else like).withColumns(as_fact)
+    slices = Slices(union_all([expected, changes], fill_missing=True), keys, _TIMELINE)
+    events = [
+        slices.number(facts.withColumns(as_fact)),
+        slices.number(latest(changes, [*keys, "_time"], ["_time"])),
+        _carried_into_later_slices(changes, slices),
+    ]
+    so_far = Window.partitionBy(*slices.grain).orderBy(*_TIMELINE).rowsBetween(Window.unboundedPreceding, 0)
+    timeline = union_all(events, fill_missing=True).withColumn("_side", F.last("_side", ignorenulls=True).over(so_far))
+
+    match, usable = F.col("_side"), F.lit(True)
     if max_age is not None:
         usable &= F.col(fact_time) - match[side_time] <= F.lit(max_age)
     if side_end is not None:
         usable &= match[side_end].isNull() | (F.col(fact_time) < match[side_end])
-    return merged.filter("_is_fact").select(*facts.columns, *[F.when(usable, match[name]).alias(name) for name in added])
+    matched = [F.when(usable, match[name]).alias(name) for name in added]
+    return timeline.filter("_is_fact").select(*facts.columns, *matched)
+
+
+def _carried_into_later_slices(changes: DataFrame, slices: Slices) -> DataFrame:
+    """Copies of each slice's last side row for the slices that begin while it is current: one per slice."""
+    closing = latest(slices.cut_rows(changes), slices.grain, ["_time"])
+    next_change = F.lead(SLICE).over(Window.partitionBy(*slices.keys).orderBy(SLICE))
+    closing = closing.withColumn("_until", F.coalesce(next_change, slices.last_slice()))
+    later = F.when(F.col(SLICE) < F.col("_until"), F.sequence(F.col(SLICE) + 1, "_until"))
+    return closing.withColumn(SLICE, F.explode(later)).drop("_until")

@@ -2,11 +2,14 @@
 
 A row is approved if the balance plus its amount stays within the limit. Only approved rows change the
 balance, which never falls below zero. No window function can state this, so the rows are replayed in
-Python, each key in order.
+Python, each key in order and one Arrow batch at a time.
 
-A very frequent key is cut into slices that are replayed in parallel. A slice cannot know its opening
-balance, but it can bound it, and most rows have the same fate for every balance within the bounds. So
-each slice is first condensed to its few undecided rows; replaying only those gives the opening balances.
+A very frequent key is cut into slices that are replayed in parallel, each from its opening balance:
+
+1. Sums over the slices before it bound a slice's opening balance.
+2. Most rows have the same fate for every balance within the bounds, so each slice is condensed to the
+   rows that do not: those that come while the balance hovers at the limit.
+3. Replaying only these rows of the key gives the exact opening balances.
 """
 
 import math
@@ -14,12 +17,12 @@ from collections.abc import Iterator, Sequence
 from decimal import Decimal
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablewright.operators.python_models import GROUP_END, GROUP_START, Batches, ordered_model
-from tablewright.operators.slices import SLICE, attach_to_slices, with_slices
+from tablewright.operators.python_models import GROUP_END, GROUP_START, Batches, ordered_model, with_arrays
+from tablewright.operators.slices import SLICE, Slices
 
 _BALANCE_DIGITS = 30
 
@@ -37,54 +40,31 @@ def with_limited_balance(
     """Add `approved` and the `balance` after each row, starting every key at zero.
 
     A row with a null amount is passed over, with `approved` null. The limit must be the same in all of
-    a key's rows, and null means none. Both have at most `scale` decimals. See `with_slices` for `like`.
+    a key's rows, and null means none. Both have at most `scale` decimals. See `Slices` for `like`.
     """
-    units = {"_amount": F.col(amount) * 10**scale, "_limit": F.col(limit) * 10**scale}
-    rows = with_slices(df, keys, order_by, like=like)
-    rows = rows.withColumns({name: column.cast("bigint") for name, column in units.items()})
-    per_slice = [*keys, SLICE]
-
-    cut = rows.filter(F.col(SLICE).isNotNull()).select(*per_slice, *order_by, "_amount", "_limit")
-    steps = ordered_model(cut, _condense, _plus(cut, "_shift", "_floor"), group_by=per_slice, order_by=order_by)
-    openings = ordered_model(steps, _open_slices, _plus(steps, "_opening"), group_by=keys, order_by=order_by)
-
-    rows = attach_to_slices(rows, openings.select(*per_slice, "_opening"), keys)
-    schema = _plus(rows, "_balance").add("approved", T.BooleanType())
-    decided = ordered_model(rows, _decide, schema, group_by=per_slice, order_by=order_by)
-    balance = (F.col("_balance") * F.lit(Decimal(1).scaleb(-scale))).cast(T.DecimalType(_BALANCE_DIGITS, scale))
-    return decided.select(*df.columns, "approved", balance.alias("balance"))
-
-
-def _plus(df: DataFrame, *wide_integers: str) -> T.StructType:
-    added = [T.StructField(name, T.DecimalType(_BALANCE_DIGITS, 0)) for name in wide_integers]
-    return T.StructType([*df.schema, *added])
-
-
-def _wide(numbers: Sequence[int]) -> pa.Array:
-    """Integers as an Arrow array, also those that outgrew 64 bits."""
-    dtype = pa.decimal128(_BALANCE_DIGITS, 0)
-    try:
-        return pa.array(numbers, pa.int64()).cast(dtype)
-    except OverflowError:
-        return pa.array(numbers, dtype)
+    slices = Slices(df if like is None else like, keys, order_by)
+    in_units = {"_amount": F.zeroifnull(amount) * 10**scale, "_limit": F.col(limit) * 10**scale}
+    rows = df.withColumns({name: units.cast("bigint") for name, units in in_units.items()})
 
+    cut = slices.cut_rows(rows.select(*keys, *order_by, *in_units))
+    bounded = slices.attach(cut, _opening_bounds(cut, slices))
+    steps = ordered_model(bounded, _condense, _plus(bounded, "_shift", "_floor"), slices.grain, order_by)
+    openings = ordered_model(steps, _open_slices, _plus(steps, "_opening"), keys, order_by)
 
-def _rows(batch: pa.RecordBatch, *names: str) -> Iterator[tuple]:
-    return zip(*(batch.column(name).to_pylist() for name in names), strict=True)
-
-
-def _extended(batch: pa.RecordBatch, **columns: pa.Array) -> pa.RecordBatch:
-    batch = batch.drop_columns([GROUP_START, GROUP_END])
-    return pa.RecordBatch.from_arrays([*batch.columns, *columns.values()], [*batch.schema.names, *columns])
+    rows = slices.attach(slices.number(rows), openings.select(*slices.grain, "_opening"))
+    decided = ordered_model(rows, _decide, _plus(rows, "_balance").add("approved", "boolean"), slices.grain, order_by)
+    balance = (F.col("_balance") * F.lit(Decimal(1).scaleb(-scale))).cast(T.DecimalType(_BALANCE_DIGITS, scale))
+    return decided.select(
+        *df.columns, F.when(F.isnotnull(amount), F.col("approved")).alias("approved"), balance.alias("balance")
+    )
 
 
-def _apply(balance: int, amount: int | None, limit: int | None) -> tuple[bool | None, int]:
+def _apply(balance: int, amount: int, limit: int | None) -> tuple[bool, int]:
     """The rule itself: one row's decision and the balance after it."""
-    if amount is None:
-        return None, balance
-    if limit is not None and balance + amount > limit:
+    wanted = balance + amount
+    if limit is not None and wanted > limit:
         return False, balance
-    return True, max(balance + amount, 0)
+    return True, max(wanted, 0)
 
 
 def _decide(batches: Batches) -> Batches:
@@ -96,7 +76,28 @@ def _decide(batches: Batches) -> Batches:
             approved, balance = _apply(int(opening or 0) if starts else balance, amount, limit)
             decisions.append(approved)
             balances.append(balance)
-        yield _extended(batch, _balance=_wide(balances), approved=pa.array(decisions, pa.bool_()))
+        yield _result(batch, _balance=_wide(balances), approved=pa.array(decisions, pa.bool_()))
+
+
+def _opening_bounds(cut: DataFrame, slices: Slices) -> DataFrame:
+    """Per slice, a `_low` and a `_high` between which its opening balance lies.
+
+    The balance is at most all that was claimed before. A slice that refuses nothing adds at least its net
+    amount; one that does was within a claim of the limit then, and has fallen by its refunds at most.
+    """
+    possible = F.expr("IF(_amount > _limit, 0, _amount)").cast("decimal(20,0)")
+    totals = cut.groupBy(*slices.grain, "_limit").agg(
+        F.sum(F.greatest(possible, F.lit(0))).alias("_claims"),
+        F.sum(F.greatest(-possible, F.lit(0))).alias("_refunds"),
+        F.max(F.greatest(possible, F.lit(0))).alias("_largest"),
+    )
+    in_order = Window.partitionBy(*slices.keys).orderBy(SLICE)
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    net = F.col("_claims") - F.col("_refunds")
+    totals = totals.withColumn("_most_refused", F.sum(net).over(in_order) - F.expr("_limit - _largest - _refunds"))
+    low = F.sum(net).over(before) - F.greatest(F.max("_most_refused").over(before), F.lit(0))
+    high = F.least(F.zeroifnull(F.sum("_claims").over(before)), "_limit")
+    return totals.select(*slices.grain, F.greatest(low, F.lit(0)).alias("_low"), F.greatest(high, F.lit(0)).alias("_high"))
 
 
 def _condense(batches: Batches) -> Batches:
@@ -108,23 +109,20 @@ def _condense(batches: Batches) -> Batches:
     low = high = shift = floor = 0
     for batch in batches:
         kept, shifts, floors = [], [], []
-        rows = _rows(batch, GROUP_START, GROUP_END, "_amount", "_limit")
-        for at, (starts, ends, amount, limit) in enumerate(rows):
+        for at, (starts, ends, amount, limit) in enumerate(_rows(batch, GROUP_START, GROUP_END, "_amount", "_limit")):
             limit = math.inf if limit is None else limit
             if starts:
-                low, high, shift, floor = 0, max(limit, 0), 0, 0
-            may_pass = amount is not None and low + amount <= limit
-            if ends or (may_pass and high + amount > limit):
+                low, high = (int(batch[bound][at].as_py()) for bound in ("_low", "_high"))
+            may_pass, may_fail = low + amount <= limit, high + amount > limit
+            if ends or (may_pass and may_fail):
                 kept.append(at)
                 shifts.append(shift)
                 floors.append(floor)
-                shift = floor = 0
-                if may_pass:
-                    low, high = min(low + amount, limit - amount + 1), limit
+                low, high, shift, floor = min(low + amount, limit - amount + 1), limit, 0, 0
             elif may_pass:
                 low, high = max(low + amount, 0), max(high + amount, 0)
                 shift, floor = shift + amount, max(floor + amount, 0)
-        yield _extended(batch.take(pa.array(kept, pa.int64())), _shift=_wide(shifts), _floor=_wide(floors))
+        yield _result(batch.take(pa.array(kept, pa.int64())), _shift=_wide(shifts), _floor=_wide(floors))
 
 
 def _open_slices(batches: Batches) -> Batches:
@@ -141,4 +139,26 @@ def _open_slices(batches: Batches) -> Batches:
                 firsts.append(at)
                 openings.append(balance)
             _, balance = _apply(max(balance + int(shift), int(floor)), amount, limit)
-        yield _extended(batch.take(pa.array(firsts, pa.int64())), _opening=_wide(openings))
+        yield _result(batch.take(pa.array(firsts, pa.int64())), _opening=_wide(openings))
+
+
+def _plus(df: DataFrame, *wide_integers: str) -> T.StructType:
+    added = [T.StructField(name, T.DecimalType(_BALANCE_DIGITS, 0)) for name in wide_integers]
+    return T.StructType([*df.schema, *added])
+
+
+def _wide(numbers: Sequence[int]) -> pa.Array:
+    """Integers as an Arrow array, also those that outgrew 64 bits."""
+    dtype = pa.decimal128(_BALANCE_DIGITS, 0)
+    try:
+        return pa.array(numbers, pa.int64()).cast(dtype)
+    except OverflowError:
+        return pa.array(numbers, dtype)
+
+
+def _rows(batch: pa.RecordBatch, *names: str) -> Iterator[tuple]:
+    return zip(*(batch[name].to_pandas(integer_object_nulls=True).tolist() for name in names), strict=True)
+
+
+def _result(batch: pa.RecordBatch, **arrays: pa.Array) -> pa.RecordBatch:
+    return with_arrays(batch.drop_columns([GROUP_START, GROUP_END]), arrays)

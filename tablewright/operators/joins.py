@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 JoinKeys = str | Sequence[str] | Mapping[str, str]
@@ -21,18 +21,24 @@ def enrich(
     """Add the lookup's other columns to each fact. `found` names an added flag for a match.
 
     Spark broadcasts the lookup only if it is small enough. Otherwise adaptive execution splits the
-    partition of a frequent key over many tasks, but only when both sides come straight from a shuffle.
-    A lookup that was just deduplicated by its key would skip that shuffle and so switch the splitting
-    off. Joining on an equal copy of the key, which the planner does not see through, keeps it on.
+    partition of a frequent key over many tasks, but not if the step before or after the join shares its
+    partitioning, as a lookup that was just deduplicated by its key would. Joining on copies of the keys
+    gives the join a shuffle of its own, which can always be split. Where the facts have one row per key
+    there is nothing to split, and a plain join is cheaper.
     """
     pairs = key_pairs(on)
-    copies = {left: f"_key{at}" for at, left in enumerate(pairs)}
-    columns = [F.when(F.col(right).isNotNull(), F.col(right)).alias(copies[left]) for left, right in pairs.items()]
-    columns += [F.col(name) for name in lookup.columns if name not in pairs.values()]
-    joined = facts.join(lookup.select(*columns), [F.col(left) == F.col(copy) for left, copy in copies.items()], how)
+    ours = {f"_fact_key{at}": _copy(name) for at, name in enumerate(pairs)}
+    theirs = {f"_lookup_key{at}": _copy(name) for at, name in enumerate(pairs.values())}
+    equal = [F.col(our) == F.col(their) for our, their in zip(ours, theirs, strict=True)]
+    joined = facts.withColumns(ours).join(lookup.withColumns(theirs).drop(*pairs.values()), equal, how)
     if found:
-        joined = joined.withColumn(found, F.col("_key0").isNotNull())
-    return joined.drop(*copies.values())
+        joined = joined.withColumn(found, F.col("_lookup_key0").isNotNull())
+    return joined.drop(*ours, *theirs)
+
+
+def _copy(name: str) -> Column:
+    """The column's values in an expression that the planner does not take for the column itself."""
+    return F.when(F.isnotnull(name), F.col(name))
 
 
 def having_related(df: DataFrame, other: DataFrame, on: JoinKeys, *, exists: bool = True) -> DataFrame:
@@ -45,15 +51,21 @@ def flag_related(df: DataFrame, other: DataFrame, on: JoinKeys, flag: str) -> Da
     return enrich(df, _distinct_keys(other, on), on, found=flag)
 
 
-def orphan_keys(children: DataFrame, parents: DataFrame, on: JoinKeys, by: Sequence[str] = ()) -> DataFrame:
+def orphan_keys(
+    children: DataFrame, parents: DataFrame, on: JoinKeys, by: Sequence[str] = (), *, identity: Sequence[str] = ()
+) -> DataFrame:
     """Each non-null foreign key that has no parent, with the number of `child_rows` carrying it.
 
-    Children are counted per key before the join, so a frequent key reaches it as one row.
+    Children are counted per key before the join, so a frequent key reaches it as one row. If they hold
+    copies, name the `identity` by which they count once: then only the orphans are deduplicated.
     """
     keys = list(key_pairs(on))
-    counts = children.dropna(subset=keys).groupBy(*by, *keys).agg(F.count("*").alias("child_rows"))
-    known = parents.select(*[F.col(right).alias(left) for left, right in key_pairs(on).items()]).distinct()
-    return counts.join(known, keys, "left_anti")
+    children = children.dropna(subset=keys)
+    if identity:
+        orphans = having_related(children, parents, on, exists=False)
+        return orphans.groupBy(*by, *keys).agg(F.count_distinct(F.struct(*identity)).alias("child_rows"))
+    counts = children.groupBy(*by, *keys).agg(F.count("*").alias("child_rows"))
+    return counts.join(_distinct_keys(parents, on).toDF(*keys), keys, "left_anti")
 
 
 def _distinct_keys(df: DataFrame, on: JoinKeys) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.expressions import Expression, as_column, holds
 from tablewright.functions.time import instant, period_date, period_length, period_start
+from tablewright.session import materialize
 
 
 def with_periods(df: DataFrame, first: Expression, last: Expression, granularity: str) -> DataFrame:
@@ -47,6 +48,7 @@ def missing_periods(
     present = df.select(*by, period_start(time, granularity).alias("period_start")).distinct()
     if not by:
         return calendar(df.sparkSession, granularity, start, as_of).subtract(present)
+    present = materialize(present)
     return _elapsed_periods(present.select(*by).distinct(), granularity, start, as_of).subtract(present)
 
 

@@ -3,14 +3,17 @@
 Every profile counts within its input tasks first, so a frequent value crosses a shuffle once per task.
 """
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from itertools import combinations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablewright.frames import quoted
-from tablewright.functions.expressions import all_of, any_of, as_rows, named
+from tablewright.errors import DeclarationError
+from tablewright.frames import quoted, union_all
+from tablewright.functions.expressions import all_of, any_of, as_rows, classify, named
 from tablewright.functions.numbers import distinct_sketch, share, total
 from tablewright.operators.joins import JoinKeys, key_pairs
 
@@ -50,7 +53,8 @@ def top_values(df: DataFrame, columns: Sequence[str], count: int) -> DataFrame:
     Every task passes on only its own top values, so a column's many values never meet in one task.
     """
     cells = [{"column_name": F.lit(name), "value_text": F.col(name).cast("string")} for name in columns]
-    counts = df.select(as_rows(cells)).dropna().groupBy("column_name", "value_text").agg(F.count("*").alias("row_count"))
+    values = df.select(as_rows(cells)).dropna()
+    counts = values.groupBy("column_name", "value_text").agg(F.count("*").alias("row_count"))
     by_frequency = Window.partitionBy("column_name").orderBy(F.desc("row_count"), "value_text")
     ranked = counts.withColumn("value_rank", F.row_number().over(by_frequency)).filter(F.col("value_rank") <= count)
     return ranked.withColumn("share", share("row_count", df.agg(F.count("*")).scalar()))
@@ -100,43 +104,69 @@ def grain_candidates(df: DataFrame, candidates: Sequence[Sequence[str]]) -> Data
                 "max_rows_per_key": F.coalesce(F.max(rows), F.lit(0)),
             }
         )
-    return keys.select(as_rows(records)).withColumn("is_grain", F.expr("distinct_keys = row_count AND null_key_rows = 0"))
-
-
-def suggest_join_keys(left: DataFrame, right: DataFrame) -> list[str]:
-    """Columns worth rating as join keys: the same name on both sides, both integers or both text."""
-    return [
-        field.name
-        for field in left.schema
-        for kind in (T.IntegralType, T.StringType)
-        if field.name in right.columns
-        and isinstance(field.dataType, kind)
-        and isinstance(right.schema[field.name].dataType, kind)
-    ]
+    is_grain = F.expr("distinct_keys = row_count AND null_key_rows = 0")
+    return keys.select(as_rows(records)).withColumn("is_grain", is_grain)
 
 
 def join_profile(left: DataFrame, right: DataFrame, on: JoinKeys) -> DataFrame:
     """Rate a join from the count of each key on both sides, without producing its rows.
 
     Gives one row: `left_rows`, `matched_left_rows`, `match_rate`, `unmatched_right_rows`, the
-    `joined_rows` that an inner join would have, and `max_fan_out`, the most matches of a left row.
+    `joined_rows` that an inner join would have, `max_fan_out`, the most matches of a left row, and the
+    `cardinality` among the matches, such as `many_to_one`.
     """
     pairs = key_pairs(on)
-    lefts = left.select(*pairs, F.lit(True).alias("_left"))
-    rights = right.select(*[F.col(theirs).alias(ours) for ours, theirs in pairs.items()], F.lit(False).alias("_left"))
-    per_key = lefts.unionByName(rights).groupBy(*pairs)
-    per_key = per_key.agg(*named({"_lefts": "count_if(_left)", "_rights": "count_if(NOT _left)"}))
-
-    on_left, on_right = F.col("_lefts"), F.col("_rights")
-    matched = all_of([on_left > 0, on_right > 0, *[F.col(name).isNotNull() for name in pairs]])
-    figures = {
+    per_key = _rows_per_key([left.select(*pairs), right.select(*pairs.values()).toDF(*pairs)])
+    return per_key.agg(*named(_join_figures(list(pairs), 0, 1)))
+
+
+def discover_joins(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Rate every join that column names suggest: the same name in two tables, both integers or both text.
+
+    Gives `key_column`, `left_table`, `right_table` and the figures of `join_profile`. Each column is
+    counted in one shuffle, however many tables share it.
+    """
+    holders = defaultdict(list)
+    for table, df in tables.items():
+        for field in df.schema:
+            if isinstance(field.dataType, T.IntegralType | T.StringType):
+                holders[field.name, isinstance(field.dataType, T.StringType)].append(table)
+
+    rated = []
+    for (column, _), names in holders.items():
+        records = [
+            {"left_table": F.lit(names[left]), "right_table": F.lit(names[right])} | _join_figures([column], left, right)
+            for left, right in combinations(range(len(names)), 2)
+        ]
+        if records:
+            per_key = _rows_per_key([tables[name].select(column) for name in names])
+            rated.append(per_key.select(F.lit(column).alias("key_column"), as_rows(records)))
+    if not rated:
+        raise DeclarationError(f"no two of the tables {sorted(tables)} share a column that could join them")
+    return union_all(rated)
+
+
+def _rows_per_key(sides: Sequence[DataFrame]) -> DataFrame:
+    """For frames that hold only the key, one row per key with `_rows<n>`: how often side n has it."""
+    stacked = union_all(side.withColumn("_side", F.lit(at)) for at, side in enumerate(sides))
+    counts = {f"_rows{at}": f"count_if(_side = {at})" for at in range(len(sides))}
+    return stacked.groupBy(*sides[0].columns).agg(*named(counts))
+
+
+def _join_figures(keys: Sequence[str], left: int, right: int) -> dict[str, Column]:
+    on_left, on_right = F.col(f"_rows{left}"), F.col(f"_rows{right}")
+    matched = all_of([on_left > 0, on_right > 0, *map(F.isnotnull, keys)])
+    most_left, most_right = F.max(F.when(matched, on_left)), F.max(F.when(matched, on_right))
+    ends = [classify([("many", most > 1), ("one", most == 1)]) for most in (most_left, most_right)]
+    return {
         "left_rows": total(on_left),
         "matched_left_rows": total(F.when(matched, on_left)),
+        "match_rate": share(total(F.when(matched, on_left)), total(on_left)),
         "unmatched_right_rows": total(F.when(~matched, on_right)),
         "joined_rows": total(F.when(matched, on_left.cast("decimal(19,0)") * on_right)),
-        "max_fan_out": F.coalesce(F.max(F.when(matched, on_right)), F.lit(0)),
+        "max_fan_out": F.zeroifnull(most_right),
+        "cardinality": F.concat(ends[0], F.lit("_to_"), ends[1]),
     }
-    return per_key.agg(*named(figures)).withColumn("match_rate", share("matched_left_rows", "left_rows"))
 
 
 def suggest_bounds(df: DataFrame, column: str, quantiles: Mapping[str, float], accuracy: int = 10_000) -> DataFrame:

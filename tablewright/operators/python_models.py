@@ -1,6 +1,6 @@
 """Models written in Python, for logic that is awkward in SQL."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import pandas as pd
 import pyarrow as pa
@@ -32,7 +32,7 @@ def arrow_model(df: DataFrame, model: ArrowModel, schema: Schema) -> DataFrame:
 
 
 def ordered_model(
-    df: DataFrame, model: ArrowModel, schema: Schema, *, group_by: Sequence[str], order_by: Sequence[str]
+    df: DataFrame, model: ArrowModel, schema: Schema, group_by: Sequence[str], order_by: Sequence[str]
 ) -> DataFrame:
     """Stream whole groups, each in ascending `order_by`, through `model` as Arrow batches.
 
@@ -45,3 +45,8 @@ def ordered_model(
         GROUP_END: F.lead(F.lit(True)).over(window).isNull(),
     }
     return arrow_model(df.withColumns(marks).sortWithinPartitions(*group_by, *order_by), model, schema)
+
+
+def with_arrays(batch: pa.RecordBatch, arrays: Mapping[str, pa.Array]) -> pa.RecordBatch:
+    """For use inside a model: the batch with further columns at its end."""
+    return pa.RecordBatch.from_arrays([*batch.columns, *arrays.values()], [*batch.schema.names, *arrays])

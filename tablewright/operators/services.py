@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tablewright.frames import as_schema
-from tablewright.operators.python_models import ArrowModel, Batches, arrow_model
+from tablewright.operators.python_models import ArrowModel, Batches, arrow_model, with_arrays
 
 Client = Callable[[Sequence[Mapping]], Sequence[Mapping]]
 """Takes a list of requests and gives one answer for each, in order."""
@@ -54,7 +54,7 @@ def _caller(service: Service, added: pa.Schema) -> ArrowModel:
             for start in range(0, len(requests), service.batch_size):
                 answers += _ask(client, requests[start : start + service.batch_size], service)
             replies = pa.RecordBatch.from_pylist(answers, added)
-            yield pa.RecordBatch.from_arrays([*batch.columns, *replies.columns], [*batch.schema.names, *added.names])
+            yield with_arrays(batch, {name: replies[name] for name in added.names})
 
     return call
 

@@ -4,58 +4,79 @@ import json
 from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tablewright.sources.formats import MICROSECOND_TIMES
+
 SLICE = "_slice"
 
-_CUTS_PER_PARTITION = 8
-_MOST_CUTS = 65_536
+# With these, a key is cut once it would fill half a shuffle partition, into slices of an eighth of one.
+_DRAWS_PER_PARTITION = 16
+_DRAWS_OF_A_FREQUENT_KEY = 8
+_DRAWS_PER_SLICE = 2
+_MOST_DRAWS = 65_536
 
 
-def with_slices(
-    df: DataFrame, keys: Sequence[str], order_by: Sequence[str], *, like: DataFrame | None = None
-) -> DataFrame:
-    """Add `SLICE`: null for ordinary keys, and for frequent keys a number that rises with `order_by`.
+class Slices:
+    """Cut points through the keys that hold too many rows for one task: salting that keeps rows in order.
 
-    Cut points come from one narrow pass over `like`, a cheaper frame with about the same distribution
-    such as the feed before deduplication, or else over `df`. They only balance the work: every row is
-    kept and any cuts give the same results. They are fixed in the plan, so a retried task agrees with
-    the first attempt. There are at most `2 * _MOST_CUTS` slices, however large the table is.
+    The points come from one narrow pass over `like`, which is the rows to be cut or a cheaper frame with
+    about their distribution, such as a feed before deduplication. They only balance the work: every row
+    is kept, and any cuts give the same results. They are fixed in the plan, so a retried task agrees
+    with its first attempt, and there are fewer than `_MOST_DRAWS` slices however large the table is.
     """
-    key_hash = F.xxhash64(*keys) if keys else F.lit(0)
-    position = F.struct(key_hash.alias("key"), *[F.col(name).alias(f"at{n}") for n, name in enumerate(order_by)])
-    cuts_text = _draw_cuts(df if like is None else like, position)
-    cuts_per_key = Counter(cut["key"] for cut in json.loads(cuts_text))
-    frequent = [key for key, cuts in cuts_per_key.items() if cuts > 1]
-    if not frequent:
-        return df.withColumn(SLICE, F.lit(None).cast("int"))
-
-    cuts = F.from_json(F.lit(cuts_text), T.ArrayType(df.select(position).schema[0].dataType))
-    strides = F.lit([1 << bit for bit in reversed(range(cuts_per_key.total().bit_length()))])
-    cuts_passed = F.aggregate(
-        strides,
-        F.lit(0),
-        lambda passed, stride: F.when(F.get(cuts, passed + stride - 1) <= position, passed + stride).otherwise(passed),
-    )
-    return df.withColumn(SLICE, F.when(key_hash.isin(frequent), cuts_passed))
-
-
-def _draw_cuts(df: DataFrame, position: Column) -> str:
-    """One arbitrary position from each of a fixed number of hash buckets, as a sorted JSON array."""
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = min(partitions * _CUTS_PER_PARTITION, _MOST_CUTS)
-    positions = df.select(position.alias("position")).select("position.*")
-    lot = F.xxhash64(*positions.columns)
-    drawn = positions.groupBy(F.pmod(lot, F.lit(buckets))).agg(
-        F.struct(*[F.min_by(name, lot).alias(name) for name in positions.columns]).alias("cut")
-    )
-    return drawn.agg(F.to_json(F.sort_array(F.collect_list("cut")))).first()[0]
-
-
-def attach_to_slices(rows: DataFrame, per_slice: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add the other columns of a frame with one row per slice, which is bounded and so is broadcast."""
-    copies = {name: f"_of{at}" for at, name in enumerate([*keys, SLICE])}
-    same_slice = [F.col(name).eqNullSafe(F.col(copy)) for name, copy in copies.items()]
-    return rows.join(F.broadcast(per_slice.withColumnsRenamed(copies)), same_slice, "left").drop(*copies.values())
+
+    def __init__(self, like: DataFrame, keys: Sequence[str], order_by: Sequence[str]):
+        self.keys, self.order_by = list(keys), list(order_by)
+        self.grain = [*keys, SLICE]
+        self._key_hash = F.xxhash64(F.lit(0), *keys)
+        self._position = F.struct(self._key_hash.alias("_key_hash"), *order_by)
+
+        draws = self._draw(like)
+        tally = Counter(draw.key_hash for draw in draws)
+        cuts = [draw for draw in draws if tally[draw.key_hash] >= _DRAWS_OF_A_FREQUENT_KEY][::_DRAWS_PER_SLICE]
+        self._cuts = [cut.position for cut in cuts]
+        self._last_slices = {cut.key_hash: passed for passed, cut in enumerate(cuts, start=1)}
+
+    def number(self, df: DataFrame) -> DataFrame:
+        """Add `SLICE`: null for an ordinary key, and in a cut one the number of cuts at or before the row.
+
+        The number is found by bisection, one bit per projection, so that it stays in generated code.
+        """
+        df = df.withColumns({SLICE: F.when(self._is_cut(), 0), "_position": self._position})
+        positions = T.ArrayType(df.schema["_position"].dataType)
+        for bit in reversed(range(len(self._cuts).bit_length())):
+            midpoints = ",".join(self._cuts[2**bit - 1 :: 2 ** (bit + 1)])
+            midpoint = F.get(F.from_json(F.lit(f"[{midpoints}]"), positions, MICROSECOND_TIMES), SLICE)
+            df = df.withColumn(SLICE, 2 * F.col(SLICE) + F.when(midpoint <= F.col("_position"), 1).otherwise(0))
+        return df.drop("_position")
+
+    def cut_rows(self, df: DataFrame) -> DataFrame:
+        """Only the rows of the keys that are cut, with their `SLICE`."""
+        return self.number(df.filter(self._is_cut()))
+
+    def last_slice(self) -> Column:
+        """The greatest `SLICE` that a row of this row's key can have."""
+        return F.from_json(F.lit(json.dumps(self._last_slices)), "map<string,int>")[self._key_hash.cast("string")]
+
+    def attach(self, rows: DataFrame, per_slice: DataFrame) -> DataFrame:
+        """Add the other columns of a frame with one row per slice, which is bounded and so is broadcast."""
+        copies = {name: f"_of{at}" for at, name in enumerate(self.grain)}
+        same_slice = [F.col(name).eqNullSafe(F.col(copy)) for name, copy in copies.items()]
+        return rows.join(F.broadcast(per_slice.withColumnsRenamed(copies)), same_slice, "left").drop(*copies.values())
+
+    def _draw(self, df: DataFrame) -> list[Row]:
+        """One arbitrary position, as JSON, from each of a fixed number of hash buckets, in order."""
+        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        positions = df.select(self._position.alias("position")).select("position.*")
+        lot = F.xxhash64(*positions.columns)
+        bucket = F.pmod(lot, F.lit(min(partitions * _DRAWS_PER_PARTITION, _MOST_DRAWS)))
+        drawn = positions.groupBy(bucket).agg(*[F.min_by(name, lot).alias(name) for name in positions.columns])
+        as_json = F.to_json(F.struct(*positions.columns), MICROSECOND_TIMES).alias("position")
+        in_order = drawn.orderBy(*positions.columns).select(F.col("_key_hash").alias("key_hash"), as_json)
+        return in_order.take(_MOST_DRAWS)
+
+    def _is_cut(self) -> Column:
+        return self._key_hash.isin(list(self._last_slices))

@@ -17,6 +17,16 @@ def latest(df: DataFrame, keys: Sequence[str], order_by: Sequence[Expression]) -
     return _first(df, keys, [as_column(column).desc_nulls_last() for column in order_by])
 
 
+def latest_where(df: DataFrame, keys: Sequence[str], version: str, condition: Expression) -> DataFrame:
+    """Each key's row of greatest `version`, if that row meets the condition. Versions are never null.
+
+    A version older than all that meet the condition can neither be returned nor supersede a row that
+    would be. Those are skipped in the scan, so asking for recent rows costs no pass over the history.
+    """
+    oldest = df.filter(condition).agg(F.min(version)).scalar()
+    return latest(df.filter(F.col(version) >= oldest), keys, [version]).filter(condition)
+
+
 def earliest(df: DataFrame, keys: Sequence[str], order_by: Sequence[Expression]) -> DataFrame:
     """One whole row per key: the least by `order_by`. It scales as `latest` does."""
     return _first(df, keys, [as_column(column).asc_nulls_last() for column in order_by])

@@ -11,8 +11,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tablewright.functions.expressions import Expression, as_column, named
-from tablewright.operators.slices import SLICE, attach_to_slices, with_slices
+from tablewright.functions.expressions import Expression, as_column, as_rows, named
+from tablewright.functions.numbers import exact_ratio
+from tablewright.operators.slices import SLICE, Slices
 
 
 @dataclass(frozen=True)
@@ -39,22 +40,21 @@ def over_ordered(
 ) -> DataFrame:
     """Add one column per function, evaluated over each key's rows in ascending `order_by`.
 
-    `order_by` should be unique within a key. See `with_slices` for `like`.
+    `order_by` should be unique within a key. `like` is a cheaper stand-in for `df`; see `Slices`.
     """
-    within = Window.partitionBy(*keys, SLICE).orderBy(*order_by)
-    across = Window.partitionBy(*keys).orderBy(SLICE)
-    rows = with_slices(df, keys, order_by, like=like)
-    rows = rows.withColumns({f"_local_{name}": function.local(within) for name, function in functions.items()})
-
-    summaries, carries, results = {}, {}, {}
+    slices = Slices(df if like is None else like, keys, order_by)
+    within, across = Window.partitionBy(*slices.grain).orderBy(*order_by), Window.partitionBy(*keys).orderBy(SLICE)
+    own, summaries, carries, results = {}, {}, {}, {}
     for name, function in functions.items():
-        local, carried = F.col(f"_local_{name}"), f"_carried_{name}"
-        summaries[carried] = function.summary(local, F.struct(*order_by))
+        local, carried = f"_local_{name}", f"_carried_{name}"
+        own[local] = function.local(within)
+        summaries[carried] = function.summary(F.col(local), F.struct(*order_by))
         carries[carried] = function.carry(F.col(carried), across)
-        results[name] = function.finish(local, F.col(carried))
+        results[name] = function.finish(F.col(local), F.col(carried))
 
-    per_slice = rows.filter(F.col(SLICE).isNotNull()).groupBy(*keys, SLICE).agg(*named(summaries))
-    return attach_to_slices(rows, per_slice.withColumns(carries), keys).select(*df.columns, *named(results))
+    per_slice = slices.cut_rows(df).withColumns(own).groupBy(*slices.grain).agg(*named(summaries))
+    rows = slices.attach(slices.number(df).withColumns(own), per_slice.withColumns(carries))
+    return rows.select(*df.columns, *named(results))
 
 
 def _so_far(window: WindowSpec) -> WindowSpec:
@@ -144,46 +144,44 @@ def last(value: Expression) -> WindowFunction:
     )
 
 
-def filled_forward(value: Expression) -> WindowFunction:
-    """The most recent non-null value, this row's included."""
+def moving_mean(value: Expression, rows: int) -> WindowFunction:
+    """The mean, exact to four decimals, of the non-null values in this row and up to `rows - 1` before it."""
     value = as_column(value)
-    return WindowFunction(
-        local=lambda window: F.last(value, ignorenulls=True).over(_so_far(window)),
-        summary=lambda local, position: F.max_by(value, F.when(value.isNotNull(), position)),
-        carry=lambda lasts, window: F.last(lasts, ignorenulls=True).over(_before(window)),
-        finish=F.coalesce,
-    )
 
+    def newest_first(window: WindowSpec) -> Column:
+        recent = F.array(value, *[F.lag(value, back).over(window) for back in range(1, rows)])
+        return F.slice(recent, 1, F.least(F.row_number().over(window), F.lit(rows)))
 
-def trailing(value: Expression, rows: int) -> WindowFunction:
-    """An array of the values in this row and up to `rows - 1` before it, newest first, nulls kept."""
-    value = as_column(value)
-
-    def local(window: WindowSpec) -> Column:
-        newest_first = F.array(value, *[F.lag(value, back).over(window) for back in range(1, rows)])
-        return F.slice(newest_first, 1, F.least(F.row_number().over(window), F.lit(rows)))
+    def mean(local: Column, carried: Column) -> Column:
+        recent = [F.get(F.coalesce(F.concat(local, carried), local), back) for back in range(rows)]
+        return exact_ratio(sum(map(F.zeroifnull, recent)), sum(item.isNotNull().cast("int") for item in recent))
 
     return WindowFunction(
-        local=local,
+        local=newest_first,
         summary=F.max_by,
         carry=lambda tails, window: F.flatten(F.reverse(F.collect_list(tails).over(window.rowsBetween(-rows, -1)))),
-        finish=lambda own, carried: F.coalesce(F.slice(F.concat(own, carried), 1, rows), own),
+        finish=mean,
     )
 
 
-def with_ntile(
-    df: DataFrame,
-    name: str,
-    tiles: int,
-    order_by: Sequence[str],
-    *,
-    keys: Sequence[str] = (),
-    like: DataFrame | None = None,
+def with_ntiles(
+    df: DataFrame, row_id: str, scores: Mapping[str, str], tiles: int, keys: Sequence[str] = ()
 ) -> DataFrame:
-    """Add SQL's exact `NTILE`: consecutive buckets from 1 whose sizes differ by one at most, larger first."""
-    ranked = over_ordered(df, keys, order_by, {"_place": row_number(), "_rows": row_count()}, like=like)
+    """Add SQL's exact `NTILE` for each `{score: column}`, by ascending column with ties to the lesser `row_id`.
+
+    Buckets are consecutive from 1 and their sizes differ by one at most, larger ones first. `row_id` is
+    unique and never null. All scores are ranked in the same shuffle. `df` is read several times.
+    """
+    columns = list(dict.fromkeys(scores.values()))
+    per_score = [
+        {"_score": F.lit(score), **{name: F.col(name) if name == column else F.lit(None) for name in columns}}
+        for score, column in scores.items()
+    ]
+    ranks = {"_place": row_number(), "_rows": row_count()}
+    ranked = over_ordered(df.select(row_id, *keys, as_rows(per_score)), [*keys, "_score"], [*columns, row_id], ranks)
+
     size, larger = f"(_rows DIV {tiles})", f"(_rows % {tiles})"
-    tile = F.expr(
-        f"1 + IF(_place <= {larger} * ({size} + 1), (_place - 1) DIV ({size} + 1), (_place - 1 - {larger}) DIV {size})"
-    )
-    return ranked.select(*df.columns, tile.cast("int").alias(name))
+    in_larger, in_smaller = f"(_place - 1) DIV ({size} + 1)", f"(_place - 1 - {larger}) DIV {size}"
+    tile = F.expr(f"int(1 + IF(_place <= {larger} * ({size} + 1), {in_larger}, {in_smaller}))")
+    picks = [F.max(F.when(F.col("_score") == score, tile)).alias(score) for score in scores]
+    return df.join(ranked.groupBy(row_id).agg(*picks), row_id)

@@ -39,4 +39,4 @@ class AnswerTable:
             replies = call_service(store.read(todo).drop("_stage"), self.service)
             answered, failed = store.write_split(self.name, replies, "error IS NULL")
             additions = {self.name: answered, self._failures: failed.select(*columns, "attempts", "error")}
-            store.commit({name: store.appended(name, build) for name, build in additions.items()})
+            store.append(additions)

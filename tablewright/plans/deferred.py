@@ -12,11 +12,12 @@ from tablewright.sources.store import Store
 class DeferringTable:
     """Finished rows, which never change, and beside them the rows still deferred, as they came in.
 
-    Both are committed together, so each key is in exactly one of the two.
+    `succeeded` tells from an attempted row whether it is finished. Both tables are committed together,
+    so each key is in exactly one of the two.
     """
 
-    def __init__(self, store: Store, name: str, keys: Sequence[str]):
-        self.store, self.name, self.keys = store, name, list(keys)
+    def __init__(self, store: Store, name: str, keys: Sequence[str], succeeded: Expression):
+        self.store, self.name, self.keys, self.succeeded = store, name, list(keys), succeeded
         self._deferred = f"{name}_deferred"
 
     def finished(self) -> DataFrame:
@@ -27,15 +28,10 @@ class DeferringTable:
         """The rows that the next run will try again."""
         return self.store.read(self._deferred)
 
-    def run(
-        self, attempt: Callable[[DataFrame], DataFrame], succeeded: Expression, arrivals: DataFrame | None = None
-    ) -> None:
-        """Try the deferred rows and any `arrivals`, one row per key, that the table has not met before.
-
-        `attempt` adds columns to each row, and `succeeded` tells from them whether the row is finished.
-        """
+    def run(self, attempt: Callable[[DataFrame], DataFrame], arrivals: DataFrame | None = None) -> None:
+        """Let `attempt` add its columns to the deferred rows and to any `arrivals` whose key is new."""
         waiting = self._waiting(arrivals)
-        finished, deferred = self.store.write_split(self.name, attempt(waiting), succeeded)
+        finished, deferred = self.store.write_split(self.name, attempt(waiting), self.succeeded)
         self.store.commit(
             {self.name: self.store.appended(self.name, finished), self._deferred: deferred.select(*waiting.columns)}
         )

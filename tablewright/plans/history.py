@@ -14,6 +14,7 @@ from tablewright.errors import InputRefused
 from tablewright.frames import collect_bounded, require_schema
 from tablewright.functions.expressions import any_of
 from tablewright.functions.time import instant
+from tablewright.operators.asof import join_as_of
 from tablewright.operators.history import versions_by_column, versions_by_time
 from tablewright.sources.store import Store
 
@@ -35,6 +36,11 @@ class HistoryTable:
         """The open versions only."""
         return self.store.read(self._open)
 
+    def join_to(self, facts: DataFrame, *, fact_id: str, fact_time: str) -> DataFrame:
+        """Add to each fact the columns of the version that was valid at its time; null if none was."""
+        times = {"fact_time": fact_time, "side_time": "valid_from", "side_end": "valid_to"}
+        return join_as_of(facts, self.read(), self.keys, fact_id=fact_id, **times)
+
     def load_changes(self, changes: DataFrame, updated_at: str) -> None:
         """Start a version for each row whose `updated_at`, stored as `valid_from`, advances its key."""
         changes = changes.withColumnRenamed(updated_at, "valid_from")
@@ -64,8 +70,8 @@ class HistoryTable:
         open_versions = self.current() if self._open in self.store else None
         if open_versions is not None:
             require_schema(batch.schema, open_versions.drop("valid_to").schema, self.name)
-        if not batch.filter(any_of(F.col(name).isNull() for name in (*self.keys, "valid_from"))).isEmpty():
-            raise InputRefused(f"rows for {self.name} have a null key or time")
+        if unkeyed := batch.filter(any_of(map(F.isnull, [*self.keys, "valid_from"]))).count():
+            raise InputRefused(f"{unkeyed} rows for {self.name} have a null key or time")
         return open_versions
 
     def _save(self, versions: DataFrame, **notes: str) -> None:

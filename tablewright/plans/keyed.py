@@ -3,9 +3,8 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tablewright.errors import InputRefused
 from tablewright.frames import require_schema
@@ -15,10 +14,7 @@ from tablewright.plans.publish import enforce_audits
 from tablewright.quality.audits import Audit
 from tablewright.sources.store import Build, Store
 
-_BUCKET = "_bucket"
-
-# Runs of 2**20 consecutive integer keys share a bucket, so changes to recent keys touch few buckets.
-_NEIGHBOUR_BITS = 20
+_COHORT = "_cohort"
 
 
 @dataclass(frozen=True)
@@ -27,69 +23,82 @@ class Merge:
 
     table: Build
     """The whole table after the merge."""
-    before: DataFrame
-    """The rows of the touched buckets before the merge."""
-    after: DataFrame
-    """The rows of the same buckets after it."""
+    added: DataFrame
+    """The rows that it inserts or puts in the place of others."""
+    replaced: DataFrame
+    """The version and the recalled columns of the rows that it replaces."""
 
 
 class KeyedTable:
     """An upsert target: a row replaces its key's whole stored row only if its `version` is greater.
 
-    Late, repeated and replayed rows therefore change nothing. Keys are spread over `buckets`
-    partitions, a number fixed by the first merge, and a merge rewrites only those that it touches.
+    Late, repeated and replayed rows therefore change nothing. The table is partitioned by cohort, the
+    merge in which a key first came, and a merge rewrites only the cohorts in which it replaces a row.
+    So new keys cost no rewrite, and corrections to recent keys leave the old ones alone. `audits` judge
+    the rows that a merge would add.
     """
 
-    def __init__(
-        self,
-        store: Store,
-        name: str,
-        keys: Sequence[str],
-        version: str,
-        *,
-        buckets: int = 256,
-        audits: Sequence[Audit] = (),
-    ):
+    def __init__(self, store: Store, name: str, keys: Sequence[str], version: str, audits: Sequence[Audit] = ()):
         self.store, self.name, self.keys, self.version, self.audits = store, name, list(keys), version, audits
-        self.buckets = store.notes(name).get("buckets", buckets)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        return self._rows(self.store[self.name])
+        return self.store.read(self.name).drop(_COHORT)
 
     def merge(self, batch: DataFrame) -> None:
         """Take in a batch. Until its last step the former table stays published and readable."""
         self.store.commit({self.name: self.prepare(batch).table})
 
-    def prepare(self, batch: DataFrame) -> Merge:
-        """Write and audit a merge, leaving the commit to a caller that has other tables to add to it."""
-        bucket = self._bucket(batch)
+    def prepare(self, batch: DataFrame, recall: Sequence[str] = ()) -> Merge:
+        """Write and audit a merge, leaving the commit to a caller that has other tables to add to it.
+
+        Finding what to replace reads only the stored keys and versions, and the columns to `recall`.
+        """
+        store, columns = self.store, [*batch.columns, _COHORT]
+        self._require_fit(batch)
+        empty = Build(batch.schema.toNullable().add(_COHORT, "integer"), partition_by=_COHORT)
+        stored = store[self.name] if self.name in store else empty
+        cohort = max(map(int, stored.partitions), default=0) + 1
+
+        newer = self._newer_rows(batch, store.read(stored), recall).fillna(cohort, _COHORT)
+        changes = store.write(self.name, newer, partition_by=_COHORT)
+        added = changes.select(*columns)
+        enforce_audits(store, {self.name: added}, {self.name: self.audits})
+
+        inserts, updates = added.only([cohort]), added.without([cohort])
+        table = stored.without(updates.partitions).plus(inserts)
+        if updates.folders:
+            table = table.plus(self._rewritten(stored.only(updates.partitions), updates))
+        return Merge(table, store.read(added).drop(_COHORT), store.read(changes.without([cohort])).select("_stored.*"))
+
+    def compact(self, together: int) -> None:
+        """Fold each run of `together` cohorts into one, where merges are so many that their files are tiny."""
+        stored = self.store[self.name]
+        if loose := [cohort for cohort in map(int, stored.partitions) if cohort % together]:
+            last_of_run = (F.ceil(F.col(_COHORT) / together) * together).cast("int")
+            rows = self.store.read(stored.only(loose)).withColumn(_COHORT, last_of_run)
+            folded = self.store.write(self.name, rows.hint("rebalance", _COHORT), partition_by=_COHORT)
+            self.store.commit({self.name: stored.without(loose).plus(folded)})
+
+    def _require_fit(self, batch: DataFrame) -> None:
+        required = [*self.keys, self.version]
         if self.name in self.store:
-            stored = self.store[self.name]
-        else:
-            stored = Build(batch.withColumn(_BUCKET, bucket).schema.toNullable(), partition_by=_BUCKET)
-        require_schema(batch.schema, self._rows(stored.only([])).schema, self.name)
-
-        unkeyed = any_of(F.col(name).isNull() for name in (*self.keys, self.version))
-        touched, unkeyed_rows = batch.agg(F.collect_set(bucket), F.count_if(unkeyed)).first()
-        if unkeyed_rows:
-            raise InputRefused(f"{unkeyed_rows} rows for {self.name} have a null in {[*self.keys, self.version]}")
-
-        before = self._rows(stored.only(touched))
-        rivals = before.withColumn("_stored", F.lit(True)).unionByName(batch.withColumn("_stored", F.lit(False)))
-        winners = latest(rivals, self.keys, [self.version, "_stored"]).drop("_stored")
-        rewritten = self.store.write(self.name, winners.withColumn(_BUCKET, bucket), partition_by=_BUCKET)
-        enforce_audits(self.store, {self.name: rewritten}, {self.name: self.audits})
-        table = stored.without(touched).plus(rewritten).noting(buckets=self.buckets)
-        return Merge(table, before, self._rows(rewritten))
-
-    def _rows(self, build: Build) -> DataFrame:
-        return self.store.read(build).drop(_BUCKET)
-
-    def _bucket(self, batch: DataFrame) -> Column:
-        missing = sorted({*self.keys, self.version} - set(batch.columns))
-        if missing:
+            require_schema(batch.schema, self.read().schema, self.name)
+        if missing := [name for name in required if name not in batch.columns]:
             raise InputRefused(f"a batch for {self.name} lacks {missing}")
-        if len(self.keys) == 1 and isinstance(batch.schema[self.keys[0]].dataType, T.IntegralType):
-            return F.pmod(F.shiftright(self.keys[0], _NEIGHBOUR_BITS), F.lit(self.buckets)).cast("int")
-        return F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int")
+        if unkeyed := batch.filter(any_of(map(F.isnull, required))).count():
+            raise InputRefused(f"{unkeyed} rows for {self.name} have a null in {required}")
+
+    def _newer_rows(self, batch: DataFrame, stored: DataFrame, recall: Sequence[str]) -> DataFrame:
+        """The batch's winners, each with the cohort and the `_stored` values of the row it replaces, if any."""
+        values = F.struct(*dict.fromkeys([self.version, *recall])).alias("_stored")
+        winners = latest(batch, self.keys, [self.version])
+        # The semi-join lets Spark broadcast a small batch's keys instead of shuffling the table's.
+        rivals = stored.join(batch.select(*self.keys).distinct(), self.keys, "left_semi")
+        met = winners.join(rivals.select(*self.keys, values, _COHORT), self.keys, "left")
+        return met.filter(F.isnull("_stored") | (F.col(self.version) > F.col("_stored")[self.version]))
+
+    def _rewritten(self, cohorts: Build, updates: Build) -> Build:
+        replacements = self.store.read(updates)
+        kept = self.store.read(cohorts).join(replacements, self.keys, "left_anti")
+        return self.store.write(self.name, kept.unionByName(replacements), partition_by=_COHORT)

@@ -1,7 +1,7 @@
 """Write, audit, publish: rows become visible only after what was written has passed every audit."""
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from tablewright.sources.store import Build, Store
 
 VIOLATIONS_TABLE = "audit_violations"
 
-_MOST_CANDIDATES = 10_000
+_MOST_CANDIDATES = 200_000
 
 
 def full_refresh(store: Store, name: str, rows: DataFrame, audits: Sequence[Audit] = (), **layout) -> DataFrame:
@@ -48,8 +48,8 @@ def enforce_audits(store: Store, builds: Mapping[str, Build], audits: Mapping[st
 
 
 def _counts_by_audit(name: str, rows: DataFrame, audits: Sequence[Audit]) -> DataFrame:
-    records = [{"table": F.lit(name), "audit": F.lit(audit.name), "count": F.col(quoted(audit.name))} for audit in audits]
-    return count_violations(rows, audits).select(as_rows(records))
+    records = [{"audit": F.lit(audit.name), "count": F.col(quoted(audit.name))} for audit in audits]
+    return count_violations(rows, audits).select(F.lit(name).alias("table"), as_rows(records))
 
 
 def _evidence(name: str, rows: DataFrame, audits: Sequence[Audit], by: Sequence[str] = ()) -> DataFrame:
@@ -58,28 +58,20 @@ def _evidence(name: str, rows: DataFrame, audits: Sequence[Audit], by: Sequence[
 
 def _keep(store: Store, evidence: DataFrame) -> None:
     build = store.write(VIOLATIONS_TABLE, evidence.withColumn("store_version", F.lit(store.version)))
-    store.commit({VIOLATIONS_TABLE: store.appended(VIOLATIONS_TABLE, build)})
+    store.append({VIOLATIONS_TABLE: build})
 
 
-@dataclass(frozen=True)
-class Offers:
-    """The outcome of `offer_in_turn`."""
-
-    verdicts: DataFrame
-    """One row per candidate, as `count_violations` gives it."""
-    live_after: Mapping[object, DataFrame]
-    """By candidate, the table that a reader found after its offer; absent while nothing was published."""
-
-
-def offer_in_turn(store: Store, name: str, rows: DataFrame, candidate: str, audits: Sequence[Audit]) -> Offers:
+def offer_in_turn(store: Store, name: str, rows: DataFrame, candidate: str, audits: Sequence[Audit]) -> DataFrame:
     """Offer the rows of each value of the date or integer column `candidate`, in order, as the whole table.
 
     A candidate that fails leaves the table as it was, and later ones are still tried. All candidates
     are written and audited together, so their number does not multiply the scans.
+
+    Returns a row per candidate as `count_violations` gives it, with the `live_candidate` and the number
+    of `live_rows` that a reader of the table finds after the offer.
     """
     build = store.write(name, rows, partition_by=candidate)
-    written = store.read(build)
-    report = count_violations(written, audits, by=[candidate])
+    report = count_violations(store.read(build), audits, by=[candidate])
     verdicts = collect_bounded(report.orderBy(candidate), _MOST_CANDIDATES, "candidates")
 
     failed_audits = [audit for audit in audits if any(verdict[audit.name] for verdict in verdicts)]
@@ -87,10 +79,25 @@ def offer_in_turn(store: Store, name: str, rows: DataFrame, candidate: str, audi
         refused = build.only(verdict[candidate] for verdict in verdicts if not verdict.passed)
         _keep(store, _evidence(name, store.read(refused), failed_audits, [candidate]))
 
-    live_after = {}
+    live = []
     for verdict in verdicts:
         if verdict.passed:
             store.commit({name: build.only([verdict[candidate]])})
-        if name in store:
-            live_after[verdict[candidate]] = store.read(name)
-    return Offers(small_frame(store.spark, verdicts, report.schema), live_after)
+        reader = store.reopened()
+        live.append(reader[name] if name in reader else build.only([]))
+
+    numbered = [(*verdict, offer) for offer, verdict in enumerate(verdicts)]
+    offers = small_frame(store.spark, numbered, report.schema.toNullable().add("_offer", "integer"))
+    return offers.join(_read_back(store, live or [build], candidate), "_offer").drop("_offer")
+
+
+def _read_back(store: Store, live: Sequence[Build], candidate: str) -> DataFrame:
+    """What the table held after each `_offer`. A build that outlasted several offers is counted once."""
+    offers_by_content = defaultdict(list)
+    for offer, build in enumerate(live):
+        offers_by_content[build.folders].append(offer)
+    found = F.max(candidate).alias("live_candidate"), F.count("*").alias("live_rows")
+    return union_all(
+        store.read(live[offers[0]]).agg(*found).withColumn("_offer", F.explode(F.lit(offers)))
+        for offers in offers_by_content.values()
+    )

@@ -36,21 +36,30 @@ class VersionedTable:
         return range(1, count + 1)
 
     def declare(
-        self, schema: Schema, upgrade: Mapping[str, str] | None = None, downgrade: Mapping[str, str] | None = None
-    ) -> int:
-        """Declare the next version and return its number.
+        self,
+        version: int,
+        schema: Schema,
+        upgrade: Mapping[str, str] | None = None,
+        downgrade: Mapping[str, str] | None = None,
+    ) -> None:
+        """Declare the next version. Declaring one again is harmless, but it can never be changed.
 
         `upgrade` gives SQL for its columns over those of the version before, and `downgrade` the reverse.
         Other columns are taken by name, or are null where the other version lacks them.
         """
-        schema, upgrade, downgrade = as_schema(schema), dict(upgrade or {}), dict(downgrade or {})
-        version = len(self.versions()) + 1
+        schema, conversions = as_schema(schema), {"upgrade": dict(upgrade or {}), "downgrade": dict(downgrade or {})}
+        if version in self.versions():
+            declared = self._build(version)
+            if declared.schema != schema or declared != declared.noting(**conversions):
+                raise DeclarationError(f"{self.version_name(version)} is declared otherwise; add a new version")
+            return
+        if version != len(self.versions()) + 1:
+            raise DeclarationError(f"the next version of {self.name} is {len(self.versions()) + 1}")
         if version > 1:
             before = self._build(version - 1).schema
-            self._try_conversion(before, schema, upgrade)
-            self._try_conversion(schema, before, downgrade)
-        self.store.commit({self.version_name(version): Build(schema).noting(upgrade=upgrade, downgrade=downgrade)})
-        return version
+            self._try_conversion(before, schema, conversions["upgrade"])
+            self._try_conversion(schema, before, conversions["downgrade"])
+        self.store.commit({self.version_name(version): Build(schema).noting(**conversions)})
 
     def load(self, batch: DataFrame, batch_id: str) -> None:
         """Append a batch, once per `batch_id`. It must have the schema of the newest declared version."""

@@ -1,6 +1,6 @@
 """Tables that are maintained one time range at a time."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tablewright.errors import DeclarationError
 from tablewright.frames import require_schema
 from tablewright.functions.expressions import Expression, any_of, holds
-from tablewright.functions.time import instant, period_date
+from tablewright.functions.time import instant, period_date, period_start
 from tablewright.operators.periods import ready_periods
 from tablewright.plans.publish import enforce_audits
 from tablewright.quality.audits import Audit
@@ -21,9 +21,15 @@ Range = tuple[datetime, datetime]
 _INTERVALS = {"hour": timedelta(hours=1), "day": timedelta(days=1)}
 
 
+def within(time_column: str, ranges: Sequence[Range]) -> Column:
+    """Whether a time lies in any of the ranges, in a form that reaches the scan."""
+    moment = F.col(time_column)
+    return any_of((moment >= instant(start)) & (moment < instant(end)) for start, end in ranges)
+
+
 def replace_ranges(current: DataFrame, batch: DataFrame, time_column: str, ranges: Sequence[Range]) -> DataFrame:
     """The current rows outside the ranges, undated ones included, and the batch's rows inside them."""
-    inside = _within(time_column, ranges)
+    inside = within(time_column, ranges)
     return current.filter(~holds(inside)).unionByName(batch.filter(inside))
 
 
@@ -49,14 +55,13 @@ class TimeRangeTable:
             raise DeclarationError("the interval is an hour or a day, and the partition a day or a month")
         self.store, self.name, self.time_column = store, name, time_column
         self.interval, self.partition, self.audits = interval, partition, audits
-        self._partition_column = f"_{partition}"
 
     def read(self, ranges: Sequence[Range] | None = None) -> DataFrame:
         """The whole table, or only some ranges of it without opening the other partitions."""
         if ranges is None:
             return self._rows(self.store[self.name])
         touched = self.store[self.name].only(self._partitions(ranges))
-        return self._rows(touched).filter(_within(self.time_column, ranges))
+        return self._rows(touched).filter(within(self.time_column, ranges))
 
     def processed(self) -> list[Range]:
         """The ranges that loads have covered, also those that turned out to be empty."""
@@ -76,24 +81,27 @@ class TimeRangeTable:
         """Replace the table by all the model's rows, counting every interval before `as_of` as processed."""
         self._commit(self._write(model), [(datetime.min, self._floor(as_of))])
 
-    def fill(self, model: DataFrame, start: datetime, as_of: datetime) -> list[Range]:
-        """One scheduled run: load the pending intervals from the model, and return them."""
-        return self.replace(model, self.pending(start, as_of))
+    def fill(self, model: Callable[[Sequence[Range]], DataFrame], start: datetime, as_of: datetime) -> list[Range]:
+        """One scheduled run: ask the model for the pending intervals, load them, and return them."""
+        pending = self.pending(start, as_of)
+        return self.replace(model(pending), pending)
 
     def ready(self, source: DataFrame, signal: Expression, start: datetime, as_of: datetime) -> list[Range]:
         """The pending intervals whose rows in `source` meet `signal`, a condition on their aggregates."""
-        pending = self.pending(start, as_of)
-        periods = ready_periods(
-            source.filter(_within(self.time_column, pending)), self.time_column, self.interval, signal, start, as_of
-        )
-        length = _INTERVALS[self.interval]
-        return _merged((begin, begin + length) for begin, _ in periods.filter("ready").collect())
+        rows = source.filter(within(self.time_column, self.pending(start, as_of)))
+        periods = ready_periods(rows, self.time_column, self.interval, signal, start, as_of)
+        return self._as_ranges(periods.filter("ready"))
+
+    def processed_at(self, rows: DataFrame, time_column: str) -> list[Range]:
+        """The processed intervals in which any of the rows lie: for rows that came late, those to restate."""
+        late = rows.filter(within(time_column, self.processed()))
+        return self._as_ranges(late.select(period_start(time_column, self.interval).alias("period_start")).distinct())
 
     def replace(self, model: DataFrame, ranges: Sequence[Range]) -> list[Range]:
         """Make the table equal the model inside the ranges, also where the model has no rows."""
         ranges = _merged(ranges)
         if self.name not in self.store:
-            self._commit(self._write(model.filter(_within(self.time_column, ranges))), ranges)
+            self._commit(self._write(model.filter(within(self.time_column, ranges))), ranges)
             return ranges
         stored, touched = self.store[self.name], self._partitions(ranges)
         affected = self._rows(stored.only(touched))
@@ -103,12 +111,18 @@ class TimeRangeTable:
             self._commit(stored.without(touched).plus(rewritten), [*self.processed(), *ranges])
         return ranges
 
+    def _as_ranges(self, periods: DataFrame) -> list[Range]:
+        """Fetch one row per interval, a list that grows with the calendar and not with the table."""
+        length = _INTERVALS[self.interval]
+        return _merged((row.period_start, row.period_start + length) for row in periods.collect())
+
     def _rows(self, build: Build) -> DataFrame:
         return self.store.read(build).drop(build.partition_by)
 
     def _write(self, rows: DataFrame) -> Build:
-        rows = rows.withColumn(self._partition_column, period_date(self.time_column, self.partition))
-        build = self.store.write(self.name, rows, partition_by=self._partition_column)
+        column = f"_{self.partition}"
+        rows = rows.withColumn(column, period_date(self.time_column, self.partition))
+        build = self.store.write(self.name, rows.hint("rebalance", column), partition_by=column)
         enforce_audits(self.store, {self.name: build}, {self.name: self.audits})
         return build
 
@@ -128,11 +142,6 @@ class TimeRangeTable:
         return days if self.partition == "day" else {day.replace(day=1) for day in days}
 
 
-def _within(time_column: str, ranges: Sequence[Range]) -> Column:
-    moment = F.col(time_column)
-    return any_of((moment >= instant(start)) & (moment < instant(end)) for start, end in ranges)
-
-
 def _merged(ranges: Iterable[Range]) -> list[Range]:
     """The same instants as the fewest ranges, in order."""
     merged = []

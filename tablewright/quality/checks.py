@@ -7,11 +7,12 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from tablewright.errors import DeclarationError
 from tablewright.functions.expressions import Expression, as_column, as_rows, classify, holds
 from tablewright.functions.numbers import share, total
-from tablewright.functions.text import matches_whole
+from tablewright.functions.text import matches_whole, strict_cast
 from tablewright.functions.time import instant, seconds_between
 from tablewright.operators.joins import JoinKeys, flag_related
 from tablewright.sources.store import Store
@@ -101,6 +102,11 @@ def matching(column: str, pattern: str) -> Gauge:
     return meeting(matches_whole(column, pattern))
 
 
+def parsing_as(column: str, dtype: str) -> Gauge:
+    """The share of rows whose text is a value of a SQL type, written the standard way."""
+    return meeting(strict_cast(column, DataType.fromDDL(dtype)).isNotNull())
+
+
 def distinct_keys(*columns: str) -> Gauge:
     """The exact number of different keys, as a share of the rows."""
     return Gauge(lambda scope: _share_of(F.count_distinct(F.when(scope, F.struct(*columns))), F.count_if(scope)))
@@ -176,5 +182,5 @@ def record_results(store: Store, history: str, results: DataFrame, run_at: datet
     runs = store.notes(history).get("runs", [])
     if run_at.isoformat() not in runs:
         build = store.write(history, results.withColumn("run_at", instant(run_at)))
-        store.commit({history: store.appended(history, build).noting(runs=[*runs, run_at.isoformat()])})
+        store.append({history: build.noting(runs=[*runs, run_at.isoformat()])})
     return store.read(history).filter(F.col("run_at") == instant(run_at))

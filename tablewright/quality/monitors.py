@@ -1,6 +1,7 @@
 """Checks that compare a period with other periods.
 
 Rows are aggregated per period first, so the windows here see one row per calendar period and series.
+An aggregate that several steps need is stored, so that the rows behind it are read only once.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,8 +13,10 @@ from tablewright.frames import union_all
 from tablewright.functions.expressions import Expression, as_column, as_rows, named
 from tablewright.functions.numbers import share, total
 from tablewright.functions.time import period_length, period_start
+from tablewright.operators.joins import enrich
 from tablewright.operators.periods import fill_gaps, with_periods
 from tablewright.quality.checks import Threshold, above, rate
+from tablewright.session import materialize
 
 
 def _in_periods(df: DataFrame, time: str, granularity: str) -> DataFrame:
@@ -66,7 +69,7 @@ def trend(
         "baseline_stddev": F.stddev_samp("total").over(history),
     }
     return (
-        fill_gaps(totals, granularity, "total", by)
+        fill_gaps(materialize(totals), granularity, "total", by)
         .withColumns({name: F.when(periods >= min_history, figure) for name, figure in baseline.items()})
         .withColumn("z_score", share("total - baseline_mean", "baseline_stddev"))
         .withColumn("check_status", rate(F.abs("z_score"), warn=above(warn_z), fail=above(fail_z)))
@@ -87,21 +90,24 @@ def distribution_drift(
     `bins` gives each column's bin; null is a bin too. The distance equals one minus the share that two
     distributions have in common, so only shared bins need to meet. It is exact up to its one division.
     """
-    cells = [{"column_name": F.lit(name), "bin": F.struct(as_column(bin).cast("string").alias("label"))} for name, bin in bins.items()]
+    cells = [
+        {"column_name": F.lit(name), "bin": F.struct(as_column(label).cast("string").alias("label"))}
+        for name, label in bins.items()
+    ]
     series = ["period_start", "column_name"]
-    counts = _in_periods(df, time, granularity).select("period_start", as_rows(cells)).groupBy(*series, "bin").count()
-    sized = counts.join(counts.groupBy(*series).agg(F.sum("count").alias("row_count")), series)
+    binned = _in_periods(df, time, granularity).select("period_start", as_rows(cells))
+    counts = materialize(binned.groupBy(*series, "bin").agg(F.count("*").alias("in_bin")))
+    sized = enrich(counts, counts.groupBy(*series).agg(F.sum("in_bin").alias("row_count")), series)
 
-    first_period = counts.agg(F.min_by("period_start", F.struct("period_start", "count"))).scalar()
+    first_period = counts.agg(F.min("period_start")).scalar()
     baseline = sized.filter(F.col("period_start") == first_period).selectExpr(
-        "column_name", "bin", "count AS base_count", "row_count AS base_rows"
+        "column_name", "bin", "in_bin AS base_in_bin", "CAST(row_count AS decimal(19,0)) AS base_rows"
     )
-    wide = "CAST({} AS decimal(19,0))".format
-    overlap = F.expr(f"least({wide('count')} * base_rows, {wide('base_count')} * row_count)")
-    whole = F.expr(f"max({wide('row_count')} * base_rows)")
+    # Both shares of a bin over their common denominator, `whole`.
+    overlap = F.expr("least(in_bin * base_rows, CAST(base_in_bin AS decimal(19,0)) * row_count)")
+    whole = F.expr("max(row_count * base_rows)")
     return (
-        sized.filter(F.col("period_start") > first_period)
-        .join(baseline, ["column_name", "bin"], "left")
+        enrich(sized.filter(F.col("period_start") > first_period), baseline, ["column_name", "bin"])
         .groupBy(*series, "row_count")
         .agg(F.coalesce(share(whole - F.sum(overlap), whole), F.lit(1.0)).alias("distance"))
         .withColumn("check_status", rate("distance", warn=warn, fail=fail))
@@ -129,7 +135,7 @@ def coverage_by_period(
     due = members.filter(F.col(joined).isNotNull()).select(
         key, *by, (period_start(joined, granularity) + period_length(granularity)).alias("_due")
     )
-    active = _in_periods(events, time, granularity).select(key, "period_start").distinct()
+    active = materialize(_in_periods(events, time, granularity).select(key, "period_start").distinct())
     span = active.agg(F.struct(F.min("period_start").alias("first"), F.max("period_start").alias("last"))).scalar()
 
     cohorts = due.groupBy(*by, "_due").agg(F.count("*").alias("expected_keys")).withColumn("_span", span)

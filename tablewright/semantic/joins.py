@@ -58,8 +58,11 @@ def _gather(
         if join.fans_out:
             any_row = [F.bool_or(flag).alias(flag) for flag in flags]
             related = related.groupBy(*grain).agg(*any_row) if flags else related.distinct()
-        required = any(need.use is Use.REQUIRE for _, need in beyond)
-        rows = enrich(rows, related, join.on, how="inner" if required else "left")
+        how = "inner" if any(need.use is Use.REQUIRE for _, need in beyond) else "left"
+        if join.keys_repeat:
+            rows = enrich(rows, related, join.on, how=how)
+        else:
+            rows = rows.join(related.toDF(*join.keys, *groups, *flags), list(join.keys), how)
     return rows
 
 

@@ -8,14 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.errors import DeclarationError
-from tablewright.frames import union_all
 from tablewright.functions.expressions import all_of, as_column, named
 from tablewright.functions.text import formatted
 from tablewright.functions.time import instant
-from tablewright.semantic.joins import Need, Use, gather
-from tablewright.semantic.model import FORMULA_TYPES, Measure, On, SemanticModel, Stock
+from tablewright.semantic.aggregation import PERIOD, Breakdown, aggregate, line_up
+from tablewright.semantic.joins import Need, Use
+from tablewright.semantic.model import Dimension, Measure, Segment, SemanticModel
 
-_PERIOD = "_period"
+Conditions = Mapping[str, Callable[[Column], Column]]
+"""By dimension, a function from its value to whether a row is kept."""
 
 
 @dataclass(frozen=True)
@@ -64,45 +65,42 @@ class SemanticLayer:
         periods: Periods | None = None,
         segments: Sequence[str] = (),
         per_segment: Sequence[str] = (),
-        where: Mapping[str, Callable[[Column], Column]] | None = None,
+        where: Conditions | None = None,
     ) -> DataFrame:
         """One row per combination of the dimensions that has rows in the model of any measure.
 
-        `segments` and `where`, conditions by dimension, keep only the rows that meet them all.
-        `per_segment` instead reports each named segment apart, in a column `segment`.
+        `segments` and `where` keep only the rows that meet them all; a row that has no related row in
+        another model meets no condition on that model. `per_segment` instead reports each named segment
+        apart, in a column `segment`.
 
         Each model's measures are aggregated from that model's own rows, and the results are then lined
         up, so a measure has the same value whatever else is requested with it.
         """
-        sliced = [self._find("dimensions", name) for name in dimensions]
-        needs = [Need(model.name, Use.GROUP, item.column, f"_by{at}") for at, (model, item) in enumerate(sliced)]
-        keys = [(item.name, F.col(f"_by{at}")) for at, (_, item) in enumerate(sliced)]
-        needs += self._conditions(segments, where or {})
-        if periods:
-            needs += self._period_needs(periods)
-            keys = _period_keys(periods) + keys
+        breakdown = Breakdown()
+        self._keep_only(breakdown, segments, where or {})
         if per_segment:
-            flags, membership = self._segment_flags(per_segment)
-            needs, keys = needs + flags, [("segment", membership), *keys]
+            self._split_by_segment(breakdown, per_segment)
+        if periods:
+            self._split_by_period(breakdown, periods)
+        shown = [self._split_by_dimension(breakdown, name) for name in dimensions]
 
         wanted = self._with_operands(measures)
-        columns = [name for name, _ in keys] + [measure.name for _, measure in wanted]
+        columns = [*breakdown.keys, *(measure.name for _, measure in wanted)]
         if not wanted or len(set(columns)) < len(columns):
             raise DeclarationError(f"a request needs a measure, and no two columns of one name: {columns}")
 
-        parts = []
+        aggregates = []
         for model in self.models.values():
-            own = [measure for owner, measure in wanted if owner is model and not measure.operands]
-            if own:
-                parts += self._aggregate(model, own, needs, dict(keys), [item for owner, item in sliced if owner is model])
-        result = _lined_up(parts, [name for name, _ in keys])
+            if own := [measure for owner, measure in wanted if owner is model and not measure.operands]:
+                aggregates += aggregate(self.models, model, own, breakdown)
+        result = line_up(aggregates, list(breakdown.keys))
         for _, measure in wanted:
             result = result.withColumn(measure.name, measure.result())
-        labels = {f"{item.name}_label": formatted(F.col(item.name), item.format) for _, item in sliced if item.format}
-        return result.select(*dict(keys), *named(labels), *[name.split(".")[-1] for name in measures])
+        labels = {f"{item.name}_label": formatted(F.col(item.name), item.format) for item in shown if item.format}
+        return result.select(*breakdown.keys, *named(labels), *[name.rpartition(".")[2] for name in measures])
 
-    def _find(self, kind: str, name: str):
-        """The model that owns a dimension, measure or segment, and the member itself."""
+    def _find(self, kind: str, name: str) -> tuple[SemanticModel, Dimension | Measure | Segment]:
+        """A member of the models' `dimensions`, `measures` or `segments`, with the model that owns it."""
         owner, _, member = name.rpartition(".")
         found = [
             (model, getattr(model, kind)[member])
@@ -113,112 +111,58 @@ class SemanticLayer:
             raise DeclarationError(f"{name} is {'ambiguous' if found else 'not found'} among the {kind}")
         return found[0]
 
-    def _with_operands(self, names: Sequence[str], trail: Sequence[Measure] = ()) -> list[tuple[SemanticModel, Measure]]:
+    def _with_operands(self, names: Sequence[str], trail: Sequence[str] = ()) -> list[tuple[SemanticModel, Measure]]:
         """The measures and all that they are computed from, each once and after its operands."""
         ordered = {}
         for name in names:
             model, measure = self._find("measures", name)
-            if any(measure is seen for seen in trail):
-                raise DeclarationError(f"measure {measure.name} is computed from itself")
+            full_name = f"{model.name}.{measure.name}"
+            if full_name in trail:
+                raise DeclarationError(f"measure {full_name} is computed from itself")
             operands = [f"{model.name}.{item}" if item in model.measures else item for item in measure.operands]
-            for owner, item in [*self._with_operands(operands, [*trail, measure]), (model, measure)]:
+            for owner, item in [*self._with_operands(operands, [*trail, full_name]), (model, measure)]:
                 ordered[owner.name, item.name] = (owner, item)
         return list(ordered.values())
 
-    def _conditions(self, segments: Sequence[str], where: Mapping[str, Callable[[Column], Column]]) -> list[Need]:
-        needs = []
+    def _keep_only(self, breakdown: Breakdown, segments: Sequence[str], where: Conditions) -> None:
         for name in segments:
             model, segment = self._find("segments", name)
-            needs.append(Need(model.name, Use.REQUIRE, as_column(segment.condition)))
+            breakdown.needs.append(Need(model.name, Use.REQUIRE, as_column(segment.condition)))
         for name, condition in where.items():
             model, dimension = self._find("dimensions", name)
-            needs.append(Need(model.name, Use.REQUIRE, condition(dimension.column)))
-        return needs
+            breakdown.needs.append(Need(model.name, Use.REQUIRE, condition(dimension.column)))
+
+    def _split_by_dimension(self, breakdown: Breakdown, name: str) -> Dimension:
+        model, dimension = self._find("dimensions", name)
+        need = Need(model.name, Use.GROUP, dimension.column, f"_by_{dimension.name}")
+        breakdown.needs.append(need)
+        breakdown.dimensions.add((model.name, dimension.name))
+        breakdown.split_by(dimension.name, F.col(need.alias))
+        return dimension
 
-    def _period_needs(self, periods: Periods) -> list[Need]:
+    def _split_by_period(self, breakdown: Breakdown, periods: Periods) -> None:
         model, time = self._find("dimensions", periods.dimension)
         in_range = [time.column.isNotNull()]
         in_range += [time.column >= instant(periods.start)] if periods.start else []
         in_range += [time.column < instant(periods.end)] if periods.end else []
+        breakdown.needs.append(Need(model.name, Use.REQUIRE, all_of(in_range), PERIOD))
         if isinstance(periods.granularity, str):
-            period = model.period(time.name, periods.granularity)
-        else:
-            each = [{"granularity": F.lit(name), "start": model.period(time.name, name)} for name in periods.granularity]
-            period = F.explode(F.array(*[F.struct(*named(fields)) for fields in each]))
-        return [Need(model.name, Use.REQUIRE, all_of(in_range), _PERIOD), Need(model.name, Use.GROUP, period, _PERIOD)]
-
-    def _segment_flags(self, names: Sequence[str]) -> tuple[list[Need], Column]:
-        """A flag per segment, and a generator that repeats a row for each segment it is in."""
-        flags, labels = [], []
+            breakdown.needs.append(Need(model.name, Use.GROUP, model.period(time.name, periods.granularity), PERIOD))
+            breakdown.split_by("period_start", F.col(PERIOD))
+            return
+        each = [
+            F.struct(F.lit(granularity).alias("granularity"), model.period(time.name, granularity).alias("start"))
+            for granularity in periods.granularity
+        ]
+        breakdown.needs.append(Need(model.name, Use.GROUP, F.explode(F.array(*each)), PERIOD))
+        breakdown.split_by("granularity", F.col(PERIOD)["granularity"])
+        breakdown.split_by("period_start", F.col(PERIOD)["start"])
+
+    def _split_by_segment(self, breakdown: Breakdown, names: Sequence[str]) -> None:
+        """Segments overlap, so a row is repeated for each one that it is in."""
+        labels = []
         for at, name in enumerate(names):
             model, segment = self._find("segments", name)
-            flags.append(Need(model.name, Use.FLAG, as_column(segment.condition), f"_segment{at}"))
+            breakdown.needs.append(Need(model.name, Use.FLAG, as_column(segment.condition), f"_segment{at}"))
             labels.append(F.when(F.col(f"_segment{at}"), segment.name))
-        return flags, F.explode(F.array_compact(F.array(*labels)))
-
-    def _aggregate(self, model, measures, needs, keys, own_dimensions) -> list[DataFrame]:
-        """Aggregate one model's measures in one pass, plus one for each formula that sees fewer rows."""
-        needs, counted = list(needs), {}
-        for measure in measures:
-            counted[measure.name] = []
-            for at, condition in enumerate(measure.filters):
-                on = condition if isinstance(condition, On) else On(model.name, condition)
-                needs.append(Need(on.model, Use.FLAG, as_column(on.condition), f"_filter{at}_{measure.name}"))
-                counted[measure.name].append(needs[-1].alias)
-        rows = gather(self.models, model.name, needs)
-
-        instants = {dimension.name for dimension in own_dimensions}
-        stocks = {
-            measure.name: measure.behavior
-            for measure in measures
-            if isinstance(measure.behavior, Stock) and measure.behavior.time_dimension not in instants
-        }
-        if stocks:
-            rows = _flag_snapshots(rows, model, stocks, [need for need in needs if need.alias == _PERIOD])
-            for name in stocks:
-                counted[name].append(f"_snapshot_{name}")
-
-        rows = rows.withColumns({f"_key_{name}": column for name, column in keys.items()})
-        grain = [F.col(f"_key_{name}").alias(name) for name in keys]
-        shared, parts = [F.count("*").alias("_rows")], []
-        for measure in measures:
-            condition = all_of(counted[measure.name]) if counted[measure.name] else None
-            if measure.type in FORMULA_TYPES and condition is not None:
-                parts.append(rows.filter(condition).groupBy(*grain).agg(measure.aggregate().alias(measure.name)))
-            else:
-                shared.append(measure.aggregate(condition).alias(measure.name))
-        return [rows.groupBy(*grain).agg(*shared).drop("_rows"), *parts]
-
-
-def _period_keys(periods: Periods) -> list[tuple[str, Column]]:
-    if isinstance(periods.granularity, str):
-        return [("period_start", F.col(_PERIOD))]
-    return [("granularity", F.col(_PERIOD)["granularity"]), ("period_start", F.col(_PERIOD)["start"])]
-
-
-def _flag_snapshots(
-    rows: DataFrame, model: SemanticModel, stocks: Mapping[str, Stock], period_needs: Sequence[Need]
-) -> DataFrame:
-    """Add `_snapshot_<measure>`: whether a row is in the snapshot that the stock uses for its period."""
-    taken = {name: model.period(stock.time_dimension, stock.period_grain) for name, stock in stocks.items()}
-    picks = {name: (F.max if stock.period_treatment == "last" else F.min)(taken[name]) for name, stock in stocks.items()}
-    chosen = F.struct(*named(picks)).alias("_chosen")
-    if period_needs:
-        in_range, period = period_needs
-        if period.model != model.name:
-            raise DeclarationError(f"the stocks {sorted(stocks)} can only be tracked over a time of {model.name}")
-        per_period = model.rows.filter(in_range.column).withColumn(_PERIOD, period.column).groupBy(_PERIOD).agg(chosen)
-        # One row per calendar period, whatever the size of the table.
-        rows = rows.join(F.broadcast(per_period), _PERIOD)
-    else:
-        rows = rows.withColumn("_chosen", model.rows.agg(chosen).scalar())
-    return rows.withColumns({f"_snapshot_{name}": taken[name] == F.col("_chosen")[name] for name in stocks})
-
-
-def _lined_up(parts: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
-    """Merge aggregates of the same grain. Grouping, unlike a join, treats null keys as equal."""
-    if len(parts) == 1:
-        return parts[0]
-    stacked = union_all(parts, fill_missing=True)
-    values = [F.any_value(name, ignoreNulls=True).alias(name) for name in stacked.columns if name not in keys]
-    return stacked.groupBy(*keys).agg(*values)
+        breakdown.split_by("segment", F.explode(F.array_compact(F.array(*labels))))

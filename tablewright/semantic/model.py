@@ -183,6 +183,10 @@ class Join:
     def keys(self) -> dict[str, str]:
         return key_pairs(self.on)
 
+    @property
+    def keys_repeat(self) -> bool:
+        return self.cardinality.startswith("many_to")
+
     @property
     def fans_out(self) -> bool:
         return self.cardinality.endswith("to_many")
@@ -214,6 +218,11 @@ class SemanticModel:
         for stock in {measure.behavior for measure in measures if isinstance(measure.behavior, Stock)}:
             self.period(stock.time_dimension, stock.period_grain)
 
+    def with_measures(self, measures: Sequence[Measure]) -> "SemanticModel":
+        """The same model with other measures."""
+        dimensions, segments = list(self.dimensions.values()), list(self.segments.values())
+        return SemanticModel(self.name, self.rows, dimensions, measures, segments, self.joins)
+
     def period(self, dimension: str, granularity: str) -> Column:
         """The start of the period that holds a time dimension, which must be a timestamp."""
         require_granularity(granularity)

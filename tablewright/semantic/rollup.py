@@ -40,9 +40,7 @@ class Rollup:
     def build(self) -> DataFrame:
         """The aggregate rows, to be stored."""
         source = self.source
-        parts = SemanticModel(
-            source.name, source.rows, list(source.dimensions.values()), list(self._parts.values()), joins=source.joins
-        )
+        parts = source.with_measures(list(self._parts.values()))
         own = [f"{source.name}.{name}" for name in self.dimensions]
         periods = Periods(f"{source.name}.{self.time}", self.granularity)
         aggregate = SemanticLayer(parts, *self._related).query(list(self._parts), own, periods=periods)

@@ -1,6 +1,6 @@
 """Reader and writer options under which every value survives a trip through a file."""
 
-_MICROSECONDS = {
+MICROSECOND_TIMES = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
@@ -20,6 +20,6 @@ _CSV = {
 FILE_OPTIONS = {
     "parquet": {},
     "orc": {},
-    "csv": {**_CSV, **_MICROSECONDS},
-    "json": {"mode": "FAILFAST", **_MICROSECONDS},
+    "csv": {**_CSV, **MICROSECOND_TIMES},
+    "json": {"mode": "FAILFAST", **MICROSECOND_TIMES},
 }

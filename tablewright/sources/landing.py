@@ -7,13 +7,14 @@ parsed wherever they lie, so a very large file is spread over tasks like any oth
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewright.frames import Schema, as_schema
 from tablewright.functions.expressions import any_of, classify, holds
 from tablewright.functions.text import matches_whole, strict_cast
 from tablewright.operators.joins import flag_related, having_related
+from tablewright.session import materialize
 from tablewright.sources.store import Store
 
 # A field is wholly quoted with inner quotes doubled, or has no quote at all. The possessive
@@ -34,6 +35,22 @@ class FileLayout:
         return as_schema(self.schema).names
 
 
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The text files of a folder as one row per line, with `file_name`, `line_no` and `line_text`.
+
+    A large file is read in splits. Each split numbers its own lines and adds the count of those before.
+    """
+    split = ["file_name", "_split"]
+    lines = spark.read.text(str(folder)).selectExpr(
+        "_metadata.file_name", "_metadata.file_block_start AS _split", "monotonically_increasing_id() AS _id", "value"
+    )
+    lines = materialize(lines)
+    splits = lines.groupBy(*split).agg(F.max("_id").alias("_last_id"), F.count("*").alias("_lines"))
+    last_line_no = F.sum("_lines").over(Window.partitionBy("file_name").orderBy("_split"))
+    offsets = splits.select(*split, (last_line_no - F.col("_last_id")).alias("_offset"))
+    return lines.join(offsets, split).selectExpr("file_name", "_id + _offset AS line_no", "value AS line_text")
+
+
 def check_headers(lines: DataFrame, layout: FileLayout) -> DataFrame:
     """Judge each file's header before loading: `verdict`, `missing_columns` and `data_lines`.
 
@@ -120,7 +137,7 @@ class LandingTable:
             self._quarantine: rejected.select("file_name", "line_no", "line_text", "reject_reason"),
             self._files: files,
         }
-        store.commit({name: store.appended(name, build) for name, build in additions.items()})
+        store.append(additions)
 
     def accepted(self) -> DataFrame:
         """The typed rows, each with the file and line it came from."""

@@ -43,6 +43,11 @@ class Build:
     format: str = "parquet"
     notes: Mapping[str, Any] = field(default_factory=dict)
 
+    @property
+    def partitions(self) -> set[str]:
+        """The partition values that have rows, as they are written in folder names."""
+        return set(map(_partition_of, self.folders))
+
     def plus(self, other: Self) -> Self:
         """The rows of both builds, which must have the same schema and layout."""
         require_schema(other.schema, self.schema, "the stored table")
@@ -52,8 +57,8 @@ class Build:
 
     def only(self, partitions: Iterable) -> Self:
         """The rows of the given partition values."""
-        endings = {f"{self.partition_by}={_NULL_PARTITION if value is None else value}" for value in partitions}
-        return replace(self, folders=tuple(name for name in self.folders if name.split("/")[-1] in endings))
+        wanted = {_NULL_PARTITION if value is None else str(value) for value in partitions}
+        return replace(self, folders=tuple(name for name in self.folders if _partition_of(name) in wanted))
 
     def without(self, partitions: Iterable) -> Self:
         """The rows of all other partition values."""
@@ -148,8 +153,8 @@ class Store:
         """Write rows to a new folder that no reader sees until it is committed.
 
         Readers skip partitions by `partition_by`, a date or integer column, and files by `cluster_by`.
-        A large partition is spread over many tasks; end `cluster_by` with a unique column so that a
-        frequent value is too.
+        Clustering spreads a large partition over many tasks; end it with a unique column so that a
+        frequent value is spread too. Without it nothing is shuffled: each task writes the rows it has.
         """
         if format not in FILE_OPTIONS:
             raise DeclarationError(f"unknown format {format!r}; choose from {sorted(FILE_OPTIONS)}")
@@ -158,8 +163,6 @@ class Store:
             raise DeclarationError(f"partition column {partition_by} must be a date or an integer")
         if cluster_by:
             rows = rows.repartitionByRange(*partition, *cluster_by).sortWithinPartitions(*partition, *cluster_by)
-        elif partition:
-            rows = rows.hint("rebalance", partition_by)
         return Build(rows.schema.toNullable(), self._save(name, rows, partition, format), partition_by, format)
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, Build]:
@@ -185,9 +188,22 @@ class Store:
         """What the table would be with the build's rows added; commit it to make it so."""
         return self[name].plus(build) if name in self else build
 
+    def append(self, additions: Mapping[str, Build]) -> None:
+        """Add the rows of all the builds to their tables in one step."""
+        self.commit({name: self.appended(name, build) for name, build in additions.items()})
+
+    def compact(self, name: str) -> None:
+        """Rewrite a table that many small appends have left in many small files. Its rows stay the same."""
+        table = self[name]
+        rows = self.read(table).hint("rebalance", *filter(None, [table.partition_by]))
+        build = self.write(name, rows, partition_by=table.partition_by, format=table.format)
+        self.commit({name: build.noting(**table.notes)})
+
     def commit(self, tables: Mapping[str, Build]) -> None:
         """Point all the names at their builds in one step. Other tables stay as they are."""
         tables = {**self._tables, **tables}
+        if tables == self._tables:
+            return
         text = json.dumps({name: build.to_json() for name, build in tables.items()})
         try:
             self._root.create_text(_commit_file(self.version + 1), text)
@@ -203,3 +219,7 @@ class Store:
 
 def _commit_file(version: int) -> str:
     return f"commits/{version:012d}.json"
+
+
+def _partition_of(folder: str) -> str:
+    return folder.rpartition("=")[2]

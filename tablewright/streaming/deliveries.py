@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.operators.joins import enrich, having_related
+from tablewright.operators.joins import enrich
 from tablewright.quality.audits import Audit, count_violations
 from tablewright.quality.checks import Rule, run_checks
 from tablewright.sources.store import Store
@@ -14,7 +14,8 @@ from tablewright.sources.store import Store
 class DeliveryGate:
     """Judges each delivery, the rows with one value of the column `delivery`, alone and exactly once.
 
-    All rows of a delivery must arrive in the same batch. Audits decide where they go; rules only report.
+    All rows of a delivery must arrive in the same batch; one that is in the log already is taken for a
+    replay and skipped. Audits decide where the rows go, and rules only report.
     """
 
     def __init__(self, store: Store, name: str, delivery: str, audits: Sequence[Audit], rules: Sequence[Rule] = ()):
@@ -40,17 +41,20 @@ class DeliveryGate:
     def admit(self, batch: DataFrame) -> None:
         """Judge the deliveries of a batch that are not in the log yet, and commit all outputs together."""
         store, by = self.store, [self.delivery]
-        if self._verdicts in store:
-            batch = having_related(self._keyed(batch), self._keyed(self.verdicts()), "_delivery", exists=False)
-            batch = batch.drop("_delivery")
-
-        additions = {self._verdicts: store.write(self._verdicts, count_violations(batch, self.audits, by))}
+        reports = {self._verdicts: count_violations(batch, self.audits, by)}
         if self.rules:
-            additions[self._checks] = store.write(self._checks, run_checks(batch, self.rules, by))
-        outcomes = self._keyed(store.read(additions[self._verdicts])).selectExpr("_delivery", "passed AS _passed")
-        passed, blocked = store.write_split(self.name, enrich(self._keyed(batch), outcomes, "_delivery"), "_passed")
-        additions[self.name], additions[self._quarantine] = passed.select(*batch.columns), blocked.select(*batch.columns)
-        store.commit({name: store.appended(name, build) for name, build in additions.items()})
+            reports[self._checks] = run_checks(batch, self.rules, by)
+        logs = store.write_all({name: self._not_logged(report) for name, report in reports.items()})
+
+        outcomes = self._keyed(store.read(logs[self._verdicts])).selectExpr("_delivery", "passed AS _passed")
+        judged = enrich(self._keyed(batch), outcomes, "_delivery", how="inner")
+        passed, blocked = (build.select(*batch.columns) for build in store.write_split(self.name, judged, "_passed"))
+        store.append({**logs, self.name: passed, self._quarantine: blocked})
+
+    def _not_logged(self, report: DataFrame) -> DataFrame:
+        if self._verdicts not in self.store:
+            return report
+        return self._keyed(report).join(self._keyed(self.verdicts()), "_delivery", "left_anti").drop("_delivery")
 
     def _keyed(self, rows: DataFrame) -> DataFrame:
         """A struct key matches also where the delivery is null, so such rows are judged like any others."""

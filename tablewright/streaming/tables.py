@@ -4,6 +4,7 @@ Each batch ends in one commit and only newer versions take effect, so a replayed
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,22 +21,20 @@ def for_each_batch(stream: DataFrame, apply: Callable[[DataFrame], None], checkp
     return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(lambda batch, _: apply(batch))
 
 
+@dataclass(frozen=True)
 class TotalsTable:
     """Counts and sums over the current rows of a keyed table, maintained as its rows are replaced.
 
     `model` turns current rows into those that count, one row at a time. The totals have the columns
-    `by`, `row_count` and one for each of `sums`.
+    `by`, the number of rows under the name `count`, and one for each of `sums`.
     """
 
-    def __init__(
-        self,
-        source: KeyedTable,
-        name: str,
-        model: Callable[[DataFrame], DataFrame],
-        by: Sequence[str],
-        sums: Mapping[str, Expression],
-    ):
-        self.source, self.name, self.model, self.by, self.sums = source, name, model, list(by), sums
+    source: KeyedTable
+    name: str
+    model: Callable[[DataFrame], DataFrame]
+    by: Sequence[str]
+    count: str
+    sums: Mapping[str, Expression]
 
     def read(self) -> DataFrame:
         """The totals of all groups that have rows."""
@@ -44,18 +43,18 @@ class TotalsTable:
     def merge(self, batch: DataFrame) -> None:
         """Merge a batch into the keyed table and move the totals by the difference, in one commit.
 
-        What the touched buckets contributed before is withdrawn and what they contribute now is added,
-        so a correction also leaves the group that it used to be in. Other buckets are not read.
+        What the replaced rows contributed is withdrawn and what the new ones contribute is added, so a
+        correction also leaves the group that it used to be in. No other row is aggregated again.
         """
-        store, merge = self.source.store, self.source.prepare(batch)
-        added, withdrawn = self._totals(merge.after), self._totals(merge.before)
-        figures = ["row_count", *self.sums]
+        store, merge = self.source.store, self.source.prepare(batch, recall=batch.columns)
+        added, withdrawn = self._totals(merge.added), self._totals(merge.replaced)
+        figures = [self.count, *self.sums]
         moves = [added, withdrawn.withColumns({name: -F.col(name) for name in figures})]
         moves += [self.read()] if self.name in store else []
         sums = [F.sum(name).cast(added.schema[name].dataType).alias(name) for name in figures]
-        totals = union_all(moves).groupBy(*self.by).agg(*sums).filter("row_count > 0")
+        totals = union_all(moves).groupBy(*self.by).agg(*sums).filter(F.col(self.count) > 0)
         store.commit({self.source.name: merge.table, self.name: store.write(self.name, totals)})
 
     def _totals(self, rows: DataFrame) -> DataFrame:
         sums = [total(value).alias(name) for name, value in self.sums.items()]
-        return self.model(rows).groupBy(*self.by).agg(F.count("*").alias("row_count"), *sums)
+        return self.model(rows).groupBy(*self.by).agg(F.count("*").alias(self.count), *sums)
