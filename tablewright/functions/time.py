@@ -27,6 +27,21 @@ def nests_in(finer: str, coarser: str) -> bool:
     return GRANULARITIES.index(finer) <= GRANULARITIES.index(coarser)
 
 
+def floor_to(moment: datetime, granularity: str) -> datetime:
+    """What `period_start` gives, for a single Python value."""
+    require_granularity(granularity)
+    midnight = datetime(moment.year, moment.month, moment.day)
+    starts = {
+        "hour": midnight.replace(hour=moment.hour),
+        "day": midnight,
+        "week": midnight - timedelta(days=moment.weekday()),
+        "month": midnight.replace(day=1),
+        "quarter": midnight.replace(month=moment.month - (moment.month - 1) % 3, day=1),
+        "year": midnight.replace(month=1, day=1),
+    }
+    return starts[granularity]
+
+
 def instant(moment: datetime | date) -> Column:
     """A literal clock value; a date stands for its midnight."""
     return F.lit(moment.isoformat()).cast("timestamp_ntz")

@@ -1,7 +1,7 @@
 """Tables that are maintained one time range at a time."""
 
 from collections.abc import Callable, Iterable, Sequence
-from datetime import date, datetime, time, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tablewright.errors import DeclarationError
 from tablewright.frames import require_schema
 from tablewright.functions.expressions import Expression, any_of, holds
-from tablewright.functions.time import instant, period_date, period_start
+from tablewright.functions.time import floor_to, instant, period_date, period_start
 from tablewright.operators.periods import ready_periods
 from tablewright.plans.publish import enforce_audits
 from tablewright.quality.audits import Audit
@@ -70,7 +70,7 @@ class TimeRangeTable:
 
     def pending(self, start: datetime, as_of: datetime) -> list[Range]:
         """The whole intervals since `start` that have ended by `as_of` and are not processed yet."""
-        gaps, cursor, end = [], self._floor(start), self._floor(as_of)
+        gaps, cursor, end = [], floor_to(start, self.interval), floor_to(as_of, self.interval)
         for done_from, done_to in [*self.processed(), (end, end)]:
             if cursor < min(done_from, end):
                 gaps.append((cursor, min(done_from, end)))
@@ -79,7 +79,7 @@ class TimeRangeTable:
 
     def backfill(self, model: DataFrame, as_of: datetime) -> None:
         """Replace the table by all the model's rows, counting every interval before `as_of` as processed."""
-        self._commit(self._write(model), [(datetime.min, self._floor(as_of))])
+        self._commit(self._write(model), [(datetime.min, floor_to(as_of, self.interval))])
 
     def fill(self, model: Callable[[Sequence[Range]], DataFrame], start: datetime, as_of: datetime) -> list[Range]:
         """One scheduled run: ask the model for the pending intervals, load them, and return them."""
@@ -130,9 +130,6 @@ class TimeRangeTable:
         saved = [[start.isoformat(), end.isoformat()] for start, end in _merged(processed)]
         self.store.commit({self.name: build.noting(processed=saved)})
 
-    def _floor(self, moment: datetime) -> datetime:
-        return datetime.combine(moment.date(), time(moment.hour if self.interval == "hour" else 0))
-
     def _partitions(self, ranges: Sequence[Range]) -> set[date]:
         days = {
             date.fromordinal(day)

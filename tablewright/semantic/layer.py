@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tablewright.errors import DeclarationError
 from tablewright.functions.expressions import all_of, as_column, named
 from tablewright.functions.text import formatted
-from tablewright.functions.time import instant
+from tablewright.functions.time import floor_to, instant
 from tablewright.semantic.aggregation import PERIOD, Breakdown, aggregate, line_up
 from tablewright.semantic.joins import Need, Use
 from tablewright.semantic.model import Dimension, Measure, Segment, SemanticModel
@@ -142,6 +142,8 @@ class SemanticLayer:
 
     def _split_by_period(self, breakdown: Breakdown, periods: Periods) -> None:
         model, time = self._find("dimensions", periods.dimension)
+        if time.grain and any(bound != floor_to(bound, time.grain) for bound in (periods.start, periods.end) if bound):
+            raise DeclarationError(f"{time.name} is kept by {time.grain}, so a range must not cut through one")
         in_range = [time.column.isNotNull()]
         in_range += [time.column >= instant(periods.start)] if periods.start else []
         in_range += [time.column < instant(periods.end)] if periods.end else []

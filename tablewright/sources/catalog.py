@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.errors import DeclarationError
 from tablewright.frames import quoted, require_schema
+from tablewright.session import materialize
 
 
 @dataclass(frozen=True)
@@ -23,7 +24,8 @@ class Documentation:
 def refresh_managed(name: str, rows: DataFrame, documentation: Documentation) -> DataFrame:
     """Replace all rows of a table that the catalog owns and locates, creating it on first use.
 
-    The table itself is never dropped, so its documentation and grants outlast every refresh.
+    The table itself is never dropped, so its documentation and grants outlast every refresh. Spark empties
+    a table before it computes the new rows, so they are computed first: a model that fails changes nothing.
     """
     spark = rows.sparkSession
     unknown = sorted({*documentation.grain, *documentation.columns} - set(rows.columns))
@@ -33,7 +35,7 @@ def refresh_managed(name: str, rows: DataFrame, documentation: Documentation) ->
         spark.sql(_create_statement(name, rows, documentation))
     schema = spark.table(name).schema
     require_schema(rows.schema, schema, name)
-    rows.select(*map(quoted, schema.names)).write.insertInto(name, overwrite=True)
+    materialize(rows).select(*map(quoted, schema.names)).write.insertInto(name, overwrite=True)
     return spark.table(name)
 
 

@@ -27,11 +27,14 @@ _FILE_FAULTS = (
 def read_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     """Read a UTF-8 CSV file, or a folder of them, under a declared schema. Empty text is null.
 
-    Evaluating the result fails if a header differs from the declared names, compared as Spark compares
-    column names, or if a record has the wrong length or a value that breaks its type. Fields may span
-    lines, so each file is read by one task: deliver a large table as many files.
+    A header that is not exactly the declared names is refused at once. Evaluating the result fails if a
+    folder's other files name other columns, or if a record has the wrong length or a value that breaks
+    its type. Fields may span lines, so each file is read by one task: deliver a large table as many files.
     """
     schema = as_schema(schema)
+    header = spark.read.options(**FILE_OPTIONS["csv"]).csv(str(path)).columns
+    if header != schema.names:
+        raise InputRefused(f"the header of {path} is {header} and not {schema.names}")
     as_text = T.StructType([T.StructField(name, T.StringType()) for name in schema.names])
     texts = spark.read.options(**FILE_OPTIONS["csv"]).schema(as_text).csv(str(path))
     return texts.select(*[_typed(field).alias(field.name, metadata=field.metadata) for field in schema])
@@ -47,9 +50,8 @@ def _typed(field: T.StructField) -> Column:
 
 def write_seed(store: Store, name: str, path: str, schema: Schema) -> Build:
     """Write CSV files as a typed build, raising `InputRefused` if they do not fit the declaration."""
-    rows = read_csv(store.spark, path, schema)
     try:
-        return store.write(name, rows)
+        return store.write(name, read_csv(store.spark, path, schema))
     except (PySparkException, Py4JJavaError) as error:
         for line in str(error).splitlines():
             if any(fault in line for fault in _FILE_FAULTS):

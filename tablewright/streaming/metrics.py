@@ -42,13 +42,15 @@ def closed_periods(
     since_epoch = (F.col(time) - F.expr(_EPOCH_CLOCK)).cast("decimal(18,6)")
     events = events.withColumn("_event_time", F.timestamp_seconds(since_epoch))
     events = events.withWatermark("_event_time", f"{int(lateness.total_seconds())} seconds")
+    length, offset = _WINDOWS[granularity]
+    events = events.withColumn("_period", F.window("_event_time", length, startTime=offset)).drop("_event_time")
     if event_id:
-        events = events.dropDuplicates([event_id, "_event_time"])
+        # Keyed by period, not by time, or an event behind the watermark would be dropped from an open period.
+        events = events.dropDuplicates([event_id, "_period"])
 
-    length, offset = _WINDOWS[granularity]
-    groups = events.groupBy(F.window("_event_time", length, startTime=offset), *dimensions)
+    groups = events.groupBy("_period", *dimensions)
     totals = groups.agg(*[measure.aggregate(all_of(measure.filters)).alias(measure.name) for measure in measures])
-    start = F.expr(f"{_EPOCH_CLOCK} + make_dt_interval(0, 0, 0, unix_seconds(window.start))").alias("period_start")
+    start = F.expr(f"{_EPOCH_CLOCK} + make_dt_interval(0, 0, 0, unix_seconds(_period.start))").alias("period_start")
     return totals.select(start, *dimensions, *[measure.result().alias(measure.name) for measure in measures])
 
 

@@ -20,7 +20,8 @@ def spark(tmp_path_factory):
     }
     session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
-    return session
+    yield session
+    session.stop()
 
 
 @pytest.fixture
@@ -38,6 +39,21 @@ def configure(spark):
         spark.conf.set(key, value)
 
 
+@pytest.fixture
+def large_cluster(configure):
+    """Makes small tables behave as large ones: nothing is broadcast unasked, and small partitions count as skewed."""
+    configure(
+        {
+            "spark.sql.shuffle.partitions": "32",
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+        }
+    )
+
+
 @pytest.fixture
 def store(spark, tmp_path):
     return Store(spark, str(tmp_path / "store"))

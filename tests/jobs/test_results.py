@@ -1,20 +1,23 @@
 """Every job whose result can be stated in SQL gives what DuckDB gives for that SQL."""
 
+import re
 from pathlib import Path
 
 import pytest
 
 from tablewright import jobs
 from tablewright.jobs.registry import all_jobs
-from tests.support import assert_matches_sql, sql_file
+from tests.sql import assert_matches_sql, sql_file
+from tests.support import executed_plan
 
 STATED = {name: job for name, job in all_jobs().items() if sql_file(job).exists()}
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_job_matches_its_sql(spark, data_dir, name):
-    job = STATED[name]
-    assert_matches_sql(job(spark, data_dir), sql_file(job).read_text(), data_dir)
+def test_job_matches_its_sql_without_pairing_all_rows_or_calling_python_per_row(spark, data_dir, name):
+    result = STATED[name](spark, data_dir)
+    assert_matches_sql(result, sql_file(STATED[name]).read_text(), data_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", executed_plan(result))
 
 
 def test_every_sql_file_belongs_to_a_job():

@@ -1,19 +1,19 @@
-"""Helpers shared by the tests: sample data, DuckDB, and comparison of results."""
+"""Helpers shared by the tests: sample data, rows as multisets, plans and crashes."""
 
-import inspect
-import math
+import itertools
 import os
 from collections import Counter
-from collections.abc import Callable, Iterable
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from unittest import mock
 
-import duckdb
+import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tablewright.jobs.raw import SCHEMAS
-
-_SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
+from tablewright.sources.store import Store
 
 
 def sample_dir(scale: str) -> str:
@@ -42,37 +42,25 @@ def executed_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def duck(folder: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with a view for each raw table in the folder."""
-    connection = duckdb.connect()
-    for name in SCHEMAS:
-        connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{folder}/{name}.parquet'")
-    return connection
-
-
-def sql_file(job: Callable) -> Path:
-    """Where the SQL that states a job's result lies, if it has any."""
-    return Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
+def largest_task_share(df: DataFrame) -> float:
+    """The share of the rows that the busiest task of the frame's last stage puts out, all columns computed."""
+    tasks = Counter(df.withColumn("_task", F.spark_partition_id()).toArrow()["_task"].to_pylist())
+    return max(tasks.values()) / tasks.total()
 
 
-def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
-    """The same column names, order, types and rows as the SQL gives; doubles may differ in their last digits."""
-    expected = duck(folder).sql(sql)
-    types = [_SPARK_TYPES.get(str(dtype), str(dtype).lower()) for dtype in expected.types]
-    assert result.dtypes == list(zip(expected.columns, types, strict=True))
-    table = result.toArrow()
-    found = _in_order(zip(*(column.to_pylist() for column in table.columns), strict=True))
-    wanted = _in_order(expected.fetchall())
-    assert len(found) == len(wanted)
-    for ours, theirs in zip(found, wanted, strict=True):
-        assert ours == theirs or all(map(_close, ours, theirs)), f"{ours} differs from {theirs}"
+class Crash(Exception):
+    """Stands for the death of the process."""
 
 
-def _in_order(records: Iterable[tuple]) -> list[tuple]:
-    return sorted(records, key=lambda row: [repr(value) for value in row if not isinstance(value, float)])
+@contextmanager
+def crash_at_commit(number: int = 1) -> Iterator[None]:
+    """Expect the enclosed run to reach its `number`th commit, and stop it there with its files written."""
+    commit, attempts = Store.commit, itertools.count(1)
 
+    def dying(store: Store, tables: dict) -> None:
+        if next(attempts) >= number:
+            raise Crash("crashed before the commit")
+        commit(store, tables)
 
-def _close(ours: object, theirs: object) -> bool:
-    if isinstance(ours, float) and isinstance(theirs, float):
-        return math.isclose(ours, theirs, rel_tol=1e-9, abs_tol=1e-12) or (math.isnan(ours) and math.isnan(theirs))
-    return ours == theirs
+    with mock.patch.object(Store, "commit", dying), pytest.raises(Exception, match="crashed before the commit"):
+        yield
