@@ -54,6 +54,11 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: Schema) -
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def empty_frame(spark: SparkSession, schema: Schema) -> DataFrame:
+    """No rows, in a form that lets Spark drop the joins and unions that read them."""
+    return spark.range(0).limit(0).select().to(as_schema(schema))
+
+
 def collect_bounded(df: DataFrame, most: int, what: str) -> list[Row]:
     """Collect a control list, such as the days of a run, and refuse one longer than `most`."""
     rows = df.take(most + 1)

@@ -9,5 +9,6 @@ SELECT customer_id, updated_at AS valid_from,
        customer_tier, region, status, channel
 FROM versions v
 WHERE NOT EXISTS (
-    SELECT 1 FROM versions e WHERE e.customer_id = v.customer_id AND e.load_no < v.load_no AND e.updated_at >= v.updated_at
+    SELECT 1 FROM versions e
+    WHERE e.customer_id = v.customer_id AND e.load_no < v.load_no AND e.updated_at >= v.updated_at
 )

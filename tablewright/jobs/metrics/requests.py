@@ -55,7 +55,8 @@ def segment_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_by_line_product_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole orders by the product types on their lines. An order counts once in each of its types."""
     raw = RawTables(spark, data_dir)
-    layer = SemanticLayer(models.orders_model(raw), models.lines_model(raw), models.products_model(raw, "line_products"))
+    products = models.products_model(raw, "line_products")
+    layer = SemanticLayer(models.orders_model(raw), models.lines_model(raw), products)
     return layer.query(["total_orders", "total_revenue", "avg_order_value"], ["line_products.product_type", "site"])
 
 

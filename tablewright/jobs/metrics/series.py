@@ -35,7 +35,9 @@ def segment_definition_impact(spark: SparkSession, data_dir: str, proposed: str
     comparison = [
         Measure("current_revenue", "sum", "amount", filters=[On("customers", current)], default=0),
         Measure("proposed_revenue", "sum", "amount", filters=[On("customers", proposed)], default=0),
-        Measure("shift", "number", "proposed_revenue - current_revenue", inputs=["proposed_revenue", "current_revenue"]),
+        Measure(
+            "shift", "number", "proposed_revenue - current_revenue", inputs=["proposed_revenue", "current_revenue"]
+        ),
         Measure("relative_shift", "number", behavior=Ratio("shift", "current_revenue")),
     ]
     layer = SemanticLayer(models.orders_model(raw).with_measures(comparison), customers)

@@ -13,7 +13,6 @@ from tablewright.functions.time import delay_class, period_date
 from tablewright.jobs.raw import RawTables
 from tablewright.jobs.registry import job
 from tablewright.jobs.shared import LINE_VALUE, enriched_orders
-from tablewright.operators.joins import enrich
 from tablewright.sources.catalog import read_view, register_view
 
 # Per feed: when a row happened, when it arrived, and the hours of delay that are on time and merely late.
@@ -41,7 +40,7 @@ def orders_enriched_view(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_clean_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current row per customer with tidy text, a signup timestamp and the number of versions seen."""
     raw = RawTables(spark, data_dir)
-    versions = raw.table("raw_customers").groupBy("customer_id").agg(F.count_distinct("updated_at").alias("version_count"))
+    versions = raw.once("raw_customers", "updated_at").groupBy("customer_id").agg(F.count("*").alias("version_count"))
     cleaned = raw.customers().select(
         "customer_id",
         clean_text("customer_name").alias("customer_name"),

@@ -26,10 +26,10 @@ from tablewright.sources.store import Store
 WEIGHTS_TABLE = "wtp_weights"
 CUSTOMER_EFFECTS_TABLE = "wtp_customer_effects"
 
-# `markup` is the price over list, less one, limited so that a mistyped price cannot steer the fit.
+# `markup` is the price's whole percent above list, limited so that a mistyped price cannot steer the fit.
 # Every term takes a fixed set of values, so any number of quotes falls into a bounded number of cells.
 NUMERIC_TERMS = {
-    "markup": "IF(list_price > 0, rint(100 * least(greatest(double(quoted_price) / list_price, 0), 2)) / 100 - 1, 0)",
+    "markup": "IF(list_price > 0, rint(100 * least(greatest(double(quoted_price) / list_price, 0), 2)) - 100, 0)",
     "no_list_price": "IF(list_price > 0, 0, 1)",
     "quantity_doublings": "rint(log2(greatest(quantity, 1)))",
     "no_quantity": "IF(quantity IS NULL, 1, 0)",
@@ -40,8 +40,9 @@ CATEGORIES = ("product_type", "customer_tier", "channel")
 LEVELS_PER_CATEGORY = 20
 
 # How strongly a weight and a customer's effect are pulled towards zero while they rest on few quotes.
-WEIGHT_PRIOR = 1.0
-CUSTOMER_PRIOR = 4.0
+# Both were chosen by training up to April and scoring May.
+WEIGHT_PRIOR = 40.0
+CUSTOMER_PRIOR = 2.0
 
 # Weights are kept to four decimals, far above the noise of summing in a different order, so a rerun
 # stores the same model.

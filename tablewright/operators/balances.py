@@ -17,7 +17,7 @@ from collections.abc import Iterator, Sequence
 from decimal import Decimal
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -87,17 +87,22 @@ def _opening_bounds(cut: DataFrame, slices: Slices) -> DataFrame:
     """
     possible = F.expr("IF(_amount > _limit, 0, _amount)").cast("decimal(20,0)")
     totals = cut.groupBy(*slices.grain, "_limit").agg(
-        F.sum(F.greatest(possible, F.lit(0))).alias("_claims"),
-        F.sum(F.greatest(-possible, F.lit(0))).alias("_refunds"),
-        F.max(F.greatest(possible, F.lit(0))).alias("_largest"),
+        F.sum(_positive(possible)).alias("_claims"),
+        F.sum(_positive(-possible)).alias("_refunds"),
+        F.max(_positive(possible)).alias("_largest"),
     )
     in_order = Window.partitionBy(*slices.keys).orderBy(SLICE)
     before = in_order.rowsBetween(Window.unboundedPreceding, -1)
     net = F.col("_claims") - F.col("_refunds")
     totals = totals.withColumn("_most_refused", F.sum(net).over(in_order) - F.expr("_limit - _largest - _refunds"))
-    low = F.sum(net).over(before) - F.greatest(F.max("_most_refused").over(before), F.lit(0))
+    low = F.sum(net).over(before) - _positive(F.max("_most_refused").over(before))
     high = F.least(F.zeroifnull(F.sum("_claims").over(before)), "_limit")
-    return totals.select(*slices.grain, F.greatest(low, F.lit(0)).alias("_low"), F.greatest(high, F.lit(0)).alias("_high"))
+    return totals.select(*slices.grain, _positive(low).alias("_low"), _positive(high).alias("_high"))
+
+
+def _positive(number: Column) -> Column:
+    """The number, or zero if it is negative or null."""
+    return F.greatest(number, F.lit(0))
 
 
 def _condense(batches: Batches) -> Batches:

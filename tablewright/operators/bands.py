@@ -45,4 +45,5 @@ def _band_of_each_value(values: DataFrame, value: str, bands: DataFrame, label:
     levels = levelled.agg(F.collect_set("_level")).first()[0]
     probes = values.withColumn("_level", F.explode(F.lit(levels).cast("array<bigint>")))
     candidates = probes.withColumn("_cell", cell(F.col(value))).join(cells, ["_level", "_cell"])
-    return candidates.filter(_holds(F.col(value), lower, upper)).groupBy(value).agg(F.min_by(label, priority).alias(label))
+    holders = candidates.filter(_holds(F.col(value), lower, upper))
+    return holders.groupBy(value).agg(F.min_by(label, priority).alias(label))

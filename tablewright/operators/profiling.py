@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablewright.errors import DeclarationError
-from tablewright.frames import quoted, union_all
+from tablewright.frames import quoted, small_frame, union_all
 from tablewright.functions.expressions import all_of, any_of, as_rows, classify, named
 from tablewright.functions.numbers import distinct_sketch, share, total
 from tablewright.operators.joins import JoinKeys, key_pairs
@@ -22,28 +22,52 @@ _NUMBER = "decimal(28,4)"
 
 
 def profile_columns(df: DataFrame, *, exact: bool = True) -> DataFrame:
-    """One row per `column_name` with its counts and shares of nulls and distinct values, in one scan.
+    """One row per `column_name` with its counts and shares of nulls and distinct values.
 
-    `latest_at` is the greatest value of a time column. Without `exact`, distinct counts are estimated
-    to about 1% and only sketches are shuffled.
+    `latest_at` is the greatest value of a time column. Each column is read once. Without `exact`,
+    distinct counts are estimated to about 1% and only sketches are shuffled.
     """
+    shares = {"null_share": share("null_count", "row_count"), "distinct_share": share("distinct_count", "row_count")}
+    return (_exact_counts(df) if exact else _estimated_counts(df)).withColumns(shares)
+
+
+def _exact_counts(df: DataFrame) -> DataFrame:
+    """Count narrow `(column, value)` pairs. Many distinct aggregates at once would each shuffle a full-width row."""
+    names_by_type = defaultdict(list)
+    for field in df.schema:
+        names_by_type[field.dataType].append(quoted(field.name))
+    values = [small_frame(df.sparkSession, [[name] for name in df.columns], "column_name string")]
+    for dtype, names in names_by_type.items():
+        counts = df.unpivot([], names, "column_name", "value").groupBy("column_name", "value").count()
+        time = _as_time(F.col("value"), dtype).alias("time")
+        values.append(counts.select("column_name", "count", F.isnull("value").alias("is_null"), time))
+    figures = {
+        "row_count": total("count"),
+        "null_count": total("IF(is_null, count, 0)"),
+        "distinct_count": "count_if(NOT is_null)",
+        "latest_at": F.max("time"),
+    }
+    return union_all(values, fill_missing=True).groupBy("column_name").agg(*named(figures))
+
+
+def _estimated_counts(df: DataFrame) -> DataFrame:
     records = []
     for field in df.schema:
         value = F.col(quoted(field.name))
-        filled = F.count(value)
-        distinct = F.count_distinct(value) if exact else F.least(F.hll_sketch_estimate(distinct_sketch(value)), filled)
-        newest = F.max(value) if isinstance(field.dataType, _TIME_TYPES) else F.lit(None)
         records.append(
             {
                 "column_name": F.lit(field.name),
                 "row_count": F.count("*"),
-                "null_count": F.count("*") - filled,
-                "distinct_count": distinct,
-                "latest_at": newest.cast("timestamp_ntz"),
+                "null_count": F.count("*") - F.count(value),
+                "distinct_count": F.least(F.hll_sketch_estimate(distinct_sketch(value)), F.count(value)),
+                "latest_at": F.max(_as_time(value, field.dataType)),
             }
         )
-    shares = {"null_share": share("null_count", "row_count"), "distinct_share": share("distinct_count", "row_count")}
-    return df.select(as_rows(records)).withColumns(shares)
+    return df.select(as_rows(records))
+
+
+def _as_time(value: Column, dtype: T.DataType) -> Column:
+    return (value if isinstance(dtype, _TIME_TYPES) else F.lit(None)).cast("timestamp_ntz")
 
 
 def top_values(df: DataFrame, columns: Sequence[str], count: int) -> DataFrame:
@@ -135,7 +159,8 @@ def discover_joins(tables: Mapping[str, DataFrame]) -> DataFrame:
     rated = []
     for (column, _), names in holders.items():
         records = [
-            {"left_table": F.lit(names[left]), "right_table": F.lit(names[right])} | _join_figures([column], left, right)
+            {"left_table": F.lit(names[left]), "right_table": F.lit(names[right])}
+            | _join_figures([column], left, right)
             for left, right in combinations(range(len(names)), 2)
         ]
         if records:

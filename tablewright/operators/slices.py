@@ -34,28 +34,24 @@ class Slices:
         self._key_hash = F.xxhash64(F.lit(0), *keys)
         self._position = F.struct(self._key_hash.alias("_key_hash"), *order_by)
 
-        draws = self._draw(like)
+        positions = like.select(self._position.alias("position")).select("position.*")
+        draws = _draw(positions)
         tally = Counter(draw.key_hash for draw in draws)
         cuts = [draw for draw in draws if tally[draw.key_hash] >= _DRAWS_OF_A_FREQUENT_KEY][::_DRAWS_PER_SLICE]
-        self._cuts = [cut.position for cut in cuts]
         self._last_slices = {cut.key_hash: passed for passed, cut in enumerate(cuts, start=1)}
+        self._is_cut = self._key_hash.isin(list(self._last_slices))
+        self._bisection = _bisection([cut.position for cut in cuts], positions.schema)
 
     def number(self, df: DataFrame) -> DataFrame:
-        """Add `SLICE`: null for an ordinary key, and in a cut one the number of cuts at or before the row.
-
-        The number is found by bisection, one bit per projection, so that it stays in generated code.
-        """
-        df = df.withColumns({SLICE: F.when(self._is_cut(), 0), "_position": self._position})
-        positions = T.ArrayType(df.schema["_position"].dataType)
-        for bit in reversed(range(len(self._cuts).bit_length())):
-            midpoints = ",".join(self._cuts[2**bit - 1 :: 2 ** (bit + 1)])
-            midpoint = F.get(F.from_json(F.lit(f"[{midpoints}]"), positions, MICROSECOND_TIMES), SLICE)
-            df = df.withColumn(SLICE, 2 * F.col(SLICE) + F.when(midpoint <= F.col("_position"), 1).otherwise(0))
+        """Add `SLICE`: null for an ordinary key, and in a cut one the number of cuts at or before the row."""
+        df = df.withColumns({SLICE: F.when(self._is_cut, 0), "_position": self._position})
+        for step in self._bisection:
+            df = df.withColumn(SLICE, step)
         return df.drop("_position")
 
     def cut_rows(self, df: DataFrame) -> DataFrame:
         """Only the rows of the keys that are cut, with their `SLICE`."""
-        return self.number(df.filter(self._is_cut()))
+        return self.number(df.filter(self._is_cut))
 
     def last_slice(self) -> Column:
         """The greatest `SLICE` that a row of this row's key can have."""
@@ -67,16 +63,25 @@ class Slices:
         same_slice = [F.col(name).eqNullSafe(F.col(copy)) for name, copy in copies.items()]
         return rows.join(F.broadcast(per_slice.withColumnsRenamed(copies)), same_slice, "left").drop(*copies.values())
 
-    def _draw(self, df: DataFrame) -> list[Row]:
-        """One arbitrary position, as JSON, from each of a fixed number of hash buckets, in order."""
-        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        positions = df.select(self._position.alias("position")).select("position.*")
-        lot = F.xxhash64(*positions.columns)
-        bucket = F.pmod(lot, F.lit(min(partitions * _DRAWS_PER_PARTITION, _MOST_DRAWS)))
-        drawn = positions.groupBy(bucket).agg(*[F.min_by(name, lot).alias(name) for name in positions.columns])
-        as_json = F.to_json(F.struct(*positions.columns), MICROSECOND_TIMES).alias("position")
-        in_order = drawn.orderBy(*positions.columns).select(F.col("_key_hash").alias("key_hash"), as_json)
-        return in_order.take(_MOST_DRAWS)
-
-    def _is_cut(self) -> Column:
-        return self._key_hash.isin(list(self._last_slices))
+
+def _draw(positions: DataFrame) -> list[Row]:
+    """One arbitrary position, as JSON, from each of a fixed number of hash buckets, in order."""
+    partitions = int(positions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets, lot = min(partitions * _DRAWS_PER_PARTITION, _MOST_DRAWS), F.xxhash64(*positions.columns)
+    drawn = positions.groupBy(F.pmod(lot, F.lit(buckets)))
+    drawn = drawn.agg(*[F.min_by(name, lot).alias(name) for name in positions.columns])
+    as_json = F.to_json(F.struct(*positions.columns), MICROSECOND_TIMES).alias("position")
+    return drawn.orderBy(*positions.columns).select(F.col("_key_hash").alias("key_hash"), as_json).take(buckets)
+
+
+def _bisection(cuts: Sequence[str], position: T.StructType) -> list[Column]:
+    """Steps that count the cuts at or before `_position`, each adding one bit to `SLICE`.
+
+    A loop inside one expression would be interpreted; a projection per step stays in generated code.
+    """
+    steps = []
+    for bit in reversed(range(len(cuts).bit_length())):
+        midpoints = ",".join(cuts[2**bit - 1 :: 2 ** (bit + 1)])
+        midpoint = F.get(F.from_json(F.lit(f"[{midpoints}]"), T.ArrayType(position), MICROSECOND_TIMES), SLICE)
+        steps.append(2 * F.col(SLICE) + F.when(midpoint <= F.col("_position"), 1).otherwise(0))
+    return steps

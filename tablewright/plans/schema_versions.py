@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablewright.errors import DeclarationError
-from tablewright.frames import Schema, as_schema, require_schema, small_frame, union_all
+from tablewright.frames import Schema, as_schema, empty_frame, require_schema, union_all
 from tablewright.sources.catalog import register_view
 from tablewright.sources.store import Build, Store
 
@@ -95,7 +95,7 @@ class VersionedTable:
         """Have Spark analyse a conversion now, so that a mistake cannot break readers later."""
         if unknown := sorted(set(expressions) - set(target.names)):
             raise DeclarationError(f"a conversion of {self.name} fills columns that do not exist: {unknown}")
-        _convert(small_frame(self.store.spark, [], source).withColumn(LOADED_VERSION, F.lit(0)), target, expressions)
+        _convert(empty_frame(self.store.spark, source).withColumn(LOADED_VERSION, F.lit(0)), target, expressions)
 
 
 def _convert(rows: DataFrame, schema: StructType, expressions: Mapping[str, str]) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewright.frames import Schema, as_schema
-from tablewright.functions.expressions import any_of, classify, holds
+from tablewright.functions.expressions import any_of, classify
 from tablewright.functions.text import matches_whole, strict_cast
 from tablewright.operators.joins import flag_related, having_related
 from tablewright.session import materialize

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tablewright.errors import CommitConflict, DeclarationError, TableNotFound
-from tablewright.frames import quoted, require_schema, small_frame
+from tablewright.frames import empty_frame, quoted, require_schema
 from tablewright.functions.expressions import Expression, holds
 from tablewright.session import concurrently
 from tablewright.sources.files import Folder
@@ -134,7 +134,7 @@ class Store:
         """Read a published table by name, or a build that may not be published yet."""
         build = self[table] if isinstance(table, str) else table
         if not build.folders:
-            return small_frame(self.spark, [], build.schema)
+            return empty_frame(self.spark, build.schema)
         reader = self.spark.read.format(build.format).options(**FILE_OPTIONS[build.format]).schema(build.schema)
         if build.partition_by is None:
             return reader.load(self.locations(build))

@@ -39,10 +39,10 @@ ODD_TEXTS = [
     "\r",
     "\ttab\t",
     "nul\x00inside",
-    "﻿mark",
+    "\ufeffmark",
     "É ß İ 📦",
     "～",
-    "é",
+    "e\u0301",
     'long, "text"\n' * 3000,
 ]
 
@@ -181,13 +181,15 @@ def _products(draw):
 
 def _subscriptions(draw):
     """May is clean and has enough rows to be published; February has no snapshot at all."""
-    days = [date(2024, 1, 1), date(2024, 1, 2), date(2024, 3, 30), date(2024, 3, 31), date(2024, 4, 1), date(2024, 6, 9)]
+    days = [date(2024, month, day) for month, day in [(1, 1), (1, 2), (3, 30), (3, 31), (4, 1), (6, 9)]]
     records = [
         (account, day, draw.customer(), draw.text("pro"), draw.maybe([1, 2]), draw.maybe([Decimal(5), draw.money()]))
         for day in days
         for account in draw.sample(range(30), 24)
     ]
-    may = [(account, date(2024, 5, day), account, "pro", day, Decimal(5)) for account in range(25) for day in (1, 2, 3, 9)]
+    may = [
+        (account, date(2024, 5, day), account, "pro", day, Decimal(5)) for account in range(25) for day in (1, 2, 3, 9)
+    ]
     return "account_id snapshot_date customer_id plan_type seats mrr", draw.with_copies(records, 2) + may
 
 
@@ -216,7 +218,9 @@ def _installs(draw):
 
 def _ledger(draw):
     types = ["invoice"] * 6 + ["refund", "adjustment", "invoice ", "Invoice", ""]
-    records = [(number, draw.maybe(range(520)), draw.choice(types), draw.money(), draw.moment()) for number in range(1900)]
+    records = [
+        (number, draw.maybe(range(520)), draw.choice(types), draw.money(), draw.moment()) for number in range(1900)
+    ]
     return "entry_id order_id entry_type amount posted_at", records
 
 
@@ -246,7 +250,10 @@ def _landing(draw):
             ["2023-02-29 00:00:00", "2024-01-01 24:00:00", "2024-01-01 00:00:60", "0000-01-01 00:00:00", "2024-1-1"],
         ),
         (["5", "-0.5", "9" * 16 + ".99", ""], ["1.234", '"1,5"', ".5", "5.", "1e3", "9" * 17]),
-        (["", " a ", '"a,""b"""', '""""', "back\\", "📦 ", '"' + '""x' * 20000 + '"'], ['a"b', '"open', "a,b", '"a"b"']),
+        (
+            ["", " a ", '"a,""b"""', '""""', "back\\", "📦\u2028", '"' + '""x' * 20000 + '"'],
+            ['a"b', '"open', "a,b", '"a"b"'],
+        ),
     ]
     headers = [_HEADER] * 4 + [_HEADER + ",x", _HEADER + ",", "x," + _HEADER, _HEADER.upper(), "", "note,amount", None]
     records = []
@@ -271,10 +278,10 @@ def _weather(draw):
 
 def _bands(draw):
     bounds = [(0, 25), (25, 100), (50, 1000), (100, 100), (500, 100), (999, None), (-50, 0)]
-    records = [
-        (band_id, "order_amount" if low >= 0 else "customer_revenue", f"band {band_id}", Decimal(low), high and Decimal(high))
-        for band_id, (low, high) in zip(draw.sample(range(20), len(bounds)), bounds, strict=True)
-    ]
+    records = []
+    for band_id, (low, high) in zip(draw.sample(range(20), len(bounds)), bounds, strict=True):
+        score = "order_amount" if low >= 0 else "customer_revenue"
+        records.append((band_id, score, f"band {band_id}", Decimal(low), high and Decimal(high)))
     return "band_id score_name band lower_bound upper_bound", records
 
 

@@ -13,6 +13,7 @@ def spark(tmp_path_factory):
     """A session in a zone with daylight saving time, on which no result may depend. Tasks get one retry."""
     settings = {
         "spark.driver.memory": "4g",
+        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

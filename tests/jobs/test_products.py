@@ -56,7 +56,7 @@ def test_daily_sales_are_published_although_a_check_fails(build_daily_sales, sto
     )
 
 
-def test_a_bad_file_or_a_model_that_loses_revenue_leaves_daily_sales_as_they_were(build_daily_sales, store, monkeypatch):
+def test_a_bad_file_or_a_model_that_loses_revenue_publishes_nothing(build_daily_sales, store, monkeypatch):
     build_daily_sales(12)
     with pytest.raises(InputRefused):
         build_daily_sales("twelve")

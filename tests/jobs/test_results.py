@@ -8,7 +8,7 @@ import pytest
 from tablewright import jobs
 from tablewright.jobs.registry import all_jobs
 from tests.sql import assert_matches_sql, sql_file
-from tests.support import executed_plan
+from tests.support import physical_plan
 
 STATED = {name: job for name, job in all_jobs().items() if sql_file(job).exists()}
 
@@ -17,7 +17,7 @@ STATED = {name: job for name, job in all_jobs().items() if sql_file(job).exists(
 def test_job_matches_its_sql_without_pairing_all_rows_or_calling_python_per_row(spark, data_dir, name):
     result = STATED[name](spark, data_dir)
     assert_matches_sql(result, sql_file(STATED[name]).read_text(), data_dir)
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", executed_plan(result))
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
 
 
 def test_every_sql_file_belongs_to_a_job():

@@ -25,7 +25,9 @@ def test_empty_text_is_a_value(table, exact):
 
 def test_top_values_are_cut_down_before_they_meet(table):
     top = profiling.top_values(table, ["id", "name"], 1)
-    assert rows(top, "column_name", "value_text", "row_count", "share") == bag(("id", "1", 1, 0.25), ("name", "", 2, 0.5))
+    assert rows(top, "column_name", "value_text", "row_count", "share") == bag(
+        ("id", "1", 1, 0.25), ("name", "", 2, 0.5)
+    )
     assert "1, Partial" in executed_plan(top)
 
 

@@ -29,7 +29,8 @@ def test_latest_where_equals_filtering_the_latest_rows(spark, condition):
     draw = random.Random(condition)
     versions = [(draw.randrange(80), at, draw.choice([at // 30, at // 30 - 1, None])) for at in range(300)]
     feed = small_frame(spark, versions, "id int, version int, day int")
-    assert rows(latest_where(feed, ["id"], "version", condition)) == rows(latest(feed, ["id"], ["version"]).filter(condition))
+    expected = latest(feed, ["id"], ["version"]).filter(condition)
+    assert rows(latest_where(feed, ["id"], "version", condition)) == rows(expected)
 
 
 def test_sql_models_bind_parameters_and_leave_nothing_behind(spark, feed):

@@ -61,8 +61,9 @@ def test_closed_versions_are_never_rewritten(table, snapshots):
 
 def test_a_fact_meets_the_version_valid_at_its_time_and_none_in_a_gap(spark, table, snapshots):
     table.load_snapshots(snapshots(*SNAPSHOTS), "at", ["tier"])
-    facts = [("at a change", 1, day(2)), ("in a gap", 2, day(3)), ("now", 2, day(30))]
-    joined = table.join_to(small_frame(spark, facts, "name string, id int, at timestamp_ntz"), fact_id="name", fact_time="at")
+    records = [("at a change", 1, day(2)), ("in a gap", 2, day(3)), ("now", 2, day(30))]
+    facts = small_frame(spark, records, "name string, id int, at timestamp_ntz")
+    joined = table.join_to(facts, fact_id="name", fact_time="at")
     assert rows(joined, "name", "seats") == bag(("at a change", 2), ("in a gap", None), ("now", 5))
 
 

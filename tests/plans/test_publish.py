@@ -51,7 +51,8 @@ def test_promotion_serves_the_audited_files_and_nothing_changes_before(spark, st
 
     dev.build("t", spark.range(1, 3).selectExpr("id", "1 AS value"), audits.grain("id"))
     assert rows(prod.read("t")) == bag((0, 0), (1, 0))
-    assert rows(dev.impact_on(prod, "t", ["id"]), "id", "change_type") == bag((0, "removed"), (1, "changed"), (2, "added"))
+    impact = dev.impact_on(prod, "t", ["id"])
+    assert rows(impact, "id", "change_type") == bag((0, "removed"), (1, "changed"), (2, "added"))
     dev.promote_to(prod, "t")
     assert set(Environment(store.reopened(), "prod").read("t").inputFiles()) == set(dev.read("t").inputFiles())
 

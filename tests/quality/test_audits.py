@@ -44,7 +44,7 @@ def test_a_custom_audit_reads_the_model_and_other_inputs(spark, table):
     assert rows(audit.violations(table)) == bag((1, 1.0))
 
 
-@pytest.mark.parametrize(("name", "sql"), [(" ", "SELECT * FROM {this_model}"), (None, "{this_model}"), ("a", "SELECT 1")])
+@pytest.mark.parametrize(("name", "sql"), [(" ", "{this_model}"), (None, "{this_model}"), ("a", "SELECT 1")])
 def test_a_custom_audit_needs_a_name_and_the_model(name, sql):
     with pytest.raises(DeclarationError):
         audits.custom_audit(name, sql)

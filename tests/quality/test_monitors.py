@@ -47,7 +47,9 @@ def test_only_expected_members_count_towards_coverage(spark, events):
     members = small_frame(spark, [(1, day(1)), (2, day(3)), (3, None)], "value int, joined timestamp_ntz")
     activity = events({2: [1, 1, 2, 3, 9], 4: [2]})
     days = monitors.coverage_by_period(members, activity, "value", joined="joined", time="at", granularity="day")
-    assert rows(days, "period_start", "expected_keys", "covered_keys") == bag((day(2), 1, 1), (day(3), 1, 0), (day(4), 2, 1))
+    assert rows(days, "period_start", "expected_keys", "covered_keys") == bag(
+        (day(2), 1, 1), (day(3), 1, 0), (day(4), 2, 1)
+    )
 
 
 def test_attainment_judges_only_periods_with_data(spark):

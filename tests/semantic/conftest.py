@@ -9,11 +9,22 @@ from tests.support import day
 
 @pytest.fixture(scope="package")
 def orders(spark):
-    records = [(1, 10, day(1), 100), (2, 10, day(1, 9), 50), (3, 20, day(2), 30), (4, 99, day(2), 20), (5, 20, day(2), None)]
+    records = [
+        (1, 10, day(1), 100),
+        (2, 10, day(1, 9), 50),
+        (3, 20, day(2), 30),
+        (4, 99, day(2), 20),
+        (5, 20, day(2), None),
+    ]
     return SemanticModel(
         "orders",
         small_frame(spark, records, "order_id int, buyer int, order_date timestamp_ntz, amount int"),
-        dimensions=["buyer", "order_date", Dimension("order_day", "date(order_date)"), Dimension("amount", format="currency")],
+        dimensions=[
+            "buyer",
+            "order_date",
+            Dimension("order_day", "date(order_date)"),
+            Dimension("amount", format="currency"),
+        ],
         measures=[
             Measure("order_count", "count", behavior=Flow()),
             Measure("revenue", "sum", "amount", behavior=Flow()),

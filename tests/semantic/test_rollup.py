@@ -7,7 +7,7 @@ from tests.support import day, rows
 
 
 def test_a_rollup_answers_as_the_rows_behind_it_do(shop, orders, customers, lines):
-    measures = ["order_count", "mean", "largest", "order_value", "size", "large_orders", "rough_buyers", "revenue_with_x"]
+    measures = "order_count mean largest order_value size large_orders rough_buyers revenue_with_x".split()
     rollup = Rollup(orders, measures, ["buyer"], "order_date", "hour", related=[lines])
     rolled_up = SemanticLayer(rollup.model(materialize(rollup.build())), customers)
     request = {"measures": measures, "dimensions": ["tier"], "periods": Periods("order_date", "month")}

@@ -30,7 +30,10 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_splits(spark, configure
 def test_header_verdicts(delivery):
     lines = delivery(same=["id,note", ""], longer=["id,note,x"], swapped=["note,id"], padded=["id, note"])
     assert rows(check_headers(lines, LAYOUT)) == bag(
-        ("same", "match", "", 1), ("longer", "extended", "", 0), ("swapped", "reordered", "", 0), ("padded", "broken", "note", 0)
+        ("same", "match", "", 1),
+        ("longer", "extended", "", 0),
+        ("swapped", "reordered", "", 0),
+        ("padded", "broken", "note", 0),
     )
 
 

@@ -25,7 +25,7 @@ def test_values_survive_and_types_come_from_the_declaration(load):
 
 
 def test_a_file_saved_by_a_spreadsheet_loads(load):
-    assert rows(load("﻿id,name,price\r\n1,a,2\r\n")) == bag((1, "a", 2))
+    assert rows(load("\ufeffid,name,price\r\n1,a,2\r\n")) == bag((1, "a", 2))
 
 
 def test_loading_again_replaces_the_table(load):

@@ -8,6 +8,7 @@ from tablewright.streaming.metrics import append_to_folder, closed_periods
 from tablewright.streaming.streams import catch_up
 from tests.support import bag, day, rows
 
+LATENESS = timedelta(hours=2)
 MEASURES = [Measure("events", "count"), Measure("large_total", "sum", "value", filters=["value > 1"])]
 
 
@@ -18,7 +19,7 @@ def closed_after(spark, inbox_of, tmp_path):
 
     def run(granularity, *events):
         inbox.deliver(*events)
-        periods = closed_periods(inbox.stream(), MEASURES, "at", granularity, lateness=timedelta(hours=2), event_id="id")
+        periods = closed_periods(inbox.stream(), MEASURES, "at", granularity, lateness=LATENESS, event_id="id")
         catch_up(append_to_folder(periods, output, inbox.checkpoint))
         return rows(spark.read.schema(periods.schema).parquet(output))
 

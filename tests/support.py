@@ -36,10 +36,15 @@ def bag(*records: tuple) -> Counter:
     return Counter(records)
 
 
+def physical_plan(df: DataFrame) -> str:
+    """The plan that Spark would start out with."""
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def executed_plan(df: DataFrame) -> str:
-    """The physical plan as it stood when the frame had been evaluated."""
+    """The plan as adaptive execution has left it once the frame is evaluated."""
     df.collect()
-    return df._jdf.queryExecution().executedPlan().toString()
+    return physical_plan(df)
 
 
 def largest_task_share(df: DataFrame) -> float:
