@@ -4,6 +4,7 @@ A run reads only the part of the order feed that can bear on the days it loads;
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date, datetime, time, timedelta
 from functools import partial
 
@@ -17,7 +18,6 @@ from tablewright.functions.time import instant, period_start
 from tablewright.jobs.raw import BUSINESS_START, REPORTING_TIME, RawTables
 from tablewright.jobs.registry import job
 from tablewright.jobs.shared import invoiced_amounts, order_totals, scratch_store
-from tablewright.operators.joins import having_related
 from tablewright.operators.periods import calendar
 from tablewright.plans.time_range import Range, TimeRangeTable, within
 from tablewright.session import materialize
@@ -67,8 +67,10 @@ def restate_stale_days(store: Store, data_dir: str, since: datetime, run_at: dat
     A correction can move an order, so the days of all versions of an order count, not only the new one's.
     """
     raw, table = RawTables(store.spark, data_dir, before=run_at), daily_revenue_table(store)
-    arrivals = RawTables(store.spark, data_dir, since, run_at).table("raw_orders")
-    days = table.processed_at(having_related(raw.table("raw_orders"), arrivals, "order_id"), "order_date")
+    # Stored, so that Spark knows their size and can broadcast them if they are few.
+    changed = materialize(replace(raw, since=since).table("raw_orders").select("order_id").distinct())
+    dated = raw.table("raw_orders").select("order_id", period_start("order_date", "day").alias("order_day")).distinct()
+    days = table.processed_at(dated.join(changed, "order_id", "left_semi"), "order_day")
     table.replace(daily_site_revenue(raw, run_at, days), days)
 
 

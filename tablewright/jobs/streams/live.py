@@ -43,7 +43,7 @@ def stream_hourly_installs(spark: SparkSession, inbox: str, output: str, checkpo
         "hour",
         ["release_version"],
         lateness=INSTALL_LATENESS,
-        event_id="install_id",
+        distinct=True,
     )
     return append_to_folder(hours.withColumnRenamed("period_start", "hour_start"), output, checkpoint)
 

@@ -1,7 +1,7 @@
 """Aggregate the measures of one model at the grain of a request, and line up those of several."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from tablewright.errors import DeclarationError
 from tablewright.frames import union_all
 from tablewright.functions.expressions import all_of, as_column, named
-from tablewright.semantic.joins import Need, Use, gather
+from tablewright.semantic.joins import Need, Use, gather, sole_join
 from tablewright.semantic.model import FORMULA_TYPES, Measure, On, SemanticModel, Stock
+from tablewright.semantic.parts import from_parts, parts_of
 
 PERIOD = "_period"
 
@@ -37,8 +38,10 @@ def aggregate(
     models: Mapping[str, SemanticModel], model: SemanticModel, measures: Sequence[Measure], breakdown: Breakdown
 ) -> list[DataFrame]:
     """One model's measures in one aggregation, plus one for each formula that must see fewer rows."""
+    model, measures, needs = _subtotalled(models, model, measures, breakdown.needs)
     filters = {measure.name: _filter_flags(model, measure) for measure in measures}
-    rows = gather(models, model.name, [*breakdown.needs, *(flag for flags in filters.values() for flag in flags)])
+    needs = [*needs, *(flag for flags in filters.values() for flag in flags)]
+    rows = gather({**models, model.name: model}, model.name, needs)
     conditions = {name: [F.col(flag.alias) for flag in flags] for name, flags in filters.items()}
 
     stocks = {
@@ -73,6 +76,25 @@ def line_up(aggregates: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
     return stacked.groupBy(*keys).agg(*values)
 
 
+def _subtotalled(
+    models: Mapping[str, SemanticModel], model: SemanticModel, measures: Sequence[Measure], needs: Sequence[Need]
+) -> tuple[SemanticModel, Sequence[Measure], Sequence[Need]]:
+    """If a request tells a model's rows apart only by one foreign key, the same request on subtotals per key.
+
+    Then a frequent key reaches the join as one row, and the join reuses the shuffle of the subtotals.
+    """
+    conditions = [need for need in needs if need.model == model.name and need.use is Use.REQUIRE]
+    others = [need for need in needs if need.model != model.name or need.use is not Use.REQUIRE]
+    join = sole_join(models, model.name, others)
+    if not (join and join.keys_repeat and all(item.is_self_contained and parts_of(item) for item in measures)):
+        return model, measures, needs
+    parts = {part.name: part.aggregate(all_of(part.filters)) for measure in measures for part in parts_of(measure)}
+    rows = model.rows.filter(all_of(need.column for need in conditions)).groupBy(*join.keys).agg(*named(parts))
+    once_per_key = replace(join, cardinality="one_to_many" if join.fans_out else "one_to_one")
+    subtotals = SemanticModel(model.name, rows, list(join.keys), joins=[once_per_key])
+    return subtotals, [from_parts(measure, rows) for measure in measures], others
+
+
 def _filter_flags(model: SemanticModel, measure: Measure) -> list[Need]:
     filters = [condition if isinstance(condition, On) else On(model.name, condition) for condition in measure.filters]
     return [

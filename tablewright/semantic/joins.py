@@ -38,6 +38,12 @@ def gather(models: Mapping[str, SemanticModel], root: str, needs: Sequence[Need]
     return _gather(models, root, [(_only_path(models, root, need.model), need) for need in needs])
 
 
+def sole_join(models: Mapping[str, SemanticModel], root: str, needs: Sequence[Need]) -> Join | None:
+    """The join of `root` through which all the needed columns come, if there is one and none is its own."""
+    first_steps = [_only_path(models, root, need.model)[:1] for need in needs]
+    return next((join for join in models[root].joins if needs and first_steps == [(join,)] * len(needs)), None)
+
+
 def _gather(
     models: Mapping[str, SemanticModel], name: str, routed: Sequence[tuple[tuple[Join, ...], Need]]
 ) -> DataFrame:

@@ -137,6 +137,16 @@ class Measure:
             return self.behavior.numerator, self.behavior.denominator
         return tuple(self.inputs)
 
+    @property
+    def when_null(self) -> object:
+        """What takes the place of a null result: 0 for counts, and otherwise the `default`."""
+        return 0 if self.type in ("count", "count_distinct") else self.default
+
+    @property
+    def is_self_contained(self) -> bool:
+        """Whether a row tells by itself if it counts, with no look at other models or at other snapshots."""
+        return isinstance(self.behavior, Simple | Flow) and not any(isinstance(item, On) for item in self.filters)
+
     def aggregate(self, counted: Column | None = None) -> Column:
         """The aggregate over the rows where `counted` holds. Formula types take all rows they are given."""
         value = F.lit(1) if self.expression is None else as_column(self.expression)
@@ -156,8 +166,7 @@ class Measure:
             value = exact_ratio(*[F.col(operand.split(".")[-1]) for operand in self.operands])
         else:
             value = as_column(self.expression) if self.inputs else F.col(self.name)
-        default = 0 if self.type in ("count", "count_distinct") else self.default
-        return value if default is None else F.coalesce(value, F.lit(default))
+        return value if self.when_null is None else F.coalesce(value, F.lit(self.when_null))
 
 
 @dataclass(frozen=True)

@@ -4,21 +4,19 @@ from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tablewright.errors import DeclarationError
-from tablewright.functions.numbers import distinct_sketch
 from tablewright.functions.time import nests_in
 from tablewright.semantic.layer import Periods, SemanticLayer
-from tablewright.semantic.model import Dimension, Measure, Ratio, SemanticModel, Simple, Stock
+from tablewright.semantic.model import Dimension, Measure, SemanticModel, Stock
+from tablewright.semantic.parts import from_parts, parts_of
 
 
 class Rollup:
     """An aggregate of one model's measures by a period and some of its own dimensions.
 
-    What is stored is the mergeable part of each measure: counts, sums, extremes and sketches. Means and
-    ratios are rebuilt from their parts, so they stay exact. Rows without a time are left out. `related`
-    are the other models that the measures' filters look at.
+    What is stored are the measures' mergeable parts, so means, ratios and formulas stay exact. Rows
+    without a time are left out. `related` are the other models that the measures' filters look at.
     """
 
     def __init__(
@@ -32,61 +30,39 @@ class Rollup:
     ):
         self.source, self.dimensions, self.time, self.granularity = model, dimensions, time, granularity
         self._related = related
-        self._parts: dict[str, Measure] = {}
-        self._merged: dict[str, Measure] = {}
+        self._measures: dict[str, Measure] = {}
         for name in measures:
             self._add(name)
 
     def build(self) -> DataFrame:
         """The aggregate rows, to be stored."""
-        source = self.source
-        parts = source.with_measures(list(self._parts.values()))
-        own = [f"{source.name}.{name}" for name in self.dimensions]
-        periods = Periods(f"{source.name}.{self.time}", self.granularity)
-        aggregate = SemanticLayer(parts, *self._related).query(list(self._parts), own, periods=periods)
+        parts = [part for measure in self._measures.values() for part in parts_of(measure)]
+        aggregate = SemanticLayer(self.source.with_measures(parts), *self._related).query(
+            [f"{self.source.name}.{part.name}" for part in parts],
+            [f"{self.source.name}.{name}" for name in self.dimensions],
+            periods=Periods(f"{self.source.name}.{self.time}", self.granularity),
+        )
         return aggregate.withColumnRenamed("period_start", self.time)
 
     def model(self, stored: DataFrame) -> SemanticModel:
         """A stand-in for the source model that reads only the stored aggregate."""
         dimensions = [replace(self.source.dimensions[name], expression=None) for name in self.dimensions]
         dimensions.append(Dimension(self.time, grain=self.granularity))
+        measures = [item if item.operands else from_parts(item, stored) for item in self._measures.values()]
         joins = [join for join in self.source.joins if set(join.keys) <= set(self.dimensions)]
-        return SemanticModel(self.source.name, stored, dimensions, list(self._merged.values()), joins=joins)
+        return SemanticModel(self.source.name, stored, dimensions, measures, joins=joins)
 
     def _add(self, name: str) -> None:
+        """Take on a measure and those it is computed from, unless it cannot be answered from an aggregate."""
+        if name in self._measures:
+            return
         if name not in self.source.measures:
             raise DeclarationError(f"model {self.source.name} has no measure {name}")
-        measure = self.source.measures[name]
-        if name in self._merged:
-            return
-        if measure.operands:
-            self._merged[name] = measure
-            for operand in measure.operands:
-                self._add(operand)
-        elif measure.type == "avg":
-            for kind in ("sum", "count"):
-                self._split(replace(measure, name=f"{name}_{kind}", type=kind, default=None))
-            mean = Ratio(f"{name}_sum", f"{name}_count")
-            self._merged[name] = Measure(name, "number", behavior=mean, default=measure.default)
-        else:
-            self._split(measure)
-
-    def _split(self, measure: Measure) -> None:
-        """Declare what is stored for a measure, and the measure that merges it."""
-        behavior = measure.behavior
-        if isinstance(behavior, Stock) and not (
-            behavior.time_dimension == self.time and nests_in(self.granularity, behavior.period_grain)
-        ):
-            raise DeclarationError(f"stock {measure.name} must be stored by {behavior.period_grain} or finer")
-        column = f"{measure.name}_part"
-        part = replace(measure, name=column, behavior=Simple(), default=None)
-        merged = replace(measure, expression=column, filters=())
-        if measure.approximate:
-            as_formula = {"type": "number", "approximate": False}
-            part = replace(part, expression=distinct_sketch(measure.expression), **as_formula)
-            merged = replace(merged, expression=F.hll_sketch_estimate(F.hll_union_agg(column)), default=0, **as_formula)
-        elif measure.type == "count":
-            merged = replace(merged, type="sum", default=0)
-        elif measure.type not in ("sum", "min", "max"):
-            raise DeclarationError(f"measure {measure.name} of type {measure.type} cannot be rolled up exactly")
-        self._parts[column], self._merged[measure.name] = part, merged
+        measure = self._measures[name] = self.source.measures[name]
+        if not measure.operands and not parts_of(measure):
+            raise DeclarationError(f"measure {name} of type {measure.type} cannot be rolled up exactly")
+        if isinstance(stock := measure.behavior, Stock):
+            if stock.time_dimension != self.time or not nests_in(self.granularity, stock.period_grain):
+                raise DeclarationError(f"stock {name} must be stored by {stock.period_grain} or finer")
+        for operand in measure.operands:
+            self._add(operand)

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tablewright.errors import DeclarationError
 from tablewright.functions.expressions import all_of
-from tablewright.semantic.model import ROW_TYPES, Flow, Measure, On, Simple
+from tablewright.semantic.model import ROW_TYPES, Measure
 
 # Window length and offset by granularity. The epoch fell on a Thursday, four days before a Monday.
 _WINDOWS = {"hour": ("1 hour", "0 days"), "day": ("1 day", "0 days"), "week": ("7 days", "4 days")}
@@ -25,13 +25,13 @@ def closed_periods(
     dimensions: Sequence[str] = (),
     *,
     lateness: timedelta,
-    event_id: str | None = None,
+    distinct: bool = False,
 ) -> DataFrame:
     """Aggregate events by `period_start` and dimensions, emitting a period once and for all.
 
     A period closes when an event at least `lateness` after its end has been seen; events later than
-    that are dropped, and all state is released by then. Copies of an `event_id` count once. `time` is a
-    clock value (`timestamp_ntz`) after 1970.
+    that are dropped, and all state is released by then. With `distinct`, rows that are equal throughout
+    count once, so keep the events' id among the columns. `time` is a clock value after 1970.
     """
     if granularity not in _WINDOWS:
         raise DeclarationError(f"a stream is aggregated by one of {sorted(_WINDOWS)}")
@@ -44,9 +44,9 @@ def closed_periods(
     events = events.withWatermark("_event_time", f"{int(lateness.total_seconds())} seconds")
     length, offset = _WINDOWS[granularity]
     events = events.withColumn("_period", F.window("_event_time", length, startTime=offset)).drop("_event_time")
-    if event_id:
-        # Keyed by period, not by time, or an event behind the watermark would be dropped from an open period.
-        events = events.dropDuplicates([event_id, "_period"])
+    if distinct:
+        # Unlike `dropDuplicates`, this merges copies before the shuffle and accepts any event of an open period.
+        events = events.groupBy(*events.columns).agg(F.count("*").alias("_copies"))
 
     groups = events.groupBy("_period", *dimensions)
     totals = groups.agg(*[measure.aggregate(all_of(measure.filters)).alias(measure.name) for measure in measures])
@@ -56,8 +56,7 @@ def closed_periods(
 
 def _require_streamable(measure: Measure) -> None:
     exact_distinct = measure.type == "count_distinct" and not measure.approximate
-    joined = any(isinstance(condition, On) for condition in measure.filters)
-    if measure.type not in ROW_TYPES or exact_distinct or joined or not isinstance(measure.behavior, Simple | Flow):
+    if measure.type not in ROW_TYPES or exact_distinct or not measure.is_self_contained:
         raise DeclarationError(f"measure {measure.name} is not a mergeable simple or flow measure of its own rows")
 
 

@@ -19,6 +19,15 @@ def test_only_the_models_that_a_request_uses_are_joined(shop):
     assert "Join" not in executed_plan(shop.query(["revenue"], ["buyer"]))
 
 
+def test_subtotals_per_foreign_key_give_the_values_and_types_of_joining_every_row(shop):
+    mergeable = ["order_count", "revenue", "mean", "largest", "rough_buyers", "large_orders", "large_revenue"]
+    request = {"dimensions": ["tier"], "where": {"buyer": lambda buyer: buyer != 20}}
+    subtotalled, row_by_row = shop.query(mergeable, **request), shop.query([*mergeable, "buyers"], **request)
+    assert "revenue_sum" in executed_plan(subtotalled) and "revenue_sum" not in executed_plan(row_by_row)
+    assert rows(subtotalled) == rows(row_by_row.drop("buyers"))
+    assert subtotalled.dtypes == row_by_row.drop("buyers").dtypes
+
+
 def test_a_ratio_is_taken_at_the_requested_grain_and_a_mean_skips_nulls(shop):
     assert rows(shop.query(["order_value", "mean"])) == bag((40, 50))
     daily = Metric("daily_order_value", "order_value", "order_date", "day")

@@ -19,7 +19,7 @@ def closed_after(spark, inbox_of, tmp_path):
 
     def run(granularity, *events):
         inbox.deliver(*events)
-        periods = closed_periods(inbox.stream(), MEASURES, "at", granularity, lateness=LATENESS, event_id="id")
+        periods = closed_periods(inbox.stream(), MEASURES, "at", granularity, lateness=LATENESS, distinct=True)
         catch_up(append_to_folder(periods, output, inbox.checkpoint))
         return rows(spark.read.schema(periods.schema).parquet(output))
 
