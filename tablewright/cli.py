@@ -19,6 +19,7 @@ from tablewright.sources.store import Store
 from tablewright.streaming.streams import catch_up
 
 _PARSERS = {str: str, int: int, date: date.fromisoformat, datetime: datetime.fromisoformat}
+_WIDEST_CELL = 200
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -84,7 +85,7 @@ def _deliver(result: object, options: argparse.Namespace) -> None:
         case DataFrame() if options.output:
             result.write.format(options.format).options(**FILE_OPTIONS[options.format]).save(options.output)
         case DataFrame():
-            result.show()
+            result.show(truncate=_WIDEST_CELL)
         case DataStreamWriter() if options.every:
             result.trigger(processingTime=options.every).start().awaitTermination()
         case DataStreamWriter():

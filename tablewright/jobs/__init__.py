@@ -1,6 +1,10 @@
 """The data products of a trade business that also sells subscriptions and ships device software.
 
-A function of `(spark, data_dir)` runs one job over the raw tables in `data_dir`, keeping any tables it
-writes in scratch space. Jobs that keep state also have a function that takes a `Store` and performs one
-run, for a scheduler to call. A `.sql` file beside a job states its result in DuckDB's SQL, for tests.
+Functions marked with `@job` can be run from the command line. They are of two kinds:
+
+- A run performs one load into a store that outlives it, for a scheduler to call again and again.
+- A report, a function of `(spark, data_dir)`, returns a result from the raw tables alone. Where that takes
+  stored tables, it plays their runs in order into scratch space.
+
+A `.sql` file beside a report states its result in DuckDB's SQL, for the tests.
 """

@@ -1,5 +1,7 @@
 """Models with one row per customer."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,15 +13,20 @@ from tablewright.jobs.registry import job
 from tablewright.jobs.shared import order_totals
 from tablewright.operators.hierarchy import find_roots
 from tablewright.operators.joins import enrich, flag_related
-from tablewright.operators.services import Service
+from tablewright.operators.services import Service, json_client
 from tablewright.operators.staging import preview
 from tablewright.operators.windows import with_ntiles
 from tablewright.plans.answers import AnswerTable
+from tablewright.plans.publish import full_refresh
+from tablewright.quality import audits
 from tablewright.session import materialize
 from tablewright.sources.store import Store
 
 SCORED_BY = {"recency_score": "last_order_at", "frequency_score": "order_count", "revenue_score": "total_revenue"}
 
+# What the company directory answers for a domain.
+COMPANY_PROFILE = "sector string, employees int"
+
 
 @job
 def model_preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,3 +81,11 @@ def with_company_profile(customers: DataFrame, directory: Service, store: Store,
     enriched = enrich(customers, profiles.answers().drop("attempts"), "domain", found="_answered")
     lookup = F.expr("CASE WHEN _answered THEN 'answered' WHEN domain IS NULL THEN 'no_domain' ELSE 'pending' END")
     return enriched.withColumn("lookup", lookup).drop("_answered")
+
+
+@job
+def publish_company_profiles(raw: RawTables, store: Store, directory_url: str, connections: int = 8) -> DataFrame:
+    """Publish `customer_profiles`, asking the company directory at a URL about the domains it has not answered yet."""
+    directory = Service(partial(json_client, directory_url), COMPANY_PROFILE, connections=connections)
+    customers = with_company_profile(raw.customers().select("customer_id", "email"), directory, store)
+    return full_refresh(store, "customer_profiles", customers, audits.grain("customer_id"))

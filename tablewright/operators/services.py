@@ -1,8 +1,12 @@
 """Call an outside service from the executors, in batches and with retries."""
 
+import json
 import time
+import urllib.request
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from http import HTTPStatus
+from urllib.error import HTTPError, URLError
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -33,6 +37,27 @@ class Service:
     transient: tuple[type[Exception], ...] = (ConnectionError, TimeoutError)
 
 
+def json_client(url: str, timeout_seconds: float = 30) -> Client:
+    """A client that posts its requests as a JSON list and expects a list of answers.
+
+    Being unreachable, overloaded or broken counts as a `ConnectionError`; refusing a request does not.
+    """
+
+    def post(requests: Sequence[Mapping]) -> Sequence[Mapping]:
+        body = json.dumps(list(requests), default=str).encode()
+        request = urllib.request.Request(url, body, {"Content-Type": "application/json"})
+        try:
+            with urllib.request.urlopen(request, timeout=timeout_seconds) as response:
+                return json.load(response)
+        except URLError as error:
+            refused = isinstance(error, HTTPError) and error.code < HTTPStatus.INTERNAL_SERVER_ERROR
+            if refused and error.code != HTTPStatus.TOO_MANY_REQUESTS:
+                raise
+            raise ConnectionError(str(error)) from error
+
+    return post
+
+
 def call_service(requests: DataFrame, service: Service) -> DataFrame:
     """Add the service's answer to each request, with `attempts` and the last `error` if all failed.
 

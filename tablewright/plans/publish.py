@@ -7,15 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.errors import AuditFailed
-from tablewright.frames import collect_bounded, quoted, small_frame, union_all
+from tablewright.frames import quoted, small_frame, union_all
 from tablewright.functions.expressions import as_rows
 from tablewright.quality.audits import Audit, count_violations, list_violations
 from tablewright.sources.store import Build, Store
 
 VIOLATIONS_TABLE = "audit_violations"
 
-_MOST_CANDIDATES = 200_000
-
 
 def full_refresh(store: Store, name: str, rows: DataFrame, audits: Sequence[Audit] = (), **layout) -> DataFrame:
     """Rebuild a whole table, publish it if its audits pass, and read it. See `Store.write` for `layout`."""
@@ -72,7 +70,7 @@ def offer_in_turn(store: Store, name: str, rows: DataFrame, candidate: str, audi
     """
     build = store.write(name, rows, partition_by=candidate)
     report = count_violations(store.read(build), audits, by=[candidate])
-    verdicts = collect_bounded(report.orderBy(candidate), _MOST_CANDIDATES, "candidates")
+    verdicts = report.orderBy(candidate).take(len(build.partitions))
 
     failed_audits = [audit for audit in audits if any(verdict[audit.name] for verdict in verdicts)]
     if failed_audits:

@@ -67,6 +67,11 @@ def create_database(spark: SparkSession, name: str, location: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(name)} LOCATION {_literal(location)}")
 
 
+def create_view(spark: SparkSession, name: str, sql: str, description: str) -> None:
+    """Keep a SELECT over catalog tables under a name that other sessions see too. No rows are stored."""
+    spark.sql(f"CREATE OR REPLACE VIEW {name} COMMENT {_literal(description)} AS {sql}")
+
+
 def register_view(name: str, rows: DataFrame) -> None:
     """Share a query with the session's other models under a name. No rows are stored."""
     rows.createOrReplaceTempView(name)

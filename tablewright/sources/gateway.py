@@ -2,11 +2,15 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from typing import Self
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
+from tablewright.errors import DeclarationError
 from tablewright.sources.external import Declaration
 
+SETTINGS_PREFIX = "spark.tablewright.gateway"
+
 
 @dataclass(frozen=True)
 class Gateway:
@@ -20,6 +24,15 @@ class Gateway:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     quote: str = '"'
 
+    @classmethod
+    def named(cls, spark: SparkSession, name: str) -> Self:
+        """The gateway that the settings `spark.tablewright.gateway.<name>.<option>` describe, `url` among them."""
+        prefix = f"{SETTINGS_PREFIX}.{name}."
+        found = {key.removeprefix(prefix): value for key, value in spark.conf.getAll.items() if key.startswith(prefix)}
+        if "url" not in found:
+            raise DeclarationError(f"set {prefix}url to say how the gateway {name} is reached")
+        return cls(url=found.pop("url"), quote=found.pop("quote", cls.quote), options=found)
+
     def read(
         self,
         spark: SparkSession,

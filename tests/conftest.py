@@ -28,16 +28,18 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def configure(spark):
     """Changes session settings until the test ends."""
-    before = {}
+    before, changed = spark.conf.getAll, set()
 
     def change(settings):
+        changed.update(settings)
         for key, value in settings.items():
-            before.setdefault(key, spark.conf.get(key))
             spark.conf.set(key, value)
 
     yield change
-    for key, value in before.items():
-        spark.conf.set(key, value)
+    for key in changed:
+        spark.conf.unset(key)
+        if key in before:
+            spark.conf.set(key, before[key])
 
 
 @pytest.fixture

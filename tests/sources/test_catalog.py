@@ -39,6 +39,12 @@ def test_a_model_that_fails_leaves_the_former_rows(spark, table):
     assert catalog.read_view(spark, table).count() == 3
 
 
+def test_a_catalog_view_follows_its_table_in_other_sessions(spark, table):
+    catalog.create_view(spark, f"{table}_odd", f"SELECT * FROM {table} WHERE id % 2 = 1", "The odd numbers.")
+    refresh_managed(table, spark.range(7, 9), DOCUMENTATION)
+    assert rows(spark.newSession().table(f"{table}_odd")) == bag((7,))
+
+
 def test_a_view_shows_its_tables_as_they_are_when_read(spark, tmp_path):
     folder = str(tmp_path / "numbers")
     spark.range(2).write.parquet(folder)

@@ -2,10 +2,10 @@ import uuid
 
 import pytest
 
-from tablewright.errors import SchemaMismatch
+from tablewright.errors import DeclarationError, SchemaMismatch
 from tablewright.frames import small_frame
 from tablewright.sources.external import Declaration
-from tablewright.sources.gateway import Gateway
+from tablewright.sources.gateway import SETTINGS_PREFIX, Gateway
 from tests.support import bag, executed_plan, largest_task_share, rows
 
 
@@ -67,6 +67,12 @@ def test_an_empty_table_has_no_bounds_to_split_by(spark, gateway, entries):
     assert gateway.read(spark, Declaration.draft("nothing", entries), "order_id", ranges=4).isEmpty()
 
 
-def test_connection_options_are_not_printed():
-    # The password is made up for the test.
-    assert "not-a-secret" not in repr(Gateway("jdbc:example:finance", {"password": "not-a-secret"}))
+def test_a_gateway_comes_from_the_settings_and_does_not_print_its_options(spark, configure):
+    with pytest.raises(DeclarationError):
+        Gateway.named(spark, "finance")
+    # The address and the password are made up for the test.
+    settings = {"url": "jdbc:example:finance", "quote": "`", "password": "not-a-secret"}
+    configure({f"{SETTINGS_PREFIX}.finance.{key}": value for key, value in settings.items()})
+    gateway = Gateway.named(spark, "finance")
+    assert gateway == Gateway("jdbc:example:finance", {"password": "not-a-secret"}, "`")
+    assert "not-a-secret" not in repr(gateway)

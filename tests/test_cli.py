@@ -57,3 +57,16 @@ def test_a_refusal_is_reported_by_the_exit_status(run, tmp_path, capsys):
     (tmp_path / "products.csv").write_text("wrong,header\n1,2\n")
     assert run("load_product_seed", store=tmp_path / "store", path=tmp_path / "products.csv") == 1
     assert "the header of" in capsys.readouterr().err
+
+
+def test_a_store_can_be_listed_queried_and_compacted(spark, run, store, tmp_path, capsys):
+    def output(job, **options):
+        assert run(job, store=tmp_path / "store", **options) == 0
+        return capsys.readouterr().out
+
+    for start in (0, 100):
+        store.append({"raw.numbers": store.write("raw.numbers", spark.range(start, start + 100))})
+    assert "raw.numbers" in output("list_tables")
+    output("compact_table", table="raw.numbers")
+    assert "19900" in output("query_store", sql="SELECT sum(id) FROM raw_numbers")
+    assert output("list_unused_folders").count("raw_numbers") == 2
