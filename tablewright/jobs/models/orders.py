@@ -1,11 +1,10 @@
 """Models with one row per order. Each stays parallel when one customer places much of the orders."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.frames import conform
 from tablewright.functions.expressions import classify
-from tablewright.functions.numbers import total
 from tablewright.functions.time import period_date, seconds_between
 from tablewright.jobs.raw import RawTables
 from tablewright.jobs.registry import job
@@ -56,17 +55,14 @@ def customer_order_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def customer_running_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order with its customer's running total, revenue over 30 calendar days and mean of five orders."""
-    raw, day_no = RawTables(spark, data_dir), F.unix_date(period_date("order_date"))
     orders = _along_customer(
-        raw, running_revenue=windows.running_sum("coalesce(amount, 0)"), avg_last_5=windows.moving_mean("amount", 5)
+        RawTables(spark, data_dir),
+        running_revenue=windows.running_sum("coalesce(amount, 0)"),
+        revenue_30d=windows.trailing_total("amount", F.unix_date(period_date("order_date")), 30),
+        avg_last_5=windows.moving_mean("amount", 5),
     )
-
-    # A customer has one row per day here, so this window is bounded by the calendar.
-    days = _sequenced(raw.orders()).groupBy("customer_id", day_no.alias("day_no")).agg(total("amount").alias("revenue"))
-    last_30_days = Window.partitionBy("customer_id").orderBy("day_no").rangeBetween(-29, 0)
-    days = days.select("customer_id", "day_no", F.sum("revenue").over(last_30_days).alias("revenue_30d"))
     return conform(
-        enrich(orders.withColumn("day_no", day_no), days, ["customer_id", "day_no"]),
+        orders,
         "order_id bigint, customer_id bigint, running_revenue decimal(28,2), revenue_30d decimal(28,2), "
         "avg_last_5 decimal(28,4)",
     )

@@ -49,12 +49,11 @@ def best_percent(log_odds_at_list: Column, slope: float) -> Column:
     Expected earnings rise to one peak and then fall, and one more percent pays exactly when the log-odds
     at list exceed a threshold. So the best price follows from the number of thresholds exceeded.
     """
-    percent = F.lit(LOWEST_PERCENT)
+    thresholds = []
     for offered in range(LOWEST_PERCENT, HIGHEST_PERCENT):
         odds_needed = offered * math.exp(-slope) - (offered + 1)
-        threshold = math.log(odds_needed) - slope * (offered - 100) if odds_needed > 0 else -math.inf
-        percent += (log_odds_at_list > threshold).cast("int")
-    return percent
+        thresholds.append(math.log(odds_needed) - slope * (offered - 100) if odds_needed > 0 else -math.inf)
+    return LOWEST_PERCENT + F.size(F.filter(F.lit(thresholds), lambda threshold: log_odds_at_list > threshold))
 
 
 @job

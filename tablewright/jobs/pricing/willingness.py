@@ -125,10 +125,14 @@ def _fit_weights(decided: DataFrame) -> list[Weight]:
 
 
 def _feature(term: str, level: str | None) -> Column:
-    if term == "intercept":
-        return F.lit(1.0)
     return (F.col(term) if level is None else holds(F.col(term) == level)).cast("double")
 
 
 def _log_odds(weights: Sequence[Weight]) -> Column:
-    return sum((_feature(term, level) * weight for term, level, weight in weights), F.lit(0.0))
+    plain = {term: weight for term, level, weight in weights if level is None}
+    log_odds = sum((F.col(term) * plain.get(term, 0.0) for term in NUMERIC_TERMS), F.lit(plain["intercept"]))
+    for category in CATEGORIES:
+        if by_level := {level: weight for term, level, weight in weights if term == category}:
+            lookup = F.map_from_arrays(F.lit(list(by_level)), F.lit(list(by_level.values())))
+            log_odds += F.zeroifnull(lookup[F.col(category)])
+    return log_odds

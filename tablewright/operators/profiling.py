@@ -4,7 +4,7 @@ Every profile counts within its input tasks first, so a frequent value crosses a
 """
 
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,6 +19,7 @@ from tablewright.operators.joins import JoinKeys, key_pairs
 
 _TIME_TYPES = (T.DateType, T.TimestampType, T.TimestampNTZType)
 _NUMBER = "decimal(28,4)"
+_SKETCH_MERGERS = 1024
 
 
 def profile_columns(df: DataFrame, *, exact: bool = True) -> DataFrame:
@@ -27,43 +28,54 @@ def profile_columns(df: DataFrame, *, exact: bool = True) -> DataFrame:
     `latest_at` is the greatest value of a time column. Each column is read once. Without `exact`,
     distinct counts are estimated to about 1% and only sketches are shuffled.
     """
+    every_column = small_frame(df.sparkSession, [[name] for name in df.columns], "column_name string")
+    counts = union_all([every_column, *(_exact_counts(df) if exact else [_estimated_counts(df)])], fill_missing=True)
+    profile = counts.groupBy("column_name").agg(
+        *[total(name).alias(name) for name in ("row_count", "null_count", "distinct_count")],
+        F.max("latest_at").alias("latest_at"),
+    )
     shares = {"null_share": share("null_count", "row_count"), "distinct_share": share("distinct_count", "row_count")}
-    return (_exact_counts(df) if exact else _estimated_counts(df)).withColumns(shares)
+    return profile.withColumns(shares)
 
 
-def _exact_counts(df: DataFrame) -> DataFrame:
+def _exact_counts(df: DataFrame) -> Iterator[DataFrame]:
     """Count narrow `(column, value)` pairs. Many distinct aggregates at once would each shuffle a full-width row."""
     names_by_type = defaultdict(list)
     for field in df.schema:
         names_by_type[field.dataType].append(quoted(field.name))
-    values = [small_frame(df.sparkSession, [[name] for name in df.columns], "column_name string")]
     for dtype, names in names_by_type.items():
-        counts = df.unpivot([], names, "column_name", "value").groupBy("column_name", "value").count()
-        time = _as_time(F.col("value"), dtype).alias("time")
-        values.append(counts.select("column_name", "count", F.isnull("value").alias("is_null"), time))
-    figures = {
-        "row_count": total("count"),
-        "null_count": total("IF(is_null, count, 0)"),
-        "distinct_count": "count_if(NOT is_null)",
-        "latest_at": F.max("time"),
-    }
-    return union_all(values, fill_missing=True).groupBy("column_name").agg(*named(figures))
+        values = df.unpivot([], names, "column_name", "value").groupBy("column_name", "value").count()
+        figures = {
+            "row_count": "count",
+            "null_count": "IF(value IS NULL, count, 0)",
+            "distinct_count": "IF(value IS NULL, 0, 1)",
+            "latest_at": _as_time(F.col("value"), dtype),
+        }
+        yield values.select("column_name", *named(figures))
 
 
 def _estimated_counts(df: DataFrame) -> DataFrame:
+    """Merge the input tasks' sketches in two steps, since a large table has too many for one task."""
     records = []
     for field in df.schema:
         value = F.col(quoted(field.name))
         records.append(
             {
                 "column_name": F.lit(field.name),
-                "row_count": F.count("*"),
-                "null_count": F.count("*") - F.count(value),
-                "distinct_count": F.least(F.hll_sketch_estimate(distinct_sketch(value)), F.count(value)),
-                "latest_at": F.max(_as_time(value, field.dataType)),
+                "rows": F.count("*"),
+                "filled": F.count(value),
+                "sketch": distinct_sketch(value),
+                "latest": F.max(_as_time(value, field.dataType)),
             }
         )
-    return df.select(as_rows(records))
+    figures = {
+        "row_count": "sum(rows)",
+        "null_count": "sum(rows - filled)",
+        "distinct_count": "least(hll_sketch_estimate(hll_union_agg(sketch)), sum(filled))",
+        "latest_at": "max(latest)",
+    }
+    partly_merged = df.groupBy(F.spark_partition_id() % _SKETCH_MERGERS).agg(as_rows(records))
+    return partly_merged.groupBy("column_name").agg(*named(figures))
 
 
 def _as_time(value: Column, dtype: T.DataType) -> Column:

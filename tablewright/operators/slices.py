@@ -39,19 +39,19 @@ class Slices:
         tally = Counter(draw.key_hash for draw in draws)
         cuts = [draw for draw in draws if tally[draw.key_hash] >= _DRAWS_OF_A_FREQUENT_KEY][::_DRAWS_PER_SLICE]
         self._last_slices = {cut.key_hash: passed for passed, cut in enumerate(cuts, start=1)}
-        self._is_cut = self._key_hash.isin(list(self._last_slices))
+        self.is_cut = self._key_hash.isin(list(self._last_slices))
         self._bisection = _bisection([cut.position for cut in cuts], positions.schema)
 
     def number(self, df: DataFrame) -> DataFrame:
         """Add `SLICE`: null for an ordinary key, and in a cut one the number of cuts at or before the row."""
-        df = df.withColumns({SLICE: F.when(self._is_cut, 0), "_position": self._position})
+        df = df.withColumns({SLICE: F.when(self.is_cut, 0), "_position": self._position})
         for step in self._bisection:
             df = df.withColumn(SLICE, step)
         return df.drop("_position")
 
     def cut_rows(self, df: DataFrame) -> DataFrame:
         """Only the rows of the keys that are cut, with their `SLICE`."""
-        return self.number(df.filter(self._is_cut))
+        return self.number(df.filter(self.is_cut))
 
     def last_slice(self) -> Column:
         """The greatest `SLICE` that a row of this row's key can have."""

@@ -13,21 +13,28 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.expressions import Expression, as_column, as_rows, named
 from tablewright.functions.numbers import exact_ratio
+from tablewright.operators.joins import enrich
 from tablewright.operators.slices import SLICE, Slices
 
+_OPENS_SLICE, _CLOSES_SLICE, _UNIT = "_opens_slice", "_closes_slice", "_unit"
+
 
 @dataclass(frozen=True)
 class WindowFunction:
     """How one window function is split over slices."""
 
     local: Callable[[WindowSpec], Column]
-    """The value from the rows of the slice alone."""
+    """The value from the rows of the slice alone, which is the result for a key that was not cut."""
     summary: Callable[[Column, Column], Column]
     """An aggregate of a slice, given each row's local value and position."""
     carry: Callable[[Column, WindowSpec], Column]
     """What a slice must know about the others, from their summaries in order."""
-    finish: Callable[[Column, Column], Column]
-    """The result from the local value and the carried one, which is null for a key that was not cut."""
+    finish: Callable[[Column, Column], Column] = lambda local, carried: carried
+    """The result for a key that was cut, from the local value and the carried one."""
+    present: Callable[[Column], Column] = lambda result: result
+    """A last step on the result of any key, where that is only the material for the function's value."""
+    per: Column | None = None
+    """A unit, such as the day, to summarise and carry by instead of the slice."""
 
 
 def over_ordered(
@@ -43,20 +50,42 @@ def over_ordered(
     `order_by` should be unique within a key. `like` is a cheaper stand-in for `df`; see `Slices`.
     """
     slices = Slices(df if like is None else like, keys, order_by)
-    within, across = Window.partitionBy(*slices.grain).orderBy(*order_by), Window.partitionBy(*keys).orderBy(SLICE)
-    own, summaries, carries, results = {}, {}, {}, {}
+    within = Window.partitionBy(*slices.grain).orderBy(*order_by)
+    local = {name: function.local(within) for name, function in functions.items()}
+    ends = {_OPENS_SLICE: F.row_number().over(within) == 1, _CLOSES_SLICE: F.lead(F.lit(1)).over(within).isNull()}
+    rows, cut_rows = slices.number(df).withColumns(local | ends), slices.cut_rows(df).withColumns(local)
+
+    if by_slice := {name: function for name, function in functions.items() if function.per is None}:
+        rows = slices.attach(rows, _carried(cut_rows, slices, SLICE, by_slice))
+    for name, function in functions.items():
+        if function.per is not None:
+            per_unit = _carried(cut_rows.withColumn(_UNIT, function.per), slices, _UNIT, {name: function})
+            rows = _joined_to_cut_rows(rows.withColumn(_UNIT, function.per), per_unit, slices)
+
+    results = {}
     for name, function in functions.items():
-        local, carried = f"_local_{name}", f"_carried_{name}"
-        own[local] = function.local(within)
-        summaries[carried] = function.summary(F.col(local), F.struct(*order_by))
-        carries[carried] = function.carry(F.col(carried), across)
-        results[name] = function.finish(F.col(local), F.col(carried))
-
-    per_slice = slices.cut_rows(df).withColumns(own).groupBy(*slices.grain).agg(*named(summaries))
-    rows = slices.attach(slices.number(df).withColumns(own), per_slice.withColumns(carries))
+        finished = function.finish(F.col(name), F.col(f"_carried_{name}"))
+        results[name] = function.present(F.when(F.isnull(SLICE), F.col(name)).otherwise(finished))
     return rows.select(*df.columns, *named(results))
 
 
+def _carried(cut_rows: DataFrame, slices: Slices, unit: str, functions: Mapping[str, WindowFunction]) -> DataFrame:
+    """One row per cut key and unit, with a column `_carried_<name>` for each function."""
+    across, summaries, carries = Window.partitionBy(*slices.keys).orderBy(unit), {}, {}
+    for name, function in functions.items():
+        summaries[f"_carried_{name}"] = function.summary(F.col(name), F.struct(*slices.order_by))
+        carries[f"_carried_{name}"] = function.carry(F.col(f"_carried_{name}"), across)
+    return cut_rows.groupBy(*slices.keys, unit).agg(*named(summaries)).withColumns(carries)
+
+
+def _joined_to_cut_rows(rows: DataFrame, per_unit: DataFrame, slices: Slices) -> DataFrame:
+    """Units, unlike slices, have no fixed bound that would allow a broadcast. Ordinary keys skip the join."""
+    key = {"_key_and_unit": F.struct(*slices.keys, _UNIT)}
+    lookup = per_unit.withColumns(key).drop(*slices.keys, _UNIT)
+    joined = enrich(rows.filter(slices.is_cut).withColumns(key), lookup, list(key))
+    return rows.filter(~slices.is_cut).unionByName(joined, allowMissingColumns=True)
+
+
 def _so_far(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
@@ -69,11 +98,6 @@ def _whole(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
-def _boxed(value: Expression) -> Column:
-    """Wrap a value so that a row holding null can be told from no row at all."""
-    return F.struct(as_column(value).alias("value"))
-
-
 def row_number() -> WindowFunction:
     """The row's place from 1, as a 64-bit number."""
     return running_sum(F.lit(1))
@@ -85,7 +109,6 @@ def row_count() -> WindowFunction:
         local=lambda window: F.count("*").over(_whole(window)),
         summary=lambda local, position: F.count("*"),
         carry=lambda counts, window: F.sum(counts).over(_whole(window)),
-        finish=lambda local, carried: F.coalesce(carried, local),
     )
 
 
@@ -100,47 +123,64 @@ def running_sum(value: Expression) -> WindowFunction:
     )
 
 
+def trailing_total(value: Expression, unit: Expression, units: int) -> WindowFunction:
+    """The total of all rows whose whole-numbered `unit`, such as a day, is this row's or one of `units - 1` before.
+
+    It is the difference of two running totals, so use it on integers and decimals. Nulls count as 0.
+    """
+    value, unit = F.zeroifnull(as_column(value)), as_column(unit)
+
+    def in_range(amounts: Column, window: WindowSpec) -> Column:
+        now, then = (F.sum(amounts).over(window.rangeBetween(Window.unboundedPreceding, end)) for end in (0, -units))
+        return now - F.zeroifnull(then)
+
+    return WindowFunction(
+        local=lambda window: in_range(value, window.orderBy(unit)),
+        summary=lambda local, position: F.sum(value),
+        carry=in_range,
+        per=unit,
+    )
+
+
 def previous(value: Expression) -> WindowFunction:
     """The value in the row just before, even if null."""
-    box = _boxed(value)
+    value = as_column(value)
     return WindowFunction(
-        local=lambda window: F.lag(box).over(window),
-        summary=lambda local, position: F.max_by(box, position),
+        local=lambda window: F.lag(value).over(window),
+        summary=lambda local, position: F.max_by(value, position),
         carry=lambda lasts, window: F.lag(lasts).over(window),
-        finish=lambda local, carried: F.coalesce(local, carried)["value"],
+        finish=lambda local, carried: F.when(F.col(_OPENS_SLICE), carried).otherwise(local),
     )
 
 
 def following(value: Expression) -> WindowFunction:
     """The value in the row just after, even if null."""
-    box = _boxed(value)
+    value = as_column(value)
     return WindowFunction(
-        local=lambda window: F.lead(box).over(window),
-        summary=lambda local, position: F.min_by(box, position),
+        local=lambda window: F.lead(value).over(window),
+        summary=lambda local, position: F.min_by(value, position),
         carry=lambda firsts, window: F.lead(firsts).over(window),
-        finish=lambda local, carried: F.coalesce(local, carried)["value"],
+        finish=lambda local, carried: F.when(F.col(_CLOSES_SLICE), carried).otherwise(local),
     )
 
 
 def first(value: Expression) -> WindowFunction:
     """The value in the key's first row, even if null."""
-    box = _boxed(value)
+    value = as_column(value)
     return WindowFunction(
-        local=lambda window: F.first(box).over(_whole(window)),
-        summary=lambda local, position: F.min_by(box, position),
+        local=lambda window: F.first(value).over(_whole(window)),
+        summary=lambda local, position: F.min_by(value, position),
         carry=lambda firsts, window: F.first(firsts).over(_whole(window)),
-        finish=lambda local, carried: F.coalesce(carried, local)["value"],
     )
 
 
 def last(value: Expression) -> WindowFunction:
     """The value in the key's last row, even if null."""
-    box = _boxed(value)
+    value = as_column(value)
     return WindowFunction(
-        local=lambda window: F.last(box).over(_whole(window)),
-        summary=lambda local, position: F.max_by(box, position),
+        local=lambda window: F.last(value).over(_whole(window)),
+        summary=lambda local, position: F.max_by(value, position),
         carry=lambda lasts, window: F.last(lasts).over(_whole(window)),
-        finish=lambda local, carried: F.coalesce(carried, local)["value"],
     )
 
 
@@ -152,15 +192,16 @@ def moving_mean(value: Expression, rows: int) -> WindowFunction:
         recent = F.array(value, *[F.lag(value, back).over(window) for back in range(1, rows)])
         return F.slice(recent, 1, F.least(F.row_number().over(window), F.lit(rows)))
 
-    def mean(local: Column, carried: Column) -> Column:
-        recent = [F.get(F.coalesce(F.concat(local, carried), local), back) for back in range(rows)]
+    def mean(values: Column) -> Column:
+        recent = [F.get(values, back) for back in range(rows)]
         return exact_ratio(sum(map(F.zeroifnull, recent)), sum(item.isNotNull().cast("int") for item in recent))
 
     return WindowFunction(
         local=newest_first,
         summary=F.max_by,
         carry=lambda tails, window: F.flatten(F.reverse(F.collect_list(tails).over(window.rowsBetween(-rows, -1)))),
-        finish=mean,
+        finish=F.concat,
+        present=mean,
     )
 
 

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.errors import InputRefused
@@ -35,7 +35,7 @@ class KeyedTable:
     Late, repeated and replayed rows therefore change nothing. The table is partitioned by cohort, the
     merge in which a key first came, and a merge rewrites only the cohorts in which it replaces a row.
     So new keys cost no rewrite, and corrections to recent keys leave the old ones alone. `audits` judge
-    the rows that a merge would add.
+    the rows that a merge would add. For a feed without versions, let the batch's number be the version.
     """
 
     def __init__(self, store: Store, name: str, keys: Sequence[str], version: str, audits: Sequence[Audit] = ()):
@@ -55,12 +55,12 @@ class KeyedTable:
         Finding what to replace reads only the stored keys and versions, and the columns to `recall`.
         """
         store, columns = self.store, [*batch.columns, _COHORT]
-        self._require_fit(batch)
+        in_reach = self._vet(batch)
         empty = Build(batch.schema.toNullable().add(_COHORT, "integer"), partition_by=_COHORT)
         stored = store[self.name] if self.name in store else empty
         cohort = max(map(int, stored.partitions), default=0) + 1
 
-        newer = self._newer_rows(batch, store.read(stored), recall).fillna(cohort, _COHORT)
+        newer = self._newer_rows(batch, store.read(stored).filter(in_reach), recall).fillna(cohort, _COHORT)
         changes = store.write(self.name, newer, partition_by=_COHORT)
         added = changes.select(*columns)
         enforce_audits(store, {self.name: added}, {self.name: self.audits})
@@ -80,14 +80,17 @@ class KeyedTable:
             folded = self.store.write(self.name, rows.hint("rebalance", _COHORT), partition_by=_COHORT)
             self.store.commit({self.name: stored.without(loose).plus(folded)})
 
-    def _require_fit(self, batch: DataFrame) -> None:
-        required = [*self.keys, self.version]
+    def _vet(self, batch: DataFrame) -> Column:
+        """Refuse an unfit batch. Else give the range of its keys, by which the scan skips stored files."""
+        required, key = [*self.keys, self.version], F.col(self.keys[0])
         if self.name in self.store:
             require_schema(batch.schema, self.read().schema, self.name)
         if missing := [name for name in required if name not in batch.columns]:
             raise InputRefused(f"a batch for {self.name} lacks {missing}")
-        if unkeyed := batch.filter(any_of(map(F.isnull, required))).count():
+        unkeyed, low, high = batch.agg(F.count_if(any_of(map(F.isnull, required))), F.min(key), F.max(key)).first()
+        if unkeyed:
             raise InputRefused(f"{unkeyed} rows for {self.name} have a null in {required}")
+        return key.between(low, high) if isinstance(low, int | str) else F.lit(low is not None)
 
     def _newer_rows(self, batch: DataFrame, stored: DataFrame, recall: Sequence[str]) -> DataFrame:
         """The batch's winners, each with the cohort and the `_stored` values of the row it replaces, if any."""

@@ -5,6 +5,7 @@ An aggregate that several steps need is stored, so that the rows behind it are r
 """
 
 from collections.abc import Mapping, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from tablewright.frames import union_all
 from tablewright.functions.expressions import Expression, as_column, as_rows, named
 from tablewright.functions.numbers import share, total
-from tablewright.functions.time import period_length, period_start
+from tablewright.functions.time import floor_to, instant, period_length, period_start
 from tablewright.operators.joins import enrich
 from tablewright.operators.periods import fill_gaps, with_periods
 from tablewright.quality.checks import Threshold, above, rate
@@ -82,13 +83,15 @@ def distribution_drift(
     granularity: str,
     bins: Mapping[str, Expression],
     *,
+    baseline_at: datetime | None = None,
     warn: Threshold | None = None,
     fail: Threshold | None = None,
 ) -> DataFrame:
-    """The total variation `distance` of each later period from the first, per `column_name`.
+    """The total variation `distance` of each later period from a baseline period, per `column_name`.
 
-    `bins` gives each column's bin; null is a bin too. The distance equals one minus the share that two
-    distributions have in common, so only shared bins need to meet. It is exact up to its one division.
+    The baseline is the period that holds `baseline_at`, or else the first. `bins` gives each column's
+    bin; null is a bin too. The distance equals one minus the share that two distributions have in
+    common, so only shared bins need to meet. It is exact up to its one division.
     """
     cells = [
         {"column_name": F.lit(name), "bin": F.struct(as_column(label).cast("string").alias("label"))}
@@ -100,14 +103,15 @@ def distribution_drift(
     sized = enrich(counts, counts.groupBy(*series).agg(F.sum("in_bin").alias("row_count")), series)
 
     first_period = counts.agg(F.min("period_start")).scalar()
-    baseline = sized.filter(F.col("period_start") == first_period).selectExpr(
+    base_period = instant(floor_to(baseline_at, granularity)) if baseline_at else first_period
+    baseline = sized.filter(F.col("period_start") == base_period).selectExpr(
         "column_name", "bin", "in_bin AS base_in_bin", "CAST(row_count AS decimal(19,0)) AS base_rows"
     )
     # Both shares of a bin over their common denominator, `whole`.
     overlap = F.expr("least(in_bin * base_rows, CAST(base_in_bin AS decimal(19,0)) * row_count)")
     whole = F.expr("max(row_count * base_rows)")
     return (
-        enrich(sized.filter(F.col("period_start") > first_period), baseline, ["column_name", "bin"])
+        enrich(sized.filter(F.col("period_start") > base_period), baseline, ["column_name", "bin"])
         .groupBy(*series, "row_count")
         .agg(F.coalesce(share(whole - F.sum(overlap), whole), F.lit(1.0)).alias("distance"))
         .withColumn("check_status", rate("distance", warn=warn, fail=fail))

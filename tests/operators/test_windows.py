@@ -34,7 +34,9 @@ def test_any_cuts_give_the_results_of_a_plain_window(events, configure, partitio
     configure({"spark.sql.shuffle.partitions": partitions})
     window = Window.partitionBy("key").orderBy(*ORDER)
     whole, five = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing), window.rowsBetween(-4, 0)
+    recent = Window.partitionBy("key").orderBy(F.expr("id DIV 20")).rangeBetween(-2, 0)
     pairs = {
+        "recent": (windows.trailing_total("value", "id DIV 20", 3), F.sum(F.zeroifnull("value")).over(recent)),
         "place": (windows.row_number(), F.row_number().over(window)),
         "size": (windows.row_count(), F.count("*").over(whole)),
         "running": (windows.running_sum("value"), F.sum("value").over(window)),

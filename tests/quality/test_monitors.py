@@ -41,6 +41,8 @@ def test_drift_runs_from_equal_to_disjoint_distributions(events):
     assert rows(days, "period_start", "distance", "check_status") == bag(
         (day(2), 0.0, "pass"), (day(3), 0.5, "pass"), (day(4), 1.0, "warn")
     )
+    since_third = monitors.distribution_drift(series, "at", "day", {"even": "value % 2 = 0"}, baseline_at=day(3, 9))
+    assert rows(since_third, "period_start", "distance") == bag((day(4), 0.25))
 
 
 def test_only_expected_members_count_towards_coverage(spark, events):
