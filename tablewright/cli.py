@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import sys
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
@@ -26,6 +27,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     """Run the named job. The exit status is 1 if it refused its input or a blocking audit failed."""
     jobs = all_jobs()
     options = build_parser(jobs).parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("tablewright").setLevel(logging.INFO)
     job, spark = jobs[options.job], spark or build_session()
     try:
         arguments = [_argument(spark, parameter, options) for parameter in inspect.signature(job).parameters.values()]

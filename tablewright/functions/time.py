@@ -47,6 +47,11 @@ def instant(moment: datetime | date) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
+def date_literal(day: date) -> Column:
+    """A literal date. Unlike `F.lit`, it does not pass through the JVM's zone and its Julian calendar."""
+    return F.lit(day.isoformat()).cast("date")
+
+
 def period_start(time: Expression, granularity: str) -> Column:
     """The first instant of the calendar period that holds `time`. Weeks start on Monday."""
     require_granularity(granularity)

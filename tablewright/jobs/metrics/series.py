@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablewright.functions.time import GRANULARITIES, period_date
+from tablewright.functions.time import GRANULARITIES, date_literal, period_date
 from tablewright.jobs.metrics import models
 from tablewright.jobs.raw import RawTables
 from tablewright.jobs.registry import job
@@ -81,21 +81,19 @@ def stock_flow_ratio_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_renewals(snapshots: DataFrame) -> DataFrame:
     """Each account of a month's last snapshot, and whether it is gone from the next month's: `churned`.
 
-    Only closing snapshots are shuffled, which leaves an account one row per month for the window.
+    The closing dates, one per calendar month, are fetched first so that the scan can skip all other
+    snapshots. That leaves an account one row per month for the window.
     """
-    month = period_date("snapshot_date", "month").alias("month")
-    closings = snapshots.groupBy(month).agg(F.max("snapshot_date").alias("snapshot_date"))
-    successors = closings.select(F.add_months("month", -1).alias("month"), F.col("month").alias("renewal_month"))
-    # One row per calendar month, whatever the size of the table.
-    closings = F.broadcast(closings.join(successors, "month", "left"))
-
-    accounts = snapshots.drop("seats").join(closings, "snapshot_date").distinct()
-    next_seen = F.lead("month").over(Window.partitionBy("account_id").orderBy("month"))
-    return (
-        accounts.withColumn("churned", ~next_seen.eqNullSafe(F.col("renewal_month")))
-        .dropna(subset="renewal_month")
-        .withColumn("renewal_month", F.col("renewal_month").cast("timestamp_ntz"))
+    month = period_date("snapshot_date", "month")
+    closings = [closing for _, closing in snapshots.groupBy(month).agg(F.max("snapshot_date")).collect()]
+    accounts = snapshots.drop("seats").filter(F.col("snapshot_date").isin(list(map(date_literal, closings)))).distinct()
+
+    next_month = F.add_months(month, 1)
+    next_seen = F.lead(month).over(Window.partitionBy("account_id").orderBy("snapshot_date"))
+    renewals = accounts.withColumns(
+        {"churned": ~next_seen.eqNullSafe(next_month), "renewal_month": next_month.cast("timestamp_ntz")}
     )
+    return renewals.filter(next_month.isin([date_literal(closing.replace(day=1)) for closing in closings]))
 
 
 @job

@@ -1,5 +1,6 @@
 """Write, audit, publish: rows become visible only after what was written has passed every audit."""
 
+import logging
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
@@ -14,6 +15,8 @@ from tablewright.sources.store import Build, Store
 
 VIOLATIONS_TABLE = "audit_violations"
 
+log = logging.getLogger(__name__)
+
 
 def full_refresh(store: Store, name: str, rows: DataFrame, audits: Sequence[Audit] = (), **layout) -> DataFrame:
     """Rebuild a whole table, publish it if its audits pass, and read it. See `Store.write` for `layout`."""
@@ -35,6 +38,7 @@ def enforce_audits(store: Store, builds: Mapping[str, Build], audits: Mapping[st
     report = union_all(_counts_by_audit(name, rows, audits[name]) for name, rows in audited.items())
     failures = {(table, audit): count for table, audit, count in report.collect() if count}
     if not failures:
+        log.info("%s passed all audits", ", ".join(audited))
         return
     evidence = [
         _evidence(name, rows, failed)

@@ -1,5 +1,6 @@
 """Tables that are maintained one time range at a time."""
 
+import logging
 from collections.abc import Callable, Iterable, Sequence
 from datetime import date, datetime, timedelta
 
@@ -20,6 +21,8 @@ Range = tuple[datetime, datetime]
 
 _INTERVALS = {"hour": timedelta(hours=1), "day": timedelta(days=1)}
 
+log = logging.getLogger(__name__)
+
 
 def within(time_column: str, ranges: Sequence[Range]) -> Column:
     """Whether a time lies in any of the ranges, in a form that reaches the scan."""
@@ -100,6 +103,7 @@ class TimeRangeTable:
     def replace(self, model: DataFrame, ranges: Sequence[Range]) -> list[Range]:
         """Make the table equal the model inside the ranges, also where the model has no rows."""
         ranges = _merged(ranges)
+        log.info("loading %s for %s", self.name, [f"{start} to {end}" for start, end in ranges])
         if self.name not in self.store:
             self._commit(self._write(model.filter(within(self.time_column, ranges))), ranges)
             return ranges

@@ -12,6 +12,7 @@ or deleted, so a DataFrame taken from a store keeps its rows whatever is committ
 """
 
 import json
+import logging
 import re
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
@@ -32,6 +33,8 @@ from tablewright.sources.formats import FILE_OPTIONS
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _SIDE = "_side"
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Build:
@@ -201,15 +204,17 @@ class Store:
 
     def commit(self, tables: Mapping[str, Build]) -> None:
         """Point all the names at their builds in one step. Other tables stay as they are."""
-        tables = {**self._tables, **tables}
-        if tables == self._tables:
+        changed = [name for name, build in tables.items() if self._tables.get(name) != build]
+        if not changed:
             return
+        tables = {**self._tables, **tables}
         text = json.dumps({name: build.to_json() for name, build in tables.items()})
         try:
             self._root.create_text(_commit_file(self.version + 1), text)
         except FileExistsError as error:
             raise CommitConflict(f"{self._root.path} has changed since version {self.version}") from error
         self._tables, self.version = tables, self.version + 1
+        log.info("published %s as version %d of %s", ", ".join(changed), self.version, self._root.path)
 
     def unused_locations(self) -> list[str]:
         """Folders of superseded or rejected builds, for a retention policy to act on."""

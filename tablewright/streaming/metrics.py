@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -16,6 +16,10 @@ _WINDOWS = {"hour": ("1 hour", "0 days"), "day": ("1 day", "0 days"), "week": ("
 
 _EPOCH_CLOCK = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
+# Spark's watermark starts in 1970 and would drop earlier events, so event times are moved 2,000 years
+# ahead. That keeps their dates and weekdays: progress reports show the year 2024 as 4024.
+_SHIFT_SECONDS = 730_485 * 86_400
+
 
 def closed_periods(
     events: DataFrame,
@@ -31,16 +35,14 @@ def closed_periods(
 
     A period closes when an event at least `lateness` after its end has been seen; events later than
     that are dropped, and all state is released by then. With `distinct`, rows that are equal throughout
-    count once, so keep the events' id among the columns. `time` is a clock value after 1970.
+    count once, so keep the events' id among the columns. `time` is a clock value (`timestamp_ntz`).
     """
     if granularity not in _WINDOWS:
         raise DeclarationError(f"a stream is aggregated by one of {sorted(_WINDOWS)}")
     for measure in measures:
         _require_streamable(measure)
 
-    # Watermarks need a zoned timestamp. Going by the distance from the epoch keeps the session's zone out.
-    since_epoch = (F.col(time) - F.expr(_EPOCH_CLOCK)).cast("decimal(18,6)")
-    events = events.withColumn("_event_time", F.timestamp_seconds(since_epoch))
+    events = events.withColumn("_event_time", _as_event_time(F.col(time)))
     events = events.withWatermark("_event_time", f"{int(lateness.total_seconds())} seconds")
     length, offset = _WINDOWS[granularity]
     events = events.withColumn("_period", F.window("_event_time", length, startTime=offset)).drop("_event_time")
@@ -50,10 +52,19 @@ def closed_periods(
 
     groups = events.groupBy("_period", *dimensions)
     totals = groups.agg(*[measure.aggregate(all_of(measure.filters)).alias(measure.name) for measure in measures])
-    start = F.expr(f"{_EPOCH_CLOCK} + make_dt_interval(0, 0, 0, unix_seconds(_period.start))").alias("period_start")
+    start = _as_clock(F.col("_period.start")).alias("period_start")
     return totals.select(start, *dimensions, *[measure.result().alias(measure.name) for measure in measures])
 
 
+def _as_event_time(clock: Column) -> Column:
+    """Watermarks need a zoned timestamp. Going by the distance from the epoch keeps the session's zone out."""
+    return F.timestamp_seconds((clock - F.expr(_EPOCH_CLOCK)).cast("decimal(18,6)") + _SHIFT_SECONDS)
+
+
+def _as_clock(event_time: Column) -> Column:
+    return F.expr(_EPOCH_CLOCK) + F.make_dt_interval(secs=F.unix_seconds(event_time) - _SHIFT_SECONDS)
+
+
 def _require_streamable(measure: Measure) -> None:
     exact_distinct = measure.type == "count_distinct" and not measure.approximate
     if measure.type not in ROW_TYPES or exact_distinct or not measure.is_self_contained:

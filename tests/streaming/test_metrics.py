@@ -1,4 +1,4 @@
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pytest
 
@@ -33,6 +33,11 @@ def test_a_period_is_written_once_when_it_closes_and_copies_count_once(closed_af
     assert closed_after("hour", (5, day(1), 9), (6, day(1, 5), 1)) == first_hour + bag((day(1, 2), 1, None))
 
 
+def test_events_before_1970_are_not_late(closed_after):
+    early = datetime(1969, 12, 30)
+    assert closed_after("day", (1, early, 2), (2, day(1), 2)) == bag((early, 1, 2))
+
+
 def test_weeks_start_on_monday(closed_after):
     weeks = closed_after("week", (1, day(7, 23), 2), (2, day(8), 3), (3, day(20), 1))
     assert weeks == bag((day(1), 1, 2), (day(8), 1, 3))
