@@ -12,9 +12,9 @@ from tablewright.sources.formats import MICROSECOND_TIMES
 
 SLICE = "_slice"
 
-# With these, a key is cut once it would fill half a shuffle partition, into slices of an eighth of one.
+# With these, a key is cut once it would more than fill a shuffle partition, into slices of an eighth of one.
 _DRAWS_PER_PARTITION = 16
-_DRAWS_OF_A_FREQUENT_KEY = 8
+_DRAWS_OF_A_FREQUENT_KEY = 20
 _DRAWS_PER_SLICE = 2
 _MOST_DRAWS = 65_536
 

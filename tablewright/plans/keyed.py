@@ -1,5 +1,6 @@
 """Tables that hold one current row per key and take in batches of a change feed."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -15,6 +16,10 @@ from tablewright.quality.audits import Audit
 from tablewright.sources.store import Build, Store
 
 _COHORT = "_cohort"
+_TASKS_PER_COHORT = 16
+
+# Each task writes a file for every cohort that it holds rows of. Beyond this many, rows are regrouped first.
+_MOST_FILES_PER_TASK = 8
 
 
 @dataclass(frozen=True)
@@ -29,17 +34,24 @@ class Merge:
     """The version and the recalled columns of the rows that it replaces."""
 
 
+@dataclass(frozen=True)
 class KeyedTable:
     """An upsert target: a row replaces its key's whole stored row only if its `version` is greater.
 
-    Late, repeated and replayed rows therefore change nothing. The table is partitioned by cohort, the
-    merge in which a key first came, and a merge rewrites only the cohorts in which it replaces a row.
-    So new keys cost no rewrite, and corrections to recent keys leave the old ones alone. `audits` judge
-    the rows that a merge would add. For a feed without versions, let the batch's number be the version.
+    Late, repeated and replayed rows therefore change nothing. For a feed without versions, let the
+    batch's number be the version. `audits` judge the rows that a merge would add.
+
+    The table is partitioned into cohorts: the keys that first came in the same merge, cut into ranges of
+    about `rows_per_cohort` if they are more. A merge rewrites only the cohorts in which it replaces a row,
+    so new keys cost no rewrite, and corrections to recent keys leave the old ones alone.
     """
 
-    def __init__(self, store: Store, name: str, keys: Sequence[str], version: str, audits: Sequence[Audit] = ()):
-        self.store, self.name, self.keys, self.version, self.audits = store, name, list(keys), version, audits
+    store: Store
+    name: str
+    keys: list[str]
+    version: str
+    audits: Sequence[Audit] = ()
+    rows_per_cohort: int = 20_000_000
 
     def read(self) -> DataFrame:
         """The current row of every key."""
@@ -54,22 +66,21 @@ class KeyedTable:
 
         Finding what to replace reads only the stored keys and versions, and the columns to `recall`.
         """
-        store, columns = self.store, [*batch.columns, _COHORT]
-        in_reach = self._vet(batch)
+        store = self.store
+        size, in_key_range = self._vet(batch)
         empty = Build(batch.schema.toNullable().add(_COHORT, "integer"), partition_by=_COHORT)
         stored = store[self.name] if self.name in store else empty
-        cohort = max(map(int, stored.partitions), default=0) + 1
 
-        newer = self._newer_rows(batch, store.read(stored).filter(in_reach), recall).fillna(cohort, _COHORT)
-        changes = store.write(self.name, newer, partition_by=_COHORT)
-        added = changes.select(*columns)
+        newer = self._newer_rows(batch, store.read(stored).filter(in_key_range), recall)
+        changes = store.write(self.name, self._with_new_cohorts(newer, size, stored), partition_by=_COHORT)
+        added = changes.select(*batch.columns, _COHORT)
         enforce_audits(store, {self.name: added}, {self.name: self.audits})
 
-        inserts, updates = added.only([cohort]), added.without([cohort])
-        table = stored.without(updates.partitions).plus(inserts)
-        if updates.folders:
-            table = table.plus(self._rewritten(stored.only(updates.partitions), updates))
-        return Merge(table, store.read(added).drop(_COHORT), store.read(changes.without([cohort])).select("_stored.*"))
+        touched = added.partitions & stored.partitions
+        table = stored.without(touched).plus(added.without(touched))
+        if touched:
+            table = table.plus(self._rewritten(stored.only(touched), added.only(touched)))
+        return Merge(table, store.read(added).drop(_COHORT), store.read(changes.only(touched)).select("_stored.*"))
 
     def compact(self, together: int) -> None:
         """Fold each run of `together` cohorts into one, where merges are so many that their files are tiny."""
@@ -80,17 +91,18 @@ class KeyedTable:
             folded = self.store.write(self.name, rows.hint("rebalance", _COHORT), partition_by=_COHORT)
             self.store.commit({self.name: stored.without(loose).plus(folded)})
 
-    def _vet(self, batch: DataFrame) -> Column:
-        """Refuse an unfit batch. Else give the range of its keys, by which the scan skips stored files."""
+    def _vet(self, batch: DataFrame) -> tuple[int, Column]:
+        """Refuse an unfit batch. Else give its size and the range of its keys, by which stored files are skipped."""
         required, key = [*self.keys, self.version], F.col(self.keys[0])
         if self.name in self.store:
             require_schema(batch.schema, self.read().schema, self.name)
         if missing := [name for name in required if name not in batch.columns]:
             raise InputRefused(f"a batch for {self.name} lacks {missing}")
-        unkeyed, low, high = batch.agg(F.count_if(any_of(map(F.isnull, required))), F.min(key), F.max(key)).first()
+        has_null = any_of(map(F.isnull, required))
+        size, unkeyed, low, high = batch.agg(F.count("*"), F.count_if(has_null), F.min(key), F.max(key)).first()
         if unkeyed:
             raise InputRefused(f"{unkeyed} rows for {self.name} have a null in {required}")
-        return key.between(low, high) if isinstance(low, int | str) else F.lit(low is not None)
+        return size, key.between(low, high) if isinstance(low, int | str) else F.lit(size > 0)
 
     def _newer_rows(self, batch: DataFrame, stored: DataFrame, recall: Sequence[str]) -> DataFrame:
         """The batch's winners, each with the cohort and the `_stored` values of the row it replaces, if any."""
@@ -101,7 +113,16 @@ class KeyedTable:
         met = winners.join(rivals.select(*self.keys, values, _COHORT), self.keys, "left")
         return met.filter(F.isnull("_stored") | (F.col(self.version) > F.col("_stored")[self.version]))
 
+    def _with_new_cohorts(self, rows: DataFrame, size: int, stored: Build) -> DataFrame:
+        cohort = F.lit(max(map(int, stored.partitions), default=0) + 1)
+        if size > self.rows_per_cohort:
+            rows = rows.repartitionByRange(math.ceil(size / self.rows_per_cohort) * _TASKS_PER_COHORT, *self.keys)
+            cohort += (F.spark_partition_id() / _TASKS_PER_COHORT).cast("int")
+        return rows.withColumn(_COHORT, F.coalesce(_COHORT, cohort))
+
     def _rewritten(self, cohorts: Build, updates: Build) -> Build:
         replacements = self.store.read(updates)
-        kept = self.store.read(cohorts).join(replacements, self.keys, "left_anti")
-        return self.store.write(self.name, kept.unionByName(replacements), partition_by=_COHORT)
+        rows = self.store.read(cohorts).join(replacements, self.keys, "left_anti").unionByName(replacements)
+        if len(cohorts.partitions) > _MOST_FILES_PER_TASK:
+            rows = rows.hint("rebalance", _COHORT)
+        return self.store.write(self.name, rows, partition_by=_COHORT)

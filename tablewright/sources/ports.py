@@ -1,9 +1,11 @@
 """Output ports: the same rows delivered to consumers in several file formats."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
+from tablewright.session import concurrently
 from tablewright.sources.store import Store
 
 
@@ -19,9 +21,8 @@ def export(store: Store, name: str, rows: DataFrame, ports: Sequence[str]) -> di
     to the new content in one commit, so consumers never find two of them disagreeing.
     """
     master = store.write(name, rows)
-    builds = {
-        port: master if port == "parquet" else store.write(name, store.read(master), format=port) for port in ports
-    }
+    copies = {port: partial(store.write, name, store.read(master), format=port) for port in ports if port != "parquet"}
+    builds = dict.fromkeys(ports, master) | concurrently(store.spark, copies)
     store.commit({port_table(name, port): build for port, build in builds.items()})
     return {port: store.locations(build)[0] for port, build in builds.items()}
 

@@ -50,6 +50,19 @@ def test_a_merge_rewrites_only_the_cohorts_in_which_it_replaces_rows(table, batc
     assert rows(table.read().filter("id > 3")) == bag((4, 2, "changed"), (5, 1, "e"))
 
 
+def test_a_large_load_is_cut_into_key_ranges_that_are_rewritten_apart(spark, store):
+    table = KeyedTable(store, "t", ["id"], "version", rows_per_cohort=100)
+    table.merge(spark.range(1000).selectExpr("id", "1 AS version"))
+    loaded = set(store["t"].folders)
+    table.merge(spark.range(990, 1000).selectExpr("id", "3 AS version"))
+    assert len(loaded) == 10 and len(loaded - set(store["t"].folders)) == 1
+
+    table.merge(spark.range(0, 1100, 2).selectExpr("id", "2 AS version"))
+    by_version = [range(1000), range(0, 1100, 2), range(990, 1000)]
+    expected = {key: version for version, keys in enumerate(by_version, start=1) for key in keys}
+    assert rows(table.read()) == bag(*expected.items())
+
+
 def test_merging_goes_on_after_cohorts_were_folded(table, batch):
     for key in (4, 5):
         table.merge(batch((key, 1, "new")))

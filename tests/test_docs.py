@@ -3,15 +3,18 @@
 import re
 from pathlib import Path
 
+import pytest
+
 from tablewright.jobs.registry import all_jobs
 
 REPOSITORY = Path(__file__).parent.parent
 
 
-def test_the_examples_of_the_readme_run(spark, sample_tables, tmp_path, capsys):
-    code = "\n".join(re.findall(r"```python\n(.*?)```", (REPOSITORY / "README.md").read_text(), re.DOTALL))
+@pytest.mark.parametrize(("page", "shown"), [("README.md", "order_value"), ("docs/guide.md", "closing_mrr")])
+def test_the_examples_run(spark, sample_tables, tmp_path, capsys, page, shown):
+    code = "\n".join(re.findall(r"```python\n(.*?)```", (REPOSITORY / page).read_text(), re.DOTALL))
     exec(code.replace("/data/raw", sample_tables).replace("/warehouse/sales", str(tmp_path)), {})
-    assert "order_value" in capsys.readouterr().out
+    assert shown in capsys.readouterr().out
 
 
 def test_every_job_is_documented():
