@@ -1,5 +1,7 @@
 from tablewright.frames import small_frame
-from tablewright.jobs.models.customers import with_company_profile
+from tablewright.jobs.models import customers as customer_jobs
+from tablewright.jobs.models.customers import publish_company_profiles, with_company_profile
+from tablewright.jobs.raw import RawTables
 from tablewright.operators.services import Service
 from tests.support import bag, rows
 
@@ -26,3 +28,11 @@ def test_every_customer_stays_and_pending_lookups_are_finished_by_the_next_run(s
 
     assert run(directory(unreachable="three.example")) == settled + bag((2, None, "pending"))
     assert run(directory(unreachable="one.example")) == settled + bag((2, 13, "answered"))
+
+
+def test_profiles_from_the_given_directory_are_published(spark, store, awkward_tables, monkeypatch):
+    monkeypatch.setattr(customer_jobs, "json_client", lambda url: lambda requests: [{"sector": url}] * len(requests))
+    raw = RawTables(spark, awkward_tables)
+    published = publish_company_profiles(raw, store, "made-up directory", connections=2)
+    assert rows(published, "customer_id") == rows(raw.customers(), "customer_id")
+    assert set(rows(published, "lookup", "sector")) == {("answered", "made-up directory"), ("no_domain", None)}

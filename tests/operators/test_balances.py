@@ -7,6 +7,7 @@ import pytest
 from tablewright.frames import small_frame
 from tablewright.operators import balances
 from tablewright.operators.balances import with_limited_balance
+from tablewright.session import materialize
 from tests.support import bag, largest_task_share, rows
 
 SCHEMA = "id int, key string, amount decimal(18,2), cap decimal(18,2)"
@@ -22,7 +23,7 @@ def replay(claims):
 
 
 def decide(df):
-    return with_limited_balance(df, ["key"], ["id"], amount="amount", limit="cap")
+    return with_limited_balance(materialize(df), ["key"], ["id"], amount="amount", limit="cap")
 
 
 def test_a_small_claim_passes_after_a_refused_one_and_refunds_stop_at_zero(spark):

@@ -11,6 +11,7 @@ from tablewright.frames import small_frame
 from tablewright.functions.numbers import exact_ratio
 from tablewright.operators import windows
 from tablewright.operators.slices import SLICE, Slices
+from tablewright.session import materialize
 from tests.support import bag, day, largest_task_share, rows
 
 ORDER = ["at", "id"]
@@ -25,7 +26,7 @@ def events(spark):
         (number, draw.choice(["hot", None, str(draw.randrange(60))]), draw.choice(times), draw.choice([None, -3, 1, 8]))
         for number in range(700)
     ]
-    return small_frame(spark, records, "id bigint, key string, at timestamp_ntz, value int")
+    return materialize(small_frame(spark, records, "id bigint, key string, at timestamp_ntz, value int"))
 
 
 @pytest.mark.parametrize("partitions", [2, 100])
