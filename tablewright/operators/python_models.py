@@ -2,11 +2,11 @@
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 
-import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 import tablewright
 from tablewright.frames import Schema
@@ -21,9 +21,13 @@ GROUP_END = "_group_end"
 cloudpickle.register_pickle_by_value(tablewright)
 
 
-def pandas_model(df: DataFrame, model: Callable[[pd.DataFrame], pd.DataFrame], schema: Schema) -> DataFrame:
-    """Apply `model` to one pandas batch at a time, with no shuffle. `schema` declares its output."""
-    return df.mapInPandas(lambda batches: map(model, batches), schema)
+def arrow_function(function: Callable[..., pa.Array], returns: DataType | str) -> Callable[..., Column]:
+    """A column function that gives `function` one Arrow array per argument. Other columns stay in the JVM."""
+
+    def on_batch(*arrays: pa.Array) -> pa.Array:
+        return function(*arrays)
+
+    return F.arrow_udf(on_batch, returns)
 
 
 def arrow_model(df: DataFrame, model: ArrowModel, schema: Schema) -> DataFrame:

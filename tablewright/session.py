@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -61,9 +62,36 @@ def materialize(df: DataFrame) -> DataFrame:
 
     Unlike a cache, the copy survives the loss of executors, and each reader prunes its own columns.
     """
-    path = f"{scratch_folder(df.sparkSession, 'step')}/rows"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return _written(df, scratch_folder(df.sparkSession, "step"))
+
+
+@contextmanager
+def materialized(df: DataFrame) -> Iterator[DataFrame]:
+    """As `materialize`, for a large copy that is needed only inside the block and is removed after it."""
+    shared = Folder(df.sparkSession, shared_folder(df.sparkSession))
+    with shared.temporary(f"tablewright-step-{uuid.uuid4().hex}") as folder:
+        yield _written(df, folder)
+
+
+def _written(df: DataFrame, folder: str) -> DataFrame:
+    """Nothing reads the shuffle files behind a stored copy again, so Spark is asked to free them at once."""
+    spark = df.sparkSession
+    with default_setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+        df.write.parquet(f"{folder}/rows")
+    return spark.read.schema(df.schema).parquet(f"{folder}/rows")
+
+
+@contextmanager
+def default_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Apply a setting inside the block, unless the session already has its own."""
+    if spark.conf.get(key, None) is not None:
+        yield
+        return
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(key)
 
 
 def concurrently[K, V](spark: SparkSession, actions: Mapping[K, Callable[[], V]]) -> dict[K, V]:

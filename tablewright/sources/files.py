@@ -1,6 +1,8 @@
 """Listings and small text files on any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -55,3 +57,12 @@ class Folder:
         self._system.mkdirs(made)
         self._system.deleteOnExit(made)
         return f"{self.path}/{name}"
+
+    @contextmanager
+    def temporary(self, name: str) -> Iterator[str]:
+        """Make a new folder inside this one, and remove it, alone, when the block ends."""
+        made = self.make_temporary(name)
+        try:
+            yield made
+        finally:
+            self._system.delete(self._hadoop_path(made), True)

@@ -1,12 +1,13 @@
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from tablewright.frames import small_frame
-from tablewright.operators.python_models import GROUP_START, ordered_model, pandas_model, with_arrays
+from tablewright.operators.python_models import GROUP_START, arrow_function, ordered_model, with_arrays
 from tests.support import bag, rows
 
 
-def test_a_pandas_model_declares_its_output(spark):
-    doubled = pandas_model(spark.range(3), lambda batch: batch.assign(twice=batch.id * 2), "id bigint, twice double")
+def test_an_arrow_function_declares_its_output(spark):
+    doubled = spark.range(3).withColumn("twice", arrow_function(lambda ids: pc.multiply(ids, 2.0), "double")("id"))
     assert doubled.dtypes == [("id", "bigint"), ("twice", "double")]
     assert rows(doubled) == bag((0, 0.0), (1, 2.0), (2, 4.0))
 

@@ -27,8 +27,12 @@ def sql_file(job: Callable) -> Path:
 
 
 def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
-    """The same column names, order, types and rows as the SQL gives; doubles may differ in their last digits."""
-    expected = duck(folder).sql(sql)
+    """The same result as the SQL gives on the raw tables in the folder."""
+    assert_same_result(result, duck(folder).sql(sql))
+
+
+def assert_same_result(result: DataFrame, expected: duckdb.DuckDBPyRelation) -> None:
+    """The same column names, order, types and rows; doubles may differ in their last digits."""
     types = [_SPARK_TYPES.get(str(dtype), str(dtype).lower()) for dtype in expected.types]
     assert result.dtypes == list(zip(expected.columns, types, strict=True))
     table = result.toArrow()

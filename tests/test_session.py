@@ -1,10 +1,18 @@
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from tablewright.errors import InputRefused, SchemaMismatch, TablewrightError
 from tablewright.frames import as_schema, collect_bounded, conform, require_schema
-from tablewright.session import SHARED_FOLDER_SETTING, concurrently, materialize, shared_folder
+from tablewright.session import (
+    SHARED_FOLDER_SETTING,
+    concurrently,
+    default_setting,
+    materialize,
+    materialized,
+    shared_folder,
+)
 from tests.support import rows
 
 
@@ -14,6 +22,20 @@ def test_lineage_is_cut_in_the_folder_that_the_session_names(spark):
     assert rows(stored).total() == 50
 
 
+def test_a_copy_made_for_a_block_is_gone_after_it(spark):
+    before = set(Path(shared_folder(spark)).iterdir())
+    with materialized(spark.range(5)) as stored:
+        assert stored.count() == 5
+    assert set(Path(shared_folder(spark)).iterdir()) == before
+
+
+def test_a_default_setting_yields_to_the_sessions_own_and_leaves_no_trace(spark, configure):
+    configure({"example.own": "mine"})
+    with default_setting(spark, "example.own", "default"), default_setting(spark, "example.unset", "default"):
+        assert (spark.conf.get("example.own"), spark.conf.get("example.unset")) == ("mine", "default")
+    assert (spark.conf.get("example.own"), spark.conf.get("example.unset", None)) == ("mine", None)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(TablewrightError, match=SHARED_FOLDER_SETTING):
