@@ -1,0 +1,46 @@
+"""Connected components of a graph held as a frame of links."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tablewright.operators.joins import enrich
+from tablewright.session import materialize
+
+
+def least_reachable(links: DataFrame) -> DataFrame:
+    """From two columns of linked nodes, each `node` with its `root`, the least node of its component.
+
+    A root has no row of its own. Large-star and small-star steps (Kiveris et al.) alternate until every component
+    is a star, which takes a number of passes that grows with the logarithm of its size. Neighbours are only ever
+    reduced to their minimum, so a node may have any number of them. Each pass is stored.
+    """
+    one, other = links.columns
+    edges = links.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
+    edges = materialize(edges.filter("node > root").distinct())
+    while not _all_stars(edges):
+        edges = materialize(_small_star(materialize(_large_star(edges))))
+    return edges
+
+
+def _least_neighbours(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("node").agg(F.min("root").alias("least"))
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Hand each node's greater neighbours on to its least one."""
+    moved = enrich(edges, _least_neighbours(edges), {"root": "node"})
+    return moved.select("node", F.coalesce("least", "root").alias("root"))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Tie each node and its lesser neighbours to the least of them."""
+    tied = enrich(edges, _least_neighbours(edges), "node")
+    node = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
+    return tied.select(node.alias("node"), F.col("least").alias("root")).distinct()
+
+
+def _all_stars(edges: DataFrame) -> bool:
+    """Whether every node that has a lesser neighbour has no other."""
+    ends = edges.selectExpr("stack(2, node, true, root, false) AS (node, is_leaf)")
+    degrees = ends.groupBy("node").agg(F.count("*").alias("degree"), F.bool_or("is_leaf").alias("is_leaf"))
+    return not degrees.filter("is_leaf AND degree > 1").count()
