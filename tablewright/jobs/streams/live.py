@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tablewright.frames import conform
-from tablewright.functions.time import period_start
+from tablewright.functions.time import period_date, period_start
 from tablewright.jobs.metrics.models import install_measures
 from tablewright.jobs.raw import SCHEMAS
 from tablewright.jobs.registry import job
@@ -18,7 +18,7 @@ from tablewright.sources.store import Store
 from tablewright.streaming.deliveries import DeliveryGate
 from tablewright.streaming.metrics import append_to_folder, closed_periods
 from tablewright.streaming.streams import read_stream
-from tablewright.streaming.tables import TotalsTable, for_each_batch
+from tablewright.streaming.tables import TotalsTable, for_each_batch, for_each_named_batch
 
 INSTALL_LATENESS = timedelta(hours=48)
 HOURLY_INSTALLS = "hour_start timestamp_ntz, release_version string, total_installs bigint, failed_installs bigint"
@@ -62,7 +62,13 @@ def live_revenue(store: Store) -> TotalsTable:
 
     orders = KeyedTable(store, "live_orders", ["order_id"], "updated_at")
     return TotalsTable(
-        orders, "live_revenue", counted, by=["order_day", "site"], count="order_count", sums={"total_revenue": "amount"}
+        orders,
+        "live_revenue",
+        counted,
+        by=["order_day", "site"],
+        count="order_count",
+        sums={"total_revenue": "amount"},
+        partition=period_date("order_day", "month"),
     )
 
 
@@ -104,15 +110,15 @@ def snapshot_gate(store: Store) -> DeliveryGate:
 def stream_snapshots(store: Store, inbox: str, checkpoint: str) -> DataStreamWriter:
     """Pass each arriving subscription snapshot through `snapshot_gate`."""
     snapshots = read_stream(store.spark, inbox, SCHEMAS["raw_subscriptions"])
-    return for_each_batch(snapshots, snapshot_gate(store).admit, checkpoint)
+    return for_each_named_batch(snapshots, snapshot_gate(store).admit, checkpoint)
 
 
 def snapshot_report(store: Store) -> DataFrame:
     """The logged verdict on each snapshot, next to the number of its rows that readers actually find."""
     gate = snapshot_gate(store)
-    plans = gate.checks().selectExpr("snapshot_date", "observed AS plan_share", "check_status")
+    plans = gate.checks().selectExpr("snapshot_date", "batch_no", "observed AS plan_share", "check_status")
     found = gate.published().groupBy("snapshot_date").agg(F.count("*").alias("published_rows"))
-    report = gate.verdicts().join(plans, "snapshot_date").join(found, "snapshot_date", "left")
+    report = gate.standing_verdicts().join(plans, ["snapshot_date", "batch_no"]).join(found, "snapshot_date", "left")
     return conform(
         report.fillna(0, "published_rows").withColumnRenamed("passed", "published"),
         "snapshot_date date, row_count bigint, duplicate_accounts bigint, bad_mrr_rows bigint, published boolean, "

@@ -2,8 +2,11 @@
 
 from pyspark.sql import DataFrame
 
+from tablewright.errors import TableNotFound
 from tablewright.frames import quoted, small_frame
 from tablewright.jobs.registry import job
+from tablewright.plans.keyed import KeyedTable
+from tablewright.plans.serving import serve
 from tablewright.sources.catalog import register_view
 from tablewright.sources.store import Store
 
@@ -18,8 +21,10 @@ def list_tables(store: Store) -> DataFrame:
 @job
 def query_store(store: Store, sql: str) -> DataFrame:
     """Run a SELECT over the published tables of a store. A dot in a table's name is written as an underscore."""
-    for name in store.names():
-        register_view(quoted(name.replace(".", "_")), store.read(name))
+    tables = {name: store.read(name) for name in store.names()}
+    tables |= {name: table.read() for name, table in KeyedTable.all_in(store).items()}
+    for name, rows in tables.items():
+        register_view(quoted(name.replace(".", "_")), rows)
     return store.spark.sql(sql)
 
 
@@ -29,6 +34,20 @@ def compact_table(store: Store, table: str) -> None:
     store.compact(table)
 
 
+@job
+def fold_changes(store: Store, table: str) -> None:
+    """Fold the changes that merges have appended to a keyed table into its base, which makes reading it cheaper."""
+    if table not in (keyed := KeyedTable.all_in(store)):
+        raise TableNotFound(f"{table} is not among the keyed tables {sorted(keyed)}")
+    keyed[table].compact()
+
+
+@job
+def serve_table(store: Store, table: str, name: str) -> None:
+    """Let plain SQL read a table, as it is published now, under a catalog name."""
+    serve(store, table, name)
+
+
 @job
 def list_unused_folders(store: Store) -> DataFrame:
     """The folders that no published table needs. They can go once no writer and no earlier reader is running."""

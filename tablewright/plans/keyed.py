@@ -1,8 +1,8 @@
 """Tables that hold one current row per key and take in batches of a change feed."""
 
-import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,19 +15,13 @@ from tablewright.plans.publish import enforce_audits
 from tablewright.quality.audits import Audit
 from tablewright.sources.store import Build, Store
 
-_COHORT = "_cohort"
-_TASKS_PER_COHORT = 16
-
-# Each task writes a file for every cohort that it holds rows of. Beyond this many, rows are regrouped first.
-_MOST_FILES_PER_TASK = 8
-
 
 @dataclass(frozen=True)
 class Merge:
     """A merge that is written but not committed."""
 
-    table: Build
-    """The whole table after the merge."""
+    tables: Mapping[str, Build]
+    """What to commit to make it take effect."""
     added: DataFrame
     """The rows that it inserts or puts in the place of others."""
     replaced: DataFrame
@@ -41,9 +35,9 @@ class KeyedTable:
     Late, repeated and replayed rows therefore change nothing. For a feed without versions, let the
     batch's number be the version. `audits` judge the rows that a merge would add.
 
-    The table is partitioned into cohorts: the keys that first came in the same merge, cut into ranges of
-    about `rows_per_cohort` if they are more. A merge rewrites only the cohorts in which it replaces a row,
-    so new keys cost no rewrite, and corrections to recent keys leave the old ones alone.
+    A merge writes only the batch's winners, however scattered their keys are: rows of new keys are appended
+    to a base table and all others to a table of changes. Reading resolves the changes against the base, and
+    `compact`, run on a schedule, folds them into it.
     """
 
     store: Store
@@ -51,78 +45,73 @@ class KeyedTable:
     keys: list[str]
     version: str
     audits: Sequence[Audit] = ()
-    rows_per_cohort: int = 20_000_000
+
+    @classmethod
+    def all_in(cls, store: Store) -> dict[str, Self]:
+        """The keyed tables of a store by name."""
+        declared = filter(None, (store.notes(name).get("keyed_table") for name in store.names()))
+        return {declaration["name"]: cls(store, **declaration) for declaration in declared}
+
+    @property
+    def _base(self) -> str:
+        return f"{self.name}_base"
+
+    @property
+    def _changes(self) -> str:
+        return f"{self.name}_changes"
 
     def read(self) -> DataFrame:
-        """The current row of every key."""
-        return self.store.read(self.name).drop(_COHORT)
+        """The current row of every key. While the changes are few, Spark resolves them without shuffling the base."""
+        base, changes = self.store.read(self._base), self.store.read(self._changes)
+        unchanged = base.join(changes, self.keys, "left_anti").select(*base.columns)
+        return unchanged.unionByName(latest(changes, self.keys, [self.version]))
 
     def merge(self, batch: DataFrame) -> None:
         """Take in a batch. Until its last step the former table stays published and readable."""
-        self.store.commit({self.name: self.prepare(batch).table})
+        self.store.commit(self.prepare(batch).tables)
 
     def prepare(self, batch: DataFrame, recall: Sequence[str] = ()) -> Merge:
         """Write and audit a merge, leaving the commit to a caller that has other tables to add to it.
 
         Finding what to replace reads only the stored keys and versions, and the columns to `recall`.
         """
-        store = self.store
-        size, in_key_range = self._vet(batch)
-        empty = Build(batch.schema.toNullable().add(_COHORT, "integer"), partition_by=_COHORT)
-        stored = store[self.name] if self.name in store else empty
-
-        newer = self._newer_rows(batch, store.read(stored).filter(in_key_range), recall)
-        changes = store.write(self.name, self._with_new_cohorts(newer, size, stored), partition_by=_COHORT)
-        added = changes.select(*batch.columns, _COHORT)
-        enforce_audits(store, {self.name: added}, {self.name: self.audits})
-
-        touched = added.partitions & stored.partitions
-        table = stored.without(touched).plus(added.without(touched))
-        if touched:
-            table = table.plus(self._rewritten(stored.only(touched), added.only(touched)))
-        return Merge(table, store.read(added).drop(_COHORT), store.read(changes.only(touched)).select("_stored.*"))
-
-    def compact(self, together: int) -> None:
-        """Fold each run of `together` cohorts into one, where merges are so many that their files are tiny."""
-        stored = self.store[self.name]
-        if loose := [cohort for cohort in map(int, stored.partitions) if cohort % together]:
-            last_of_run = (F.ceil(F.col(_COHORT) / together) * together).cast("int")
-            rows = self.store.read(stored.only(loose)).withColumn(_COHORT, last_of_run)
-            folded = self.store.write(self.name, rows.hint("rebalance", _COHORT), partition_by=_COHORT)
-            self.store.commit({self.name: stored.without(loose).plus(folded)})
-
-    def _vet(self, batch: DataFrame) -> tuple[int, Column]:
-        """Refuse an unfit batch. Else give its size and the range of its keys, by which stored files are skipped."""
+        store, in_key_range = self.store, self._vet(batch)
+        if self._base in store:
+            base, changes = store[self._base], store[self._changes]
+        else:
+            changes = Build(batch.schema.toNullable())
+            base = changes.noting(keyed_table={"name": self.name, "keys": self.keys, "version": self.version})
+
+        newer = self._newer_rows(batch, store.read(base.plus(changes)).filter(in_key_range), recall)
+        inserts, updates = store.write_split(self.name, newer, "_stored IS NULL")
+        replaced = store.read(updates).select("_stored.*")
+        inserts, updates = inserts.select(*batch.columns), updates.select(*batch.columns)
+        enforce_audits(store, {self.name: inserts.plus(updates)}, {self.name: self.audits})
+        tables = {self._base: base.plus(inserts), self._changes: changes.plus(updates)}
+        return Merge(tables, store.read(inserts.plus(updates)), replaced)
+
+    def compact(self) -> None:
+        """Fold the changes into a new base, clustered by key so that later merges skip most of its files."""
+        base = self.store.write(self.name, self.read(), cluster_by=self.keys)
+        self.store.commit({self._base: base.noting(**self.store.notes(self._base)), self._changes: Build(base.schema)})
+
+    def _vet(self, batch: DataFrame) -> Column:
+        """Refuse an unfit batch. Else give the range of its keys, by which stored files are skipped."""
         required, key = [*self.keys, self.version], F.col(self.keys[0])
-        if self.name in self.store:
-            require_schema(batch.schema, self.read().schema, self.name)
+        if self._base in self.store:
+            require_schema(batch.schema, self.store[self._base].schema, self.name)
         if missing := [name for name in required if name not in batch.columns]:
             raise InputRefused(f"a batch for {self.name} lacks {missing}")
-        has_null = any_of(map(F.isnull, required))
-        size, unkeyed, low, high = batch.agg(F.count("*"), F.count_if(has_null), F.min(key), F.max(key)).first()
+        unkeyed, low, high = batch.agg(F.count_if(any_of(map(F.isnull, required))), F.min(key), F.max(key)).first()
         if unkeyed:
             raise InputRefused(f"{unkeyed} rows for {self.name} have a null in {required}")
-        return size, key.between(low, high) if isinstance(low, int | str) else F.lit(size > 0)
+        return key.between(low, high) if isinstance(low, int | str) else F.lit(low is not None)
 
     def _newer_rows(self, batch: DataFrame, stored: DataFrame, recall: Sequence[str]) -> DataFrame:
-        """The batch's winners, each with the cohort and the `_stored` values of the row it replaces, if any."""
+        """The batch's winners, each with the `_stored` values of the row that it replaces, if any."""
         values = F.struct(*dict.fromkeys([self.version, *recall])).alias("_stored")
         winners = latest(batch, self.keys, [self.version])
         # The semi-join lets Spark broadcast a small batch's keys instead of shuffling the table's.
         rivals = stored.join(batch.select(*self.keys).distinct(), self.keys, "left_semi")
-        met = winners.join(rivals.select(*self.keys, values, _COHORT), self.keys, "left")
+        met = winners.join(latest(rivals, self.keys, [self.version]).select(*self.keys, values), self.keys, "left")
         return met.filter(F.isnull("_stored") | (F.col(self.version) > F.col("_stored")[self.version]))
-
-    def _with_new_cohorts(self, rows: DataFrame, size: int, stored: Build) -> DataFrame:
-        cohort = F.lit(max(map(int, stored.partitions), default=0) + 1)
-        if size > self.rows_per_cohort:
-            rows = rows.repartitionByRange(math.ceil(size / self.rows_per_cohort) * _TASKS_PER_COHORT, *self.keys)
-            cohort += (F.spark_partition_id() / _TASKS_PER_COHORT).cast("int")
-        return rows.withColumn(_COHORT, F.coalesce(_COHORT, cohort))
-
-    def _rewritten(self, cohorts: Build, updates: Build) -> Build:
-        replacements = self.store.read(updates)
-        rows = self.store.read(cohorts).join(replacements, self.keys, "left_anti").unionByName(replacements)
-        if len(cohorts.partitions) > _MOST_FILES_PER_TASK:
-            rows = rows.hint("rebalance", _COHORT)
-        return self.store.write(self.name, rows, partition_by=_COHORT)

@@ -68,8 +68,14 @@ def create_database(spark: SparkSession, name: str, location: str) -> None:
 
 
 def create_view(spark: SparkSession, name: str, sql: str, description: str) -> None:
-    """Keep a SELECT over catalog tables under a name that other sessions see too. No rows are stored."""
-    spark.sql(f"CREATE OR REPLACE VIEW {name} COMMENT {_literal(description)} AS {sql}")
+    """Keep a SELECT over stored tables under a name that other sessions see too. No rows are stored.
+
+    An existing view is altered in place, since replacing it would leave a moment in which the name is unknown.
+    """
+    if spark.catalog.tableExists(name):
+        spark.sql(f"ALTER VIEW {name} AS {sql}")
+    else:
+        spark.sql(f"CREATE VIEW {name} COMMENT {_literal(description)} AS {sql}")
 
 
 def register_view(name: str, rows: DataFrame) -> None:

@@ -93,31 +93,31 @@ class Store:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self._root = Folder(spark, root)
+        self.root = Folder(spark, root)
         self.version = self._last_version()
-        saved = json.loads(self._root.read_text(_commit_file(self.version))) if self.version else {}
+        saved = json.loads(self.root.read_text(_commit_file(self.version))) if self.version else {}
         self._tables = {name: Build.from_json(build) for name, build in saved.items()}
 
     def _last_version(self) -> int:
         """Versions have no gaps, so bisection finds the last without listing a long history."""
         present, absent = 0, 1
-        while self._root.has(_commit_file(absent)):
+        while self.root.has(_commit_file(absent)):
             present, absent = absent, absent * 2
         while absent - present > 1:
             middle = (present + absent) // 2
-            present, absent = (middle, absent) if self._root.has(_commit_file(middle)) else (present, middle)
+            present, absent = (middle, absent) if self.root.has(_commit_file(middle)) else (present, middle)
         return present
 
     def reopened(self) -> "Store":
         """The same store as a newly started process would find it, with all commits made so far."""
-        return Store(self.spark, self._root.path)
+        return Store(self.spark, self.root.path)
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables
 
     def __getitem__(self, name: str) -> Build:
         if name not in self._tables:
-            raise TableNotFound(f"{name} has not been published in {self._root.path}")
+            raise TableNotFound(f"{name} has not been published in {self.root.path}")
         return self._tables[name]
 
     def names(self) -> list[str]:
@@ -131,7 +131,7 @@ class Store:
     def locations(self, table: str | Build) -> list[str]:
         """The folders that hold a table's rows, for consumers that read files themselves."""
         build = self[table] if isinstance(table, str) else table
-        return [f"{self._root.path}/data/{folder}" for folder in build.folders]
+        return [f"{self.root.path}/data/{folder}" for folder in build.folders]
 
     def read(self, table: str | Build) -> DataFrame:
         """Read a published table by name, or a build that may not be published yet."""
@@ -141,7 +141,7 @@ class Store:
         reader = self.spark.read.format(build.format).options(**FILE_OPTIONS[build.format]).schema(build.schema)
         if build.partition_by is None:
             return reader.load(self.locations(build))
-        rows = reader.option("basePath", f"{self._root.path}/data").load(self.locations(build))
+        rows = reader.option("basePath", f"{self.root.path}/data").load(self.locations(build))
         return rows.select(*map(quoted, build.schema.names))
 
     def write(
@@ -182,10 +182,10 @@ class Store:
     def _save(self, name: str, rows: DataFrame, partition: Sequence[str], format: str) -> tuple[str, ...]:
         folder = f"_build={re.sub(r'[^A-Za-z0-9_]', '_', name)}-{uuid.uuid4().hex}"
         writer = rows.write.format(format).options(**FILE_OPTIONS[format]).partitionBy(*partition)
-        writer.save(f"{self._root.path}/data/{folder}")
+        writer.save(f"{self.root.path}/data/{folder}")
         if not partition:
             return (folder,)
-        return tuple(f"{folder}/{entry}" for entry in self._root.names(f"data/{folder}") if "=" in entry)
+        return tuple(f"{folder}/{entry}" for entry in self.root.names(f"data/{folder}") if "=" in entry)
 
     def appended(self, name: str, build: Build) -> Build:
         """What the table would be with the build's rows added; commit it to make it so."""
@@ -210,16 +210,16 @@ class Store:
         tables = {**self._tables, **tables}
         text = json.dumps({name: build.to_json() for name, build in tables.items()})
         try:
-            self._root.create_text(_commit_file(self.version + 1), text)
+            self.root.create_text(_commit_file(self.version + 1), text)
         except FileExistsError as error:
-            raise CommitConflict(f"{self._root.path} has changed since version {self.version}") from error
+            raise CommitConflict(f"{self.root.path} has changed since version {self.version}") from error
         self._tables, self.version = tables, self.version + 1
-        log.info("published %s as version %d of %s", ", ".join(changed), self.version, self._root.path)
+        log.info("published %s as version %d of %s", ", ".join(changed), self.version, self.root.path)
 
     def unused_locations(self) -> list[str]:
         """Folders of superseded or rejected builds, for a retention policy to act on."""
         used = {folder.split("/")[0] for build in self._tables.values() for folder in build.folders}
-        return [f"{self._root.path}/data/{name}" for name in self._root.names("data") if name not in used]
+        return [f"{self.root.path}/data/{name}" for name in self.root.names("data") if name not in used]
 
 
 def _commit_file(version: int) -> str:

@@ -5,17 +5,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.operators.joins import enrich
+from tablewright.functions.expressions import classify
+from tablewright.operators.joins import enrich, flag_related
+from tablewright.operators.staging import latest
 from tablewright.quality.audits import Audit, count_violations
 from tablewright.quality.checks import Rule, run_checks
 from tablewright.sources.store import Store
 
 
 class DeliveryGate:
-    """Judges each delivery, the rows with one value of the column `delivery`, alone and exactly once.
+    """Judges each delivery, the rows with one value of the column `delivery`, alone.
 
-    All rows of a delivery must arrive in the same batch; one that is in the log already is taken for a
-    replay and skipped. Audits decide where the rows go, and rules only report.
+    All rows of a delivery must arrive in the same batch; audits decide where they go, and rules only
+    report. A delivery that comes again is judged and logged anew, so a blocked one can be corrected. Its
+    `outcome` is `published`, `blocked`, or `repeated` if it was published before and is now held back.
     """
 
     def __init__(self, store: Store, name: str, delivery: str, audits: Sequence[Audit], rules: Sequence[Rule] = ()):
@@ -31,30 +34,42 @@ class DeliveryGate:
         return self.store.read(self._quarantine)
 
     def verdicts(self) -> DataFrame:
-        """One row per delivery, as `count_violations` gives it."""
+        """One row per arrival of a delivery, as `count_violations` gives it, with `batch_no` and `outcome`."""
         return self.store.read(self._verdicts)
 
+    def standing_verdicts(self) -> DataFrame:
+        """One verdict per delivery: the one that published it, or else the last."""
+        return latest(self.verdicts(), [self.delivery], ["outcome = 'published'", "batch_no"])
+
     def checks(self) -> DataFrame:
-        """One row per delivery and rule, as `run_checks` gives it."""
+        """One row per arrival of a delivery and rule, as `run_checks` gives it, with `batch_no`."""
         return self.store.read(self._checks)
 
-    def admit(self, batch: DataFrame) -> None:
-        """Judge the deliveries of a batch that are not in the log yet, and commit all outputs together."""
-        store, by = self.store, [self.delivery]
-        reports = {self._verdicts: count_violations(batch, self.audits, by)}
+    def admit(self, batch: DataFrame, batch_id: str) -> None:
+        """Judge a batch's deliveries and commit all outputs together. A replay of the last batch changes nothing."""
+        store, by, last = self.store, [self.delivery], self.store.notes(self._verdicts)
+        if batch_id == last.get("batch_id"):
+            return
+        number = last.get("batch_no", 0) + 1
+        reports = {self._verdicts: self._with_outcomes(count_violations(batch, self.audits, by))}
         if self.rules:
             reports[self._checks] = run_checks(batch, self.rules, by)
-        logs = store.write_all({name: self._not_logged(report) for name, report in reports.items()})
+        logs = store.write_all({name: report.withColumn("batch_no", F.lit(number)) for name, report in reports.items()})
+        logs[self._verdicts] = logs[self._verdicts].noting(batch_id=batch_id, batch_no=number)
 
-        outcomes = self._keyed(store.read(logs[self._verdicts])).selectExpr("_delivery", "passed AS _passed")
+        outcomes = self._keyed(store.read(logs[self._verdicts])).selectExpr("_delivery", "outcome AS _outcome")
         judged = enrich(self._keyed(batch), outcomes, "_delivery", how="inner")
-        passed, blocked = (build.select(*batch.columns) for build in store.write_split(self.name, judged, "_passed"))
-        store.append({**logs, self.name: passed, self._quarantine: blocked})
+        sides = store.write_split(self.name, judged, "_outcome = 'published'")
+        published, held = (build.select(*batch.columns) for build in sides)
+        store.append({**logs, self.name: published, self._quarantine: held})
 
-    def _not_logged(self, report: DataFrame) -> DataFrame:
-        if self._verdicts not in self.store:
-            return report
-        return self._keyed(report).join(self._keyed(self.verdicts()), "_delivery", "left_anti").drop("_delivery")
+    def _with_outcomes(self, verdicts: DataFrame) -> DataFrame:
+        outcome = classify([("repeated", "_was_published"), ("published", "passed")], default="blocked")
+        flagged = verdicts.withColumn("_was_published", F.lit(False))
+        if self._verdicts in self.store:
+            published = self._keyed(self.verdicts().filter("outcome = 'published'"))
+            flagged = flag_related(self._keyed(verdicts), published, "_delivery", "_was_published")
+        return flagged.withColumn("outcome", outcome).drop("_delivery", "_was_published")
 
     def _keyed(self, rows: DataFrame) -> DataFrame:
         """A struct key matches also where the delivery is null, so such rows are judged like any others."""

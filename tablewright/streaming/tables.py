@@ -10,23 +10,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tablewright.frames import union_all
-from tablewright.functions.expressions import Expression
+from tablewright.functions.expressions import Expression, as_column
 from tablewright.functions.numbers import total
 from tablewright.plans.keyed import KeyedTable
 
+_PARTITION = "_partition"
+
 
 def for_each_batch(stream: DataFrame, apply: Callable[[DataFrame], None], checkpoint: str) -> DataStreamWriter:
     """Hand every batch to `apply`, such as `KeyedTable.merge`, which must tolerate a replay."""
     return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(lambda batch, _: apply(batch))
 
 
+def for_each_named_batch(
+    stream: DataFrame, apply: Callable[[DataFrame, str], None], checkpoint: str
+) -> DataStreamWriter:
+    """Hand every batch to `apply` with an id that only a replay of that very batch has too."""
+
+    def apply_named(batch: DataFrame, number: int) -> None:
+        query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        apply(batch, f"{query or checkpoint}/{number}")
+
+    return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply_named)
+
+
 @dataclass(frozen=True)
 class TotalsTable:
     """Counts and sums over the current rows of a keyed table, maintained as its rows are replaced.
 
     `model` turns current rows into those that count, one row at a time. The totals have the columns
-    `by`, the number of rows under the name `count`, and one for each of `sums`.
+    `by`, the number of rows under the name `count`, and one for each of `sums`. `partition` is a date or
+    integer made from `by`, such as the month; a merge rewrites only the partitions whose totals it moves.
     """
 
     source: KeyedTable
@@ -35,10 +49,11 @@ class TotalsTable:
     by: Sequence[str]
     count: str
     sums: Mapping[str, Expression]
+    partition: Expression = "0"
 
     def read(self) -> DataFrame:
         """The totals of all groups that have rows."""
-        return self.source.store.read(self.name)
+        return self.source.store.read(self.name).drop(_PARTITION)
 
     def merge(self, batch: DataFrame) -> None:
         """Merge a batch into the keyed table and move the totals by the difference, in one commit.
@@ -49,11 +64,16 @@ class TotalsTable:
         store, merge = self.source.store, self.source.prepare(batch, recall=batch.columns)
         added, withdrawn = self._totals(merge.added), self._totals(merge.replaced)
         figures = [self.count, *self.sums]
-        moves = [added, withdrawn.withColumns({name: -F.col(name) for name in figures})]
-        moves += [self.read()] if self.name in store else []
+        moves = added.unionByName(withdrawn.withColumns({name: -F.col(name) for name in figures}))
+        moves, untouched = moves.withColumn(_PARTITION, as_column(self.partition)), None
+        if self.name in store:
+            touched = [value for (value,) in moves.select(_PARTITION).distinct().collect()]
+            moves = moves.unionByName(store.read(store[self.name].only(touched)))
+            untouched = store[self.name].without(touched)
         sums = [F.sum(name).cast(added.schema[name].dataType).alias(name) for name in figures]
-        totals = union_all(moves).groupBy(*self.by).agg(*sums).filter(F.col(self.count) > 0)
-        store.commit({self.source.name: merge.table, self.name: store.write(self.name, totals)})
+        totals = moves.groupBy(*self.by, _PARTITION).agg(*sums).filter(F.col(self.count) > 0)
+        build = store.write(self.name, totals, partition_by=_PARTITION)
+        store.commit({**merge.tables, self.name: untouched.plus(build) if untouched else build})
 
     def _totals(self, rows: DataFrame) -> DataFrame:
         sums = [total(value).alias(name) for name, value in self.sums.items()]

@@ -1,9 +1,12 @@
 import random
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tablewright.errors import AuditFailed, InputRefused, SchemaMismatch
 from tablewright.frames import small_frame
+from tablewright.jobs.upkeep import fold_changes, query_store
 from tablewright.plans.keyed import KeyedTable
 from tablewright.quality import audits
 from tests.support import bag, crash_at_commit, rows
@@ -42,35 +45,25 @@ def test_a_replayed_or_empty_batch_does_not_even_commit(table, batch):
     assert table.store.reopened().version == 1
 
 
-def test_a_merge_rewrites_only_the_cohorts_in_which_it_replaces_rows(table, batch):
-    first_files = set(table.read().inputFiles())
-    table.merge(batch((4, 1, "d"), (5, 1, "e")))
-    table.merge(batch((4, 2, "changed")).select("text", "version", "id"))
-    assert first_files < set(table.read().inputFiles())
-    assert rows(table.read().filter("id > 3")) == bag((4, 2, "changed"), (5, 1, "e"))
+def test_scattered_updates_write_only_themselves(spark, store):
+    def rows_on_disk():
+        return sum(pq.read_metadata(file).num_rows for file in Path(store.root.path).rglob("*.parquet"))
 
-
-def test_a_large_load_is_cut_into_key_ranges_that_are_rewritten_apart(spark, store):
-    table = KeyedTable(store, "t", ["id"], "version", rows_per_cohort=100)
-    table.merge(spark.range(1000).selectExpr("id", "1 AS version"))
-    loaded = set(store["t"].folders)
-    table.merge(spark.range(990, 1000).selectExpr("id", "3 AS version"))
-    assert len(loaded) == 10 and len(loaded - set(store["t"].folders)) == 1
-
-    table.merge(spark.range(0, 1100, 2).selectExpr("id", "2 AS version"))
-    by_version = [range(1000), range(0, 1100, 2), range(990, 1000)]
-    expected = {key: version for version, keys in enumerate(by_version, start=1) for key in keys}
-    assert rows(table.read()) == bag(*expected.items())
+    table = KeyedTable(store, "t", ["id"], "version")
+    table.merge(spark.range(100_000).selectExpr("id", "1 AS version"))
+    table.merge(spark.range(0, 100_000, 10_000).selectExpr("3 AS version", "id"))
+    table.merge(spark.range(0, 100_000, 5_000).selectExpr("id", "2 AS version"))
+    assert rows_on_disk() == 100_020
+    assert rows(table.read().groupBy("version").count()) == bag((1, 99_980), (2, 10), (3, 10))
 
 
-def test_merging_goes_on_after_cohorts_were_folded(table, batch):
-    for key in (4, 5):
-        table.merge(batch((key, 1, "new")))
+def test_merging_goes_on_after_the_changes_were_folded(table, batch):
+    table.merge(batch((1, 6, "changed"), (4, 1, "new")))
     before = rows(table.read())
-    table.compact(together=10)
-    assert rows(table.read()) == before and len(table.store["t"].partitions) == 1
-    table.merge(batch((5, 2, "changed"), (6, 1, "new")))
-    assert rows(table.read().filter("id > 3")) == bag((4, 1, "new"), (5, 2, "changed"), (6, 1, "new"))
+    fold_changes(table.store, "t")
+    assert rows(table.store.read("t_base")) == before and table.store.read("t_changes").isEmpty()
+    table.merge(batch((1, 6, "replayed"), (4, 2, "changed")))
+    assert rows(query_store(table.store, "SELECT id FROM t WHERE text = 'changed'")) == bag((1,), (4,))
 
 
 def test_a_stop_in_mid_merge_leaves_the_former_table(table, batch):

@@ -1,21 +1,51 @@
+import pytest
+
 from tablewright.quality import audits
 from tablewright.quality.checks import Rule, below, filled
 from tablewright.streaming.deliveries import DeliveryGate
 from tablewright.streaming.streams import catch_up
-from tablewright.streaming.tables import for_each_batch
-from tests.support import bag, rows
+from tablewright.streaming.tables import for_each_named_batch
+from tests.support import Crash, bag, rows
+
+
+@pytest.fixture
+def inbox(inbox_of):
+    return inbox_of("delivery int, id int, plan string")
 
 
-def test_each_delivery_is_judged_alone_and_once(store, inbox_of):
-    inbox = inbox_of("delivery int, id int, plan string")
+@pytest.fixture
+def gate(store):
+    """Opens the gate as a newly started job would."""
     rule = Rule("plan_present", "completeness", filled("plan"), fail=below(1))
-    first = [(1, 7, None), (2, 7, "pro"), (2, 7, "pro"), (None, 7, "pro")]
-    for batch in (first, [*first, (3, 7, "pro")]):
-        gate = DeliveryGate(store.reopened(), "t", "delivery", [audits.unique_values("id")], [rule])
+    return lambda: DeliveryGate(store.reopened(), "t", "delivery", [audits.unique_values("id")], [rule])
+
+
+def test_each_delivery_is_judged_alone_and_a_replayed_batch_changes_nothing(inbox, gate):
+    def admit_and_die(batch, batch_id):
+        gate().admit(batch, batch_id)
+        raise Crash("crashed after the commit")
+
+    inbox.deliver((1, 7, None), (2, 7, "pro"), (2, 7, "pro"), (None, 7, "pro"))
+    with pytest.raises(Exception, match="crashed after the commit"):
+        catch_up(for_each_named_batch(inbox.stream(), admit_and_die, inbox.checkpoint))
+    inbox.deliver((3, 7, "pro"))
+    catch_up(for_each_named_batch(inbox.stream(), gate().admit, inbox.checkpoint))
+
+    done = gate()
+    assert rows(done.published(), "delivery") == bag((1,), (None,), (3,))
+    assert rows(done.quarantine(), "delivery") == bag((2,), (2,))
+    assert rows(done.verdicts(), "delivery", "passed") == bag((1, True), (2, False), (None, True), (3, True))
+    assert rows(done.checks(), "delivery", "check_status") == bag((1, "fail"), (2, "pass"), (None, "pass"), (3, "pass"))
+
+
+def test_a_corrected_delivery_is_published_and_a_published_one_is_not_doubled(inbox, gate):
+    for batch in ([(1, 7, "pro"), (2, 7, "pro"), (2, 7, "pro")], [(1, 8, "pro"), (2, 7, "pro")]):
         inbox.deliver(*batch)
-        catch_up(for_each_batch(inbox.stream(), gate.admit, inbox.checkpoint))
+        catch_up(for_each_named_batch(inbox.stream(), gate().admit, inbox.checkpoint))
 
-    assert rows(gate.published(), "delivery") == bag((1,), (None,), (3,))
-    assert rows(gate.quarantine(), "delivery") == bag((2,), (2,))
-    assert rows(gate.verdicts(), "delivery", "passed") == bag((1, True), (2, False), (None, True), (3, True))
-    assert rows(gate.checks(), "delivery", "check_status") == bag((1, "fail"), (2, "pass"), (None, "pass"), (3, "pass"))
+    assert rows(gate().published(), "delivery", "id") == bag((1, 7), (2, 7))
+    assert rows(gate().quarantine(), "delivery", "id") == bag((2, 7), (2, 7), (1, 8))
+    assert rows(gate().verdicts(), "batch_no", "delivery", "outcome") == bag(
+        (1, 1, "published"), (1, 2, "blocked"), (2, 1, "repeated"), (2, 2, "published")
+    )
+    assert rows(gate().standing_verdicts(), "delivery", "batch_no") == bag((1, 1), (2, 2))

@@ -1,5 +1,8 @@
+from dataclasses import replace
+
 import pytest
 
+from tablewright.frames import small_frame
 from tablewright.plans.keyed import KeyedTable
 from tablewright.streaming.streams import catch_up
 from tablewright.streaming.tables import TotalsTable, for_each_batch
@@ -49,3 +52,12 @@ def test_a_stop_just_before_or_just_after_the_commit_loses_and_doubles_nothing(i
     inbox.deliver((2, 1, "a", 5))
     catch_up(for_each_batch(inbox.stream(), totals().merge, inbox.checkpoint))
     assert rows(totals().read()) == bag(("a", 2, 15))
+
+
+def test_only_the_partitions_whose_totals_move_are_rewritten(spark, totals):
+    table, schema = replace(totals(), partition="ascii(site)"), "id int, version int, site string, amount int"
+    table.merge(small_frame(spark, [(1, 1, "a", 10), (2, 1, "b", 5), (3, 1, None, 1)], schema))
+    files_of_a = {file for file in table.read().inputFiles() if f"={ord('a')}/" in file}
+    table.merge(small_frame(spark, [(2, 2, None, 6)], schema))
+    assert rows(table.read()) == bag(("a", 1, 10), (None, 2, 7))
+    assert files_of_a and files_of_a < set(table.read().inputFiles())
