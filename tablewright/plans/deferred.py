@@ -3,9 +3,10 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tablewright.frames import union_all
 from tablewright.functions.expressions import Expression
+from tablewright.session import materialize
 from tablewright.sources.store import Store
 
 
@@ -29,7 +30,10 @@ class DeferringTable:
         return self.store.read(self._deferred)
 
     def run(self, attempt: Callable[[DataFrame], DataFrame], arrivals: DataFrame | None = None) -> None:
-        """Let `attempt` add its columns to the deferred rows and to any `arrivals` whose key is new."""
+        """Let `attempt` add its columns to the deferred rows and to any `arrivals` whose key is not finished.
+
+        An arrival takes the place of its key's deferred row, so a correction can free a row that was stuck.
+        """
         waiting = self._waiting(arrivals)
         finished, deferred = self.store.write_split(self.name, attempt(waiting), self.succeeded)
         self.store.commit(
@@ -41,5 +45,8 @@ class DeferringTable:
             return self.deferred()
         if self.name not in self.store:
             return arrivals
-        known = union_all(rows.select(*self.keys) for rows in (self.finished(), self.deferred()))
-        return self.deferred().unionByName(arrivals.join(known, self.keys, "left_anti"))
+        arrivals, key = materialize(arrivals), F.col(self.keys[0])
+        # Only finished rows in the arrivals' range of keys can match, so the files of all others are skipped.
+        in_range = key.between(arrivals.agg(F.min(key)).scalar(), arrivals.agg(F.max(key)).scalar())
+        unfinished = arrivals.join(self.finished().filter(in_range), self.keys, "left_anti")
+        return unfinished.unionByName(self.deferred().join(arrivals, self.keys, "left_anti")).select(*arrivals.columns)

@@ -1,5 +1,6 @@
 from pyspark.sql import functions as F
 
+from tablewright.frames import small_frame
 from tablewright.plans.deferred import DeferringTable
 from tests.support import bag, crash_at_commit, rows
 
@@ -19,3 +20,13 @@ def test_each_row_is_finished_once_or_still_waits(spark, store):
     table().run(up_to(3), arrivals=spark.range(5))
     assert rows(table().finished()) == bag((0, 0), (1, 1), (2, 3), (3, 3))
     assert rows(table().deferred()) == bag((4,))
+
+
+def test_a_correction_frees_a_deferred_row_but_leaves_a_finished_one(spark, store):
+    table = DeferringTable(store, "t", ["id"], "weather IS NOT NULL")
+    first, corrections = [(None, 1), ("north", 2), (None, 3)], [("south", 1), ("west", 2)]
+    for arrivals in (first, corrections, corrections):
+        orders = small_frame(spark, arrivals, "site string, id int")
+        table.run(lambda waiting: waiting.withColumn("weather", F.upper("site")), orders)
+    assert rows(table.finished()) == bag(("south", 1, "SOUTH"), ("north", 2, "NORTH"))
+    assert rows(table.deferred()) == bag((None, 3))
