@@ -1,24 +1,34 @@
-"""Orders as consumers get them: a partitioned table, a catalog table and output ports."""
+"""Orders as consumers get them: a partitioned table, catalog names and output ports."""
 
-import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.errors import AuditFailed
 from tablewright.frames import union_all
 from tablewright.functions.numbers import total
 from tablewright.functions.time import period_date
 from tablewright.jobs.raw import RawTables
 from tablewright.jobs.registry import job
-from tablewright.jobs.shared import scratch_store
+from tablewright.jobs.shared import scratch_database, scratch_store
 from tablewright.plans.publish import full_refresh
-from tablewright.session import scratch_folder
-from tablewright.sources.catalog import Documentation, create_database, refresh_managed
+from tablewright.plans.serving import refresh_served
+from tablewright.quality import audits
+from tablewright.sources.catalog import Documentation, refresh_managed
 from tablewright.sources.ports import export, read_port
 from tablewright.sources.store import Store
 
 ORDER_PORTS = ("parquet", "csv", "json")
+EXPORTED_ORDERS = "order_id bigint, order_date timestamp_ntz, amount decimal(18,2), note string"
+
+# What an analyst runs against the served orders, knowing only their name.
+ANALYSTS_QUERY = """
+SELECT CAST(trunc(CAST(order_date AS date), 'month') AS timestamp_ntz) AS order_month, site,
+       count(*) AS order_count, coalesce(sum(amount), 0) AS total_revenue
+FROM IDENTIFIER(:name)
+GROUP BY ALL
+"""
 
 OPEN_ORDERS = Documentation(
     description="Orders that have been placed or shipped but not completed, cancelled or returned.",
@@ -63,8 +73,7 @@ def refresh_open_orders(raw: RawTables, table: str) -> DataFrame:
 @job
 def managed_table_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog table of open orders, first built at the start of April and then refreshed in full."""
-    database = f"operations_{uuid.uuid4().hex}"
-    create_database(spark, database, scratch_folder(spark, "warehouse"))
+    database = scratch_database(spark)
     refresh_open_orders(RawTables(spark, data_dir, before=datetime(2024, 4, 1)), f"{database}.open_orders")
     return refresh_open_orders(RawTables(spark, data_dir), f"{database}.open_orders")
 
@@ -81,4 +90,31 @@ def export_output_ports(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a consumer of each port reads after an export."""
     store = scratch_store(spark, "order-ports")
     export_orders(RawTables(spark, data_dir), store)
-    return union_all(read_port(store, "orders", port).select(F.lit(port).alias("port"), "*") for port in ORDER_PORTS)
+    delivered = {port: read_port(store, "orders", port, EXPORTED_ORDERS) for port in ORDER_PORTS}
+    return union_all(rows.select(F.lit(port).alias("port"), "*") for port, rows in delivered.items())
+
+
+def offer_served_orders(store: Store, orders: DataFrame, name: str) -> bool:
+    """Serve the rows as the current orders under a catalog name, unless an order repeats. Tells whether it did."""
+    try:
+        refresh_served(store, "served_orders", orders, [audits.unique_values("order_id")], name)
+    except AuditFailed:
+        return False
+    return True
+
+
+@job
+def published_sql_access(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What plain SQL in another session reads under one catalog name after a good, a faulty and a good build."""
+    store, name = scratch_store(spark, "served-orders"), f"{scratch_database(spark)}.current_orders"
+    offers = [
+        RawTables(spark, data_dir, before=datetime(2024, 3, 1)).orders(),
+        RawTables(spark, data_dir, before=datetime(2024, 5, 1)).table("raw_orders"),
+        RawTables(spark, data_dir).orders(),
+    ]
+    analyst, readings = spark.newSession(), []
+    for offer_no, orders in enumerate(offers, start=1):
+        published = offer_served_orders(store, orders, name)
+        answer = store.read(store.write("analysts_answer", analyst.sql(ANALYSTS_QUERY, {"name": name})))
+        readings.append(answer.withColumns({"offer_no": F.lit(offer_no), "published": F.lit(published)}))
+    return union_all(readings).select("offer_no", "order_month", "site", "published", "order_count", "total_revenue")

@@ -1,11 +1,14 @@
 """Business logic that several jobs use. It is inlined into their plans and stored nowhere."""
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.numbers import total
 from tablewright.operators.joins import enrich
 from tablewright.session import scratch_folder
+from tablewright.sources.catalog import create_database
 from tablewright.sources.store import Store
 
 # The customers that sales reports cover. National accounts are reported elsewhere.
@@ -20,6 +23,14 @@ def scratch_store(spark: SparkSession, purpose: str) -> Store:
     return Store(spark, scratch_folder(spark, purpose))
 
 
+def scratch_database(spark: SparkSession) -> str:
+    """The name of this application's own catalog database, which is made on first use."""
+    name = "tablewright_" + re.sub(r"\W", "_", spark.sparkContext.applicationId)
+    if not spark.catalog.databaseExists(name):
+        create_database(spark, name, scratch_folder(spark, "warehouse"))
+    return name
+
+
 def order_totals(orders: DataFrame, *by: Column | str) -> DataFrame:
     """Per group: `order_count`, `total_revenue` with null amounts as 0, and `last_order_at`."""
     return orders.groupBy(*by).agg(

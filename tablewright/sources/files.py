@@ -49,6 +49,13 @@ class Folder:
         if self._system.exists(target) or not self._system.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name}")
 
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry another name inside this folder. Raises `OSError` rather than replace anything."""
+        target = self._child(new_name)
+        self._system.mkdirs(target.getParent())
+        if self._system.exists(target) or not self._system.rename(self._child(name), target):
+            raise OSError(f"cannot rename {name} to {new_name} in {self.path}")
+
     def make_temporary(self, name: str) -> str:
         """Make a new folder inside this one that is removed, alone, when the application ends."""
         if self.has(name):

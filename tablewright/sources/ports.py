@@ -1,32 +1,50 @@
-"""Output ports: the same rows delivered to consumers in several file formats."""
+"""Output ports: the same rows delivered to consumers in several file formats, each at a path that never changes.
 
+    <store>/ports/<table>/<format>/part-*        what consumers read
+    <store>/exports/<table>/<id>/former/         what the ports held before that export
+"""
+
+import uuid
 from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tablewright.session import concurrently
+from tablewright.errors import DeclarationError
+from tablewright.frames import Schema
+from tablewright.session import concurrently, materialized
+from tablewright.sources.formats import FILE_OPTIONS
 from tablewright.sources.store import Store
 
 
-def port_table(name: str, port: str) -> str:
-    """The store's name for one port of a table."""
-    return f"{name}.{port}"
+def port_folder(store: Store, name: str, port: str) -> str:
+    """Where consumers find one port of a table."""
+    return f"{store.root.path}/ports/{name}/{port}"
 
 
 def export(store: Store, name: str, rows: DataFrame, ports: Sequence[str]) -> dict[str, str]:
-    """Deliver rows as one folder per port (`parquet`, `orc`, `csv`, `json`) and return the folders.
+    """Replace the content of each port's folder (`parquet`, `orc`, `csv`, `json`) by the rows; return the folders.
 
-    The rows are computed once, into Parquet, and copied from there without a shuffle. All ports switch
-    to the new content in one commit, so consumers never find two of them disagreeing.
+    The rows are computed once, and all ports are written out of sight before any is touched, so a failed write
+    changes none. Each is then swapped in by renaming, and its former content is set aside and kept. A stop
+    during those renames is mended by exporting again.
     """
-    master = store.write(name, rows)
-    copies = {port: partial(store.write, name, store.read(master), format=port) for port in ports if port != "parquet"}
-    builds = dict.fromkeys(ports, master) | concurrently(store.spark, copies)
-    store.commit({port_table(name, port): build for port, build in builds.items()})
-    return {port: store.locations(build)[0] for port, build in builds.items()}
+    if unknown := sorted(set(ports) - set(FILE_OPTIONS)):
+        raise DeclarationError(f"unknown formats {unknown}; choose from {sorted(FILE_OPTIONS)}")
+    root, run = store.root, f"exports/{name}/{uuid.uuid4().hex}"
+
+    def write(master: DataFrame, port: str) -> None:
+        master.write.format(port).options(**FILE_OPTIONS[port]).save(f"{root.path}/{run}/next/{port}")
+
+    with materialized(rows) as master:
+        written = concurrently(store.spark, {port: partial(write, master, port) for port in ports})
+    for port in written:
+        if root.has(current := f"ports/{name}/{port}"):
+            root.rename(current, f"{run}/former/{port}")
+        root.rename(f"{run}/next/{port}", current)
+    return {port: port_folder(store, name, port) for port in ports}
 
 
-def read_port(store: Store, name: str, port: str) -> DataFrame:
-    """Read what a port now delivers, under the schema it was exported with."""
-    return store.read(port_table(name, port))
+def read_port(store: Store, name: str, port: str, schema: Schema) -> DataFrame:
+    """Read what a port now delivers, under the declared schema."""
+    return store.spark.read.load(port_folder(store, name, port), port, schema, **FILE_OPTIONS[port])

@@ -1,11 +1,14 @@
 from datetime import datetime
 from decimal import Decimal
+from pathlib import Path
+
+import pytest
 
 from tablewright.frames import small_frame
 from tablewright.sources.formats import FILE_OPTIONS
 from tablewright.sources.ports import export, read_port
 from tests.awkward import ODD_TEXTS
-from tests.support import crash_at_commit, rows
+from tests.support import bag, rows
 
 PORTS = list(FILE_OPTIONS)
 
@@ -16,16 +19,20 @@ def test_every_value_survives_every_port(spark, store):
     original = small_frame(spark, records, "id int, at timestamp_ntz, amount decimal(18,2), note string")
     export(store, "notes", original, PORTS)
     for port in PORTS:
-        assert rows(read_port(store, "notes", port)) == rows(original), port
+        assert rows(read_port(store, "notes", port, original.schema)) == rows(original), port
+
+
+def test_exporting_again_replaces_the_content_of_the_same_folders_or_of_none(spark, store):
+    folders = export(store, "numbers", spark.range(5), PORTS)
 
+    def found_by_plain_readers():
+        return [rows(spark.read.load(folder, port, "id long", header=True)) for port, folder in folders.items()]
 
-def test_all_ports_switch_to_a_new_export_or_none_does(spark, store):
-    def sizes():
-        return {read_port(store.reopened(), "numbers", port).count() for port in PORTS}
+    with pytest.raises(Exception, match="CSV"):
+        export(store, "numbers", spark.range(2).selectExpr("id", "array(id) AS unfit_for_csv"), PORTS)
+    assert found_by_plain_readers() == [rows(spark.range(5))] * len(PORTS)
 
-    export(store, "numbers", spark.range(5), PORTS)
-    with crash_at_commit():
-        export(store, "numbers", spark.range(2), PORTS)
-    assert sizes() == {5}
-    export(store, "numbers", spark.range(2), PORTS)
-    assert sizes() == {2}
+    assert export(store.reopened(), "numbers", spark.range(7, 9), PORTS) == folders
+    assert found_by_plain_readers() == [bag((7,), (8,))] * len(PORTS)
+    (kept,) = Path(store.root.path).glob("exports/numbers/*/former/parquet")
+    assert spark.read.parquet(str(kept)).count() == 5
