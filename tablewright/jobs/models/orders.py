@@ -23,7 +23,8 @@ def _sequenced(orders: DataFrame) -> DataFrame:
 
 def _along_customer(raw: RawTables, **functions: windows.WindowFunction) -> DataFrame:
     feed = _sequenced(raw.table("raw_orders"))
-    return windows.over_ordered(_sequenced(raw.orders()), ["customer_id"], IN_SEQUENCE, functions, like=feed)
+    orders = _sequenced(raw.orders()).select("customer_id", *IN_SEQUENCE, "amount")
+    return windows.over_ordered(orders, ["customer_id"], IN_SEQUENCE, functions, like=feed, store_input=True)
 
 
 @job
@@ -76,19 +77,15 @@ def credit_hold_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     those without an amount are skipped, and a customer without a known limit has none.
     """
     raw = RawTables(spark, data_dir)
-
-    def claims(orders: DataFrame) -> DataFrame:
-        claim = F.expr("IF(status <=> 'cancelled', NULL, amount)").alias("claim")
-        month = period_date("order_date", "month").alias("month")
-        return _sequenced(orders).select("customer_id", month, *IN_SEQUENCE, claim)
-
+    claim = F.expr("IF(status <=> 'cancelled', NULL, amount)").alias("claim")
+    month = period_date("order_date", "month").alias("month")
+    claims = _sequenced(raw.orders()).select("customer_id", month, *IN_SEQUENCE, claim)
     decided = with_limited_balance(
-        enrich(claims(raw.orders()), raw.customers().select("customer_id", "credit_limit"), "customer_id"),
+        enrich(claims, raw.customers().select("customer_id", "credit_limit"), "customer_id"),
         ["customer_id", "month"],
         IN_SEQUENCE,
         amount="claim",
         limit="credit_limit",
-        like=claims(raw.table("raw_orders")),
     )
     decision = classify([("approved", "approved"), ("held", "NOT approved")], default="skipped")
     return conform(

@@ -1,10 +1,11 @@
 """A running balance with a limit, where each decision depends on all decisions before it.
 
 A row is approved if the balance plus its amount stays within the limit. Only approved rows change the
-balance, which never falls below zero. No window function can state this, so the rows are replayed in
-Python, each key in order and one Arrow batch at a time.
+balance, which never falls below zero. If all of a key's claims together fit its limit, every row is
+approved and the balance is a window function. None can state the other, contested keys, so their rows
+alone are replayed in Python, in order and one Arrow batch at a time.
 
-A very frequent key is cut into slices that are replayed in parallel, each from its opening balance:
+A very frequent contested key is cut into slices that are replayed in parallel from their opening balances:
 
 1. Sums over the slices before it bound a slice's opening balance.
 2. Most rows have the same fate for every balance within the bounds, so each slice is condensed to the
@@ -21,8 +22,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tablewright.operators.joins import flag_related
 from tablewright.operators.python_models import GROUP_END, GROUP_START, Batches, ordered_model, with_arrays
 from tablewright.operators.slices import SLICE, Slices
+from tablewright.operators.windows import floored_sum, over_ordered
+from tablewright.session import materialize
 
 _BALANCE_DIGITS = 30
 
@@ -35,30 +39,46 @@ def with_limited_balance(
     amount: str,
     limit: str,
     scale: int = 2,
-    like: DataFrame | None = None,
 ) -> DataFrame:
     """Add `approved` and the `balance` after each row, starting every key at zero.
 
     A row with a null amount is passed over, with `approved` null. The limit must be the same in all of
-    a key's rows, and null means none. Both have at most `scale` decimals. See `Slices` for `like`.
+    a key's rows, and null means none. Both have at most `scale` decimals. `df` is evaluated once.
     """
-    slices = Slices(df if like is None else like, keys, order_by)
     in_units = {"_amount": F.zeroifnull(amount) * 10**scale, "_limit": F.col(limit) * 10**scale}
-    rows = df.withColumns({name: units.cast("bigint") for name, units in in_units.items()})
-
-    cut = slices.cut_rows(rows.select(*keys, *order_by, *in_units))
-    bounded = slices.attach(cut, _opening_bounds(cut, slices))
-    steps = ordered_model(bounded, _condense, _plus(bounded, "_shift", "_floor"), slices.grain, order_by)
-    openings = ordered_model(steps, _open_slices, _plus(steps, "_opening"), keys, order_by)
-
-    rows = slices.attach(slices.number(rows), openings.select(*slices.grain, "_opening"))
-    decided = ordered_model(rows, _decide, _plus(rows, "_balance").add("approved", "boolean"), slices.grain, order_by)
-    balance = (F.col("_balance") * F.lit(Decimal(1).scaleb(-scale))).cast(T.DecimalType(_BALANCE_DIGITS, scale))
+    rows = materialize(df.withColumns({name: units.cast("bigint") for name, units in in_units.items()}))
+    wide_amount = F.col("_amount").cast("decimal(20,0)")
+
+    rows = rows.withColumn("_key", F.struct(*keys, "_limit"))
+    claimed = rows.groupBy("_key").agg(F.sum(_positive(wide_amount)).alias("_claimed"))
+    rows = flag_related(rows, claimed.filter("_claimed > _key._limit"), "_key", "_contested")
+    rows = materialize(rows.drop("_key"))
+
+    within_limit = over_ordered(rows.filter("NOT _contested"), keys, order_by, {"_balance": floored_sum(wide_amount)})
+    decided = _replayed(rows.filter("_contested"), keys, order_by)
+    decided = decided.unionByName(within_limit.withColumn("approved", F.lit(True)))
+    balance = F.col("_balance").cast(T.DecimalType(_BALANCE_DIGITS, 0)) * F.lit(Decimal(1).scaleb(-scale))
     return decided.select(
-        *df.columns, F.when(F.isnotnull(amount), F.col("approved")).alias("approved"), balance.alias("balance")
+        *df.columns,
+        F.when(F.isnotnull(amount), F.col("approved")).alias("approved"),
+        balance.cast(T.DecimalType(_BALANCE_DIGITS, scale)).alias("balance"),
     )
 
 
+def _replayed(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    """Add `_balance` and `approved` by the rule itself."""
+    slices = Slices(rows, keys, order_by)
+    opened = slices.number(rows).withColumn("_opening", F.lit(0))
+    if slices.any_cut:
+        cut = slices.cut_rows(rows.select(*keys, *order_by, "_amount", "_limit"))
+        bounded = slices.attach(cut, _opening_bounds(cut, slices))
+        steps = ordered_model(bounded, _condense, _plus(bounded, "_shift", "_floor"), slices.grain, order_by)
+        openings = ordered_model(steps, _open_slices, _plus(steps, "_opening"), keys, order_by)
+        opened = slices.attach(slices.number(rows), openings.select(*slices.grain, "_opening"))
+    schema = _plus(opened, "_balance").add("approved", "boolean")
+    return ordered_model(opened, _decide, schema, slices.grain, order_by).select(*rows.columns, "_balance", "approved")
+
+
 def _apply(balance: int, amount: int, limit: int | None) -> tuple[bool, int]:
     """The rule itself: one row's decision and the balance after it."""
     wanted = balance + amount

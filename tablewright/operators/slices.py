@@ -39,6 +39,7 @@ class Slices:
         tally = Counter(draw.key_hash for draw in draws)
         cuts = [draw for draw in draws if tally[draw.key_hash] >= _DRAWS_OF_A_FREQUENT_KEY][::_DRAWS_PER_SLICE]
         self._last_slices = {cut.key_hash: passed for passed, cut in enumerate(cuts, start=1)}
+        self.any_cut = bool(cuts)
         self.is_cut = self._key_hash.isin(list(self._last_slices))
         self._bisection = _bisection([cut.position for cut in cuts], positions.schema)
 

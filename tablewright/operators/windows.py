@@ -15,6 +15,7 @@ from tablewright.functions.expressions import Expression, as_column, as_rows, na
 from tablewright.functions.numbers import exact_ratio
 from tablewright.operators.joins import enrich
 from tablewright.operators.slices import SLICE, Slices
+from tablewright.session import materialize
 
 _OPENS_SLICE, _CLOSES_SLICE, _UNIT = "_opens_slice", "_closes_slice", "_unit"
 
@@ -44,14 +45,21 @@ def over_ordered(
     functions: Mapping[str, WindowFunction],
     *,
     like: DataFrame | None = None,
+    store_input: bool = False,
 ) -> DataFrame:
     """Add one column per function, evaluated over each key's rows in ascending `order_by`.
 
-    `order_by` should be unique within a key. `like` is a cheaper stand-in for `df`; see `Slices`.
+    `order_by` should be unique within a key. `like` is a cheaper stand-in for `df`; see `Slices`. If any
+    key is cut, `df` is read several times; `store_input` then evaluates a costly one once and reads the copy.
     """
     slices = Slices(df if like is None else like, keys, order_by)
     within = Window.partitionBy(*slices.grain).orderBy(*order_by)
     local = {name: function.local(within) for name, function in functions.items()}
+    if not slices.any_cut:
+        presented = {name: function.present(F.col(name)) for name, function in functions.items()}
+        return slices.number(df).withColumns(local).select(*df.columns, *named(presented))
+
+    df = materialize(df) if store_input else df
     ends = {_OPENS_SLICE: F.row_number().over(within) == 1, _CLOSES_SLICE: F.lead(F.lit(1)).over(within).isNull()}
     rows, cut_rows = slices.number(df).withColumns(local | ends), slices.cut_rows(df).withColumns(local)
 
@@ -105,10 +113,16 @@ def row_number() -> WindowFunction:
 
 def row_count() -> WindowFunction:
     """The number of rows that the key has in all."""
+    return whole_sum(F.lit(1))
+
+
+def whole_sum(value: Expression) -> WindowFunction:
+    """The sum over all rows of the key."""
+    value = as_column(value)
     return WindowFunction(
-        local=lambda window: F.count("*").over(_whole(window)),
-        summary=lambda local, position: F.count("*"),
-        carry=lambda counts, window: F.sum(counts).over(_whole(window)),
+        local=lambda window: F.sum(value).over(_whole(window)),
+        summary=lambda local, position: F.sum(value),
+        carry=lambda sums, window: F.sum(sums).over(_whole(window)),
     )
 
 
@@ -123,6 +137,30 @@ def running_sum(value: Expression) -> WindowFunction:
     )
 
 
+def floored_sum(value: Expression) -> WindowFunction:
+    """A running sum that never falls below zero: the plain one, less its deepest dip so far. Nulls count as 0."""
+    value = F.zeroifnull(as_column(value))
+
+    def walk(net: Column, dip: Column) -> Column:
+        return F.struct(F.zeroifnull(net).alias("net"), F.least(dip, F.lit(0)).alias("dip"))
+
+    def local(window: WindowSpec) -> Column:
+        net = F.sum(value).over(_so_far(window))
+        return walk(net, F.min(net).over(_so_far(window)))
+
+    def carry(walks: Column, window: WindowSpec) -> Column:
+        opening = F.zeroifnull(F.sum(walks.net).over(_before(window)))
+        return walk(opening, F.min(opening + walks.dip).over(_before(window)))
+
+    return WindowFunction(
+        local=local,
+        summary=F.max_by,
+        carry=carry,
+        finish=lambda own, before: walk(before.net + own.net, F.least(before.dip, before.net + own.dip)),
+        present=lambda result: result.net - result.dip,
+    )
+
+
 def trailing_total(value: Expression, unit: Expression, units: int) -> WindowFunction:
     """The total of all rows whose whole-numbered `unit`, such as a day, is this row's or one of `units - 1` before.
 
@@ -213,16 +251,28 @@ def with_ntiles(
     Buckets are consecutive from 1 and their sizes differ by one at most, larger ones first. `row_id` is
     unique and never null. All scores are ranked in the same shuffle. `df` is read several times.
     """
-    columns = list(dict.fromkeys(scores.values()))
+    sort_keys = {f"_by_{column}": column for column in scores.values()}
     per_score = [
-        {"_score": F.lit(score), **{name: F.col(name) if name == column else F.lit(None) for name in columns}}
+        {"_score": F.lit(score), **{key: F.when(F.lit(name == column), F.col(name)) for key, name in sort_keys.items()}}
         for score, column in scores.items()
     ]
     ranks = {"_place": row_number(), "_rows": row_count()}
-    ranked = over_ordered(df.select(row_id, *keys, as_rows(per_score)), [*keys, "_score"], [*columns, row_id], ranks)
+    ranked = over_ordered(df.select("*", as_rows(per_score)), [*keys, "_score"], [*sort_keys, row_id], ranks)
 
     size, larger = f"(_rows DIV {tiles})", f"(_rows % {tiles})"
     in_larger, in_smaller = f"(_place - 1) DIV ({size} + 1)", f"(_place - 1 - {larger}) DIV {size}"
     tile = F.expr(f"int(1 + IF(_place <= {larger} * ({size} + 1), {in_larger}, {in_smaller}))")
     picks = [F.max(F.when(F.col("_score") == score, tile)).alias(score) for score in scores]
-    return df.join(ranked.groupBy(row_id).agg(*picks), row_id)
+    return ranked.groupBy(*df.columns).agg(*picks)
+
+
+def medians(df: DataFrame, keys: Sequence[str], value: Expression) -> DataFrame:
+    """The exact `median` of each key that has a non-null value: the mean of the middle one or two.
+
+    Values are counted first, and the middle is found in the running count.
+    """
+    counts = df.groupBy(*keys, as_column(value).alias("_value")).agg(F.count("*").alias("_copies"))
+    totals = {"_through": running_sum("_copies"), "_all": whole_sum("_copies")}
+    counted = over_ordered(materialize(counts.dropna(subset="_value")), keys, ["_value"], totals)
+    middle = counted.filter("2 * _through >= _all AND 2 * (_through - _copies) <= _all")
+    return middle.groupBy(*keys).agg(F.avg("_value").alias("median"))

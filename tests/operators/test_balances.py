@@ -67,3 +67,18 @@ def test_few_rows_of_a_frequent_key_are_replayed_in_sequence(spark, large_cluste
     decided = decide(spark.range(100_000).selectExpr("id", "'hot' AS key", amount, f"{cap} AS cap"))
     assert largest_task_share(decided) < 0.12
     assert sequential[0].count() < 10_000
+
+
+def test_only_keys_whose_claims_exceed_their_limit_reach_python(spark, monkeypatch):
+    replayed, ordered_model = [], balances.ordered_model
+
+    def watched(df, *arguments):
+        replayed.append(df)
+        return ordered_model(df, *arguments)
+
+    monkeypatch.setattr(balances, "ordered_model", watched)
+    caps = {"no limit": None, "just enough": Decimal(100), "contested": Decimal(99)}
+    entries = [(key, Decimal(amount), cap) for key, cap in caps.items() for amount in (-5, 60, 40, -500)]
+    claims = [(number, *entry) for number, entry in enumerate(entries)]
+    assert rows(decide(small_frame(spark, claims, SCHEMA)), "id", "approved", "balance") == bag(*replay(claims))
+    assert {key for df in replayed for key in rows(df, "key")} == {("contested",)}
