@@ -7,6 +7,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.errors import DeclarationError
 from tablewright.frames import conform
 from tablewright.functions.time import instant
 from tablewright.jobs.pricing import willingness
@@ -17,7 +18,7 @@ from tablewright.plans.publish import full_refresh
 from tablewright.quality import audits
 from tablewright.sources.store import Store
 
-# The prices that sales may offer, in percent of list.
+# The prices that sales may offer unless told otherwise, in percent of list.
 LOWEST_PERCENT, HIGHEST_PERCENT = 70, 125
 
 
@@ -43,25 +44,34 @@ def wtp_score_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_quote_scores(RawTables(spark, data_dir), scratch_store(spark, "pricing"), datetime(2024, 6, 1))
 
 
-def best_percent(log_odds_at_list: Column, slope: float) -> Column:
-    """The allowed whole percent of list that earns most, if each percent adds `slope` to the log-odds.
+def log_odds_at(percent: Column, log_odds_at_list: Column, slope: float) -> Column:
+    """The log-odds of acceptance at a percent of list, if each point of markup adds `slope`."""
+    return log_odds_at_list + slope * willingness.markup(percent)
 
-    Expected earnings rise to one peak and then fall, and one more percent pays exactly when the log-odds
-    at list exceed a threshold. So the best price follows from the number of thresholds exceeded.
-    """
-    thresholds = []
-    for offered in range(LOWEST_PERCENT, HIGHEST_PERCENT):
-        odds_needed = offered * math.exp(-slope) - (offered + 1)
-        thresholds.append(math.log(odds_needed) - slope * (offered - 100) if odds_needed > 0 else -math.inf)
-    return LOWEST_PERCENT + F.size(F.filter(F.lit(thresholds), lambda threshold: log_odds_at_list > threshold))
+
+def best_percent(
+    log_odds_at_list: Column, slope: float, lowest: int = LOWEST_PERCENT, highest: int = HIGHEST_PERCENT
+) -> Column:
+    """The whole percent of list, from `lowest` to `highest`, that is expected to earn most; the higher on a tie."""
+
+    def offer(percent: Column) -> Column:
+        earning = percent * willingness.probability(log_odds_at(percent, log_odds_at_list, slope))
+        return F.struct(earning.alias("earning"), percent.alias("percent"))
+
+    return F.array_max(F.transform(F.sequence(F.lit(lowest), F.lit(highest)), offer))["percent"]
 
 
 @job
-def publish_recommendations(raw: RawTables, store: Store) -> DataFrame:
+def publish_recommendations(
+    raw: RawTables, store: Store, lowest_percent: int = LOWEST_PERCENT, highest_percent: int = HIGHEST_PERCENT
+) -> DataFrame:
     """Publish the price that earns most per unit offered, by the stored model, for each customer and product.
 
-    It covers the pairs that have ever been quoted and have a list price, at their mean quantity.
+    It covers the pairs that have ever been quoted and have a list price, at their mean quantity. Prices stay in
+    the given percents of list; `held_by_range` marks the pairs for which a price outside them would earn more.
     """
+    if not 0 < lowest_percent <= highest_percent:
+        raise DeclarationError(f"{lowest_percent}% to {highest_percent}% of list is no range of prices")
     pairs = (
         raw.table("price_quotes")
         .dropna(subset="customer_id")
@@ -72,19 +82,21 @@ def publish_recommendations(raw: RawTables, store: Store) -> DataFrame:
         )
     )
     at_list = _featured(raw, pairs).filter("list_price > 0").withColumn("quoted_price", F.col("list_price"))
-    slope = sum(weight for term, _, weight in willingness.stored_weights(store) if term == "markup")
+    slope = willingness.stored_weights(store).get("markup", 0.0)
     log_odds, percent = F.col("log_odds"), F.col("percent_of_list")
     priced = (
         willingness.with_log_odds(store, at_list)
-        .withColumn("percent_of_list", best_percent(log_odds, slope))
+        .withColumn("wanted", best_percent(log_odds, slope, lowest_percent - 1, highest_percent + 1))
+        .withColumn("percent_of_list", F.least(F.greatest("wanted", F.lit(lowest_percent)), F.lit(highest_percent)))
+        .withColumn("held_by_range", F.col("wanted") != percent)
         .withColumn("recommended_price", F.round(F.col("list_price") * percent * Decimal("0.01"), 2))
-        .withColumn("wtp_score", F.round(willingness.probability(log_odds + slope * (percent - 100)), 6))
+        .withColumn("wtp_score", F.round(willingness.probability(log_odds_at(percent, log_odds, slope)), 6))
         .withColumn("wtp_score_at_list", F.round(willingness.probability(log_odds), 6))
     )
     recommendations = conform(
         priced,
         "customer_id bigint, product_id bigint, quantity int, list_price decimal(18,2), percent_of_list int, "
-        "recommended_price decimal(19,2), wtp_score double, wtp_score_at_list double",
+        "recommended_price decimal(19,2), wtp_score double, wtp_score_at_list double, held_by_range boolean",
     )
     sound = audits.forall({"priced": "recommended_price > 0", "scored": "wtp_score BETWEEN 0 AND 1"})
     blocking = [*audits.grain("customer_id", "product_id"), sound]
@@ -92,8 +104,10 @@ def publish_recommendations(raw: RawTables, store: Store) -> DataFrame:
 
 
 @job
-def pricing_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+def pricing_recommendations(
+    spark: SparkSession, data_dir: str, lowest_percent: int = LOWEST_PERCENT, highest_percent: int = HIGHEST_PERCENT
+) -> DataFrame:
     """A recommended price per customer and product, from a model trained on all decided quotes."""
     raw, store = RawTables(spark, data_dir), scratch_store(spark, "pricing")
     willingness.train(store, _featured(raw, raw.table("price_quotes")))
-    return publish_recommendations(raw, store)
+    return publish_recommendations(raw, store, lowest_percent, highest_percent)

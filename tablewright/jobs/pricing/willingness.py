@@ -1,13 +1,12 @@
 """Willingness to pay: the chance that a customer accepts a price.
 
-A logistic regression learns how acceptance depends on the price against list, the quantity and a few
-categories. What it leaves unexplained for each customer becomes that customer's own effect, shrunk
-towards zero when their quotes are few. Both are stored as tables, so scoring is a join and a sum.
+A logistic regression learns how acceptance depends on the price against list and on the quantity. What
+it leaves unexplained for each level of a category, and then for each customer, becomes that one's own
+effect, shrunk towards zero when its quotes are few. All are stored as tables, so scoring is joins and a sum.
 """
 
 import math
-from collections.abc import Sequence
-from typing import NamedTuple
+from collections.abc import Mapping
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -15,46 +14,46 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.frames import small_frame
-from tablewright.functions.expressions import holds, named
+from tablewright.functions.expressions import named
 from tablewright.functions.numbers import total
 from tablewright.functions.text import ascii_lower, clean_text
 from tablewright.operators.joins import enrich
-from tablewright.operators.profiling import top_values
 from tablewright.session import materialize
-from tablewright.sources.store import Store
+from tablewright.sources.store import Build, Store
 
 WEIGHTS_TABLE = "wtp_weights"
-CUSTOMER_EFFECTS_TABLE = "wtp_customer_effects"
-
-# `markup` is the price's whole percent above list, limited so that a mistyped price cannot steer the fit.
-# Every term takes a fixed set of values, so any number of quotes falls into a bounded number of cells.
-NUMERIC_TERMS = {
-    "markup": "IF(list_price > 0, rint(100 * least(greatest(double(quoted_price) / list_price, 0), 2)) - 100, 0)",
-    "no_list_price": "IF(list_price > 0, 0, 1)",
-    "quantity_doublings": "rint(log2(greatest(quantity, 1)))",
-    "no_quantity": "IF(quantity IS NULL, 1, 0)",
-}
-CATEGORIES = ("product_type", "customer_tier", "channel")
 
-# The most frequent levels of a category get a weight each; all rarer ones share the intercept.
-LEVELS_PER_CATEGORY = 20
+CATEGORIES = ("product_type", "customer_tier", "channel")
+EFFECT_TABLES = {name: f"wtp_effects_by_{name}" for name in (*CATEGORIES, "customer_id")}
 
-# How strongly a weight and a customer's effect are pulled towards zero while they rest on few quotes.
+# How strongly a weight and an effect are pulled towards zero while they rest on few quotes.
 # Both were chosen by training up to April and scoring May.
 WEIGHT_PRIOR = 40.0
-CUSTOMER_PRIOR = 2.0
+EFFECT_PRIOR = 2.0
 
 # Weights are kept to four decimals, far above the noise of summing in a different order, so a rerun
 # stores the same model.
 _DECIMALS = 4
 
 
-class Weight(NamedTuple):
-    """What a term, or one level of a category, adds to the log-odds."""
+def markup(percent_of_list: Column) -> Column:
+    """A price's whole percent above list. Beyond 100 either way it grows only with the logarithm.
 
-    term: str
-    level: str | None
-    weight: float
+    So every price has its own score, and yet a mistyped one cannot steer the fit.
+    """
+    above = percent_of_list - 100
+    return F.rint(F.when(F.abs(above) <= 100, above).otherwise(F.signum(above) * 100 * (1 + F.ln(F.abs(above) / 100))))
+
+
+def _numeric_terms() -> dict[str, Column]:
+    """Each takes few values, so that any number of quotes falls into far fewer cells."""
+    percent = F.expr("IF(list_price > 0, 100 * double(quoted_price) / list_price, 100)")
+    return {
+        "markup": markup(percent),
+        "no_list_price": F.expr("IF(list_price > 0, 0, 1)"),
+        "quantity_doublings": F.expr("rint(log2(greatest(quantity, 1)))"),
+        "no_quantity": F.expr("IF(quantity IS NULL, 1, 0)"),
+    }
 
 
 def with_features(quotes: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
@@ -68,33 +67,35 @@ def with_features(quotes: DataFrame, customers: DataFrame, products: DataFrame)
 
 
 def train(store: Store, quotes: DataFrame) -> None:
-    """Learn from the quotes that have an outcome, and publish the weights and customer effects together."""
-    decided = quotes.dropna(subset="accepted")
-    decided = materialize(decided.select("customer_id", "accepted", *CATEGORIES, *named(NUMERIC_TERMS)))
-    weights = _fit_weights(decided)
+    """Learn from the quotes that have an outcome, and publish the weights and all effects together.
+
+    Quotes are counted per cell of equal features in one pass, and the fits iterate over the cells alone. The
+    weights are fitted again once the categories' effects are known.
+    """
+    terms, model = _numeric_terms(), {}
+    decided = materialize(quotes.dropna(subset="accepted").select("accepted", *EFFECT_TABLES, *named(terms)))
+    cells = materialize(decided.groupBy("accepted", *CATEGORIES, *terms).agg(F.count("*").alias("quotes")))
+    weights = _fit_weights(_with_effects(store, cells, model))
+    for category in CATEGORIES:
+        model[category] = _fit_effects(store, _with_effects(store, cells, model), category, weights)
+    weights = _fit_weights(materialize(_with_effects(store, cells, model)))
+    singly = _with_effects(store, decided.withColumn("quotes", F.lit(1)), model)
+    model["customer_id"] = _fit_effects(store, singly, "customer_id", weights)
 
-    chance = probability(_log_odds(weights))
-    surprise = (F.col("accepted").cast("double") - chance).cast("decimal(8,6)")
-    information = (chance * (1 - chance)).cast("decimal(8,6)")
-    effect = F.round(F.sum(surprise) / (F.sum(information) + CUSTOMER_PRIOR), _DECIMALS)
-    model = {
-        WEIGHTS_TABLE: small_frame(store.spark, weights, "term string, level string, weight double"),
-        CUSTOMER_EFFECTS_TABLE: decided.dropna(subset="customer_id").groupBy("customer_id").agg(effect.alias("effect")),
-    }
-    store.commit(store.write_all(model))
+    stored = store.write(WEIGHTS_TABLE, small_frame(store.spark, weights.items(), "term string, weight double"))
+    store.commit({WEIGHTS_TABLE: stored, **{EFFECT_TABLES[name]: build for name, build in model.items()}})
 
 
-def stored_weights(store: Store) -> list[Weight]:
-    """The published weights in a fixed order. Their number is bounded by the terms and levels above."""
-    weights = [Weight(*row) for row in store.read(WEIGHTS_TABLE).collect()]
-    return sorted(weights, key=lambda weight: (weight.term, weight.level or ""))
+def stored_weights(store: Store) -> dict[str, float]:
+    """The published intercept and the weight of each numeric term."""
+    return dict(sorted(store.read(WEIGHTS_TABLE).collect()))
 
 
 def with_log_odds(store: Store, quotes: DataFrame) -> DataFrame:
     """Add the stored model's `log_odds` of acceptance. The quotes' own outcomes are never looked at."""
-    scored = enrich(quotes, store.read(CUSTOMER_EFFECTS_TABLE), "customer_id").select("*", *named(NUMERIC_TERMS))
-    log_odds = _log_odds(stored_weights(store)) + F.zeroifnull("effect")
-    return scored.select(*quotes.columns, log_odds.alias("log_odds"))
+    effects = {name: store[table] for name, table in EFFECT_TABLES.items()}
+    scored = _with_effects(store, quotes, effects).withColumns(_numeric_terms())
+    return scored.select(*quotes.columns, _log_odds(stored_weights(store)).alias("log_odds"))
 
 
 def probability(log_odds: Column) -> Column:
@@ -102,37 +103,39 @@ def probability(log_odds: Column) -> Column:
     return 1 / (1 + F.exp(-log_odds))
 
 
-def _fit_weights(decided: DataFrame) -> list[Weight]:
-    """Count the quotes per cell of equal features in one pass; the fit then iterates over the cells alone."""
-    levels = top_values(decided, CATEGORIES, LEVELS_PER_CATEGORY).select("column_name", "value_text").collect()
-    terms = [(name, None) for name in NUMERIC_TERMS] + sorted(map(tuple, levels))
-    frequent = {
-        name: F.when(F.col(name).isin([level for term, level in terms if term == name]), F.col(name))
-        for name in CATEGORIES
-    }
-    cells = materialize(decided.groupBy("accepted", *NUMERIC_TERMS, *named(frequent)).agg(F.count("*").alias("quotes")))
-
+def _fit_weights(cells: DataFrame) -> dict[str, float]:
     accepted, declined = cells.agg(total("IF(accepted, quotes, 0)"), total("IF(accepted, 0, quotes)")).first()
     if not accepted or not declined:
-        return [Weight("intercept", None, round(math.log((accepted + 1) / (declined + 1)), _DECIMALS))]
+        return {"intercept": round(math.log((accepted + 1) / (declined + 1)), _DECIMALS)}
 
-    features = array_to_vector(F.array(*[_feature(*term) for term in terms]))
-    examples = cells.select(features.alias("features"), F.col("accepted").cast("double").alias("label"), "quotes")
+    terms = list(_numeric_terms())
+    features = array_to_vector(F.array(*terms)).alias("features")
+    examples = cells.select(features, F.col("accepted").cast("double").alias("label"), "quotes", "effects")
     pull = WEIGHT_PRIOR / (accepted + declined)
-    fitted = GeneralizedLinearRegression(family="binomial", weightCol="quotes", regParam=pull).fit(examples)
-    learned = zip([("intercept", None), *terms], [fitted.intercept, *fitted.coefficients], strict=True)
-    return [Weight(term, level, round(float(weight), _DECIMALS)) for (term, level), weight in learned]
+    regression = GeneralizedLinearRegression(family="binomial", weightCol="quotes", offsetCol="effects", regParam=pull)
+    fitted = regression.fit(examples)
+    learned = zip(["intercept", *terms], [fitted.intercept, *fitted.coefficients], strict=True)
+    return {term: round(float(weight), _DECIMALS) for term, weight in learned}
 
 
-def _feature(term: str, level: str | None) -> Column:
-    return (F.col(term) if level is None else holds(F.col(term) == level)).cast("double")
+def _fit_effects(store: Store, cells: DataFrame, by: str, weights: Mapping[str, float]) -> Build:
+    """One shrunk Newton step for each value of `by`. Sums are decimal, so their order does not matter."""
+    chance = probability(_log_odds(weights))
+    surprise = F.col("quotes") * (F.col("accepted").cast("double") - chance).cast("decimal(8,6)")
+    information = F.col("quotes") * (chance * (1 - chance)).cast("decimal(8,6)")
+    effect = F.round(F.sum(surprise) / (F.sum(information) + EFFECT_PRIOR), _DECIMALS)
+    return store.write(EFFECT_TABLES[by], cells.dropna(subset=by).groupBy(by).agg(effect.alias("effect")))
 
 
-def _log_odds(weights: Sequence[Weight]) -> Column:
-    plain = {term: weight for term, level, weight in weights if level is None}
-    log_odds = sum((F.col(term) * plain.get(term, 0.0) for term in NUMERIC_TERMS), F.lit(plain["intercept"]))
-    for category in CATEGORIES:
-        if by_level := {level: weight for term, level, weight in weights if term == category}:
-            lookup = F.map_from_arrays(F.lit(list(by_level)), F.lit(list(by_level.values())))
-            log_odds += F.zeroifnull(lookup[F.col(category)])
-    return log_odds
+def _with_effects(store: Store, rows: DataFrame, effects: Mapping[str, Build]) -> DataFrame:
+    """Add the sum of the row's `effects`. A null or unseen value has none."""
+    rows = rows.withColumn("effects", F.lit(0.0))
+    for by, build in effects.items():
+        rows = enrich(rows, store.read(build), by)
+        rows = rows.withColumn("effects", F.col("effects") + F.zeroifnull("effect")).drop("effect")
+    return rows
+
+
+def _log_odds(weights: Mapping[str, float]) -> Column:
+    terms = (F.col(term) * weight for term, weight in weights.items() if term != "intercept")
+    return sum(terms, F.col("effects") + weights["intercept"])

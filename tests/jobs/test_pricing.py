@@ -2,12 +2,14 @@ import math
 import random
 from datetime import datetime
 from decimal import Decimal
+from itertools import pairwise
 from statistics import fmean
 
 import pytest
 from pyspark.sql import functions as F
 
-from tablewright.jobs.pricing import products
+from tablewright.frames import small_frame
+from tablewright.jobs.pricing import products, willingness
 from tablewright.jobs.pricing.products import best_percent, pricing_recommendations, wtp_score_model
 from tests.awkward import write_tables
 from tests.sql import duck
@@ -94,3 +96,25 @@ def test_every_priced_pair_gets_one_recommendation_that_earns_no_less_than_list(
     for row in recommended:
         assert row.percent_of_list in PERCENTS
         assert row.percent_of_list * row.wtp_score >= 100 * row.wtp_score_at_list - 0.001
+
+
+def test_the_rarest_of_many_levels_and_a_price_far_above_list_move_a_score(spark, store):
+    past = spark.range(3005).selectExpr(
+        "IF(id < 3000, concat('type', id % 30), 'rare') AS product_type",
+        "20 + id % 299 AS quoted_price",
+        "id >= 3000 OR quoted_price < pmod(hash(id), 400) AS accepted",
+    )
+    same = {"customer_id": 1, "customer_tier": "gold", "channel": "online", "list_price": 100, "quantity": 1}
+    same = {name: F.lit(value) for name, value in same.items()}
+    willingness.train(store, past.withColumns(same))
+    offers = [("rare", 200), ("unseen", 200), ("unseen", 300), ("unseen", 1000)]
+    offers = small_frame(spark, offers, "product_type string, quoted_price int").withColumns(same)
+    scored = willingness.with_log_odds(store, offers).orderBy("product_type", "quoted_price").collect()
+    assert all(better.log_odds > worse.log_odds + 0.2 for better, worse in pairwise(scored))
+
+
+def test_the_allowed_range_is_an_argument_and_prices_held_by_it_are_marked(spark, tmp_path):
+    prices = pricing_recommendations(spark, write_tables(tmp_path, price_quotes=list(made_up_quotes())), 88, 300)
+    thrifty, generous = prices.orderBy("customer_id").collect()
+    assert (thrifty.percent_of_list, thrifty.held_by_range) == (88, True)
+    assert generous.percent_of_list > 88 and not generous.held_by_range
