@@ -1,6 +1,6 @@
 """Ratios that are reproducible to the last digit, and mergeable distinct counts."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.errors import DeclarationError
@@ -26,6 +26,12 @@ def exact_ratio(numerator: Expression, denominator: Expression, scale: int = 4)
     return (quotient * shift).cast(f"decimal(28,{scale})")
 
 
+def quotient(rows: DataFrame, numerator: Column, denominator: Column) -> Column:
+    """An `exact_ratio`, unless either operand is a floating-point number on these rows: then a double."""
+    floating = any(dtype in ("float", "double") for _, dtype in rows.select(numerator, denominator).dtypes)
+    return share(numerator, denominator) if floating else exact_ratio(numerator, denominator)
+
+
 def share(part: Expression, whole: Expression) -> Column:
     """`part / whole` as a double; null when `whole` is zero."""
     return F.try_divide(as_column(part).cast("double"), as_column(whole).cast("double"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tablewright.errors import DeclarationError
 from tablewright.frames import union_all
 from tablewright.functions.expressions import all_of, as_column, named
+from tablewright.operators.joins import enrich
 from tablewright.semantic.joins import Need, Use, gather, sole_join
 from tablewright.semantic.model import FORMULA_TYPES, Measure, On, SemanticModel, Stock
 from tablewright.semantic.parts import from_parts, parts_of
@@ -61,9 +62,9 @@ def aggregate(
     for measure in measures:
         counted = all_of(conditions[measure.name])
         if measure.type in FORMULA_TYPES and conditions[measure.name]:
-            apart.append(rows.filter(counted).groupBy(*grain).agg(measure.aggregate().alias(measure.name)))
+            apart.append(rows.filter(counted).groupBy(*grain).agg(measure.aggregate(rows).alias(measure.name)))
         else:
-            together.append(measure.aggregate(counted).alias(measure.name))
+            together.append(measure.aggregate(rows, counted).alias(measure.name))
     return [rows.groupBy(*grain).agg(*together).drop("_rows"), *apart]
 
 
@@ -88,7 +89,8 @@ def _subtotalled(
     join = sole_join(models, model.name, others)
     if not (join and join.keys_repeat and all(item.is_self_contained and parts_of(item) for item in measures)):
         return model, measures, needs
-    parts = {part.name: part.aggregate(all_of(part.filters)) for measure in measures for part in parts_of(measure)}
+    parts = [part for measure in measures for part in parts_of(measure)]
+    parts = {part.name: part.aggregate(model.rows, all_of(part.filters)) for part in parts}
     rows = model.rows.filter(all_of(need.column for need in conditions)).groupBy(*join.keys).agg(*named(parts))
     once_per_key = replace(join, cardinality="one_to_many" if join.fans_out else "one_to_one")
     subtotals = SemanticModel(model.name, rows, list(join.keys), joins=[once_per_key])
@@ -110,15 +112,22 @@ def _snapshot(model: SemanticModel, stock: Stock) -> Column:
 def _with_chosen_snapshots(
     rows: DataFrame, model: SemanticModel, stocks: Mapping[str, Stock], breakdown: Breakdown
 ) -> DataFrame:
-    """Add `_chosen`: for each stock, the snapshot that stands for the row's period."""
-    pick = {"first": F.min, "last": F.max}
-    picks = {name: pick[stock.period_treatment](_snapshot(model, stock)) for name, stock in stocks.items()}
-    chosen = F.struct(*named(picks)).alias("_chosen")
+    """Add `_chosen`: for each stock, the snapshot that stands for the row's period.
+
+    Conditions on the stock's own time narrow the choice. No other does, so that slices add up to the whole.
+    """
+
+    def pick(stock: Stock) -> Column:
+        own_time = (model.name, stock.time_dimension)
+        conditions = [need.column for need in breakdown.needs if (need.model, need.dimension) == own_time]
+        eligible = F.when(all_of(conditions), _snapshot(model, stock))
+        return F.min(eligible) if stock.period_treatment == "first" else F.max(eligible)
+
+    chosen = F.struct(*named({name: pick(stock) for name, stock in stocks.items()})).alias("_chosen")
     time = {need.use: need for need in breakdown.needs if need.alias == PERIOD}
     if not time:
         return rows.withColumn("_chosen", model.rows.agg(chosen).scalar())
     if time[Use.GROUP].model != model.name:
         raise DeclarationError(f"the stocks {sorted(stocks)} can only be tracked over a time of {model.name}")
     in_range = model.rows.filter(time[Use.REQUIRE].column).withColumn(PERIOD, time[Use.GROUP].column)
-    # One row per calendar period, whatever the size of the table.
-    return rows.join(F.broadcast(in_range.groupBy(PERIOD).agg(chosen)), PERIOD)
+    return enrich(rows, in_range.groupBy(PERIOD).agg(chosen), PERIOD, how="inner")

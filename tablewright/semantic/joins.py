@@ -25,12 +25,13 @@ class Use(Enum):
 
 @dataclass(frozen=True)
 class Need:
-    """A column that a request needs from one model's rows, under an alias."""
+    """A column that a request needs from one model's rows, under an alias, and the dimension behind it if any."""
 
     model: str
     use: Use
     column: Column
     alias: str = ""
+    dimension: str | None = None
 
 
 def gather(models: Mapping[str, SemanticModel], root: str, needs: Sequence[Need]) -> DataFrame:

@@ -95,7 +95,7 @@ class SemanticLayer:
                 aggregates += aggregate(self.models, model, own, breakdown)
         result = line_up(aggregates, list(breakdown.keys))
         for _, measure in wanted:
-            result = result.withColumn(measure.name, measure.result())
+            result = result.withColumn(measure.name, measure.result(result))
         labels = {f"{item.name}_label": formatted(F.col(item.name), item.format) for item in shown if item.format}
         return result.select(*breakdown.keys, *named(labels), *[name.rpartition(".")[2] for name in measures])
 
@@ -130,7 +130,7 @@ class SemanticLayer:
             breakdown.needs.append(Need(model.name, Use.REQUIRE, as_column(segment.condition)))
         for name, condition in where.items():
             model, dimension = self._find("dimensions", name)
-            breakdown.needs.append(Need(model.name, Use.REQUIRE, condition(dimension.column)))
+            breakdown.needs.append(Need(model.name, Use.REQUIRE, condition(dimension.column), dimension=dimension.name))
 
     def _split_by_dimension(self, breakdown: Breakdown, name: str) -> Dimension:
         model, dimension = self._find("dimensions", name)

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from tablewright.errors import DeclarationError
 from tablewright.functions.expressions import Expression, as_column
-from tablewright.functions.numbers import distinct_sketch, exact_ratio
+from tablewright.functions.numbers import distinct_sketch, quotient
 from tablewright.functions.text import DISPLAY_HINTS
 from tablewright.functions.time import nests_in, period_start, require_granularity
 from tablewright.operators.joins import JoinKeys, key_pairs
@@ -147,8 +147,8 @@ class Measure:
         """Whether a row tells by itself if it counts, with no look at other models or at other snapshots."""
         return isinstance(self.behavior, Simple | Flow) and not any(isinstance(item, On) for item in self.filters)
 
-    def aggregate(self, counted: Column | None = None) -> Column:
-        """The aggregate over the rows where `counted` holds. Formula types take all rows they are given."""
+    def aggregate(self, rows: DataFrame, counted: Column | None = None) -> Column:
+        """The aggregate over the `rows` where `counted` holds. Formula types take all rows they are given."""
         value = F.lit(1) if self.expression is None else as_column(self.expression)
         if self.type in FORMULA_TYPES:
             return value
@@ -157,13 +157,13 @@ class Measure:
         if self.approximate:
             return F.hll_sketch_estimate(distinct_sketch(value))
         if self.type == "avg":
-            return exact_ratio(F.sum(value), F.count(value))
+            return quotient(rows, F.sum(value), F.count(value))
         return _AGGREGATES[self.type](value)
 
-    def result(self) -> Column:
+    def result(self, aggregates: DataFrame) -> Column:
         """The final value, from the column of its own aggregate or from those of its operands."""
         if isinstance(self.behavior, Ratio):
-            value = exact_ratio(*[F.col(operand.split(".")[-1]) for operand in self.operands])
+            value = quotient(aggregates, *[F.col(operand.split(".")[-1]) for operand in self.operands])
         else:
             value = as_column(self.expression) if self.inputs else F.col(self.name)
         return value if self.when_null is None else F.coalesce(value, F.lit(self.when_null))

@@ -9,7 +9,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.numbers import distinct_sketch, exact_ratio
+from tablewright.functions.numbers import distinct_sketch, quotient
 from tablewright.semantic.model import Measure
 
 _PART_TYPES = {"count": ["count"], "sum": ["sum"], "avg": ["sum", "count"], "min": ["min"], "max": ["max"]}
@@ -30,7 +30,7 @@ def from_parts(measure: Measure, parts: DataFrame) -> Measure:
     if measure.approximate:
         value = F.hll_sketch_estimate(F.hll_union_agg(*columns))
     elif measure.type == "avg":
-        value = exact_ratio(*map(F.sum, columns))
+        value = quotient(parts, *map(F.sum, columns))
     else:
         value = _MERGES[measure.type](*columns).cast(parts.schema[columns[0]].dataType)
     return replace(measure, type="number", expression=value, filters=(), approximate=False, default=measure.when_null)

@@ -51,9 +51,9 @@ def closed_periods(
         events = events.groupBy(*events.columns).agg(F.count("*").alias("_copies"))
 
     groups = events.groupBy("_period", *dimensions)
-    totals = groups.agg(*[measure.aggregate(all_of(measure.filters)).alias(measure.name) for measure in measures])
+    totals = groups.agg(*[item.aggregate(events, all_of(item.filters)).alias(item.name) for item in measures])
     start = _as_clock(F.col("_period.start")).alias("period_start")
-    return totals.select(start, *dimensions, *[measure.result().alias(measure.name) for measure in measures])
+    return totals.select(start, *dimensions, *[measure.result(totals).alias(measure.name) for measure in measures])
 
 
 def _as_event_time(clock: Column) -> Column:

@@ -3,7 +3,9 @@ from decimal import Decimal
 import pytest
 
 from tablewright.errors import DeclarationError
-from tablewright.semantic import Join, Measure, Metric, Periods, SemanticLayer, SemanticModel
+from tablewright.frames import small_frame
+from tablewright.functions.time import instant
+from tablewright.semantic import Join, Measure, Metric, Periods, Ratio, SemanticLayer, SemanticModel
 from tests.support import bag, day, executed_plan, rows
 
 DAYS = Periods("order_date", "day")
@@ -107,3 +109,19 @@ def test_ambiguous_names_and_paths_are_refused(orders, customers):
     with pytest.raises(DeclarationError, match="ambiguous"):
         layer.query(["return_count"], ["buyer"])
     assert layer.query(["return_count"], ["returns.buyer"]).count() == 3
+
+
+def test_a_condition_on_a_stocks_own_time_comes_before_the_choice_of_snapshot(subscriptions):
+    layer, months = SemanticLayer(subscriptions), Periods("taken_at", "month")
+    early, late = {"taken_at": lambda at: at < instant(day(2))}, {"taken_at": lambda at: at >= instant(day(2))}
+    assert rows(layer.query(["closing"], where=early)) == bag((140,))
+    assert rows(layer.query(["closing"], periods=months, where=early)) == bag((day(1), 140))
+    assert rows(layer.query(["opening"], periods=months, where=late)) == bag((day(1), 180))
+
+
+def test_means_and_ratios_of_floating_values_stay_floating(spark):
+    readings = small_frame(spark, [("a", 0.00002), ("a", 0.00004), ("a", None)], "site string, level double")
+    measures = [Measure("mean", "avg", "level"), Measure("total", "sum", "level"), Measure("readings", "count")]
+    measures.append(Measure("per_reading", "number", behavior=Ratio("total", "readings")))
+    layer = SemanticLayer(SemanticModel("sensors", readings, ["site"], measures=measures))
+    assert tuple(layer.query(["mean", "per_reading"]).first()) == pytest.approx((0.00003, 0.00002))
