@@ -5,15 +5,13 @@ ones. Versions that closed earlier play no part, so the work does not grow with
 """
 
 from collections.abc import Sequence
-from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewright.frames import small_frame
-from tablewright.functions.time import instant
 from tablewright.operators.joins import enrich
 from tablewright.operators.windows import following, over_ordered
+from tablewright.session import materialize
 
 
 def versions_by_time(open_versions: DataFrame | None, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -29,10 +27,16 @@ def versions_by_time(open_versions: DataFrame | None, changes: DataFrame, keys:
     return over_ordered(starts, keys, ["valid_from"], {"valid_to": following("valid_from")}, like=like)
 
 
+def snapshot_calendar(snapshots: DataFrame) -> DataFrame:
+    """Each snapshot's time, `valid_from`, with that of the `_next`. It is stored, so that Spark knows its size."""
+    times = materialize(snapshots.select("valid_from").distinct())
+    return materialize(over_ordered(times, [], ["valid_from"], {"_next": following("valid_from")}))
+
+
 def versions_by_column(
     open_versions: DataFrame | None,
     snapshots: DataFrame,
-    times: Sequence[datetime],
+    calendar: DataFrame,
     keys: Sequence[str],
     tracked: Sequence[str],
     *,
@@ -40,17 +44,16 @@ def versions_by_column(
 ) -> DataFrame:
     """Apply any number of full snapshots at once, starting a version where a tracked column differs.
 
-    Each row's `valid_from` is the time of its snapshot, and `times` lists these times in order; all are
+    Each row's `valid_from` is the time of its snapshot, and `calendar` is their `snapshot_calendar`; all are
     later than the open versions. With `close_missing`, a key ends at the first snapshot that lacks it
     and starts anew if it returns. Untracked columns keep the values of a version's first snapshot.
 
-    A key has one row per snapshot once copies are gone, which bounds each window by `len(times)`.
+    A key has one row per snapshot once copies are gone, which bounds each window by the calendar.
     """
-    successors = zip(times, [*times[1:], None], strict=True)
-    calendar = small_frame(snapshots.sparkSession, successors, "valid_from timestamp_ntz, _next timestamp_ntz")
-    rows = snapshots.dropDuplicates([*keys, "valid_from"]).join(F.broadcast(calendar), "valid_from")
+    rows = enrich(snapshots.dropDuplicates([*keys, "valid_from"]), calendar, "valid_from", how="inner")
     if open_versions is not None:
-        rows = rows.unionByName(open_versions.drop("valid_to").withColumn("_next", instant(times[0])))
+        first = calendar.agg(F.min("valid_from")).scalar()
+        rows = rows.unionByName(open_versions.drop("valid_to").withColumn("_next", first))
 
     in_order = Window.partitionBy(*keys).orderBy("valid_from")
     throughout = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -11,15 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.errors import InputRefused
-from tablewright.frames import collect_bounded, require_schema
+from tablewright.frames import require_schema
 from tablewright.functions.expressions import any_of
 from tablewright.functions.time import instant
 from tablewright.operators.asof import join_as_of
-from tablewright.operators.history import versions_by_column, versions_by_time
+from tablewright.operators.history import snapshot_calendar, versions_by_column, versions_by_time
 from tablewright.sources.store import Store
 
-_MOST_SNAPSHOTS = 100_000
-
 
 class HistoryTable:
     """Every version of every key, with `valid_from` and `valid_to`. Replaying a load changes nothing."""
@@ -55,13 +53,12 @@ class HistoryTable:
         open_versions = self._open_versions(snapshots)
         if applied := self.store.notes(self._open).get("last_snapshot"):
             snapshots = snapshots.filter(F.col("valid_from") > instant(datetime.fromisoformat(applied)))
-        listed = collect_bounded(snapshots.select("valid_from").distinct(), _MOST_SNAPSHOTS, "snapshots")
-        times = sorted(row.valid_from for row in listed)
-        if times:
+        calendar = snapshot_calendar(snapshots)
+        if last := calendar.agg(F.max("valid_from")).first()[0]:
             versions = versions_by_column(
-                open_versions, snapshots, times, self.keys, tracked, close_missing=close_missing
+                open_versions, snapshots, calendar, self.keys, tracked, close_missing=close_missing
             )
-            self._save(versions, last_snapshot=times[-1].isoformat())
+            self._save(versions, last_snapshot=last.isoformat())
         elif open_versions is None:
             self._save(snapshots.withColumn("valid_to", F.col("valid_from")))
 

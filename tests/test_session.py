@@ -3,8 +3,8 @@ from types import SimpleNamespace
 
 import pytest
 
-from tablewright.errors import InputRefused, SchemaMismatch, TablewrightError
-from tablewright.frames import as_schema, collect_bounded, conform, require_schema
+from tablewright.errors import SchemaMismatch, TablewrightError
+from tablewright.frames import as_schema, conform, require_schema
 from tablewright.session import (
     SHARED_FOLDER_SETTING,
     concurrently,
@@ -48,12 +48,6 @@ def test_concurrent_actions_return_their_results_or_raise(spark):
         concurrently(spark, {"fine": spark.range(1).count, "broken": lambda: 1 / 0})
 
 
-def test_a_control_list_that_is_too_long_is_refused_and_not_cut_short(spark):
-    assert len(collect_bounded(spark.range(3), 3, "days")) == 3
-    with pytest.raises(InputRefused):
-        collect_bounded(spark.range(4), 3, "days")
-
-
 def test_schemas_are_compared_by_name_and_type(spark):
     shaped = conform(spark.range(1).selectExpr("id AS `a.b`", "id AS c", "id AS d"), "c string, `a.b` int")
     require_schema(shaped.schema, as_schema("`a.b` int, c string"), "table")
