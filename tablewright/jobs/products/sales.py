@@ -15,11 +15,11 @@ from tablewright.jobs.registry import job
 from tablewright.jobs.shared import LINE_VALUE, REPORTED_CUSTOMER, enriched_orders, order_totals, scratch_store
 from tablewright.operators.joins import enrich
 from tablewright.operators.staging import latest
-from tablewright.operators.star import dimension_of, with_dimension_key
+from tablewright.operators.star import dimension_of, keys_in_use, with_dimension_key
 from tablewright.plans.publish import full_refresh, publish
 from tablewright.quality import audits
 from tablewright.quality.checks import Rule, above, age_of_newest, below, meeting, record_results, run_checks
-from tablewright.session import concurrently
+from tablewright.session import concurrently, materialize
 from tablewright.sources.catalog import register_view
 from tablewright.sources.seeds import write_seed
 from tablewright.sources.store import Store
@@ -50,12 +50,14 @@ def build_daily_sales(spark: SparkSession, input_dir: str, output_dir: str, run_
     customers = latest(store.read("raw.customers"), ["customer_id"], ["updated_at"])
     register_view("stg_sales_orders", enriched_orders(orders, customers, store.read("raw.products")))
 
-    kept = (
+    kept = materialize(
         spark.table("stg_sales_orders")
         .filter("reported AND order_date IS NOT NULL")
         .withColumn("order_day", period_start("order_date", "day"))
+        .select(*DAILY_SALES_GRAIN, "amount")
     )
-    daily = order_totals(kept.fillna("unknown", ["customer_tier", "region"]), *DAILY_SALES_GRAIN)
+    daily = kept.fillna("unknown", ["customer_tier", "region"]).groupBy(*DAILY_SALES_GRAIN)
+    daily = daily.agg(F.count("*").alias("order_count"), total("amount").alias("total_revenue"))
     daily = conform(
         daily.withColumn("avg_order_value", exact_ratio("total_revenue", "order_count")),
         "order_day timestamp_ntz, customer_tier string, region string, total_revenue decimal(28,2), "
@@ -110,6 +112,11 @@ def site_customer_product(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_site_customers(RawTables(spark, data_dir), scratch_store(spark, "site-customers"))
 
 
+def _resolves(used: DataFrame, dimension: DataFrame, key: str) -> audits.Audit:
+    """An audit of the fact for keys that the dimension lacks, from their counts instead of another scan."""
+    return audits.Audit(f"{key}_has_parent", lambda fact, by: used.join(dimension, key, "left_anti"))
+
+
 @job
 def publish_sales_star(raw: RawTables, store: Store) -> None:
     """Publish `fact_sales`, one row per order line, together with `dim_day`, `dim_segment` and `dim_product`.
@@ -134,11 +141,11 @@ def publish_sales_star(raw: RawTables, store: Store) -> None:
     )
     builds = {"fact_sales": store.write("fact_sales", fact)}
 
-    fact = store.read(builds["fact_sales"])
-    days = fact.select("day_key").dropna().distinct()
+    keys = {"dim_day": "day_key", "dim_segment": "segment_key", "dim_product": "product_id"}
+    used = keys_in_use(store.read(builds["fact_sales"]), list(keys.values()))
+    days, sold = used["day_key"].drop("child_rows"), used["product_id"].drop("child_rows")
     segments = customers.select(*SEGMENT_ATTRIBUTES)
     no_segment = small_frame(store.spark, [[None for _ in SEGMENT_ATTRIBUTES]], segments.schema)
-    sold = fact.select("product_id").dropna().distinct()
     builds |= store.write_all(
         {
             "dim_day": days.withColumns(
@@ -149,10 +156,9 @@ def publish_sales_star(raw: RawTables, store: Store) -> None:
         }
     )
 
-    keys = {"dim_day": "day_key", "dim_segment": "segment_key", "dim_product": "product_id"}
     blocking = {name: audits.grain(key) for name, key in keys.items()}
     blocking["fact_sales"] = audits.grain("order_id", "line_no") + [
-        audits.has_parent(store.read(builds[name]), key) for name, key in keys.items()
+        _resolves(used[key], store.read(builds[name]), key) for name, key in keys.items()
     ]
     publish(store, builds, blocking)
 

@@ -3,8 +3,10 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tablewright.functions.keys import hashed_key
+from tablewright.session import materialize
 
 
 def dimension_of(df: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:
@@ -18,3 +20,9 @@ def with_dimension_key(facts: DataFrame, key: str, attributes: Sequence[str]) ->
     The key follows from the values alone, so facts need no join to find it and reruns agree on it.
     """
     return facts.withColumn(key, hashed_key(*attributes)).drop(*attributes)
+
+
+def keys_in_use(facts: DataFrame, keys: Sequence[str]) -> dict[str, DataFrame]:
+    """For each foreign key, its non-null values with their number of `child_rows`, all from one pass."""
+    counts = materialize(facts.groupingSets([[key] for key in keys], *keys).agg(F.count("*").alias("child_rows")))
+    return {key: counts.select(key, "child_rows").dropna() for key in keys}
