@@ -15,7 +15,7 @@ from tablewright.operators.joins import orphan_keys
 from tablewright.operators.periods import calendar
 from tablewright.operators.profiling import suggest_bounds
 from tablewright.quality import checks
-from tablewright.quality.checks import Rule, above, below, record_results, run_checks
+from tablewright.quality.checks import Rule, above, below, outside, record_results, run_checks
 from tablewright.quality.monitors import coverage_by_period
 from tablewright.session import materialize
 from tablewright.sources.store import Store
@@ -196,6 +196,23 @@ def check_conformity(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
+def check_statistic_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month and site: enough orders and buyers, and a plausible mean, median and spread of the amounts."""
+    orders = RawTables(spark, data_dir).orders().dropna(subset="order_date")
+    month = period_date("order_date", "month").alias("month_start")
+    orders = materialize(orders.select(month, "site", "customer_id", "status", "amount"))
+    rules = [
+        Rule("row_count", "completeness", checks.statistic(F.count, "1"), warn=below(100), fail=below(10)),
+        Rule("buyer_count", "coverage", checks.statistic(F.count_distinct, "customer_id"), warn=below(20)),
+        Rule("mean_amount", "validity", checks.mean("amount"), "status = 'completed'", above(200), above(250)),
+        Rule("median_amount", "validity", checks.median("amount"), warn=outside(70, 120), fail=outside(50, 150)),
+        Rule("amount_stddev", "validity", checks.statistic(F.stddev_samp, "amount"), warn=above(500), fail=above(1000)),
+    ]
+    results = run_checks(orders, rules, by=["month_start", "site"])
+    return results.select("month_start", "site", "rule_name", "observed", "check_status")
+
+
 @job
 def check_key_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month of arrival, the share of customers' text keys that a downstream model could take as numbers."""

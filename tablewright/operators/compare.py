@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tablewright.frames import require_schema
 from tablewright.functions.expressions import as_rows, classify, named
+from tablewright.functions.numbers import total
 
 
 def compare_rows(actual: DataFrame, expected: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -15,17 +16,32 @@ def compare_rows(actual: DataFrame, expected: DataFrame, columns: Sequence[str]
     Order does not matter and null equals null. With `columns` the comparison is partial, and otherwise
     the schemas must agree. Adds `actual_count`, `expected_count` and `verdict`: `missing` or `unexpected`.
     """
+    verdict = classify([("missing", "expected_count > actual_count")], default="unexpected")
+    return _counts(actual, expected, columns).filter("actual_count != expected_count").withColumn("verdict", verdict)
+
+
+def comparison_summary(actual: DataFrame, expected: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """The same comparison as one row: the rows of each side, those missing and unexpected, and whether it `passed`."""
+    figures = {
+        "actual_rows": total("actual_count"),
+        "expected_rows": total("expected_count"),
+        "missing_rows": total("greatest(expected_count - actual_count, 0)"),
+        "unexpected_rows": total("greatest(actual_count - expected_count, 0)"),
+        "passed": "count_if(actual_count != expected_count) = 0",
+    }
+    return _counts(actual, expected, columns).agg(*named(figures))
+
+
+def _counts(actual: DataFrame, expected: DataFrame, columns: Sequence[str] | None) -> DataFrame:
     if columns is None:
         require_schema(actual.schema, expected.schema, "the expected rows")
         columns = expected.columns
     sides = actual.select(*columns, F.lit(True).alias("_actual")).unionByName(
         expected.select(*columns, F.lit(False).alias("_actual"))
     )
-    counts = sides.groupBy(*columns).agg(
+    return sides.groupBy(*columns).agg(
         *named({"actual_count": "count_if(_actual)", "expected_count": "count_if(NOT _actual)"})
     )
-    verdict = classify([("missing", "expected_count > actual_count")], default="unexpected")
-    return counts.filter("actual_count != expected_count").withColumn("verdict", verdict)
 
 
 def _side_by_side(old: DataFrame, new: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:

@@ -14,7 +14,8 @@ from tablewright.functions.expressions import Expression, as_column, as_rows, cl
 from tablewright.functions.numbers import share, total
 from tablewright.functions.text import matches_whole, strict_cast
 from tablewright.functions.time import instant, seconds_between
-from tablewright.operators.joins import JoinKeys, flag_related
+from tablewright.operators.joins import JoinKeys, enrich, flag_related
+from tablewright.operators.windows import medians
 from tablewright.sources.store import Store
 
 # The data quality dimensions that a rule can be filed under.
@@ -42,6 +43,11 @@ def above(limit: float) -> Threshold:
     return lambda observed: observed > limit
 
 
+def outside(low: float, high: float) -> Threshold:
+    """Crossed by a figure less than `low` or greater than `high`."""
+    return lambda observed: ~observed.between(low, high)
+
+
 def rate(observed: Expression, *, warn: Threshold | None = None, fail: Threshold | None = None) -> Column:
     """`no_data` for a null figure, else `fail` or `warn` if that threshold is crossed, else `pass`."""
     observed = as_column(observed)
@@ -54,11 +60,13 @@ class Gauge:
     """What a rule observes.
 
     `read` takes the condition for a row being in scope and gives named aggregates, `observed` among
-    them. `prepare` adds any columns that they need, and must keep every row exactly once.
+    them. `prepare` adds any columns that they need, and must keep every row exactly once. So does
+    `prepare_groups`, which also gets the grouping columns and that condition.
     """
 
     read: Callable[[Column], Mapping[str, Column]]
     prepare: Callable[[DataFrame], DataFrame] = lambda df: df
+    prepare_groups: Callable[[DataFrame, Sequence[str], Column], DataFrame] = lambda df, by, scope: df
 
 
 @dataclass(frozen=True)
@@ -150,6 +158,22 @@ def statistic(aggregate: Callable[[Column], Column], value: Expression) -> Gauge
     return Gauge(lambda scope: {"observed": aggregate(F.when(scope, as_column(value)))})
 
 
+def mean(value: Expression) -> Gauge:
+    """The mean of the non-null values, from their exact sum."""
+    return statistic(lambda values: share(F.sum(values), F.count(values)), value)
+
+
+def median(value: Expression) -> Gauge:
+    """The exact median of the non-null values. Unlike Spark's own, it never holds a group's values in one task."""
+    group, middle = _private_column(), _private_column()
+
+    def attach(df: DataFrame, by: Sequence[str], scope: Column) -> DataFrame:
+        df = df.withColumn(group, F.struct(F.lit(0), *by))
+        return enrich(df, medians(df.filter(scope), [group], value).withColumnRenamed("median", middle), group)
+
+    return Gauge(lambda scope: {"observed": F.max(middle)}, prepare_groups=attach)
+
+
 def run_checks(df: DataFrame, rules: Sequence[Rule], by: Sequence[str] = ()) -> DataFrame:
     """Evaluate all rules in one aggregation, giving a row per group and rule.
 
@@ -160,7 +184,7 @@ def run_checks(df: DataFrame, rules: Sequence[Rule], by: Sequence[str] = ()) ->
         raise DeclarationError("rule names must be unique")
     readings = []
     for rule in rules:
-        df = rule.gauge.prepare(df)
+        df = rule.gauge.prepare_groups(rule.gauge.prepare(df), by, holds(rule.filter))
         readings.append(rule.gauge.read(holds(rule.filter)))
     figures = dict.fromkeys(name for reading in readings for name in reading)
     records = [
