@@ -11,34 +11,42 @@ from tablewright.jobs.metrics.models import movements_model
 from tablewright.jobs.raw import RawTables
 from tablewright.jobs.registry import job
 from tablewright.jobs.shared import order_totals, scratch_store
-from tablewright.operators.joins import enrich
+from tablewright.operators.staging import latest
+from tablewright.plans.history import HistoryTable
 from tablewright.semantic import Periods, SemanticLayer
 from tablewright.session import materialize
+from tablewright.sources.store import Store
 
 
 def movements(history: DataFrame) -> DataFrame:
-    """Each `movement` of an account's recurring revenue, with its time and `change`. Unknown revenue is 0.
+    """Each `movement` of an account's recurring revenue, with its time and `change`.
 
+    The accounts of the first snapshot are the `opening` book, not new business. Revenue that drops out of
+    sight, or comes back into it, moves the known total but is neither contraction nor expansion.
     An account has at most one version per snapshot, so the window is bounded by the calendar.
     """
     in_order = Window.partitionBy("account_id").orderBy("valid_from")
-    versions = history.fillna(0, "mrr").withColumns(
+    versions = history.withColumns(
         {
+            "first_snapshot": history.agg(F.min("valid_from")).scalar(),
             "previous_end": F.lag("valid_to").over(in_order),
             "previous_mrr": F.lag("mrr").over(in_order),
             "next_start": F.lead("valid_from").over(in_order),
         }
     )
     kinds = [
+        ("opening", "valid_from = first_snapshot"),
         ("new", "previous_end IS NULL"),
         ("returned", "previous_end < valid_from"),
+        ("became_unknown", "mrr IS NULL AND previous_mrr IS NOT NULL"),
+        ("became_known", "mrr IS NOT NULL AND previous_mrr IS NULL"),
         ("expansion", "mrr > previous_mrr"),
         ("contraction", "mrr < previous_mrr"),
     ]
-    gain = F.expr("mrr - IF(previous_end = valid_from, previous_mrr, 0)")
+    gain = F.expr("zeroifnull(mrr) - IF(previous_end = valid_from, zeroifnull(previous_mrr), 0)")
     left = classify([("left", "NOT next_start <=> valid_to")])
     at_start = {"moved_at": F.col("valid_from"), "movement": classify(kinds), "change": gain}
-    at_end = {"moved_at": F.col("valid_to"), "movement": left, "change": -F.col("mrr")}
+    at_end = {"moved_at": F.col("valid_to"), "movement": left, "change": -F.zeroifnull("mrr")}
     return versions.select("account_id", as_rows([at_start, at_end])).dropna(subset="movement")
 
 
@@ -53,17 +61,31 @@ def mrr_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
+def load_plan_history(load: RawTables, store: Store) -> HistoryTable:
+    """Continue `plan_history`: over time, the plan of each customer's main account among those then live.
+
+    The main account has the greatest recurring revenue, with ties to the greatest id. The key, `owner`, wraps
+    the customer in a struct, so that a snapshot of only ownerless accounts still ends everybody else's plan.
+    """
+    snapshots = load.table("raw_subscriptions").withColumn("owner", F.struct("customer_id"))
+    main_accounts = latest(snapshots, ["owner", "snapshot_date"], ["mrr", "account_id"])
+    table = HistoryTable(store, "plan_history", ["owner"])
+    plans = materialize(main_accounts.select("owner", "snapshot_date", "plan_type"))
+    table.load_snapshots(plans, "snapshot_date", tracked=["plan_type"])
+    return table
+
+
 @job
 def revenue_by_plan_at_order_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly orders of customers who ever subscribed, by the plan that their first account was on at the time.
+    """All dated orders per month, by the plan of their customer's main live account at the time of the order.
 
-    `subscribed` is false for orders before the account began, during a pause and after it left.
+    `subscribed` is false if the customer had no live account then, or is not known. See `load_plan_history`.
     """
     raw = RawTables(spark, data_dir)
-    history = load_subscription_history(raw, scratch_store(spark, "subscription-history"))
-    first_accounts = raw.table("raw_subscriptions").groupBy("customer_id").agg(F.min("account_id").alias("account_id"))
-    orders = enrich(raw.orders().dropna(subset="order_date"), first_accounts, "customer_id", how="inner")
-    orders = materialize(orders.select("order_id", "account_id", "order_date", "amount"))
+    history = load_plan_history(raw, scratch_store(spark, "plan-history"))
+    owner = F.when(F.isnotnull("customer_id"), F.struct("customer_id")).alias("owner")
+    orders = materialize(raw.orders().dropna(subset="order_date").select("order_id", owner, "order_date", "amount"))
     return order_totals(
         history.join_to(orders, fact_id="order_id", fact_time="order_date"),
         period_start("order_date", "month").alias("order_month"),

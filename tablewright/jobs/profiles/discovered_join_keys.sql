@@ -11,11 +11,22 @@ WITH orders AS (
     UNION ALL SELECT 'customers', unnest(['customer_id', 'site', 'status']),
                      unnest([customer_id::TEXT, site, status]) FROM customers
     UNION ALL SELECT 'products', 'product_id', product_id::TEXT FROM raw_products
-), counts AS (SELECT *, count(*) AS n FROM cells GROUP BY ALL), suggested(key_column, left_table, right_table) AS (
-    VALUES ('customer_id', 'quotes', 'orders'), ('customer_id', 'quotes', 'customers'),
-           ('customer_id', 'orders', 'customers'), ('product_id', 'quotes', 'orders'),
-           ('product_id', 'quotes', 'products'), ('product_id', 'orders', 'products'),
-           ('order_id', 'ledger', 'orders'), ('site', 'orders', 'customers'), ('status', 'orders', 'customers')
+    UNION ALL SELECT 'lines', unnest(['order_id', 'product_id', 'quantity']),
+                     unnest([order_id, product_id, quantity])::TEXT FROM (SELECT DISTINCT * FROM raw_order_lines)
+    UNION ALL SELECT 'quotes', 'quantity', quantity::TEXT FROM price_quotes
+    UNION ALL SELECT 'subscriptions', 'customer_id', customer_id::TEXT FROM (SELECT DISTINCT * FROM raw_subscriptions)
+    UNION ALL SELECT 'customers', 'region', region FROM customers
+    UNION ALL SELECT 'installs', 'region', region FROM (SELECT DISTINCT * FROM raw_installs)
+    UNION ALL SELECT 'weather', 'site', site FROM (SELECT DISTINCT * FROM weather_readings)
+), counts AS (SELECT *, count(*) AS n FROM cells GROUP BY ALL), holders AS (
+    SELECT key_column, unnest(names) AS name, generate_subscripts(names, 1) AS place
+    FROM (VALUES ('order_id', ['lines', 'ledger', 'orders']), ('product_id', ['lines', 'quotes', 'orders', 'products']),
+                 ('customer_id', ['quotes', 'subscriptions', 'orders', 'customers']), ('quantity', ['lines', 'quotes']),
+                 ('site', ['orders', 'customers', 'weather']), ('status', ['orders', 'customers']),
+                 ('region', ['customers', 'installs'])) shared(key_column, names)
+), suggested AS (
+    SELECT a.key_column, a.name AS left_table, b.name AS right_table
+    FROM holders a JOIN holders b ON a.key_column = b.key_column AND a.place < b.place
 )
 SELECT s.key_column, left_table, right_table, coalesce(sum(l.n) FILTER (r.n > 0), 0) / sum(l.n) AS match_rate,
        coalesce(max(r.n), 0) AS max_fan_out,

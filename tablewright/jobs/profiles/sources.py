@@ -103,11 +103,15 @@ def discovered_join_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every join between the business's entities that column names suggest, with its match rate and cardinality."""
     raw = RawTables(spark, data_dir)
     entities = {
+        "lines": raw.once("raw_order_lines"),
         "quotes": raw.table("price_quotes"),
         "ledger": raw.table("ledger_entries"),
-        "orders": materialize(raw.orders().drop("note")),
-        "customers": materialize(raw.customers()),
+        "subscriptions": raw.once("raw_subscriptions"),
+        "orders": raw.orders(),
+        "customers": raw.customers(),
         "products": raw.table("raw_products"),
+        "installs": raw.once("raw_installs"),
+        "weather": raw.once("weather_readings"),
     }
     return profiling.discover_joins(entities).select(
         "key_column", "left_table", "right_table", "match_rate", "max_fan_out", "cardinality"

@@ -16,6 +16,7 @@ from tablewright.frames import quoted, small_frame, union_all
 from tablewright.functions.expressions import all_of, any_of, as_rows, classify, named
 from tablewright.functions.numbers import distinct_sketch, share, total
 from tablewright.operators.joins import JoinKeys, key_pairs
+from tablewright.session import materialize
 
 _TIME_TYPES = (T.DateType, T.TimestampType, T.TimestampNTZType)
 _NUMBER = "decimal(28,4)"
@@ -160,7 +161,7 @@ def discover_joins(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rate every join that column names suggest: the same name in two tables, both integers or both text.
 
     Gives `key_column`, `left_table`, `right_table` and the figures of `join_profile`. Each column is
-    counted in one shuffle, however many tables share it.
+    counted in one shuffle, however many tables share it, and each table is evaluated once.
     """
     holders = defaultdict(list)
     for table, df in tables.items():
@@ -168,7 +169,12 @@ def discover_joins(tables: Mapping[str, DataFrame]) -> DataFrame:
             if isinstance(field.dataType, T.IntegralType | T.StringType):
                 holders[field.name, isinstance(field.dataType, T.StringType)].append(table)
 
-    rated = []
+    shared = defaultdict(list)
+    for (column, _), names in holders.items():
+        for name in names if len(names) > 1 else ():
+            shared[name].append(column)
+    reread = {name: materialize(tables[name].select(*columns)) for name, columns in shared.items() if len(columns) > 1}
+    tables, rated = {**tables, **reread}, []
     for (column, _), names in holders.items():
         records = [
             {"left_table": F.lit(names[left]), "right_table": F.lit(names[right])}
