@@ -3,9 +3,12 @@
 from datetime import date, datetime
 from decimal import Decimal
 
+from tablewright.jobs.loads.revenue import daily_revenue_late_data
+from tablewright.jobs.metrics.series import segment_definition_impact
 from tablewright.jobs.models.subscriptions import mrr_movements, revenue_by_plan_at_order_time
 from tablewright.jobs.profiles.sources import discovered_join_keys
-from tablewright.jobs.quality.checks import check_statistic_rules
+from tablewright.jobs.quality.audits import audit_number_of_rows
+from tablewright.jobs.quality.checks import check_calibrated_range, check_key_types, check_statistic_rules
 from tests.awkward import write_tables
 from tests.support import bag, day, rows
 
@@ -16,6 +19,10 @@ def order(order_id, amount, placed=day(1), **others):
     return {"order_id": order_id, "amount": amount and Decimal(amount), "order_date": placed, **times, **others}
 
 
+def customer(customer_id, **others):
+    return {"customer_id": customer_id, "updated_at": day(1), "loaded_at": day(1), **others}
+
+
 def account(account_id, mrr_by_day, **others):
     """An account's rows in the snapshots of the given days of January."""
     return [
@@ -62,7 +69,7 @@ def test_the_joins_of_lines_and_subscriptions_are_discovered(spark, tmp_path):
         "raw_order_lines": [{"order_id": of, "line_no": at, "product_id": 3} for at, of in enumerate([1, 1, 1, 2])],
         "raw_products": [{"product_id": 3, "product_name": "saw"}],
         "raw_subscriptions": account(1, {1: 5, 2: 5}, customer_id=7),
-        "raw_customers": [{"customer_id": 7, "updated_at": day(1), "loaded_at": day(1)}],
+        "raw_customers": [customer(7)],
     }
     assert rows(discovered_join_keys(spark, write_tables(tmp_path, **tables)).filter("match_rate > 0")) == bag(
         ("order_id", "lines", "orders", 0.75, 1, "many_to_one"),
@@ -81,3 +88,37 @@ def test_statistics_skip_nulls_and_a_value_on_a_threshold_does_not_cross_it(spar
         ("median_amount", 120, "pass"),
         ("amount_stddev", 23.09, "pass"),
     )
+
+
+def test_a_late_correction_restates_the_day_it_leaves_and_the_day_it_moves_to(spark, tmp_path):
+    may, june, july = (datetime(2024, month, 1, 6) for month in (5, 6, 7))
+    orders = [order(1, 10, day(1)), order(2, 20, day(2)), order(3, 30, day(2))]
+    orders.append(order(3, 35, day(3), updated_at=june, loaded_at=june))
+    result = daily_revenue_late_data(spark, write_tables(tmp_path, raw_orders=orders))
+    expected = bag((day(1), 10, may), (day(2), 20, july), (day(3), 35, july))
+    assert rows(result, "order_day", "total_revenue", "run_at") == expected
+
+
+def test_a_forgiving_segment_gains_the_revenue_of_untidy_statuses(spark, tmp_path):
+    customers = [customer(at, status=status) for at, status in enumerate(["Active", " ACTIVE", "Closed"])]
+    orders = [order(at, amount, customer_id=at) for at, amount in enumerate([200, 50, 999])]
+    result = segment_definition_impact(spark, write_tables(tmp_path, raw_orders=orders, raw_customers=customers))
+    assert rows(result) == bag((day(1), None, 200, 250, 50, Decimal("0.25")))
+
+
+def test_a_file_is_too_short_below_twenty_lines(spark, tmp_path):
+    lines = [{"file_name": f"{size}.csv", "line_no": at + 1} for size in (19, 20) for at in range(size)]
+    assert rows(audit_number_of_rows(spark, write_tables(tmp_path, landing_lines=lines))) == bag(("19.csv", 19))
+
+
+def test_keys_count_as_numeric_only_if_they_fit_their_type(spark, tmp_path):
+    customers = [customer(at, site=site, customer_no="7") for at, site in enumerate(["0012", "99999", "1a", None])]
+    result = check_key_types(spark, write_tables(tmp_path, raw_customers=customers))
+    assert rows(result.drop("month_start")) == bag(("site", 3, 1, "warn"), ("customer_no", 4, 4, "pass"))
+
+
+def test_later_weeks_are_held_to_the_range_of_the_earlier_amounts(spark, tmp_path):
+    orders = [order(at, 10 + at % 2 * 10) for at in range(50)]
+    orders += [order(50 + at, amount, datetime(2024, 4, 2)) for at, amount in enumerate([10, 15, 20, 21])]
+    result = check_calibrated_range(spark, write_tables(tmp_path, raw_orders=orders))
+    assert rows(result) == bag((date(2024, 4, 1), 10, 20, 4, 0.75, "fail"))
