@@ -31,7 +31,9 @@ _TERM = re.compile(
       | (?![\w.$]++[(\[]) (?P<bare> (?:\$\{[\w.]++\}|[^\s,;&"'`<>()\[\]{}])++ ) )""",
     re.VERBOSE,
 )
-_JOINER = re.compile(r"""[ \t]*+ (?: (?:\+|\.\.?|\|\|) [ \t]*+ (?:\\?\n)? | \\\n ) | (?<=["']) [ \t]*+ (?=["'])""", re.X)
+_JOINER = re.compile(
+    r"""[ \t]*+ (?: (?:\+|\.\.?|\|\|) [ \t]*+ (?:\\?\n)? | \\\n ) | (?<=["']) [ \t]*+ (?=["'])""", re.VERBOSE
+)
 _INTERPOLATION = re.compile(r"[$#]?\{([\w.]++)\}|\$(\w++)|%\((\w++)\)s")
 _IDENTIFIER = re.compile(r"[A-Za-z_.-]*|\$\w+|[A-Za-z_]\w*(\.[a-z_]+\d?)+")
 

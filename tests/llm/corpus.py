@@ -39,7 +39,7 @@ def odd_records() -> list[tuple]:
         (5, prose(60, "one"), "books"),
         (5, prose(60, "other"), "books"),
         (None, prose(70, "twice") + " " + prose(30, "nameless"), None),
-        (-7, "Ünïcödé\N{NO-BREAK SPACE}stays \N{GRINNING FACE} ONE\x00word\x1c\r\n" + prose(25, "wide"), "Émigré"),
+        (-7, "Ünïcödé\N{NO-BREAK SPACE}stays \N{GRINNING FACE} A\x00b\x1c\r\n" + prose(25, "wide"), "Émigré"),
         (2**62, prose(40_000, "long") + "\n" + prose(60, "one"), "books"),
     ]
 

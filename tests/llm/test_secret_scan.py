@@ -67,7 +67,9 @@ def test_base_kinds_at_their_limits():
     assert found(f"{'a' * 31} {'A' * 32} {'0' * 32}", "hex") == ["0" * 32]
 
 
-@pytest.mark.parametrize("piece", ["a=", 'a="', "a = a + a\n", 'token += "x"\n', '"a="+', "a='''", "--a ", "a.", "a:b:"])
+@pytest.mark.parametrize(
+    "piece", ["a=", 'a="', "a = a + a\n", 'token += "x"\n', '"a="+', "a='''", "--a ", "a.", "a:b:"]
+)
 def test_hostile_text_takes_linear_time(piece):
     assert found('a = "x"\n' + piece * 30_000 + "(", "access") == []
 
