@@ -1,6 +1,5 @@
 """Published scores of new quotes, and recommended prices."""
 
-import math
 from datetime import datetime
 from decimal import Decimal
 

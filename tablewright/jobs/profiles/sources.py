@@ -10,7 +10,6 @@ from tablewright.functions.time import period_date
 from tablewright.jobs.raw import RawTables
 from tablewright.jobs.registry import job
 from tablewright.operators import profiling
-from tablewright.session import materialize
 
 INSTALL_GRAINS = (
     ("install_id",),
