@@ -54,10 +54,9 @@ def build_daily_sales(spark: SparkSession, input_dir: str, output_dir: str, run_
         spark.table("stg_sales_orders")
         .filter("reported AND order_date IS NOT NULL")
         .withColumn("order_day", period_start("order_date", "day"))
-        .select(*DAILY_SALES_GRAIN, "amount")
+        .select(*DAILY_SALES_GRAIN, "order_date", "amount")
     )
-    daily = kept.fillna("unknown", ["customer_tier", "region"]).groupBy(*DAILY_SALES_GRAIN)
-    daily = daily.agg(F.count("*").alias("order_count"), total("amount").alias("total_revenue"))
+    daily = order_totals(kept.fillna("unknown", ["customer_tier", "region"]), *DAILY_SALES_GRAIN)
     daily = conform(
         daily.withColumn("avg_order_value", exact_ratio("total_revenue", "order_count")),
         "order_day timestamp_ntz, customer_tier string, region string, total_revenue decimal(28,2), "

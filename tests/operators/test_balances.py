@@ -54,8 +54,8 @@ def test_a_balance_may_outgrow_64_bits(spark):
     assert rows(decide(small_frame(spark, claims, SCHEMA)), "id", "approved", "balance") == bag(*replay(claims))
 
 
-@pytest.mark.parametrize("cap", [1000, 2_000_000, 10**12])
-def test_few_rows_of_a_frequent_key_are_replayed_in_sequence(spark, large_cluster, monkeypatch, cap):
+@pytest.mark.parametrize(("cap", "expected"), [(1000, range(1, 10_000)), (2_000_000, range(1, 10_000)), (10**12, [0])])
+def test_few_rows_of_a_frequent_key_are_replayed_in_sequence(spark, large_cluster, monkeypatch, cap, expected):
     sequential, ordered_model = [], balances.ordered_model
 
     def watched(df, model, schema, group_by, order_by):
@@ -66,7 +66,7 @@ def test_few_rows_of_a_frequent_key_are_replayed_in_sequence(spark, large_cluste
     amount = "IF(id % 200 = 0, -1, 1) * (1 + pmod(hash(id), 99)) AS amount"
     decided = decide(spark.range(100_000).selectExpr("id", "'hot' AS key", amount, f"{cap} AS cap"))
     assert largest_task_share(decided) < 0.12
-    assert sequential[0].count() < 10_000
+    assert sum(df.count() for df in sequential) in expected
 
 
 def test_only_keys_whose_claims_exceed_their_limit_reach_python(spark, monkeypatch):
