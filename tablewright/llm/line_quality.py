@@ -48,7 +48,7 @@ def train_quality_model(
     """Fit the field to `labels` of `doc_id` and `quality` (1 good, 0 bad). Lines take their document's label.
 
     It learns from whole documents, drawn by a hash of their id: at most `max_documents`, with at most `max_lines`
-    lines in all. Only their features reach the driver. Null labels and ids are skipped, repeated rows count once,
+    lines in all. Only their features are collected. Null labels and ids are skipped, repeated rows count once,
     and conflicting labels count as bad. With nothing to learn from, every text will score 0.5.
     """
     labels = labels.filter("doc_id IS NOT NULL AND quality IN (0, 1)").groupBy("doc_id")
