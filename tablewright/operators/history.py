@@ -28,9 +28,9 @@ def versions_by_time(open_versions: DataFrame | None, changes: DataFrame, keys:
 
 
 def snapshot_calendar(snapshots: DataFrame) -> DataFrame:
-    """Each snapshot's time, `valid_from`, with that of the `_next`. It is stored, so that Spark knows its size."""
+    """Each snapshot's time, `valid_from`, with that of the `_next`. The times are stored, so their size is known."""
     times = materialize(snapshots.select("valid_from").distinct())
-    return materialize(over_ordered(times, [], ["valid_from"], {"_next": following("valid_from")}))
+    return over_ordered(times, [], ["valid_from"], {"_next": following("valid_from")})
 
 
 def versions_by_column(
