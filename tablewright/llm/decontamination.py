@@ -24,9 +24,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from tablewright.errors import DeclarationError
+from tablewright.frames import union_all
 from tablewright.llm.arrays import counting_within, merged_spans, offsets_of
-from tablewright.llm.documents import python_values, utf8, whole_row
+from tablewright.llm.documents import IDENTITY, identity, python_values, utf8, whole_row
 from tablewright.llm.edit_lsh import HashFamily, calibrated_family, least_distance
+from tablewright.operators.joins import enrich
 from tablewright.operators.python_models import arrow_function
 from tablewright.session import materialize
 
@@ -70,9 +72,9 @@ def find_contamination(
     """One row per input row: `doc_id`, and its `matches` as `item_id` and `edit_distance`, closest first.
 
     `benchmark` has an integer `item_id` and a `text`. It is indexed `block_bytes` of text at a time, which bounds
-    the broadcast; each further block costs another pass over the documents. Null and empty texts match nothing on
-    either side. Repeated documents each get their row, repeated items count once, ties go to the lesser item, and
-    other columns are ignored.
+    the broadcast; each further block costs another pass over the documents, of which only the matches are stored.
+    Null and empty texts match nothing on either side. Repeated documents each get their row, repeated items count
+    once, ties go to the lesser item, and other columns are ignored.
     """
     ranked = F.transform(F.array_distinct("matches"), lambda match: F.struct(match.edit_distance, match.alias("match")))
     matches = F.array_sort(ranked)["match"].alias("matches")
@@ -82,7 +84,7 @@ def find_contamination(
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance(), block_bytes: int = 4 << 20
 ) -> DataFrame:
-    """The rows, unchanged, in which `find_contamination` finds nothing. No document is shuffled."""
+    """The rows, unchanged, in which `find_contamination` finds nothing. One block needs no join or shuffle."""
     return _searched(docs, benchmark, tolerance, block_bytes).filter(F.size("matches") == 0).select("row.*")
 
 
@@ -93,16 +95,22 @@ def plain_words(text: bytes) -> list[bytes]:
 
 
 def _searched(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance, block_bytes: int) -> DataFrame:
-    rows, index = docs.select(whole_row(), F.array().cast(from_arrow_type(_MATCHES)).alias("matches")), None
+    """Each `row` with its `matches`: the last block's are found in place, and those of earlier ones are joined."""
+    nothing = found = F.array().cast(from_arrow_type(_MATCHES))
+    stored, index = [], None
     items = benchmark.select(F.col("item_id").cast("long"), utf8("text")).toLocalIterator()
     for block in _blocks(items, block_bytes):
         if index is not None:
-            rows = materialize(rows)
+            stored.append(materialize(docs.select(*identity(), F.explode(found).alias("match"))))
             index.destroy()
         index = docs.sparkSession.sparkContext.broadcast(cloudpickle.dumps(_build_index(block, tolerance)))
-        found = arrow_function(partial(_search, index), from_arrow_type(_MATCHES))(utf8("row.text"))
-        rows = rows.withColumn("matches", F.concat("matches", found))
-    return rows
+        found = arrow_function(partial(_search, index), from_arrow_type(_MATCHES))(utf8("text"))
+
+    rows = docs.select(whole_row(), *identity(), found.alias("matches"))
+    if not stored:
+        return rows
+    earlier = union_all(stored).groupBy(*IDENTITY).agg(F.collect_set("match").alias("earlier"))
+    return enrich(rows, earlier, IDENTITY).withColumn("matches", F.concat("matches", F.coalesce("earlier", nothing)))
 
 
 def _search(index: Broadcast, texts: pa.Array) -> pa.Array:

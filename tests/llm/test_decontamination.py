@@ -1,4 +1,5 @@
 import random
+from pathlib import Path
 
 import pyarrow.parquet as pq
 from hypothesis import given
@@ -8,6 +9,7 @@ from tablewright.frames import small_frame
 from tablewright.llm.decontamination import Tolerance, drop_contaminated, find_contamination
 from tablewright.llm.edit_lsh import least_distance
 from tablewright.llm.queries import benchmark_contamination
+from tablewright.session import SHARED_FOLDER_SETTING
 from tests.llm.corpus import documents, odd_records, prose, sample_texts
 from tests.support import bag, physical_plan, rows
 
@@ -69,6 +71,17 @@ def test_odd_rows_on_both_sides_with_the_benchmark_in_blocks(spark):
     assert drop_contaminated(docs, items.limit(0)).count() == docs.count()
 
 
+def test_further_blocks_store_their_matches_and_no_copy_of_the_corpus(spark):
+    items = [(at, prose(20, f"item {at}")) for at in range(4)]
+    leaks = [(100 + at, f"{prose(30, at)} {text}") for at, text in items]
+    docs = documents(spark, [*((at, prose(50, -at)) for at in range(50)), *leaks])
+    shared = Path(spark.conf.get(SHARED_FOLDER_SETTING))
+    before = set(shared.rglob("*.parquet"))
+    clean = drop_contaminated(docs, benchmark(spark, items), block_bytes=1)
+    assert rows(clean, "doc_id") == bag(*((at,) for at in range(50)))
+    assert sum(pq.read_metadata(file).num_rows for file in set(shared.rglob("*.parquet")) - before) == 3
+
+
 def test_the_sample_corpus(spark, sample_tables):
     items = [" ".join(item.split()) for item in pq.read_table(f"{sample_tables}/benchmark.parquet")["text"].to_pylist()]
     texts = {doc_id: " ".join(text.split()) for doc_id, text in sample_texts(sample_tables)}
