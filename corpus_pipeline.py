@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.llm.curriculum import plan_mix, rotating_schedules, training_order
 from tablewright.llm.decontamination import drop_contaminated
+from tablewright.llm.documents import stored_order
 from tablewright.llm.host_rules import drop_rejected
 from tablewright.llm.queries import MAX_BIT_DISTANCE, SCHEDULES, SHARDS, SHINGLE_WORDS, read_table
 from tablewright.llm.ring import assign_shards
@@ -37,8 +38,12 @@ def mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def sharding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row, null or repeated ones included, a `shard` and a `slot`, replacing columns so named."""
-    return assign_shards(docs, SHARDS)
+    """Give every row, null or repeated ones included, a `shard` and a `slot`, replacing columns so named.
+
+    Slots keep the order in which the rows are stored, so reading the shards side by side follows the curriculum.
+    Rows that do not come from Parquet files have no such order and follow the ring.
+    """
+    return assign_shards(docs, SHARDS, order=stored_order(docs))
 
 
 STAGES = [

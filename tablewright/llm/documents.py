@@ -7,6 +7,7 @@ A null text is an empty one.
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -55,6 +56,20 @@ def row_hash(df: DataFrame) -> Column:
     return F.xxhash64(*map(quoted, hashable))
 
 
+def stored_order(docs: DataFrame) -> Column | None:
+    """Each row's place in the Parquet table that Spark wrote and `docs` reads; None if it reads no such table.
+
+    A scan hands out files by size, so the order of a sorted table survives only in its files' numbers.
+    """
+    try:
+        file = docs.metadataColumn("_metadata")
+        docs.select(file.row_index)
+    except AnalysisException:
+        return None
+    number = F.split_part(file.file_name, F.lit("-"), F.lit(2)).try_cast("long")
+    return F.struct(number.alias("number"), file.file_name.alias("file"), file.row_index.alias("index"))
+
+
 def python_values(array: pa.Array) -> Iterator:
     """An Arrow array's values, of which only a few are Python objects at any time."""
     for start in range(0, len(array), _ROWS_AT_ONCE):

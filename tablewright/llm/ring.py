@@ -36,7 +36,13 @@ class Grant(NamedTuple):
 
 
 def assign_shards(
-    docs: DataFrame, shards: int, *, key: Expression = "doc_id", virtual_nodes: int = 128, slack: float = 0.0
+    docs: DataFrame,
+    shards: int,
+    *,
+    key: Expression = "doc_id",
+    order: Expression | None = None,
+    virtual_nodes: int = 128,
+    slack: float = 0.0,
 ) -> DataFrame:
     """Every row with its `shard`, from 0, and its `slot` there, gapless from 0. Columns so named are replaced.
 
@@ -44,11 +50,15 @@ def assign_shards(
     apart. More slack moves fewer rows when the ring changes. A null key hashes like any other. Rows that share a
     key start at the same point and overflow one by one, so even a key with most of the rows breaks no bound.
     Repeated rows each get a slot, ties are broken by content, and reruns agree. `docs` is read several times.
+
+    Slots follow the ring unless an `order` is given, such as a training position. That costs a second shuffle, and
+    it takes the place of content in breaking ties, so it should tell apart the rows that share a key.
     """
     if min(shards, virtual_nodes) < 1 or shards * virtual_nodes > MOST_POINTS or slack < 0:
         raise DeclarationError(f"a ring needs 1 to {MOST_POINTS:,} points in all, and a slack of 0 or more")
     points = _ring(docs.sparkSession, shards, virtual_nodes)
-    rows = docs.select(whole_row(), F.xxhash64(as_column(key)).alias("angle"), row_hash(docs).alias("tie"))
+    tie = row_hash(docs) if order is None else as_column(order)
+    rows = docs.select(whole_row(), F.xxhash64(as_column(key)).alias("angle"), tie.alias("tie"))
     rows = rows.withColumn("arc", _arc_of(F.col("angle"), [point.angle for point in points]))
 
     arrivals = dict(rows.groupBy("arc").count().collect())
@@ -58,13 +68,22 @@ def assign_shards(
 
     ranked = over_ordered(rows, ["arc"], ["angle", "tie"], {"rank": row_number()})
     placed = ranked.join(F.broadcast(grants), "arc").filter("rank > after AND rank <= through")
+    slot = F.expr("first_slot + rank - after - 1")
+    if order is not None:
+        dealt_evenly = rows.withColumn("shard", F.pmod("angle", F.lit(shards)).cast("int"))
+        placed = over_ordered(placed, ["shard"], ["tie", "angle"], {"turn": row_number()}, like=dealt_evenly)
+        slot = F.col("turn") - 1
     own = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in ("shard", "slot")]
-    return placed.select(*own, "shard", F.expr("first_slot + rank - after - 1").alias("slot"))
+    return placed.select(*own, "shard", slot.alias("slot"))
 
 
 def write_shards(assigned: DataFrame, path: str) -> None:
-    """Write the result of `assign_shards` to a new folder: one Parquet file per shard, in the order of its slots."""
-    assigned.repartition("shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    """Write the result of `assign_shards` to a new folder, with one subfolder of Parquet files per shard.
+
+    A large shard is written by many tasks. Its files, taken by number, hold its rows in the order of their slots.
+    """
+    in_order = assigned.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    in_order.write.partitionBy("shard").parquet(path)
 
 
 def overflow_clockwise(points: Sequence[Row], arrivals: Mapping[int, int], capacities: list[int]) -> Iterator[Grant]:

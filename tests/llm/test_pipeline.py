@@ -1,8 +1,12 @@
+from itertools import groupby
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from tablewright.frames import small_frame
+from tablewright.session import materialize
 from tests.llm.corpus import CLASHING, documents, odd_records, prose
 from tests.support import bag, rows
 
@@ -30,6 +34,22 @@ def test_every_stage_takes_effect(spark, folder):
     assert sorted(rows(sharded, "shard").values()) == [1] * 10 + [2] * 30
 
 
+def test_every_shard_is_read_in_training_order(spark, folder):
+    docs = documents(spark, [(at, prose(20 + at % 9, at), "abc"[at % 3]) for at in range(400)])
+    mixed = corpus_pipeline.mixing(spark, docs, folder)
+    training = [row.doc_id for row in mixed.collect()]
+    placed = sorted(rows(corpus_pipeline.sharding(spark, materialize(mixed), folder), "shard", "slot", "doc_id"))
+    assert sorted(doc_id for *_, doc_id in placed) == sorted(training)
+    for _, shard in groupby(placed, key=lambda place: place[0]):
+        still_to_come = iter(training)
+        assert all(doc_id in still_to_come for *_, doc_id in shard)
+
+
+def test_rows_that_were_never_stored_are_sharded_too(spark, folder):
+    docs = small_frame(spark, odd_records(), "doc_id long, text string, source string")
+    assert rows(corpus_pipeline.sharding(spark, docs, folder), *docs.columns) == bag(*odd_records())
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_a_stage_takes_odd_rows_and_empty_tables_and_changes_no_column(spark, folder, name, stage):
     docs = documents(spark, odd_records())

@@ -4,9 +4,12 @@ from bisect import bisect_left
 from collections import Counter
 
 import pyarrow.parquet as pq
+import pytest
 
+from tablewright.llm.documents import stored_order
 from tablewright.llm.queries import ring_shards
 from tablewright.llm.ring import assign_shards, write_shards
+from tablewright.session import materialize
 from tests.llm.corpus import documents, odd_records, sample_texts
 from tests.support import bag, largest_task_share, physical_plan, rows
 
@@ -58,6 +61,33 @@ def test_odd_rows_reach_their_files_in_slot_order(spark, tmp_path):
     assert sorted(slots) == [[0, 1], [0, 1], [0, 1, 2], [0, 1, 2]]
 
 
+@pytest.mark.parametrize("position", ["-id", "id DIV 500", "CAST(NULL AS long)"])
+def test_an_order_decides_the_slots_but_not_the_shards(spark, large_cluster, position):
+    docs = spark.range(6000).selectExpr("id AS doc_id", f"{position} AS position")
+    placed = assign_shards(docs, 3, order="position")
+    assert largest_task_share(placed) < 0.2
+    placed = materialize(placed)
+    assert rows(placed, "doc_id", "shard") == rows(assign_shards(docs, 3), "doc_id", "shard")
+    assert_even_and_gapless(rows(placed, "shard", "slot"), 3)
+    read = [(shard, position or 0) for shard, _, position in sorted(rows(placed, "shard", "slot", "position"))]
+    assert read == sorted(read)
+
+
+def test_the_stored_order_is_that_of_the_sort_whatever_the_sizes_of_the_files(spark, large_cluster):
+    growing = spark.range(200).selectExpr("id", "repeat(sha2(string(id), 256), int(id)) AS _metadata")
+    stored = materialize(growing.orderBy("id"))
+    places = stored.select(stored_order(stored).alias("place"), "id").collect()
+    assert [row.id for row in sorted(places)] == list(range(200))
+    assert stored_order(growing) is None
+
+
+def test_a_large_shard_is_written_by_many_tasks_in_slot_order(spark, large_cluster, tmp_path):
+    write_shards(spark.range(4000).selectExpr("int(id % 2) AS shard", "id DIV 2 AS slot"), str(tmp_path / "shards"))
+    files = sorted((tmp_path / "shards" / "shard=1").glob("*.parquet"))
+    assert len(files) > 8
+    assert [slot for file in files for slot in pq.ParquetFile(file).read()["slot"].to_pylist()] == list(range(2000))
+
+
 def test_the_sample_corpus(spark, sample_tables):
     placed = ring_shards(spark, sample_tables)
     expected = [(at, len(text.encode()) + 16, zlib.crc32(text.encode())) for at, text in sample_texts(sample_tables)]
