@@ -1,49 +1,47 @@
-"""Score values by thresholds that are kept in a table."""
+"""Score values by thresholds that are kept in a table.
+
+This range join is done as equi-joins. Each band lies on a grid whose cells are a little narrower than itself, so a
+band touches few cells and a value meets only the bands near it. Bands of about the same width share a grid.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.expressions import classify
 from tablewright.operators.joins import enrich
 
-MOST_INLINED_BANDS = 200
+# Each grid's cells are this many times as wide as those of the grid below.
+_GRID_RATIO = 64.0
 
-# A grid level whose cells are wider than any decimal, for bands that have no end.
-_ENDLESS_LEVEL = 1023
+# A grid whose cells are wider than any decimal, for bands that have no end.
+_ENDLESS_GRID = 170
 
 
 def with_band(df: DataFrame, value: str, bands: DataFrame, *, label: str, priority: str) -> DataFrame:
     """Add the `label` of the band that holds each row's `value`, or null. No row is lost or doubled.
 
     A band runs from `lower_bound`, inclusive, to `upper_bound`, exclusive or null for no end. Where
-    bands overlap, the least `priority` wins. A short list of bands becomes one expression and costs no
-    shuffle; a longer one is joined.
+    bands overlap, the least `priority` wins. `df` is read once, and is not shuffled while the bands are
+    few enough for Spark to broadcast.
     """
-    bands = bands.select(label, priority, "lower_bound", "upper_bound")
-    listed = bands.orderBy(priority).take(MOST_INLINED_BANDS + 1)
-    if len(listed) > MOST_INLINED_BANDS:
-        return enrich(df, _band_of_each_value(df.select(value).distinct(), value, bands, label, priority), value)
-    rules = [(band[label], _holds(F.col(value), F.lit(band.lower_bound), F.lit(band.upper_bound))) for band in listed]
-    return df.withColumn(label, classify(rules).cast(bands.schema[label].dataType))
-
-
-def _holds(value: Column, lower: Column, upper: Column) -> Column:
-    return (value >= lower) & (upper.isNull() | (value < upper))
-
-
-def _band_of_each_value(values: DataFrame, value: str, bands: DataFrame, label: str, priority: str) -> DataFrame:
-    """A range join as an equi-join: each band lies on a grid whose cells are about as wide as itself."""
-    lower, upper = F.col("lower_bound"), F.col("upper_bound")
-
-    def cell(number: Column) -> Column:
-        return F.floor(number.cast("double") / F.pow(F.lit(2.0), "_level"))
-
-    levelled = bands.filter(upper.isNull() | (upper > lower)).withColumn(
-        "_level", F.coalesce(F.ceil(F.log2(upper - lower)), F.lit(_ENDLESS_LEVEL))
-    )
-    cells = levelled.withColumn("_cell", F.explode(F.sequence(cell(lower), F.coalesce(cell(upper), F.lit(1)))))
-    levels = levelled.agg(F.collect_set("_level")).first()[0]
-    probes = values.withColumn("_level", F.explode(F.lit(levels).cast("array<bigint>")))
-    candidates = probes.withColumn("_cell", cell(F.col(value))).join(cells, ["_level", "_cell"])
-    holders = candidates.filter(_holds(F.col(value), lower, upper))
-    return holders.groupBy(value).agg(F.min_by(label, priority).alias(label))
+    lower, upper, grid = F.col("lower_bound"), F.col("upper_bound"), F.col("_grid")
+    bands = bands.filter(upper.isNull() | (upper > lower))
+    bands = bands.withColumn("_grid", F.coalesce(F.floor(F.log(_GRID_RATIO, upper - lower)), F.lit(_ENDLESS_GRID)))
+    touched = F.sequence(_cell(lower, grid), F.zeroifnull(_cell(upper, grid)))
+    cells = bands.withColumn("_cell", F.explode(touched)).groupBy("_grid", "_cell")
+    cells = cells.agg(F.collect_set(F.struct(priority, label, lower, upper)).alias("_near"))
+
+    rows = df.withColumn("_holder", F.lit(None).cast(cells.schema["_near"].dataType.elementType))
+    for number in bands.agg(F.collect_set(grid)).first()[0]:
+        place = {"_grid": F.lit(number), "_cell": _cell(F.col(value), F.lit(number))}
+        rows = enrich(rows.withColumns(place), cells, list(place))
+        holders = F.filter("_near", lambda band: _holds(F.col(value), band))
+        rows = rows.withColumn("_holder", F.least("_holder", F.array_min(holders))).drop("_near", *place)
+    return rows.withColumn(label, F.col("_holder")[label]).drop("_holder")
+
+
+def _cell(number: Column, grid: Column) -> Column:
+    return F.floor(number.cast("double") / F.pow(F.lit(_GRID_RATIO), grid))
+
+
+def _holds(value: Column, band: Column) -> Column:
+    return (value >= band.lower_bound) & (band.upper_bound.isNull() | (value < band.upper_bound))

@@ -4,11 +4,11 @@ from decimal import Decimal
 import pytest
 
 from tablewright.frames import small_frame
-from tablewright.operators.bands import MOST_INLINED_BANDS, with_band
-from tests.support import bag, executed_plan, rows
+from tablewright.operators.bands import with_band
+from tests.support import bag, executed_plan, largest_task_share, rows
 
 
-@pytest.mark.parametrize("count", [0, 8, MOST_INLINED_BANDS + 50])
+@pytest.mark.parametrize("count", [0, 8, 250])
 def test_each_value_gets_the_first_band_that_holds_it(spark, count):
     draw = random.Random(count)
 
@@ -32,3 +32,12 @@ def test_each_value_gets_the_first_band_that_holds_it(spark, count):
     )
     assert rows(scored) == bag(*((value, holder(value)) for value in values))
     assert "NestedLoop" not in executed_plan(scored)
+
+
+def test_a_few_bands_leave_the_rows_in_their_tasks_even_if_all_values_are_equal(spark):
+    bands = [(2, "any", 0, None), (1, "small", 0, 10), (0, "vast", 10, 10**9)]
+    bands = small_frame(spark, bands, "id int, band string, lower_bound long, upper_bound long")
+    amounts = spark.range(0, 1000, 1, 4).selectExpr("5 + id DIV 1000 AS amount")
+    scored = with_band(amounts, "amount", bands, label="band", priority="id")
+    assert rows(scored) == {(5, "small"): 1000}
+    assert largest_task_share(scored) == 0.25
