@@ -17,7 +17,7 @@ from tablewright.quality.checks import Rule, below, filled
 from tablewright.sources.store import Store
 from tablewright.streaming.deliveries import DeliveryGate
 from tablewright.streaming.metrics import append_to_folder, closed_periods
-from tablewright.streaming.streams import read_stream
+from tablewright.streaming.streams import read_stream, with_state_partitions
 from tablewright.streaming.tables import TotalsTable, for_each_batch, for_each_named_batch
 
 INSTALL_LATENESS = timedelta(hours=48)
@@ -27,12 +27,17 @@ LIVE_CUSTOMER_COLUMNS = ("customer_id", "customer_tier", "region", "status", "ch
 
 
 @job
-def stream_hourly_installs(spark: SparkSession, inbox: str, output: str, checkpoint: str) -> DataStreamWriter:
+def stream_hourly_installs(
+    spark: SparkSession, inbox: str, output: str, checkpoint: str, state_partitions: int | None = None
+) -> DataStreamWriter:
     """Write each hour's installs and failures per release once no timely report can still add to it.
 
     Reports from a clock that runs ahead, or that took too long, are left out before the watermark sees
     them. So a wrong clock cannot close hours early, and reports read in the order received are never late.
+    The first run fixes the `state_partitions`, by default as many as the session has shuffle partitions.
     """
+    if state_partitions is not None:
+        spark = with_state_partitions(spark, state_partitions)
     delay = F.col("received_at") - F.col("install_date")
     reports = read_stream(spark, inbox, SCHEMAS["raw_installs"])
     timely = reports.filter((delay >= F.lit(timedelta(0))) & (delay < F.lit(INSTALL_LATENESS)))

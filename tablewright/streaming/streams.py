@@ -11,6 +11,19 @@ def read_stream(spark: SparkSession, folder: str, schema: Schema, **options: str
     return spark.readStream.schema(schema).options(**options).parquet(str(folder))
 
 
+def with_state_partitions(spark: SparkSession, partitions: int) -> SparkSession:
+    """A session with the same settings, whose streams split their state into this many partitions.
+
+    Adaptive execution cannot merge the partitions of state, and a checkpoint keeps their number for good. So a
+    stream should not inherit the large number that suits the batch jobs beside it.
+    """
+    session = spark.newSession()
+    for key, value in {**spark.conf.getAll, "spark.sql.shuffle.partitions": str(partitions)}.items():
+        if session.conf.isModifiable(key):
+            session.conf.set(key, value)
+    return session
+
+
 def catch_up(writer: DataStreamWriter) -> None:
     """Process everything that arrived since the writer's checkpoint, then stop."""
     writer.trigger(availableNow=True).start().awaitTermination()
