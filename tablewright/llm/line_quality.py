@@ -13,12 +13,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tablewright.llm.arrays import offsets_of
 from tablewright.llm.chain_crf import ChainCrf, fit_chain_crf
-from tablewright.llm.documents import IDENTITY, identity, per_row, python_values, utf8
+from tablewright.llm.documents import IDENTITY, WORD, identity, per_row, python_values, utf8
 from tablewright.operators.python_models import arrow_function
 from tablewright.operators.staging import earliest
 from tablewright.session import materialize
@@ -48,25 +48,26 @@ def train_quality_model(
     """Fit the field to `labels` of `doc_id` and `quality` (1 good, 0 bad). Lines take their document's label.
 
     It learns from whole documents, drawn by a hash of their id: at most `max_documents`, with at most `max_lines`
-    lines in all. Only their features are collected. Null labels and ids are skipped, repeated rows count once,
-    and conflicting labels count as bad. With nothing to learn from, every text will score 0.5.
+    lines in all. No label changes within such a document, so good and bad ones are also joined in pairs, which
+    teaches the field where a change is likely. Only features are collected, of at most twice `max_lines` lines.
+
+    Null labels and ids are skipped, repeated rows count once, and conflicting labels count as bad. With nothing to
+    learn from, every text will score 0.5.
     """
     labels = labels.filter("doc_id IS NOT NULL AND quality IN (0, 1)").groupBy("doc_id")
-    labels = labels.agg(F.min("quality").alias("label")).withColumn("lot", F.xxhash64("doc_id"))
+    labels = labels.agg(F.min("quality").cast("int").alias("label")).withColumn("lot", F.xxhash64("doc_id"))
     drawn = docs.select("doc_id", "text").join(F.broadcast(labels.orderBy("lot").limit(max_documents)), "doc_id")
-    measures = per_row(lambda text: _measure_lines(text)[0].tobytes(), "binary")(utf8("text"))
-    measured = materialize(drawn.select("lot", *identity(), "label", measures.alias("measures")))
+    measures = per_row(lambda text: _measure_lines(text)[0].tobytes(), "binary")(utf8("text")).alias("measures")
+    measured = materialize(drawn.select("lot", *identity(), "label", "text", measures))
 
-    lines = F.length("measures") / (_MEASURES * np.dtype(np.float32).itemsize)
-    sample = earliest(measured.filter(lines <= max_lines), ["doc"], IDENTITY)
-    totals = sample.select("doc", F.sum(lines).over(Window.orderBy("lot")).alias("lines_so_far"))
-    fitting = totals.filter(F.col("lines_so_far") <= max_lines)
-    sample = sorted(sample.join(F.broadcast(fitting), "doc", "left_semi").collect())
+    lines = (F.length("measures") / (_MEASURES * np.dtype(np.float32).itemsize)).cast("int")
+    sample = earliest(measured.withColumn("lines", lines).filter(lines <= max_lines), ["doc"], IDENTITY)
+    turn = F.row_number().over(Window.partitionBy("label").orderBy("lot")).alias("turn")
+    totals = sample.select("doc", turn, F.sum("lines").over(Window.orderBy("lot")).alias("lines_so_far"))
+    sample = sample.join(F.broadcast(totals.filter(F.col("lines_so_far") <= max_lines)), "doc")
 
-    chains = [np.frombuffer(row.measures, np.float32).reshape(-1, _MEASURES) for row in sample]
-    lengths = np.array([len(chain) for chain in chains], int)
-    features = _features(_with_neighbours(chains))
-    return fit_chain_crf(features, lengths, np.repeat(np.array([row.label for row in sample], int), lengths), penalty)
+    mixed = _joined_in_pairs(sample).select("lot", "label", "lines", measures)
+    return _fitted(sorted(sample.select(*mixed.columns).unionByName(mixed).collect()), penalty)
 
 
 def quality_score(text: Column | str, model: ChainCrf) -> Column:
@@ -83,6 +84,23 @@ def score_documents(docs: DataFrame, model: ChainCrf) -> DataFrame:
     return docs.select("doc_id", quality_score("text", model).alias("quality")).select("doc_id", "quality.*")
 
 
+def _joined_in_pairs(sample: DataFrame) -> DataFrame:
+    """The good and the bad text of each `turn` as one. They lead by turns; the other columns are the leader's."""
+    document, place = F.struct("lot", "label", "lines", "text"), (F.col("turn") + F.col("label")) % 2
+    pairs = sample.filter(F.col("text").rlike(WORD)).groupBy("turn")
+    pairs = pairs.agg(F.min_by(document, place).alias("head"), F.max_by(document, place).alias("tail"))
+    text = F.concat_ws("\n", "head.text", "tail.text").alias("text")
+    return pairs.filter("head.label != tail.label").select("head.lot", "head.label", "head.lines", text)
+
+
+def _fitted(examples: list[Row], penalty: float) -> ChainCrf:
+    """The first `lines` of each example have its `label`, and any further ones the other."""
+    chains = [np.frombuffer(row.measures, np.float32).reshape(-1, _MEASURES) for row in examples]
+    labels = [row.label ^ (at >= row.lines) for row, chain in zip(examples, chains) for at in range(len(chain))]
+    lengths = np.array([len(chain) for chain in chains], int)
+    return fit_chain_crf(_features(_with_neighbours(chains)), lengths, np.array(labels, int), penalty)
+
+
 def _score_texts(model: ChainCrf, texts: pa.Array) -> pa.Array:
     scored = [pa.array([], pa.struct([("score", pa.float64()), ("line_scores", pa.list_(pa.float64()))]))]
     for chains, sizes in _measured_batches(texts):

@@ -10,8 +10,8 @@ from tablewright.frames import small_frame
 from tablewright.llm.chain_crf import ChainCrf
 from tablewright.llm.line_quality import score_documents, train_quality_model
 from tablewright.llm.queries import line_quality_scores
-from tests.llm.corpus import documents, odd_records, prose
-from tests.support import rows
+from tests.llm.corpus import documents, odd_records, prose, sample_texts
+from tests.support import rows, sample_dir
 
 LENGTHS, LABELS = np.array([1, 4, 2]), np.array([1, 0, 0, 1, 1, 1, 0])
 FEATURES, PARAMETERS = np.random.default_rng(1).normal(size=(7, 3)), np.random.default_rng(2).normal(size=7)
@@ -57,6 +57,20 @@ def test_a_score_is_the_length_weighted_mean_of_its_lines_and_odd_rows_get_one(s
     assert set(rows(score_documents(docs, train_quality_model(docs, labels.limit(0))), "score")) == {(0.5,)}
 
 
+def test_a_document_that_changes_in_quality_scores_its_good_share(spark):
+    """Each document is made up for the test from a good and a bad one whose labels the model never saw."""
+    folder = sample_dir("sf0.1")
+    docs, labels = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels"))
+    texts, unseen = dict(sample_texts(folder)), sorted(rows(labels.filter("doc_id % 3 = 0"), "doc_id", "quality"))
+    good, bad = ([texts[doc_id] for doc_id, quality in unseen if quality == wanted] for wanted in (1, 0))
+    pairs = list(zip(good, bad, strict=False))
+    mixed = documents(spark, [(at, "\n".join(pair if at % 2 else pair[::-1])) for at, pair in enumerate(pairs)])
+
+    scored = score_documents(mixed, train_quality_model(docs, labels.filter("doc_id % 3 != 0"))).collect()
+    good_shares = [len(good) / len(good + bad) for good, bad in pairs]
+    assert np.mean([abs(row.score - good_shares[row.doc_id]) for row in scored]) < 0.05
+
+
 def test_held_out_accuracy_owes_nothing_to_held_out_labels(spark, sample_tables, tmp_path):
     labels = pq.read_table(f"{sample_tables}/labels.parquet").to_pylist()
     held_out = {row["doc_id"]: row["quality"] for row in labels if zlib.crc32(str(row["doc_id"]).encode()) % 4 == 2}
