@@ -249,21 +249,53 @@ def with_ntiles(
     """Add SQL's exact `NTILE` for each `{score: column}`, by ascending column with ties to the lesser `row_id`.
 
     Buckets are consecutive from 1 and their sizes differ by one at most, larger ones first. `row_id` is
-    unique and never null. All scores are ranked in the same shuffle. `df` is read several times.
+    unique and never null. A row is not ranked but compared with the few rows that open the buckets, so without
+    `keys` the table is never shuffled. `df` is read several times.
     """
     sort_keys = {f"_by_{column}": column for column in scores.values()}
     per_score = [
         {"_score": F.lit(score), **{key: F.when(F.lit(name == column), F.col(name)) for key, name in sort_keys.items()}}
         for score, column in scores.items()
     ]
-    ranks = {"_place": row_number(), "_rows": row_count()}
-    ranked = over_ordered(df.select("*", as_rows(per_score)), [*keys, "_score"], [*sort_keys, row_id], ranks)
-
-    size, larger = f"(_rows DIV {tiles})", f"(_rows % {tiles})"
-    in_larger, in_smaller = f"(_place - 1) DIV ({size} + 1)", f"(_place - 1 - {larger}) DIV {size}"
-    tile = F.expr(f"int(1 + IF(_place <= {larger} * ({size} + 1), {in_larger}, {in_smaller}))")
-    picks = [F.max(F.when(F.col("_score") == score, tile)).alias(score) for score in scores]
-    return ranked.groupBy(*df.columns).agg(*picks)
+    stacked = df.select(*keys, row_id, as_rows(per_score))
+    slices = Slices(stacked, [*keys, "_score"], [*sort_keys, row_id])
+    openers = _bucket_openers(slices.number(stacked), slices, tiles, few_keys=not keys)
+
+    def position(column: str) -> Column:
+        return F.struct(F.col(column).alias("value"), F.col(row_id).alias("id"))
+
+    def listed(score: str) -> Column:
+        return F.collect_list(F.when(F.col("_score") == score, position(f"_by_{scores[score]}"))).alias(score)
+
+    def tile(score: str) -> Column:
+        firsts, own = F.col("_openers")[score], position(scores[score])
+        return F.size(F.filter(firsts, lambda opener: opener <= own)).alias(score)
+
+    lists = F.struct(*map(listed, scores)).alias("_openers")
+    if keys:
+        key = F.struct(*keys).alias("_key")
+        compared = enrich(df.select("*", key), openers.groupBy(key).agg(lists), "_key")
+    else:
+        compared = df.withColumn("_openers", openers.agg(lists).scalar())
+    return compared.select(*df.columns, *map(tile, scores))
+
+
+def _bucket_openers(rows: DataFrame, slices: Slices, tiles: int, few_keys: bool) -> DataFrame:
+    """The first row of each key's buckets. Counting the slices shows where they lie, and only those are sorted.
+
+    That is at most `tiles` slices of a key, so with `few_keys` they are picked by a broadcast.
+    """
+    across, grain = Window.partitionBy(*slices.keys).orderBy(SLICE), F.struct(*slices.grain).alias("_grain")
+    sizes = rows.groupBy(*slices.grain).agg(F.count("*").alias("_size"))
+    sizes = sizes.withColumns(
+        {"_rows": F.sum("_size").over(_whole(across)), "_passed": F.zeroifnull(F.sum("_size").over(_before(across)))}
+    )
+    opening = f"1 + tile * (_rows DIV {tiles}) + least(tile, _rows % {tiles}) - _passed"
+    places = F.expr(f"filter(transform(sequence(0, {tiles - 1}), tile -> {opening}), at -> at BETWEEN 1 AND _size)")
+    wanted = sizes.select(grain, places.alias("_places")).filter(F.size("_places") > 0)
+    picked = rows.select("*", grain).join(F.broadcast(wanted) if few_keys else wanted, "_grain")
+    place = F.row_number().over(Window.partitionBy("_grain").orderBy(*slices.order_by))
+    return picked.withColumn("_place", place.cast("long")).filter("array_contains(_places, _place)")
 
 
 def medians(df: DataFrame, keys: Sequence[str], value: Expression) -> DataFrame:

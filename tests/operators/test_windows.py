@@ -71,6 +71,13 @@ def test_larger_buckets_come_first(spark):
     assert rows(scored, "id", "tile") == bag(*enumerate([1, 1, 1, 2, 2, 3, 3]))
 
 
+@pytest.mark.parametrize(("size", "tiles"), [(0, 5), (3, 5), (4, 1), (5000, 100)])
+def test_ntiles_of_few_rows_and_of_many_buckets(spark, size, tiles):
+    df = spark.range(size).selectExpr("id", "IF(id % 11 = 0, NULL, id * 7919 % 13) AS value")
+    plain = df.withColumn("tile", F.ntile(tiles).over(Window.orderBy("value", "id")))
+    assert rows(windows.with_ntiles(df, "id", {"tile": "value"}, tiles)) == rows(plain)
+
+
 @pytest.mark.parametrize("keys", [[], ["key"]])
 def test_no_task_holds_a_frequent_key_even_if_all_its_times_tie(spark, large_cluster, keys):
     df = spark.range(60_000).selectExpr("id", "IF(id % 3 = 0, 0, id % 997) AS key", "IF(id % 3 = 0, 0, id) AS at")
