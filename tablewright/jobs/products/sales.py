@@ -13,7 +13,7 @@ from tablewright.functions.time import period_date, period_start
 from tablewright.jobs.raw import SCHEMAS, RawTables
 from tablewright.jobs.registry import job
 from tablewright.jobs.shared import LINE_VALUE, REPORTED_CUSTOMER, enriched_orders, order_totals, scratch_store
-from tablewright.operators.joins import enrich
+from tablewright.operators.joins import enrich, enrich_distinct
 from tablewright.operators.staging import latest
 from tablewright.operators.star import dimension_of, keys_in_use, with_dimension_key
 from tablewright.plans.publish import full_refresh, publish
@@ -129,7 +129,7 @@ def publish_sales_star(raw: RawTables, store: Store) -> None:
         with_dimension_key(customers, "segment_key", SEGMENT_ATTRIBUTES),
         "customer_id",
     )
-    fact = enrich(raw.once("raw_order_lines"), orders, "order_id").select(
+    fact = enrich_distinct(raw.table("raw_order_lines"), orders, "order_id").select(
         "order_id",
         "line_no",
         "day_key",

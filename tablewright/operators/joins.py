@@ -5,6 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.operators.slices import Slices
+
 JoinKeys = str | Sequence[str] | Mapping[str, str]
 
 
@@ -36,6 +38,23 @@ def enrich(
     return joined.drop(*ours, *theirs)
 
 
+def enrich_distinct(facts: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """As `enrich` of the distinct facts, in one shuffle of them. `key` has one type on both sides and comes first.
+
+    Copies of a fact share their key, so the join's shuffle can also remove them. That join cannot be split, and
+    keys too frequent for one task, found by a narrow pass, are deduplicated and joined in two steps instead.
+    """
+
+    def joined_in_place(rows: DataFrame) -> DataFrame:
+        return rows.repartition(key).distinct().join(lookup, key, "left")
+
+    frequent = Slices(facts.select(key, F.monotonically_increasing_id().alias("_row")), [key], ["_row"])
+    if not frequent.any_cut:
+        return joined_in_place(facts)
+    split = enrich(facts.filter(frequent.is_cut).distinct(), lookup.filter(frequent.is_cut), key)
+    return joined_in_place(facts.filter(~frequent.is_cut)).unionByName(split)
+
+
 def _copy(name: str) -> Column:
     """The column's values in an expression that the planner does not take for the column itself."""
     return F.when(F.isnotnull(name), F.col(name))

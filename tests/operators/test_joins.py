@@ -2,9 +2,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablewright.frames import small_frame
-from tablewright.operators.joins import enrich, flag_related, having_related, orphan_keys
+from tablewright.operators.joins import enrich, enrich_distinct, flag_related, having_related, orphan_keys
 from tablewright.operators.staging import latest
-from tests.support import bag, executed_plan, largest_task_share, rows
+from tests.support import bag, executed_plan, largest_task_share, physical_plan, rows
 
 
 @pytest.fixture
@@ -58,3 +58,18 @@ def test_a_frequent_key_is_split_when_later_steps_use_the_same_key(skewed):
     enriched = enrich(facts, lookup, "key")
     assert largest_task_share(enrich(enriched, lookup.toDF("key", "again"), "key")) < 0.1
     assert "skew=true" in executed_plan(enriched.groupBy("key").agg(F.sum("id"), F.max("version")))
+
+
+def test_copies_are_removed_in_the_shuffle_of_the_join(spark, large_cluster):
+    facts = spark.range(9000).selectExpr("IF(id % 3000 = 0, NULL, id % 1000) AS key", "id % 3000 AS line")
+    lookup = spark.range(900).selectExpr("id AS key", "-id AS value")
+    joined = enrich_distinct(facts, lookup, "key")
+    assert physical_plan(joined).count("Exchange") == 2
+    assert rows(joined) == rows(facts.distinct().join(lookup, "key", "left"))
+
+
+def test_a_frequent_key_is_split_while_its_copies_are_removed(skewed):
+    facts, lookup = skewed
+    joined = enrich_distinct(facts.union(facts), lookup, "key")
+    assert rows(joined) == rows(facts.join(lookup, "key", "left"))
+    assert largest_task_share(joined) < 0.1
