@@ -202,6 +202,24 @@ class Store:
         build = self.write(name, rows, partition_by=table.partition_by, format=table.format)
         self.commit({name: build.noting(**table.notes)})
 
+    def merge_appends(self, name: str, at_once: int = 32) -> None:
+        """Keep the folders of an unpartitioned table few, when called after every append. Its rows stay the same.
+
+        Every `at_once` folders of one generation become one of the next. So both the number of folders and the
+        times that a row is rewritten grow with the logarithm of the appends.
+        """
+        if at_once < 2 or self[name].partition_by:
+            raise DeclarationError("appends are merged two or more at once, and only in an unpartitioned table")
+        while len((table := self[name]).folders) >= at_once:
+            generations = [table.notes.get("generations", {}).get(folder, 0) for folder in table.folders]
+            if generations[-at_once] != generations[-1]:
+                return
+            older = generations.index(generations[-1])
+            rows = self.read(replace(table, folders=table.folders[older:])).hint("rebalance")
+            merged = replace(table, folders=table.folders[:older]).plus(self.write(name, rows, format=table.format))
+            generations = dict(zip(merged.folders, [*generations[:older], generations[-1] + 1], strict=True))
+            self.commit({name: merged.noting(generations=generations)})
+
     def commit(self, tables: Mapping[str, Build]) -> None:
         """Point all the names at their builds in one step. Other tables stay as they are."""
         changed = [name for name, build in tables.items() if self._tables.get(name) != build]

@@ -19,6 +19,7 @@ class DeliveryGate:
     All rows of a delivery must arrive in the same batch; audits decide where they go, and rules only
     report. A delivery that comes again is judged and logged anew, so a blocked one can be corrected. Its
     `outcome` is `published`, `blocked`, or `repeated` if it was published before and is now held back.
+    The folders that batches leave are merged as they pile up, so a long-running stream does not slow down.
     """
 
     def __init__(self, store: Store, name: str, delivery: str, audits: Sequence[Audit], rules: Sequence[Rule] = ()):
@@ -61,7 +62,10 @@ class DeliveryGate:
         judged = enrich(self._keyed(batch), outcomes, "_delivery", how="inner")
         sides = store.write_split(self.name, judged, "_outcome = 'published'")
         published, held = (build.select(*batch.columns) for build in sides)
-        store.append({**logs, self.name: published, self._quarantine: held})
+        additions = {**logs, self.name: published, self._quarantine: held}
+        store.append(additions)
+        for name in additions:
+            store.merge_appends(name)
 
     def _with_outcomes(self, verdicts: DataFrame) -> DataFrame:
         outcome = classify([("repeated", "_was_published"), ("published", "passed")], default="blocked")

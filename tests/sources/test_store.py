@@ -88,3 +88,15 @@ def test_tasks_that_are_lost_after_writing_leave_no_rows_behind(spark, store):
     source = spark.range(50_000, numPartitions=2)
     build = store.write("t", source.mapInArrow(lost_on_first_attempt, source.schema))
     assert rows(store.read(build)) == rows(source)
+
+
+def test_appends_are_merged_by_generation_and_keep_their_rows_and_notes(spark, store):
+    folders = []
+    for number in range(9):
+        store = store.reopened()
+        store.append({"log": store.write("log", spark.range(number, number + 1, 1, 1)).noting(last=number)})
+        store.merge_appends("log", at_once=3)
+        folders.append(store["log"].folders)
+    assert [len(now) for now in folders] == [1, 2, 1, 2, 3, 2, 3, 4, 1]
+    assert folders[2][0] == folders[7][0]
+    assert (rows(store.read("log")), store.notes("log")["last"]) == (rows(spark.range(9)), 8)
