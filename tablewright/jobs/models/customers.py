@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.frames import conform
-from tablewright.functions.expressions import holds
+from tablewright.functions.expressions import classify, holds
 from tablewright.functions.text import ascii_lower
 from tablewright.jobs.raw import RawTables
 from tablewright.jobs.registry import job
@@ -27,6 +27,9 @@ SCORED_BY = {"recency_score": "last_order_at", "frequency_score": "order_count",
 # What the company directory answers for a domain.
 COMPANY_PROFILE = "sector string, employees int"
 
+# What the business registry answers for a customer.
+REGISTRY_ENTRY = "listed boolean, industry string, employees int"
+
 
 @job
 def model_preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,3 +92,23 @@ def publish_company_profiles(raw: RawTables, store: Store, directory_url: str, c
     directory = Service(partial(json_client, directory_url), COMPANY_PROFILE, connections=connections)
     customers = with_company_profile(raw.customers().select("customer_id", "email"), directory, store)
     return full_refresh(store, "customer_profiles", customers, audits.grain("customer_id"))
+
+
+def registry_entries(customers: DataFrame, registry: Service, store: Store, stages: int = 8) -> DataFrame:
+    """What a business registry holds on each customer, whose row is the request. Answers are never asked for twice.
+
+    `lookup` is `answered`, `unlisted` if the registry does not know the customer, `denied` if it has refused with a
+    `PermissionError`, or `pending` while the calls keep failing. `calls` counts them over all runs on the store.
+    """
+    entries = AnswerTable(store, "registry_entries", registry)
+    entries.fetch(customers, stages=stages)
+    calls = entries.answers().unionByName(entries.failures(), allowMissingColumns=True)
+    outcomes = calls.groupBy("customer_id").agg(
+        F.expr("max(IF(error IS NULL, struct(listed, industry, employees), NULL)) AS entry"),
+        F.sum("attempts").alias("calls"),
+        F.bool_or(F.col("error").startswith(PermissionError.__name__)).alias("denied"),
+    )
+    cases = [("answered", "entry.listed"), ("unlisted", "entry IS NOT NULL"), ("denied", "denied")]
+    lookup = classify(cases, default="pending").alias("lookup")
+    asked = customers.select("customer_id").join(outcomes, "customer_id", "left")
+    return asked.select("customer_id", "entry.industry", "entry.employees", "calls", lookup)

@@ -16,8 +16,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from tablewright.frames import as_schema
 from tablewright.operators.python_models import ArrowModel, Batches, arrow_model, with_arrays
 
-Client = Callable[[Sequence[Mapping]], Sequence[Mapping]]
-"""Takes a list of requests and gives one answer for each, in order."""
+Client = Callable[[Sequence[Mapping]], Sequence[Mapping | Exception]]
+"""Takes a list of requests and gives for each, in order, its answer or the error that it alone met."""
 
 
 @dataclass(frozen=True)
@@ -25,7 +25,8 @@ class Service:
     """How to call a service. `connect` runs once in each task, and `answer` declares the reply as DDL.
 
     `connections` limits the tasks that call at the same time. Only the `transient` errors are retried,
-    with a pause that doubles each time; any other error is a fault in the job and fails it.
+    with a pause that doubles each time. Any other error that a request is given is recorded as its outcome;
+    one that the client raises is a fault in the job and fails it.
     """
 
     connect: Callable[[], Client]
@@ -85,11 +86,18 @@ def _caller(service: Service, added: pa.Schema) -> ArrowModel:
 
 
 def _ask(client: Client, requests: Sequence[Mapping], service: Service) -> list[dict]:
+    """The outcome of each request. Only those that met a transient error are sent again."""
+    outcomes, waiting = {}, range(len(requests))
     for attempt in range(1, service.attempts + 1):
         try:
-            return [{**answer, "attempts": attempt} for _, answer in zip(requests, client(requests), strict=True)]
+            replies = dict(zip(waiting, client([requests[at] for at in waiting]), strict=True))
         except service.transient as error:
-            failure = {"attempts": attempt, "error": f"{type(error).__name__}: {error}"}
-        if attempt < service.attempts:
-            time.sleep(service.pause_seconds * 2 ** (attempt - 1))
-    return [failure] * len(requests)
+            replies = dict.fromkeys(waiting, error)
+        for at, reply in replies.items():
+            outcome = {"error": f"{type(reply).__name__}: {reply}"} if isinstance(reply, Exception) else reply
+            outcomes[at] = {**outcome, "attempts": attempt}
+        waiting = [at for at, reply in replies.items() if isinstance(reply, service.transient)]
+        if not waiting or attempt == service.attempts:
+            break
+        time.sleep(service.pause_seconds * 2 ** (attempt - 1))
+    return list(outcomes.values())

@@ -1,4 +1,4 @@
-"""The JSON client, with `urlopen` replaced so that nothing leaves the process. The address is made up."""
+"""Calls and the JSON client. The services and the address are made up, and nothing leaves the process."""
 
 import io
 from datetime import date
@@ -7,7 +7,8 @@ from urllib.error import HTTPError, URLError
 
 import pytest
 
-from tablewright.operators.services import json_client
+from tablewright.operators.services import Service, call_service, json_client
+from tests.support import bag, rows
 
 URL = "https://directory.example/lookup"
 
@@ -24,3 +25,14 @@ def test_only_failures_that_may_pass_are_marked_for_a_retry(status, raised):
     failure = HTTPError(URL, status, "failed", None, None) if status else URLError("unreachable")
     with mock.patch("urllib.request.urlopen", side_effect=failure), pytest.raises(raised):
         json_client(URL)([{}])
+
+
+def test_a_request_that_fails_alone_is_retried_alone_and_a_refusal_is_final(spark):
+    def connect():
+        replies = [[{"size": 5}], [TimeoutError("late"), {"size": 6}], [PermissionError("no")], [TimeoutError("x")] * 3]
+        return lambda requests: [replies[request["id"]].pop(0) for request in requests]
+
+    service = Service(connect, "size int", attempts=3, pause_seconds=0, connections=1)
+    assert rows(call_service(spark.range(4), service)) == bag(
+        (0, 5, 1, None), (1, 6, 2, None), (2, None, 1, "PermissionError: no"), (3, None, 3, "TimeoutError: x")
+    )
