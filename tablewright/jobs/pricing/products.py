@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 
 from tablewright.errors import DeclarationError
 from tablewright.frames import conform
+from tablewright.functions.numbers import share
 from tablewright.functions.time import instant
 from tablewright.jobs.pricing import willingness
 from tablewright.jobs.raw import RawTables
 from tablewright.jobs.registry import job
 from tablewright.jobs.shared import scratch_store
+from tablewright.operators.joins import enrich
 from tablewright.plans.publish import full_refresh
 from tablewright.quality import audits
 from tablewright.sources.store import Store
@@ -20,6 +22,11 @@ from tablewright.sources.store import Store
 # The prices that sales may offer unless told otherwise, in percent of list.
 LOWEST_PERCENT, HIGHEST_PERCENT = 70, 125
 
+_PRICE_COLUMNS = (
+    "customer_id bigint, product_id bigint, quantity int, list_price decimal(18,2), percent_of_list int, "
+    "recommended_price decimal(19,2), wtp_score double, wtp_score_at_list double, held_by_range boolean"
+)
+
 
 def _featured(raw: RawTables, quotes: DataFrame) -> DataFrame:
     return willingness.with_features(quotes, raw.customers(), raw.table("raw_products"))
@@ -49,28 +56,23 @@ def log_odds_at(percent: Column, log_odds_at_list: Column, slope: float) -> Colu
 
 
 def best_percent(
-    log_odds_at_list: Column, slope: float, lowest: int = LOWEST_PERCENT, highest: int = HIGHEST_PERCENT
+    log_odds_at_list: Column,
+    slope: float,
+    lowest: int = LOWEST_PERCENT,
+    highest: int = HIGHEST_PERCENT,
+    cost_percent: Column | float = 0,
 ) -> Column:
-    """The whole percent of list, from `lowest` to `highest`, that is expected to earn most; the higher on a tie."""
+    """The whole percent of list, from `lowest` to `highest`, expected to earn most over cost; the higher on a tie."""
 
     def offer(percent: Column) -> Column:
-        earning = percent * willingness.probability(log_odds_at(percent, log_odds_at_list, slope))
+        earning = (percent - cost_percent) * willingness.probability(log_odds_at(percent, log_odds_at_list, slope))
         return F.struct(earning.alias("earning"), percent.alias("percent"))
 
     return F.array_max(F.transform(F.sequence(F.lit(lowest), F.lit(highest)), offer))["percent"]
 
 
-@job
-def publish_recommendations(
-    raw: RawTables, store: Store, lowest_percent: int = LOWEST_PERCENT, highest_percent: int = HIGHEST_PERCENT
-) -> DataFrame:
-    """Publish the price that earns most per unit offered, by the stored model, for each customer and product.
-
-    It covers the pairs that have ever been quoted and have a list price, at their mean quantity. Prices stay in
-    the given percents of list; `held_by_range` marks the pairs for which a price outside them would earn more.
-    """
-    if not 0 < lowest_percent <= highest_percent:
-        raise DeclarationError(f"{lowest_percent}% to {highest_percent}% of list is no range of prices")
+def _quoted_pairs(raw: RawTables) -> DataFrame:
+    """Each customer and product that has been quoted and has a list price, as an offer of the mean quantity at list."""
     pairs = (
         raw.table("price_quotes")
         .dropna(subset="customer_id")
@@ -80,26 +82,66 @@ def publish_recommendations(
             F.expr("int(round(try_divide(sum(quantity), count(quantity)))) AS quantity"),
         )
     )
-    at_list = _featured(raw, pairs).filter("list_price > 0").withColumn("quoted_price", F.col("list_price"))
+    return _featured(raw, pairs).filter("list_price > 0").withColumn("quoted_price", F.col("list_price"))
+
+
+def _priced(store: Store, at_list: DataFrame, lowest: int, highest: int, cost_percent: Column | float = 0) -> DataFrame:
+    """Add to offers at list their best allowed price by the stored model, and the chances of both prices."""
+    if not 0 < lowest <= highest:
+        raise DeclarationError(f"{lowest}% to {highest}% of list is no range of prices")
     slope = willingness.stored_weights(store).get("markup", 0.0)
     log_odds, percent = F.col("log_odds"), F.col("percent_of_list")
-    priced = (
+    return (
         willingness.with_log_odds(store, at_list)
-        .withColumn("wanted", best_percent(log_odds, slope, lowest_percent - 1, highest_percent + 1))
-        .withColumn("percent_of_list", F.least(F.greatest("wanted", F.lit(lowest_percent)), F.lit(highest_percent)))
+        .withColumn("wanted", best_percent(log_odds, slope, lowest - 1, highest + 1, cost_percent))
+        .withColumn("percent_of_list", F.least(F.greatest("wanted", F.lit(lowest)), F.lit(highest)))
         .withColumn("held_by_range", F.col("wanted") != percent)
         .withColumn("recommended_price", F.round(F.col("list_price") * percent * Decimal("0.01"), 2))
         .withColumn("wtp_score", F.round(willingness.probability(log_odds_at(percent, log_odds, slope)), 6))
         .withColumn("wtp_score_at_list", F.round(willingness.probability(log_odds), 6))
     )
-    recommendations = conform(
-        priced,
-        "customer_id bigint, product_id bigint, quantity int, list_price decimal(18,2), percent_of_list int, "
-        "recommended_price decimal(19,2), wtp_score double, wtp_score_at_list double, held_by_range boolean",
-    )
+
+
+def _publish_prices(store: Store, name: str, prices: DataFrame) -> DataFrame:
     sound = audits.forall({"priced": "recommended_price > 0", "scored": "wtp_score BETWEEN 0 AND 1"})
-    blocking = [*audits.grain("customer_id", "product_id"), sound]
-    return full_refresh(store, "recommended_prices", recommendations, blocking)
+    return full_refresh(store, name, prices, [*audits.grain("customer_id", "product_id"), sound])
+
+
+def _store_with_model(raw: RawTables) -> Store:
+    """A scratch store that holds a model trained on all decided quotes."""
+    store = scratch_store(raw.spark, "pricing")
+    willingness.train(store, _featured(raw, raw.table("price_quotes")))
+    return store
+
+
+@job
+def publish_recommendations(
+    raw: RawTables, store: Store, lowest_percent: int = LOWEST_PERCENT, highest_percent: int = HIGHEST_PERCENT
+) -> DataFrame:
+    """Publish the price that earns most per unit offered, by the stored model, for each customer and product.
+
+    It covers the pairs that have ever been quoted and have a list price, at their mean quantity. Prices stay in
+    the given percents of list; `held_by_range` marks the pairs for which a price outside them would earn more.
+    """
+    priced = _priced(store, _quoted_pairs(raw), lowest_percent, highest_percent)
+    return _publish_prices(store, "recommended_prices", conform(priced, _PRICE_COLUMNS))
+
+
+@job
+def publish_margin_prices(
+    raw: RawTables, store: Store, lowest_percent: int = LOWEST_PERCENT, highest_percent: int = HIGHEST_PERCENT
+) -> DataFrame:
+    """Publish in `margin_prices` the price that leaves most after the product's cost, for each customer and product.
+
+    `expected_margin` is per unit offered, and negative where no allowed price covers the cost. A product whose
+    cost is unknown has none, and gets the price of `publish_recommendations`.
+    """
+    costed = enrich(_quoted_pairs(raw), raw.table("product_costs"), "product_id")
+    cost_percent = F.zeroifnull(100 * share("unit_cost", "list_price"))
+    priced = _priced(store, costed, lowest_percent, highest_percent, cost_percent)
+    priced = priced.withColumn("expected_margin", F.expr("round((recommended_price - unit_cost) * wtp_score, 4)"))
+    prices = conform(priced, f"{_PRICE_COLUMNS}, unit_cost decimal(18,2), expected_margin double")
+    return _publish_prices(store, "margin_prices", prices)
 
 
 @job
@@ -107,6 +149,14 @@ def pricing_recommendations(
     spark: SparkSession, data_dir: str, lowest_percent: int = LOWEST_PERCENT, highest_percent: int = HIGHEST_PERCENT
 ) -> DataFrame:
     """A recommended price per customer and product, from a model trained on all decided quotes."""
-    raw, store = RawTables(spark, data_dir), scratch_store(spark, "pricing")
-    willingness.train(store, _featured(raw, raw.table("price_quotes")))
-    return publish_recommendations(raw, store, lowest_percent, highest_percent)
+    raw = RawTables(spark, data_dir)
+    return publish_recommendations(raw, _store_with_model(raw), lowest_percent, highest_percent)
+
+
+@job
+def margin_price_recommendations(
+    spark: SparkSession, data_dir: str, lowest_percent: int = LOWEST_PERCENT, highest_percent: int = HIGHEST_PERCENT
+) -> DataFrame:
+    """The price of greatest expected margin per customer and product; see `publish_margin_prices`."""
+    raw = RawTables(spark, data_dir)
+    return publish_margin_prices(raw, _store_with_model(raw), lowest_percent, highest_percent)

@@ -35,6 +35,7 @@ SCHEMAS = {
         "product_id bigint, product_name string, product_type string, list_price decimal(18,2), launched_on date, "
         "discontinued boolean, description string"
     ),
+    "product_costs": "product_id bigint, unit_cost decimal(18,2)",
     "raw_subscriptions": (
         "account_id bigint, snapshot_date date, customer_id bigint, plan_type string, seats int, mrr decimal(18,2)"
     ),

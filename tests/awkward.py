@@ -285,6 +285,10 @@ def _bands(draw):
     return "band_id score_name band lower_bound upper_bound", records
 
 
+def _costs(draw):
+    return "product_id unit_cost", [(number, draw.maybe([draw.money()])) for number in range(3, 33)]
+
+
 _MAKERS = {
     "raw_orders": _orders,
     "raw_order_lines": _lines,
@@ -297,6 +301,7 @@ _MAKERS = {
     "landing_lines": _landing,
     "weather_readings": _weather,
     "score_bands": _bands,
+    "product_costs": _costs,
 }
 
 

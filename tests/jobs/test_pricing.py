@@ -118,3 +118,22 @@ def test_the_allowed_range_is_an_argument_and_prices_held_by_it_are_marked(spark
     thrifty, generous = prices.orderBy("customer_id").collect()
     assert (thrifty.percent_of_list, thrifty.held_by_range) == (88, True)
     assert generous.percent_of_list > 88 and not generous.held_by_range
+
+
+def test_a_cost_raises_the_price_an_unknown_one_does_not_and_a_loss_shows(spark, tmp_path):
+    quotes = [quote | {"product_id": quote["quote_id"] // 2 % 4} for quote in made_up_quotes()]
+    costs = [{"product_id": product, "unit_cost": Decimal(cost)} for product, cost in ((1, 0), (2, 70), (3, 140))]
+    folder = write_tables(tmp_path, price_quotes=quotes, product_costs=costs)
+    prices = products.margin_price_recommendations(spark, folder)
+    unknown, free, costly, losing = prices.filter("customer_id = 0").orderBy("product_id").collect()
+    assert unknown.expected_margin is None and unknown.recommended_price == free.recommended_price
+    assert free.recommended_price + 5 < costly.recommended_price < 100
+    assert costly.expected_margin == pytest.approx(float(costly.recommended_price - 70) * costly.wtp_score, abs=1e-4)
+    assert (losing.percent_of_list, losing.held_by_range) == (125, True) and losing.expected_margin < 0
+
+
+def test_prices_for_margin_leave_no_less_than_list_would(spark, data_dir):
+    for row in products.margin_price_recommendations(spark, data_dir).dropna(subset="unit_cost").collect():
+        cost = float(100 * row.unit_cost / row.list_price)
+        rounding = 1e-6 * (125 + abs(cost))
+        assert (row.percent_of_list - cost) * row.wtp_score >= (100 - cost) * row.wtp_score_at_list - rounding
