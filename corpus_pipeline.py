@@ -5,6 +5,10 @@ that the stage before it kept. All but the last return the columns of `docs`, ex
 An empty table passes through every stage.
 """
 
+import argparse
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.llm.curriculum import plan_mix, rotating_schedules, training_order
@@ -12,9 +16,11 @@ from tablewright.llm.decontamination import drop_contaminated
 from tablewright.llm.documents import stored_order
 from tablewright.llm.host_rules import drop_rejected
 from tablewright.llm.queries import MAX_BIT_DISTANCE, SCHEDULES, SHARDS, SHINGLE_WORDS, read_table
-from tablewright.llm.ring import assign_shards
+from tablewright.llm.ring import assign_shards, write_shards
 from tablewright.llm.simhash import drop_near_duplicates
-from tablewright.session import materialize
+from tablewright.plans.resumable import Step, build_missing
+from tablewright.session import build_session, materialize
+from tablewright.sources.store import Store
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,3 +67,36 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def build_corpus(store: Store, data_dir: str, run_id: str) -> DataFrame:
+    """As `run`, but each result outlasts the application: it is published in `store` under its stage's name.
+
+    A run that has stopped and is started again under the same `run_id` carries on after its last finished stage.
+    """
+    docs = read_table(store.spark, data_dir, "documents")
+    for name, stage in STAGES:
+        build_missing(store, [Step(name, partial(stage, store.spark, docs, data_dir))], run_id)
+        # A later stage counts as finished only if it was made from this very build.
+        docs, run_id = store.read(name), store[name].folders[0]
+    return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Build the corpus, print how many rows each stage left, and write the shards."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into training shards.")
+    parser.add_argument("--data-dir", required=True, help="the folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("--store", required=True, help="the folder that keeps each stage's result")
+    parser.add_argument("--run-id", required=True, help="give the same one again to resume a run")
+    parser.add_argument("--shards-dir", required=True, help="a new folder, which gets one subfolder per shard")
+    options = parser.parse_args(arguments)
+
+    store = Store(build_session(), options.store)
+    sharded = build_corpus(store, options.data_dir, options.run_id)
+    for name, _ in STAGES:
+        print(f"{name}: {store.read(name).count():,} rows")
+    write_shards(sharded, options.shards_dir)
+
+
+if __name__ == "__main__":
+    main()

@@ -6,9 +6,10 @@ import pytest
 
 import corpus_pipeline
 from tablewright.frames import small_frame
+from tablewright.llm.documents import stored_order
 from tablewright.session import materialize
 from tests.llm.corpus import CLASHING, documents, odd_records, prose
-from tests.support import bag, rows
+from tests.support import bag, crash_at_commit, rows
 
 QUESTION = prose(25, "question")
 
@@ -19,6 +20,14 @@ def folder(tmp_path):
     return str(tmp_path)
 
 
+def assert_in_training_order(sharded, training):
+    placed = sorted(rows(sharded, "shard", "slot", "doc_id"))
+    assert sorted(doc_id for *_, doc_id in placed) == sorted(training)
+    for _, shard in groupby(placed, key=lambda place: place[0]):
+        still_to_come = iter(training)
+        assert all(doc_id in still_to_come for *_, doc_id in shard)
+
+
 def test_every_stage_takes_effect(spark, folder):
     """Of the 70 clean documents, sources `a` and `b` are due 50 and 20 by their weights, and hold 25 and 45."""
     clean = [(at, prose(100, at), "a" if at < 25 else "b") for at in range(70)]
@@ -38,11 +47,24 @@ def test_every_shard_is_read_in_training_order(spark, folder):
     docs = documents(spark, [(at, prose(20 + at % 9, at), "abc"[at % 3]) for at in range(400)])
     mixed = corpus_pipeline.mixing(spark, docs, folder)
     training = [row.doc_id for row in mixed.collect()]
-    placed = sorted(rows(corpus_pipeline.sharding(spark, materialize(mixed), folder), "shard", "slot", "doc_id"))
-    assert sorted(doc_id for *_, doc_id in placed) == sorted(training)
-    for _, shard in groupby(placed, key=lambda place: place[0]):
-        still_to_come = iter(training)
-        assert all(doc_id in still_to_come for *_, doc_id in shard)
+    assert_in_training_order(corpus_pipeline.sharding(spark, materialize(mixed), folder), training)
+
+
+def test_a_stopped_build_resumes_and_writes_its_shards_in_training_order(spark, folder, store, monkeypatch, capsys):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-2:])
+    records = [(at, prose(20 + at % 9, at), "abc"[at % 3]) for at in range(200)]
+    documents(spark, records).write.parquet(f"{folder}/documents.parquet")
+    arguments = ["--data-dir", folder, "--store", store.root.path, "--run-id", "one", "--shards-dir", f"{folder}/out"]
+    with crash_at_commit(2):
+        corpus_pipeline.main(arguments)
+    mixed = store.reopened()["mixing"]
+    corpus_pipeline.main(arguments)
+
+    assert store.reopened()["mixing"] == mixed
+    stored = store.read(mixed)
+    training = [doc_id for _, doc_id in sorted(stored.select(stored_order(stored), "doc_id").collect())]
+    assert f"sharding: {len(training)} rows" in capsys.readouterr().out
+    assert_in_training_order(spark.read.parquet(f"{folder}/out"), training)
 
 
 def test_rows_that_were_never_stored_are_sharded_too(spark, folder):
