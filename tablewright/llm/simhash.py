@@ -118,17 +118,19 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
 
 def _trie_leaves(fingerprints: DataFrame, max_distance: int, leaves_per_trie: int) -> DataFrame:
     """Fingerprints under roots, each a `value` of some `fixed` bits, that have 2 to `leaves_per_trie` leaves."""
-    crowded, masks, done = fingerprints.select("fingerprint", F.lit(0).cast("long").alias("parent")), [0], []
-    while masks:
-        splits = [(mask, child) for mask in masks for child in _further_fixed(mask, max_distance + 1)]
-        splits = F.broadcast(small_frame(fingerprints.sparkSession, splits, "parent long, fixed long"))
-        leaves = crowded.join(splits, "parent").selectExpr("fingerprint", "fixed", "fingerprint & fixed AS value")
+    first_masks = F.lit(_further_fixed(0, max_distance + 1)).cast("array<long>")
+    masked, done = fingerprints.select("fingerprint", F.explode(first_masks).alias("fixed")), []
+    while True:
+        leaves = masked.selectExpr("fingerprint", "fixed", "fingerprint & fixed AS value")
         sizes = leaves.groupBy("fixed", "value").agg(F.count("*").alias("leaves")).filter("leaves > 1")
         leaves = materialize(enrich(leaves, sizes, ["fixed", "value"], how="inner"))
         done.append(leaves.filter(F.col("leaves") <= leaves_per_trie))
         crowded = leaves.filter(F.col("leaves") > leaves_per_trie).selectExpr("fingerprint", "fixed AS parent")
-        masks = crowded.agg(F.collect_set("parent")).first()[0]
-    return union_all(done)
+        if not (masks := crowded.agg(F.collect_set("parent")).first()[0]):
+            return union_all(done)
+        splits = [(mask, child) for mask in masks for child in _further_fixed(mask, max_distance + 1)]
+        splits = small_frame(fingerprints.sparkSession, splits, "parent long, fixed long")
+        masked = crowded.join(F.broadcast(splits), "parent")
 
 
 def _further_fixed(mask: int, ways: int) -> list[int]:
