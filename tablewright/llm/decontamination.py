@@ -1,230 +1,120 @@
 """Find benchmark items inside documents, even where some of their words were changed, added or dropped.
 
-Items are indexed by `edit_lsh` keys and the index is broadcast, so documents are searched where they lie. Every
-item-sized window that could be close to an item is hashed in the same way, and each collision is verified by exact
-edit distance. Distance is counted in words, ignoring case and punctuation.
+Distance is counted in `plain_words`, and `leak_index` does the search. A benchmark whose size allows it is
+broadcast, each worker indexes it once, and documents are searched where they lie. A larger one never passes through
+the driver: its seeds are joined to the documents' runs of words, and each document is then searched for just the
+items of which it holds enough. Both ways give the same result, and neither reads the corpus more often for more items.
 """
 
-import re
-import string
-import unicodedata
-from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+import math
+from collections.abc import Callable, Sequence
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import xxhash
-from numpy.lib.stride_tricks import sliding_window_view
-from pyspark import Broadcast, cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from tablewright.errors import DeclarationError
-from tablewright.frames import union_all
-from tablewright.llm.arrays import counting_within, merged_spans, offsets_of
-from tablewright.llm.documents import IDENTITY, identity, python_values, utf8, whole_row
-from tablewright.llm.edit_lsh import HashFamily, calibrated_family, least_distance
+from tablewright.llm.batches import cut_lists, per_worker
+from tablewright.llm.documents import IDENTITY, identity, per_row, utf8, whole_row
+from tablewright.llm.leak_index import LeakIndex, Pieces, Tolerance
+from tablewright.llm.plain_words import HashedWords
 from tablewright.operators.joins import enrich
 from tablewright.operators.python_models import arrow_function
 from tablewright.session import materialize
 
-# Where the size classes of items begin, in words. A longer item is indexed as several pieces.
-_CLASS_BOUNDS = (1, 2, 3, 4, 5, 6, 8, 10, 12, 15, 20, 25, 30, 35, 40, 45, 50, 55, 60)
-
-# The Latin-1, general and CJK blocks of punctuation.
-_WIDE_PUNCTUATION = re.compile(r"[\u00a0-\u00bf\u2000-\u206f\u3000-\u303f]")
-_PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
+BROADCAST_BYTES = 32 << 20
 
 _MATCHES = pa.list_(pa.struct([("item_id", pa.int64()), ("edit_distance", pa.int32())]))
-_PAIR_TABLE_BITS = 22
-_BYTES_AT_ONCE = 2 << 20
-_WINDOWS_AT_ONCE = 256
-
-
-@dataclass(frozen=True)
-class Tolerance:
-    """What counts as a leak: a run of words within `max_edit_percent` of an item's length in edits.
-
-    Items shorter than `min_words` would match by chance and are not searched for. Verbatim leaks are always found;
-    `recall` is the least chance of finding one that spends its whole budget on random edits.
-    """
-
-    max_edit_percent: int = 20
-    min_words: int = 8
-    recall: float = 0.95
-
-    def __post_init__(self):
-        if not (0 <= self.max_edit_percent < 50 and self.min_words >= 1 and 0 < self.recall < 1):
-            raise DeclarationError(f"{self} needs under 50% edits, a word or more, and a recall between 0 and 1")
-
-    def edits(self, words: int) -> int:
-        """The budget for an item of so many words."""
-        return words * self.max_edit_percent // 100
+_BYTES_BESIDE_A_TEXT = 12
 
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance(), block_bytes: int = 4 << 20
+    docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance(), broadcast_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:
     """One row per input row: `doc_id`, and its `matches` as `item_id` and `edit_distance`, closest first.
 
-    `benchmark` has an integer `item_id` and a `text`. It is indexed `block_bytes` of text at a time, which bounds
-    the broadcast; each further block costs another pass over the documents, of which only the matches are stored.
-    Null and empty texts match nothing on either side. Repeated documents each get their row, repeated items count
-    once, ties go to the lesser item, and other columns are ignored.
+    `benchmark` has an integer `item_id` and a `text`. Every item that has a word is searched for, however short, so
+    leave out those that would match by chance. It is broadcast if it holds at most `broadcast_bytes`.
+
+    Null texts and those without words match nothing on either side, and very long ones are searched whole. An empty
+    benchmark gives no matches, and no documents give no rows. Repeated documents each get their row, repeated items
+    count once, ties go to the lesser item, and other columns are ignored.
     """
     ranked = F.transform(F.array_distinct("matches"), lambda match: F.struct(match.edit_distance, match.alias("match")))
     matches = F.array_sort(ranked)["match"].alias("matches")
-    return _searched(docs.select("doc_id", "text"), benchmark, tolerance, block_bytes).select("row.doc_id", matches)
+    return _searched(docs.select("doc_id", "text"), benchmark, tolerance, broadcast_bytes).select("row.doc_id", matches)
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance(), block_bytes: int = 4 << 20
+    docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance(), broadcast_bytes: int = BROADCAST_BYTES
+) -> DataFrame:
+    """The rows, unchanged, in which `find_contamination` finds nothing. With a broadcast, nothing is shuffled."""
+    return _searched(docs, benchmark, tolerance, broadcast_bytes).filter(F.size("matches") == 0).select("row.*")
+
+
+def _searched(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance, broadcast_bytes: int) -> DataFrame:
+    """Each `row` with its `matches`."""
+    if broadcast_bytes < 1:
+        raise DeclarationError("the bound on a broadcast must be a byte or more")
+    items = benchmark.select(F.col("item_id").cast("long"), utf8("text").alias("item"))
+    index_of = partial(LeakIndex, tolerance=tolerance, rounds=tolerance.rounds())
+    size = items.agg(F.sum(F.length("item").cast("long") + _BYTES_BESIDE_A_TEXT)).first()[0] or 0
+    if size <= broadcast_bytes:
+        columns = [column.combine_chunks() for column in items.toArrow().columns]
+        index = per_worker(docs.sparkSession, partial(index_of, *columns))
+        search = arrow_function(lambda texts: pa.array(index().search(texts), _MATCHES), from_arrow_type(_MATCHES))
+        return docs.select(whole_row(), search(utf8("text")).alias("matches"))
+
+    texts = docs.select(*identity(), utf8("text").alias("text"))
+    found = _joined_matches(texts, items, index_of, tolerance, lots=math.ceil(size / broadcast_bytes))
+    rows = enrich(docs.select(whole_row(), *identity()), materialize(found), IDENTITY)
+    return rows.select("row", F.coalesce("matches", F.array().cast(from_arrow_type(_MATCHES))).alias("matches"))
+
+
+def _joined_matches(
+    texts: DataFrame, items: DataFrame, index_of: Callable[..., LeakIndex], tolerance: Tolerance, lots: int
 ) -> DataFrame:
-    """The rows, unchanged, in which `find_contamination` finds nothing. One block needs no join or shuffle."""
-    return _searched(docs, benchmark, tolerance, block_bytes).filter(F.size("matches") == 0).select("row.*")
-
-
-def plain_words(text: bytes) -> list[bytes]:
-    """A text's words with case, punctuation and compatibility forms levelled."""
-    levelled = unicodedata.normalize("NFKC", text.decode(errors="replace")).casefold()
-    return _WIDE_PUNCTUATION.sub(" ", levelled).encode().translate(_PUNCTUATION_TO_SPACE).split()
-
-
-def _searched(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance, block_bytes: int) -> DataFrame:
-    """Each `row` with its `matches`: the last block's are found in place, and those of earlier ones are joined."""
-    nothing = found = F.array().cast(from_arrow_type(_MATCHES))
-    stored, index = [], None
-    items = benchmark.select(F.col("item_id").cast("long"), utf8("text")).toLocalIterator()
-    for block in _blocks(items, block_bytes):
-        if index is not None:
-            stored.append(materialize(docs.select(*identity(), F.explode(found).alias("match"))))
-            index.destroy()
-        index = docs.sparkSession.sparkContext.broadcast(cloudpickle.dumps(_build_index(block, tolerance)))
-        found = arrow_function(partial(_search, index), from_arrow_type(_MATCHES))(utf8("text"))
-
-    rows = docs.select(whole_row(), *identity(), found.alias("matches"))
-    if not stored:
-        return rows
-    earlier = union_all(stored).groupBy(*IDENTITY).agg(F.collect_set("match").alias("earlier"))
-    return enrich(rows, earlier, IDENTITY).withColumn("matches", F.concat("matches", F.coalesce("earlier", nothing)))
-
-
-def _search(index: Broadcast, texts: pa.Array) -> pa.Array:
-    index, matches = cloudpickle.loads(index.value), []
-    for block in _blocks(enumerate(python_values(texts)), _BYTES_AT_ONCE):
-        matches += index.search([text for _, text in block])
-    return pa.array(matches, _MATCHES)
-
-
-def _blocks(texts: Iterable[tuple[int, bytes]], most_bytes: int) -> Iterator[list[tuple[int, bytes]]]:
-    """Consecutive numbered texts, as many at a time as fit; a text that is larger comes alone."""
-    block, size = [], 0
-    for number, text in texts:
-        if block and size + len(text) > most_bytes:
-            yield block
-            block, size = [], 0
-        block.append((number, bytes(text)))
-        size += len(text) + 1
-    if block:
-        yield block
-
-
-def _symbols(words: Sequence[bytes]) -> np.ndarray:
-    return np.fromiter(map(xxhash.xxh32_intdigest, words), np.uint32, len(words))
-
-
-def _pair_slots(symbols: np.ndarray) -> np.ndarray:
-    return (symbols[:-1] * np.uint32(0x9E3779B1) + symbols[1:]) >> (32 - _PAIR_TABLE_BITS)
-
-
-@dataclass(frozen=True)
-class _SizeClass:
-    """The hash table of the items, or pieces of items, that are compared with windows of `size` words."""
-
-    size: int
-    edits: int
-    family: HashFamily
-    keys: np.ndarray
-    pieces: np.ndarray
-    """For each of the sorted keys, its item and the offset of the piece in it."""
-
-    def collisions(self, symbols: np.ndarray, known_pairs: np.ndarray) -> Iterator[list[int]]:
-        """The item, piece offset and window start of each collision.
-
-        An edit breaks at most two pairs of adjacent words. A window with more pairs than that which no item has
-        cannot match, so it is not hashed; `known_pairs` is the running count of the others.
-        """
-        pairs = self.size - 1
-        known = known_pairs[pairs:] - known_pairs[: len(known_pairs) - pairs]
-        possible, windows = np.flatnonzero(known >= pairs - 2 * self.edits), sliding_window_view(symbols, self.size)
-        for first in range(0, len(possible), _WINDOWS_AT_ONCE):
-            starts = possible[first : first + _WINDOWS_AT_ONCE]
-            keys = self.family.keys(windows[starts]).ravel()
-            slots = self.keys.searchsorted(keys)
-            hits = np.flatnonzero(self.keys.take(slots, mode="clip") == keys)
-            sizes = self.keys.searchsorted(keys[hits], "right") - slots[hits]
-            pieces = self.pieces[np.repeat(slots[hits], sizes) + counting_within(sizes)]
-            found = np.column_stack([pieces, np.repeat(starts[hits % len(starts)], sizes)])
-            yield from set(map(tuple, found.tolist()))
-
-
-@dataclass(frozen=True)
-class _Index:
-    """One block of the benchmark, ready to be searched for."""
-
-    items: list[tuple[int, bytes]]
-    classes: list[_SizeClass]
-    has_pair: np.ndarray
-    tolerance: Tolerance
-
-    def search(self, texts: list[bytes]) -> list[list[tuple[int, int]]]:
-        """For each text, the id and exact distance of every item found in it."""
-        parts = [_symbols(plain_words(text)) for text in texts]
-        offsets = offsets_of(np.array([len(part) for part in parts]))
-        symbols = np.concatenate([*parts, np.zeros(_CLASS_BOUNDS[-1], np.uint32)])
-        known_pairs = np.append(np.int32(0), np.cumsum(self.has_pair[_pair_slots(symbols)], dtype=np.int32))
-
-        candidates = defaultdict(lambda: defaultdict(list))
-        for size_class in self.classes:
-            for item, piece_offset, start in size_class.collisions(symbols, known_pairs):
-                text = offsets.searchsorted(start, "right") - 1
-                candidates[text][item].append(start - offsets[text] - piece_offset)
-        return [self._verified(text, candidates[at]) if at in candidates else [] for at, text in enumerate(texts)]
-
-    def _verified(self, text: bytes, candidates: dict[int, list[int]]) -> list[tuple[int, int]]:
-        words, matches = plain_words(text), []
-        for item, starts in candidates.items():
-            item_id, pattern = self.items[item][0], self.items[item][1].split()
-            edits, starts = self.tolerance.edits(len(pattern)), np.array(starts)
-            around = merged_spans(np.maximum(starts - 2 * edits, 0), np.maximum(starts + len(pattern) + 2 * edits, 0))
-            distance = min(least_distance(pattern, words[start:end]) for start, end in around)
-            if distance <= edits:
-                matches.append((item_id, distance))
-        return matches
-
-
-def _build_index(block: list[tuple[int, bytes]], tolerance: Tolerance) -> _Index:
-    items, pieces, has_pair = [], [], np.zeros(1 << _PAIR_TABLE_BITS, bool)
-    for item_id, text in block:
-        if len(words := plain_words(text)) >= tolerance.min_words:
-            symbols = _symbols(words)
-            has_pair[_pair_slots(symbols)] = True
-            # An item that is within its budget has a piece that is within its share of it.
-            cuts = np.linspace(0, len(words), -(-len(words) // (_CLASS_BOUNDS[-1] - 1)) + 1).round().astype(int)
-            pieces += [((len(items), start), symbols[start:end]) for start, end in pairwise(cuts)]
-            items.append((item_id, b" ".join(words)))
-
-    classes = []
-    for size, too_long in pairwise(_CLASS_BOUNDS):
-        if members := [(place, symbols[:size]) for place, symbols in pieces if size <= len(symbols) < too_long]:
-            places, windows = map(np.array, zip(*members, strict=True))
-            family = calibrated_family(size, edits := tolerance.edits(too_long - 1), tolerance.recall)
-            chunks = np.split(windows, range(_WINDOWS_AT_ONCE, len(windows), _WINDOWS_AT_ONCE))
-            keys = np.hstack([family.keys(chunk) for chunk in chunks]).ravel()
-            order = keys.argsort()
-            classes.append(_SizeClass(size, edits, family, keys[order], places.astype(np.int32)[order % len(places)]))
-    return _Index(items, classes, has_pair, tolerance)
+    """The `matches` of the texts that have any. A text meets its suspects one lot of the benchmark at a time."""
+    items = materialize(items.distinct().withColumn("item_no", F.monotonically_increasing_id()))
+    seeds = materialize(items.select("item_no", F.inline(_seeds("item", tolerance))))
+    lengths = [row.words for row in seeds.select("words").distinct().collect()]
+    grams = texts.select(*IDENTITY, F.explode(F.array_distinct(_grams("text", lengths))).alias("gram"))
+    shared = enrich(grams, seeds, "gram", how="inner").groupBy(*IDENTITY, "item_no", "piece", "kept").count()
+    suspects = shared.filter("count >= kept").select(*IDENTITY, "item_no").distinct()
+
+    def search(text: bytes, lot: list[dict]) -> list[tuple[int, int]]:
+        return next(index_of(*pa.RecordBatch.from_pylist(lot).columns).search(pa.array([text])))
+
+    by_lot = enrich(suspects, items, "item_no").groupBy(*IDENTITY, F.pmod(F.xxhash64("item_no"), F.lit(lots)))
+    met = enrich(texts, by_lot.agg(F.collect_list(F.struct("item_id", "item")).alias("lot")), IDENTITY, how="inner")
+    match = F.explode(per_row(search, from_arrow_type(_MATCHES).simpleString())("text", "lot"))
+    return met.select(*IDENTITY, match.alias("match")).groupBy(*IDENTITY).agg(F.collect_set("match").alias("matches"))
+
+
+def _seeds(item: str, tolerance: Tolerance) -> Column:
+    """An item's seeds: the `gram` of so many `words`, its `piece`, and how many of the piece's a leak has `kept`."""
+
+    def listed(texts: pa.Array) -> pa.Array:
+        pieces = Pieces.of(items := HashedWords.of(texts), tolerance)
+        grams, piece, _ = pieces.seeds(items)
+        fields = [grams.view(np.int64), pieces.seed_words[piece], piece, pieces.seeds_kept[piece]]
+        seeds = pa.StructArray.from_arrays(fields, ["gram", "words", "piece", "kept"])
+        return cut_lists(seeds, pieces.item[piece].searchsorted(np.arange(len(texts) + 1)))
+
+    return arrow_function(listed, "array<struct<gram: long, words: long, piece: int, kept: long>>")(item)
+
+
+def _grams(text: str, lengths: Sequence[int]) -> Column:
+    """The hashes of the runs of each length that start in a text. Those that run over its end only add suspects."""
+
+    def listed(texts: pa.Array) -> pa.Array:
+        words = HashedWords.of(texts)
+        grams = np.zeros((len(words.hashes), len(lengths)), np.uint64)
+        for column, of_length in enumerate(map(words.grams, lengths)):
+            grams[: len(of_length), column] = of_length
+        return cut_lists(grams.ravel().view(np.int64), words.bounds * len(lengths))
+
+    return arrow_function(listed, "array<long>")(text)

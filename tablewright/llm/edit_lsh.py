@@ -7,19 +7,21 @@ become Hamming distance. A few sampled places of the output then make a hash key
 """
 
 from collections import defaultdict
-from collections.abc import Hashable, Sequence
-from functools import cache
+from collections.abc import Hashable, Iterator, Sequence
+from itertools import count, product
 from typing import NamedTuple
 
 import numpy as np
 
 from tablewright.errors import DeclarationError
-
-_STEPS_PER_SYMBOL = 2
-_KEYS_PER_WALK = 8
-_PLACES_PER_KEY = 4
-_TRIALS = 1000
-_MOST_WALKS = 512
+from tablewright.llm.batches import remembered
+
+_STEPS_PER_SYMBOL = 3
+_WALKS_PER_ROUND = 8
+_KEYS_PER_WALK = 16
+_PLACES_PER_KEY = 6
+_TRIALS_PER_KIND = 200
+_MOST_ROUNDS = 256
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -36,47 +38,68 @@ class HashFamily(NamedTuple):
         symbols = np.pad(windows, ((0, 0), (0, 1))).ravel()
         at = np.tile(np.arange(0, len(symbols), windows.shape[1] + 1), (self.coins.shape[1], 1))
         output = np.empty((len(self.coins), *at.shape), np.uint32)
-        for coins, copied in zip(self.coins, output, strict=True):
+        for coins, copied in zip(self.coins[:, :, None], output, strict=True):
             copied[:] = symbols[at]
-            at += (copied * coins[:, None]) >> 31
+            at += (copied * coins) >> 31
         return output
 
     def keys(self, windows: np.ndarray) -> np.ndarray:
-        """A column of keys for each window. Keys in different rows do not collide, so they can share a table."""
-        output, walks = self.embed(windows), np.arange(self.coins.shape[1])
-        keys = np.arange(1, self.places[0].size + 1, dtype=np.uint64)[:, None] << 32
+        """A column of keys for each window."""
+        output, walks, keys = self.embed(windows), np.arange(self.coins.shape[1]), np.uint64(0)
         for steps in self.places:
             keys = (keys + output[steps, walks].reshape(-1, len(windows))) * _MIXER
         return keys
 
+    def collide(self, patterns: np.ndarray, windows: np.ndarray) -> np.ndarray:
+        """Whether each pattern shares a key with any of its own windows, which are of its size."""
+        together = np.concatenate([patterns[:, None], windows], axis=1)
+        keys = self.keys(together.reshape(-1, patterns.shape[1])).reshape(-1, *together.shape[:2])
+        return (keys[:, :, :1] == keys[:, :, 1:]).any(axis=(0, 2))
+
+
+@remembered
+def hash_family(size: int, round_no: int) -> HashFamily:
+    """The walks of one round of hashing, for windows of `size` symbols. They are the same in every process."""
+    random, steps = np.random.default_rng([size, round_no]), _STEPS_PER_SYMBOL * size
+    coins = random.integers(0, 2**32, (steps, _WALKS_PER_ROUND), np.uint32) | 1
+    return HashFamily(coins, random.integers(0, steps, (_PLACES_PER_KEY, _KEYS_PER_WALK, _WALKS_PER_ROUND)))
+
 
-@cache
-def calibrated_family(size: int, edits: int, recall: float) -> HashFamily:
-    """Enough walks that a window of `size` symbols shares a key with a copy `edits` edits away, at this recall.
+@remembered
+def rounds_for(size: int, edits: int, recall: float) -> int:
+    """The rounds after which `size` symbols collide with a copy `edits` edits away, at this recall.
 
-    The known bounds on the embedding are far too loose to size an index by. So walks are added until they find
-    that share of trial pairs, each of which spends the whole budget on random edits.
+    The known bounds on the embedding are far too loose to go by. So rounds are added until they find that share of
+    the trial copies of every kind: insertions, deletions and substitutions, each scattered, evenly spread and in
+    one run. Every trial spends the whole budget, and is seen only through the windows at its start and its end.
     """
-    random = np.random.default_rng([size, edits])
-    originals = random.integers(1, 2**32, (_TRIALS, size + edits), np.uint32)
-    edited = np.array([_edited(row, size, edits, random) for row in originals.tolist()], np.uint32)
-    steps, walks, missed = _STEPS_PER_SYMBOL * size, [], np.arange(_TRIALS)
-    while len(missed) > (1 - recall) * _TRIALS:
-        if len(walks) == _MOST_WALKS:
+    kinds, patterns, windows = map(np.array, zip(*_trials(size, edits), strict=True))
+    patterns, windows, missed = patterns.astype(np.uint32), windows.astype(np.uint32), np.arange(len(kinds))
+    for done in count():
+        if np.bincount(kinds[missed]).max(initial=0) <= (1 - recall) * _TRIALS_PER_KIND:
+            return done
+        if done == _MOST_ROUNDS:
             raise DeclarationError(f"a recall of {recall} is out of reach for {edits} edits in {size} words")
-        coins = random.integers(0, 2**32, (steps, 1), np.uint32) | 1
-        places = random.random((steps, _KEYS_PER_WALK, 1)).argsort(axis=0)[:_PLACES_PER_KEY]
-        walks.append(walk := HashFamily(coins, places))
-        missed = missed[(walk.keys(originals[missed, :size]) != walk.keys(edited[missed])).all(axis=0)]
-    return HashFamily(*(np.concatenate(arrays, axis=-1) for arrays in zip(*walks, strict=True)))
-
-
-def _edited(symbols: list[int], size: int, edits: int, random: np.random.Generator) -> list[int]:
-    """The first `size` symbols after random deletions, substitutions and insertions among them."""
-    for at in sorted(random.permutation(size)[:edits].tolist(), reverse=True):
-        fresh = int(random.integers(1, 2**32))
-        symbols[at : at + 1] = [fresh, symbols[at]][: fresh % 3]
-    return symbols[:size]
+        missed = missed[~hash_family(size, done).collide(patterns[missed], windows[missed])]
+
+
+def _trials(size: int, edits: int) -> Iterator[tuple[int, list[int], list[list[int]]]]:
+    """The kind of edit, a random pattern, and the two windows on an edited copy that stands among other symbols."""
+    random = np.random.default_rng([size, edits])
+    for kind, (change, layout) in enumerate(product(("insert", "delete", "substitute"), ("scattered", "even", "run"))):
+        for pattern, fresh, around in random.integers(1, 2**32, (_TRIALS_PER_KIND, 3, size)).tolist():
+            copy = list(pattern)
+            for at in sorted(_edited_places(layout, size, edits, random).tolist(), reverse=True):
+                copy[at : at + (change != "insert")] = [fresh[at]] * (change != "delete")
+            yield kind, pattern, [(copy + around)[:size], (around + copy)[-size:]]
+
+
+def _edited_places(layout: str, size: int, edits: int, random: np.random.Generator) -> np.ndarray:
+    if layout == "scattered":
+        return random.permutation(size)[:edits]
+    if layout == "even":
+        return (np.arange(edits) * size + random.integers(size)) // max(edits, 1)
+    return np.arange(edits) + random.integers(size - edits + 1)
 
 
 def least_distance(pattern: Sequence[Hashable], text: Sequence[Hashable]) -> int:

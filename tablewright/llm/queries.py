@@ -67,6 +67,12 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row for each benchmark item that a document holds, verbatim or edited, with their edit distance."""
+    found = find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return found.select("doc_id", F.inline("matches"))
+
+
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the strings of 100 bytes that also start earlier in the corpus."""
     kept = remove_repeated_bytes(read_table(spark, data_dir, "documents"), min_bytes=100)

@@ -1,18 +1,29 @@
+"""The leaks here are deliberately corrupted text, made up for the test."""
+
 import random
-from pathlib import Path
+from collections import Counter
+from itertools import product
 
+import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
-from hypothesis import given
+import pytest
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tablewright.frames import small_frame
-from tablewright.llm.decontamination import Tolerance, drop_contaminated, find_contamination
-from tablewright.llm.edit_lsh import least_distance
-from tablewright.llm.queries import benchmark_contamination
-from tablewright.session import SHARED_FOLDER_SETTING
+from tablewright.llm import leak_index
+from tablewright.llm.decontamination import BROADCAST_BYTES, drop_contaminated, find_contamination
+from tablewright.llm.edit_lsh import hash_family, least_distance
+from tablewright.llm.leak_index import LeakIndex, Tolerance
+from tablewright.llm.plain_words import plain_words
+from tablewright.llm.queries import benchmark_contamination, benchmark_decontamination
 from tests.llm.corpus import documents, odd_records, prose, sample_texts
 from tests.support import bag, physical_plan, rows
 
+CHANGES, LAYOUTS = ("insert", "delete", "substitute", "any"), ("scattered", "even", "run")
+PLACES = {"start": (0, 30), "middle": (30, 30), "end": (30, 0), "alone": (0, 0)}
+
 
 def table_distance(pattern, text):
     """The textbook dynamic program, with a free start and end in the text."""
@@ -24,11 +35,24 @@ def table_distance(pattern, text):
     return min(row)
 
 
-def edited(text, edits, rng):
-    """Deliberately corrupted text, made up for the test."""
+def every_leak(records, items, tolerance=Tolerance()):
+    """Every document against every item."""
+    pairs = product(*([(number, text.split()) for number, text in side] for side in (records, items)))
+    distances = ((doc, item, table_distance(pattern, words), len(pattern)) for (doc, words), (item, pattern) in pairs)
+    return {(doc, item, distance) for doc, item, distance, size in distances if distance <= tolerance.edits(size)}
+
+
+def edited(text, edits, rng, change="any", layout="scattered"):
     words = text.split()
-    for at in sorted(rng.sample(range(len(words)), edits), reverse=True):
-        words[at : at + 1] = rng.choice([[], [f"new{at}"], [f"new{at}", words[at]]])
+    first = rng.randrange(len(words) - edits + 1)
+    places = {
+        "scattered": rng.sample(range(len(words)), edits),
+        "even": [(at * len(words) + first) // edits for at in range(edits)],
+        "run": range(first, first + edits),
+    }
+    for at in sorted(places[layout], reverse=True):
+        changes = {"insert": [f"new{at}", words[at]], "delete": [], "substitute": [f"new{at}"]}
+        words[at : at + 1] = changes.get(change, rng.choice([*changes.values()]))
     return " ".join(words)
 
 
@@ -36,50 +60,108 @@ def benchmark(spark, items):
     return small_frame(spark, items, "item_id long, text string")
 
 
+def searched(texts, items, tolerance=Tolerance()):
+    index = LeakIndex(pa.array(items.keys()), pa.array(items.values(), pa.binary()), tolerance, tolerance.rounds())
+    return list(index.search(pa.array(texts, pa.binary())))
+
+
 @given(st.text("abc", min_size=1, max_size=70), st.text("abc", max_size=90))
 def test_the_bit_parallel_distance_is_exact(pattern, text):
     assert least_distance(pattern, text) == table_distance(pattern, text)
 
 
-def test_leaks_at_the_edit_limit_are_found_at_the_target_recall_and_none_beyond_it(spark):
-    rng, tolerance = random.Random(7), Tolerance()
-    items = {words: prose(words, words) for words in (*range(8, 64), 90, 150)}
-    records, truth = [], set()
-    for doc_id, words in enumerate([*items] * 8):
-        leak = edited(items[words], tolerance.edits(words) + (3 if doc_id % 5 == 0 else 0), rng)
+def test_words_are_levelled_and_unspaced_scripts_count_characters():
+    text = "“Ｓtraße’s” 2+2=4 北京ok\N{ZERO WIDTH SPACE}go😀"
+    assert plain_words(text.encode()) == "strasse s 2 2 4 北 京 ok go 😀".split()
+
+
+@pytest.mark.parametrize("size", [1, 7, 34, 60])
+def test_every_word_of_an_item_bears_on_its_keys(size):
+    symbols = np.random.default_rng(size).integers(1, 2**32, size, np.uint32)
+    keys = hash_family(size, 0).keys(np.vstack([symbols, np.where(np.eye(size, dtype=bool), ~symbols, symbols)]))
+    assert (keys[:, 1:] != keys[:, :1]).any(axis=0).all()
+
+
+@pytest.mark.parametrize("change", CHANGES)
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_each_kind_of_edit_is_found_at_the_target_recall_anywhere_in_a_document(change, layout):
+    rng, items = random.Random(change + layout), {words: prose(words, words) for words in (*range(1, 64), 90, 150, 400)}
+    cases = list(product(PLACES, items, range(3)))
+    leaks = [edited(items[words], words // 5, rng, change, layout) for _, words, _ in cases]
+    texts = [
+        f"{prose(PLACES[place][0], -at)} {leak} {prose(PLACES[place][1], at / 2)}"
+        for at, ((place, _, _), leak) in enumerate(zip(cases, leaks, strict=True))
+    ]
+    found = Counter(place for (place, words, _), hits in zip(cases, searched(texts, items)) if words in dict(hits))
+    assert all(found[place] >= 0.99 * 3 * len(items) for place in PLACES)
+
+
+@settings(deadline=None, max_examples=60, derandomize=True)
+@given(
+    st.lists(st.text("abc", max_size=60).map(" ".join), max_size=4),
+    st.lists(st.text("abc", min_size=1, max_size=16).map(" ".join), min_size=1, max_size=4),
+    st.sampled_from([0, 20, 40]),
+)
+def test_repetitive_texts_lose_no_leak_to_the_seeds(texts, items, percent):
+    tolerance = Tolerance(percent)
+    found = searched(texts, dict(enumerate(items)), tolerance)
+    expected = every_leak(list(enumerate(texts)), list(enumerate(items)), tolerance)
+    assert {(at, *match) for at, matches in enumerate(found) for match in matches} == expected
+
+
+def test_seeds_that_are_taken_a_few_at_a_time_lose_no_leak(monkeypatch):
+    rng, items = random.Random(5), {at: prose(20 + at, at) for at in range(40)}
+    text = " ".join(edited(item, 4, rng) for item in items.values())
+    monkeypatch.setattr(leak_index, "_HITS_AT_ONCE", 3)
+    assert sorted(dict(searched([text], items)[0])) == list(items)
+
+
+def test_the_queries_equal_every_document_against_every_item_however_the_work_is_divided(spark, tmp_path):
+    items = [(words, prose(words, words)) for words in (1, 3, 4, 5, 7, 9, 14, 20, 33, 59, 61, 130)]
+    rng, records = random.Random(7), []
+    for doc_id, (words, item) in enumerate(items * 8):
+        leak = edited(item, min(words, words // 5 + (2 if doc_id % 5 == 0 else 0)), rng)
         records.append((doc_id, f"{prose(doc_id % 7, -doc_id)} {leak} {prose(doc_id % 3, doc_id / 2)}"))
-        if (distance := table_distance(items[words].split(), records[-1][1].split())) <= tolerance.edits(words):
-            truth.add((doc_id, words, distance))
-    found = find_contamination(documents(spark, records), benchmark(spark, items.items()))
-    found = set(rows(found.selectExpr("doc_id", "inline(matches)")))
-    assert found <= truth
-    assert len(found) >= tolerance.recall * len(truth)
+    docs, expected = documents(spark, records), every_leak(records, items)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    benchmark(spark, items).write.parquet(f"{tmp_path}/benchmark.parquet")
 
+    assert rows(benchmark_decontamination(spark, str(tmp_path))) == bag(*expected)
+    counts = Counter(doc_id for doc_id, *_ in expected)
+    report = rows(benchmark_contamination(spark, str(tmp_path)), "doc_id", "contaminated", "n_items")
+    assert report == bag(*[(doc_id, doc_id in counts, counts[doc_id]) for doc_id, _ in records])
+    for bound in (BROADCAST_BYTES, 500):
+        found = find_contamination(docs.repartition(7), benchmark(spark, items), broadcast_bytes=bound)
+        assert rows(found.selectExpr("doc_id", "inline(matches)")) == bag(*expected)
 
-def test_odd_rows_on_both_sides_with_the_benchmark_in_blocks(spark):
+
+@pytest.mark.parametrize("item", ["Who wrote the novel Pride and Prejudice", "下列哪一项是哺乳动物的特征？", "Mitochondria"])
+def test_short_items_and_those_without_spaces_are_found(item):
+    assert searched([f"问题{item}答案", prose(30, item)], {1: item}) == [[(1, 0)], []]
+
+
+@pytest.mark.parametrize("bound", [BROADCAST_BYTES, 300])
+def test_odd_rows_on_both_sides(spark, bound):
     quiz = prose(12, "quiz")
     items = [(1, None), (2, ""), (3, prose(7, "other")), (4, prose(30, "one")), (4, prose(30, "one")), (5, quiz)]
-    items = benchmark(spark, [*items, (0, f"{quiz} more"), (None, prose(20, "twice"))])
+    items = benchmark(spark, [*items, (0, f"{quiz} more"), (None, prose(20, "twice")), (6, "?!")])
     docs = documents(spark, [*odd_records(), (9, "“" + quiz.upper().replace(" ", ",\n") + "”")])
-    found = find_contamination(docs, items, block_bytes=300).filter("size(matches) > 0").collect()
+    found = find_contamination(docs, items, broadcast_bytes=bound).filter("size(matches) > 0").collect()
     expected = [(5, (4, 0)), (2**62, (4, 0)), (9, (5, 0), (0, 1)), (4, (None, 0)), (4, (None, 0)), (None, (None, 0))]
-    assert bag(*[(doc_id, *matches) for doc_id, matches in found]) == bag(*expected)
-
-    clean = drop_contaminated(docs, items)
-    assert rows(clean, "doc_id") == bag((1,), (2,), (3,), (5,), (-7,))
-    assert "Exchange" not in physical_plan(clean)
-    assert drop_contaminated(docs, items.limit(0)).count() == docs.count()
-
-
-def test_further_blocks_store_their_matches_and_no_copy_of_the_corpus(spark):
-    items = [(at, prose(20, f"item {at}")) for at in range(4)]
-    leaks = [(100 + at, f"{prose(30, at)} {text}") for at, text in items]
-    docs = documents(spark, [*((at, prose(50, -at)) for at in range(50)), *leaks])
-    shared = Path(spark.conf.get(SHARED_FOLDER_SETTING))
-    before = set(shared.rglob("*.parquet"))
-    clean = drop_contaminated(docs, benchmark(spark, items), block_bytes=1)
-    assert rows(clean, "doc_id") == bag(*((at,) for at in range(50)))
-    assert sum(pq.read_metadata(file).num_rows for file in set(shared.rglob("*.parquet")) - before) == 3
+    assert bag(*[(doc_id, *matches) for doc_id, matches in found]) == bag(*expected, (5, (3, 0)))
+
+    assert rows(drop_contaminated(docs, items, broadcast_bytes=bound), "doc_id") == bag((1,), (2,), (3,), (-7,))
+    assert drop_contaminated(docs, items.limit(0), broadcast_bytes=bound).count() == docs.count()
+    assert drop_contaminated(docs, items.limit(2), broadcast_bytes=1).count() == docs.count()
+    assert drop_contaminated(docs.limit(0), items, broadcast_bytes=bound).count() == 0
+
+
+def test_ten_thousand_items_cost_one_scan_and_no_shuffle(spark):
+    items = [(at, prose(20, f"item {at}")) for at in range(10_000)]
+    docs = documents(spark, [(at, f"{prose(30, -at)} {items[at * 99][1] if at % 2 else ''}") for at in range(100)])
+    clean = drop_contaminated(docs, benchmark(spark, items))
+    assert physical_plan(clean).count("FileScan") == 1 and "Exchange" not in physical_plan(clean)
+    assert rows(clean, "doc_id") == bag(*((at,) for at in range(0, 100, 2)))
 
 
 def test_the_sample_corpus(spark, sample_tables):
