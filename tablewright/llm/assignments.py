@@ -2,11 +2,15 @@
 
 One lexer covers the common syntaxes, because a corpus does not say which language a text is in and often mixes
 several with prose. Constants are propagated in reading order through names, concatenation and interpolation.
+Time and memory are linear in the text, however deeply literals are nested and however long their values grow.
 """
 
+import operator
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from enum import Enum, auto
+from functools import reduce
 
 _NAME = r"[A-Za-z_][\w.-]*+"
 _TARGET = re.compile(
@@ -35,59 +39,103 @@ _JOINER = re.compile(
     r"""[ \t]*+ (?: (?:\+|\.\.?|\|\|) [ \t]*+ (?:\\?\n)? | \\\n ) | (?<=["']) [ \t]*+ (?=["'])""", re.VERBOSE
 )
 _INTERPOLATION = re.compile(r"[$#]?\{([\w.]++)\}|\$(\w++)|%\((\w++)\)s")
-_IDENTIFIER = re.compile(r"[A-Za-z_.-]*|\$\w+|[A-Za-z_]\w*(\.[a-z_]+\d?)+")
+_VARIABLE = re.compile(r"\$\w++")
+_IDENTIFIER = re.compile(r"[A-Za-z_.-]*+|[A-Za-z_]\w*+(\.[a-z_]++\d?)++")
 
-# How many levels of literals inside literals are read.
-_NESTING = 2
+# A value is only ever known to be this long or longer.
+_LONG = 255
+_BITS_PER_KIND = 128
+_KINDS = 4
 
 
-@dataclass(frozen=True, eq=False)
+class Form(Enum):
+    """How a literal is written. A `WORD` is bare too, and may as well be a name that the text does not define."""
+
+    QUOTED = auto()
+    BARE = auto()
+    WORD = auto()
+
+
+@dataclass(frozen=True, eq=False, slots=True)
 class Constant:
-    """A literal at `span`, or the concatenation of `parts`. Only a summary of the value is folded, never its text."""
+    """A literal at `span`, or the concatenation of `parts`. Only a summary of fixed size is folded, never a value."""
 
     length: int
-    characters: frozenset[str]
+    characters: int
+    """A bit for each character used. Beyond ASCII, several share one."""
     span: tuple[int, int] | None = None
+    form: Form | None = None
     parts: tuple["Constant", ...] = ()
 
-    def literals(self, seen: set["Constant"]) -> Iterator[tuple[int, int]]:
-        """The spans of the literals that make it up, without those reached before with the same `seen`."""
+    @property
+    def kinds(self) -> int:
+        """How many it uses of capitals, other letters, digits and signs."""
+        return sum(bool(self.characters >> kind * _BITS_PER_KIND & 2**_BITS_PER_KIND - 1) for kind in range(_KINDS))
+
+    def literals(self, score: float, scores: dict["Constant", float]) -> Iterator["Constant"]:
+        """The literals that make it up, without those that `scores` notes as reached with as high a score before."""
         stack = [self]
         while stack:
-            if (constant := stack.pop()) not in seen:
-                seen.add(constant)
+            if scores.get(constant := stack.pop(), -1) < score:
+                scores[constant] = score
                 stack += constant.parts
                 if constant.span and constant.length:
-                    yield constant.span
+                    yield constant
 
 
 def assignments(text: str) -> Iterator[tuple[str, Constant]]:
-    """Each name with the constant given to it, in reading order. Any other value makes the name unknown again.
+    """Each name with the constant given to it. Any other value makes the name unknown again.
 
-    The inside of a literal is read as well, where connection strings and URLs keep their settings.
+    The inside of every literal is read as well, to any depth: there connection strings and URLs keep their settings.
     """
-    if any(sign in text for sign in _SIGNS):
-        yield from _assignments(text, 0, len(text), _NESTING)
-
-
-def _assignments(text: str, at: int, end: int, nesting: int) -> Iterator[tuple[str, Constant]]:
-    known = {}
-    while target := _TARGET.search(text, at, end):
-        name = next(filter(None, target.group("element", "flag", "attribute", "argument", "name")))
-        parts, at = [known[name]] if target["operator"] == "+=" and name in known else [], target.end()
-        for term in _terms(text, at, end):
-            kind = next(kind for kind in ("block", "quoted", "bare") if term[kind] is not None)
-            if kind == "bare" and (reference := term[kind].removeprefix("$")) in known:
-                parts.append(known[reference])
-            elif kind != "bare" or not _IDENTIFIER.fullmatch(term[kind]):
-                parts += _interpolated(text, *term.span(kind), known)
-                yield from _assignments(text, *term.span(kind), nesting - 1) if nesting else ()
-            at = term.end()
-        if parts:
-            known[name] = _joined(parts)
-            yield name, known[name]
-        else:
-            known.pop(name, None)
+    unread = [(0, len(text))] if any(sign in text for sign in _SIGNS) else []
+    while unread:
+        (at, end), known = unread.pop(), {}
+        in_literal = at > 0
+        while target := _TARGET.search(text, at, end):
+            name = _name(target)
+            parts, at = [known[name]] if target["operator"] == "+=" and name in known else [], target.end()
+            for term in _terms(text, at, end):
+                at, word = term.end(), term["bare"]
+                if word is None:
+                    unread.append(term.span("block" if term["fence"] else "quoted"))
+                    parts += _interpolated(text, *unread[-1], Form.QUOTED, known)
+                elif (reference := word.removeprefix("$")) in known:
+                    parts.append(known[reference])
+                elif not _VARIABLE.fullmatch(word):
+                    may_be_name = not (in_literal or _takes_plain_text(target)) and _IDENTIFIER.fullmatch(word)
+                    parts += _interpolated(text, *term.span("bare"), Form.WORD if may_be_name else Form.BARE, known)
+                    yield from _chained(text, *term.span("bare"))
+            if parts:
+                known[name] = _joined(parts)
+                yield name, known[name]
+            else:
+                known.pop(name, None)
+
+
+def _name(target: re.Match) -> str:
+    return next(filter(None, target.group("element", "flag", "attribute", "argument", "name")))
+
+
+def _takes_plain_text(target: re.Match) -> bool:
+    """Whether a bare word here is never a name: in an element, after a flag, or in a shell's `NAME=value`."""
+    return bool(target["element"] or target["flag"]) or target[0] == f"{_name(target).upper()}="
+
+
+def _chained(text: str, start: int, end: int) -> Iterator[tuple[str, Constant]]:
+    """Inside a bare literal, such as `a=b=c`, each name is given all that follows it.
+
+    So the values are built from the right, each upon the one before: its first literal and the `rest`.
+    """
+    targets = [(_name(target), target.end()) for target in _TARGET.finditer(text, start, end)]
+    first, rest = Constant(0, 0, (end, end)), []
+    for name, at in reversed(targets):
+        *closed, last = _interpolated(text, at, first.span[0], Form.BARE, {})
+        both = _joined([last, first])
+        first, *later = *closed, Constant(both.length, both.characters, (last.span[0], first.span[1]), Form.BARE)
+        rest = [_joined(later + rest)] if later else rest
+        if not _VARIABLE.fullmatch(text, at, end):
+            yield name, _joined([first, *rest])
 
 
 def _terms(text: str, at: int, end: int) -> Iterator[re.Match]:
@@ -99,23 +147,30 @@ def _terms(text: str, at: int, end: int) -> Iterator[re.Match]:
         at = joiner.end()
 
 
-def _interpolated(text: str, start: int, end: int, known: dict[str, Constant]) -> Iterator[Constant]:
+def _interpolated(text: str, start: int, end: int, form: Form, known: dict[str, Constant]) -> Iterator[Constant]:
     """A literal's pieces, with known names in place of their placeholders and unknown ones in braces left out."""
     for hole in _INTERPOLATION.finditer(text, start, end):
         value = known.get(hole[hole.lastindex])
         if value or not hole[2]:
-            yield _literal(text, start, hole.start())
+            yield _literal(text, start, hole.start(), form)
             yield from [value] if value else []
             start = hole.end()
-    yield _literal(text, start, end)
+    yield _literal(text, start, end, form)
+
+
+def _literal(text: str, start: int, end: int, form: Form) -> Constant:
+    characters = reduce(operator.or_, map(_bit, set(text[start:end])), 0)
+    return Constant(min(end - start, _LONG), characters, (start, end), form)
 
 
-def _literal(text: str, start: int, end: int) -> Constant:
-    return Constant(end - start, frozenset(text[start:end]), (start, end))
+def _bit(character: str) -> int:
+    """Each kind of character has a range of bits. Those that merely join the parts of a name are of no kind."""
+    kind = [character.isupper(), character.isalpha(), character.isdigit(), character not in "_-./", True].index(True)
+    return 1 << kind * _BITS_PER_KIND + ord(character) % _BITS_PER_KIND
 
 
 def _joined(parts: list[Constant]) -> Constant:
     if len(parts) == 1:
         return parts[0]
-    characters = frozenset().union(*(part.characters for part in parts))
-    return Constant(sum(part.length for part in parts), characters, parts=tuple(parts))
+    characters = reduce(operator.or_, (part.characters for part in parts))
+    return Constant(min(sum(part.length for part in parts), _LONG), characters, parts=tuple(parts))

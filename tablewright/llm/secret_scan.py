@@ -1,11 +1,12 @@
 """Find credentials in texts: by their shape, and by the names that code or configuration assigns them to."""
 
 import re
-from functools import partial
+from bisect import bisect_left
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame
 
-from tablewright.llm.assignments import Constant, assignments
+from tablewright.llm.assignments import Constant, Form, assignments
 from tablewright.llm.documents import per_row, utf8
 from tablewright.llm.findings import SPAN_FIELDS, in_reading_order, redacted
 
@@ -31,7 +32,14 @@ _DESCRIPTIVE = frozenset(
     "regex size ttl type uri url".split()
 )
 _NAME_WORDS = re.compile("[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
-_PLACEHOLDER = re.compile(r"change.?me|example|placeholder|redacted|dummy|^your.|xxxx|\*\*\*\*|^<|^\{\{|\s\S++\s", re.I)
+_PLACEHOLDER = re.compile(r"(?=(change.?me|example|placeholder|redacted|dummy|xxxx|\*\*\*\*))", re.IGNORECASE)
+_PLACEHOLDER_START = re.compile(r"your.|<|\{\{", re.IGNORECASE)
+# Words by which a phrase is a message about a secret, not a passphrase.
+_MESSAGE_WORDS = frozenset("cannot enter error expired failed incorrect invalid missing must please required".split())
+_SHORTEST_PHRASE = 3
+_SHORTEST_RUN_TOGETHER = 16
+# What is left of a literal's score if it may be, or probably is, something other than the secret.
+_DOUBTFUL, _UNLIKELY = 0.8, 0.4
 _SHORTEST_SECRET = 6
 
 
@@ -41,7 +49,8 @@ def secret_spans(text: Column | str, min_score: float = 0.5) -> Column:
     The base kinds are found by shape, leftmost and without overlap within a kind: `assign` is a keyword with a
     value of 8 or more characters, `access` an access key, and `hex` 32 or more hexadecimal digits. A `literal` is
     a piece of a constant that reaches a sensitive name, directly or through other names, and scores `min_score`
-    or more: the name's sensitivity times the variety of the whole value.
+    or more: the name's sensitivity times the variety of the whole value. Looking like a placeholder, a message or
+    the name of a variable lowers the score, so a lower `min_score` finds such literals too.
     """
     returns = f"array<struct<{SPAN_FIELDS}, target: string, score: double>>"
     return per_row(partial(find_secrets, min_score=min_score), returns)(utf8(text))
@@ -50,7 +59,8 @@ def secret_spans(text: Column | str, min_score: float = 0.5) -> Column:
 def scan_secrets(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
     """One row per input row, repeated ones included: `doc_id`, its `secret_spans` and the `redacted_text`.
 
-    A null or empty text has no spans, and other columns are ignored. Nothing is shuffled.
+    A null or empty text has no spans, and a very long one is scanned whole, in linear time and memory. An empty table
+    gives no rows, spans that start together follow `KINDS`, and other columns are ignored. Nothing is shuffled.
     """
     found = docs.select("doc_id", "text", secret_spans("text", min_score).alias("spans"))
     return found.select("doc_id", "spans", redacted("text", "spans").alias("redacted_text"))
@@ -61,12 +71,13 @@ def find_secrets(raw: bytes, min_score: float = 0.5) -> list[tuple]:
     text = raw.decode(errors="replace")
     matches = [("assign", match) for match in _ASSIGNED.finditer(text) if len(match[2]) >= _SHORTEST_ASSIGNED]
     matches += [(kind, match) for kind, shape in _SHAPES.items() for match in shape.finditer(text)]
-    literals, seen = {}, set()
+    placeholders = cache(lambda: [match.span(1) for match in _PLACEHOLDER.finditer(text)])
+    literals, scores = {}, {}
     for name, constant in assignments(text):
         if (sensitivity := _sensitivity(name)) and (score := sensitivity * _variety(constant)) >= min_score:
-            for start, end in constant.literals(seen):
-                if not _PLACEHOLDER.search(text[start:end]):
-                    literals.setdefault((start, end), ("literal", start, end, name, score))
+            for literal in constant.literals(score, scores):
+                if (own_score := score * _plausibility(text, literal, placeholders())) >= min_score:
+                    literals[literal.span] = ("literal", *literal.span, name, own_score)
     shaped = [(kind, *match.span(), None, None) for kind, match in matches]
     return in_reading_order([*shaped, *literals.values()], KINDS)
 
@@ -82,5 +93,21 @@ def _variety(constant: Constant) -> float:
     """From 0 to 1, by how many characters and kinds of character the value uses. A plain word stays under half."""
     if constant.length < _SHORTEST_SECRET:
         return 0.0
-    kinds = {(letter.isupper(), letter.isalpha(), letter.isdigit()) for letter in constant.characters - set(" _-./")}
-    return min(1.0, len(kinds) / 4 + len(constant.characters) / 44)
+    return min(1.0, constant.kinds / 4 + constant.characters.bit_count() / 44)
+
+
+def _plausibility(text: str, literal: Constant, placeholders: list[tuple[int, int]]) -> float:
+    """Up to 1, by how much the literal looks like a real value."""
+    start, end = literal.span
+    following = bisect_left(placeholders, (start, 0))
+    holds_placeholder = following < len(placeholders) and placeholders[following][1] <= end
+    if holds_placeholder or _PLACEHOLDER_START.match(text, start, end):
+        return _UNLIKELY
+    if literal.form is Form.WORD:
+        word = text[start:end]
+        is_name = len(word) < _SHORTEST_RUN_TOGETHER or "." in word or _sensitivity(word)
+        return _UNLIKELY if is_name else _DOUBTFUL
+    if literal.form is Form.QUOTED and len((phrase := text[start:end]).split()) >= _SHORTEST_PHRASE:
+        words = {word.lower() for word in _NAME_WORDS.findall(phrase)}
+        return _DOUBTFUL if words.isdisjoint(_MESSAGE_WORDS | _SENSITIVITY.keys()) else _UNLIKELY
+    return 1.0

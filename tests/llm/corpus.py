@@ -2,7 +2,9 @@
 
 import random
 import string
-from collections.abc import Iterable
+import time
+import tracemalloc
+from collections.abc import Callable, Iterable
 
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -51,3 +53,26 @@ def words_of(text: str | None) -> list[bytes]:
 def sample_texts(folder: str) -> list[tuple[int, str]]:
     """The ids and texts of the sample documents."""
     return list(zip(*pq.read_table(f"{folder}/documents.parquet", columns=["doc_id", "text"]).to_pydict().values()))
+
+
+def peak_bytes(action: Callable[[], object]) -> int:
+    """The most memory that Python holds for the action at any time."""
+    tracemalloc.start()
+    try:
+        action()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def cpu_seconds(action: Callable[[], object]) -> float:
+    started = time.process_time()
+    action()
+    return time.process_time() - started
+
+
+def assert_linear(scan: Callable[[str], object], text_of: Callable[[int], str]) -> None:
+    """Eight times the text takes under twenty times the time, and memory stays within a multiple of the text."""
+    short, long = text_of(5_000), text_of(40_000)
+    assert peak_bytes(lambda: scan(short)) < 300 * len(short)
+    assert cpu_seconds(lambda: scan(long)) < 20 * cpu_seconds(lambda: scan(short)) + 0.1

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from tablewright.llm.personal_data import BASE_KINDS, anchor_automaton, find_personal_data, scan_personal_data
 from tablewright.llm.queries import personal_data_findings
-from tests.llm.corpus import documents, odd_records, sample_texts
+from tests.llm.corpus import assert_linear, documents, odd_records, sample_texts
 from tests.support import bag, rows
 
 AUTOMATON = anchor_automaton()
@@ -83,7 +83,8 @@ def test_look_alikes_are_left_alone(text):
 
 
 @pytest.mark.parametrize("piece", ["@", "a", "1", "1.", "+1", "a@a", "::", "://", " @", "tel ", " Road", "[at]"])
-def test_hostile_text_takes_linear_time(piece):
+def test_hostile_text_takes_linear_time_and_memory(piece):
+    assert_linear(found, lambda times: piece * times)
     assert all(kind == "ip" for kind, _ in found(piece * 50_000))
 
 

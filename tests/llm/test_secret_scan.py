@@ -4,10 +4,12 @@ import hashlib
 import re
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from tablewright.llm.queries import secret_findings
 from tablewright.llm.secret_scan import BASE_KINDS, find_secrets, scan_secrets
-from tests.llm.corpus import documents, odd_records, sample_texts
+from tests.llm.corpus import assert_linear, cpu_seconds, documents, odd_records, peak_bytes, sample_texts
 from tests.support import bag, rows
 
 
@@ -41,6 +43,47 @@ def test_a_literal_that_reaches_a_sensitive_name_is_found(text):
     assert found(text, "literal") == ["n0t!Real"]
 
 
+@pytest.mark.parametrize("depth", [1, 2, 3, 50, 3000])
+def test_literals_inside_literals_are_read_to_any_depth(depth):
+    assert found(f'cmd="run --env={"OPTS=" * depth}db.pwd=n0t!Real"', "literal") == ["n0t!Real"]
+    assert found(f"""a = '''b = "c = 'd = `{"e:" * depth}pwd=n0t!Real` ' " '''""", "literal") == ["n0t!Real"]
+
+
+@pytest.mark.parametrize(
+    ("text", "secret"),
+    [
+        ("DB_PASS={}", "CorrectHorseBatteryStaple"),
+        ("password: {}", "CorrectHorseBatteryStaple"),
+        ('url = "Server=db;Pwd={};"', "CorrectHorse"),
+        ('passphrase = "{}"', "correct horse battery staple"),
+    ],
+)
+def test_passphrases_are_found(text, secret):
+    assert found(text.format(secret), "literal") == [secret]
+
+
+@pytest.mark.parametrize("text", ['secret = "ChangeMe123"', 'token = "Please enter your Token"', "pwd = someValue"])
+def test_an_unlikely_literal_scores_low_and_is_not_discarded(text):
+    scores = [score for kind, *_, score in find_secrets(text.encode(), min_score=0.1) if kind == "literal"]
+    assert len(scores) == 1 and scores[0] < 0.5
+
+
+NAMES = st.sampled_from(["a", "b", "c", "password"])
+
+
+@given(st.lists(st.tuples(NAMES, st.sampled_from(["=", "+="]), st.lists(NAMES | st.none(), min_size=1, max_size=3))))
+def test_the_literals_found_are_those_that_running_the_program_puts_in_the_secret(statements):
+    """None stands for a new literal. A name that is not set yet adds nothing."""
+    lines, values, leaked = [], {}, set()
+    for line, (name, sign, operands) in enumerate(statements):
+        terms = [operand or f"n0t!Real{line}x{at}" for at, operand in enumerate(operands)]
+        lines.append(f"{name} {sign} {' + '.join(term if term in operands else repr(term) for term in terms)}")
+        added = [piece for term in terms for piece in (values.get(term, []) if term in operands else [term])]
+        values[name] = {*added, *(values.get(name, []) if sign == "+=" else [])}
+        leaked |= values[name] if name == "password" else set()
+    assert sorted(found("\n".join(lines), "literal")) == sorted(leaked)
+
+
 def test_pieces_are_scored_together_and_reported_where_they_stand():
     assert found('a = "n0"\nb = "t!"\nb += "Re"\nsecret = a + b + "al"', "literal") == ["n0", "t!", "Re", "al"]
 
@@ -68,10 +111,17 @@ def test_base_kinds_at_their_limits():
 
 
 @pytest.mark.parametrize(
-    "piece", ["a=", 'a="', "a = a + a\n", 'token += "x"\n', '"a="+', "a='''", "--a ", "a.", "a:b:"]
+    "piece",
+    ["a=", "pwd=A1", "pwd=${a}1X", 'a="', "a = a + a\n", 'token += "x"\n', '"a="+', "a='''", "--a ", "a.", "a:b:"],
 )
-def test_hostile_text_takes_linear_time(piece):
-    assert found('a = "x"\n' + piece * 30_000 + "(", "access") == []
+def test_hostile_text_takes_linear_time_and_memory(piece):
+    assert_linear(lambda text: find_secrets(text.encode()), lambda times: 'a = "x"\n' + piece * times + " (")
+
+
+def test_two_megabytes_of_a_doubling_value_stay_within_bounds():
+    text = 'a = "n0t!"\n' + "a = a + a\n" * 200_000 + "password = a"
+    assert found(text, "literal") == ["n0t!"]
+    assert cpu_seconds(lambda: found(text)) < 15 and peak_bytes(lambda: found(text)) < 100 << 20
 
 
 def test_odd_rows_are_scanned_and_redacted(spark):
