@@ -18,6 +18,8 @@ from tablewright.sources.store import Store
 
 def sample_dir(scale: str) -> str:
     """The folder of sample tables at one scale, such as `sf0.01`."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds the sample tables in {scale}", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
