@@ -29,6 +29,10 @@ class Folder:
         """Whether an entry of this name exists."""
         return self._system.exists(self._child(name))
 
+    def size(self, below: str = "") -> int:
+        """The bytes of all the files here or in one entry. A path that names a file gives that file's."""
+        return self._system.getContentSummary(self._child(below)).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._system.open(self._child(name))

@@ -7,20 +7,17 @@ parsed wherever they lie, so a very large file is spread over tasks like any oth
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewright.frames import Schema, as_schema
 from tablewright.functions.expressions import any_of, classify
-from tablewright.functions.text import matches_whole, strict_cast
+from tablewright.functions.text import strict_cast
 from tablewright.operators.joins import flag_related, having_related
 from tablewright.session import materialize
+from tablewright.sources.csv_fields import split_fields, unquoted
 from tablewright.sources.store import Store
 
-# A field is wholly quoted with inner quotes doubled, or has no quote at all. The possessive
-# quantifiers keep matching linear, and off the JVM's stack, however long the line is.
-_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
-
 
 @dataclass(frozen=True)
 class FileLayout:
@@ -88,10 +85,8 @@ def parse_lines(lines: DataFrame, layout: FileLayout) -> DataFrame:
     agreed = lines.filter((F.col("line_no") == 1) & (F.col("line_text") == ",".join(schema.names)))
     body = flag_related(lines.filter(F.col("line_no") > 1), agreed, "file_name", "_agreed")
 
-    well_formed = matches_whole("line_text", ",".join([f"(?:{_FIELD})"] * len(schema)))
-    fields = F.regexp_extract_all(F.concat("line_text", F.lit(",")), F.lit(f"({_FIELD}),"))
-    body = body.withColumn("_fields", F.when(F.col("_agreed") & well_formed, fields))
-    body = body.withColumns({f"_text{at}": _unquoted(F.get("_fields", at)) for at in range(len(schema))})
+    body = body.withColumn("_fields", F.when(F.col("_agreed"), split_fields("line_text", len(schema))))
+    body = body.withColumns({f"_text{at}": unquoted(F.get("_fields", at)) for at in range(len(schema))})
 
     values, faults = {}, [F.col(name).isNull() for name in layout.required]
     for at, column in enumerate(schema):
@@ -113,11 +108,6 @@ def parse_lines(lines: DataFrame, layout: FileLayout) -> DataFrame:
     )
 
 
-def _unquoted(text: Column) -> Column:
-    inner = F.replace(F.substring(text, 2, F.length(text) - 2), F.lit('""'), F.lit('"'))
-    return F.nullif(F.when(text.startswith('"'), inner).otherwise(text), F.lit(""))
-
-
 class LandingTable:
     """A typed, source-aligned table with a quarantine of rejected lines and a list of landed files."""
 

@@ -1,5 +1,8 @@
 """CSV files loaded strictly: one wrong header or value refuses the whole load."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,10 +15,12 @@ from tablewright.functions.text import strict_cast
 from tablewright.sources.formats import FILE_OPTIONS
 from tablewright.sources.store import Build, Store
 
+BAD_RECORD = "a malformed record"
 _BAD_VALUE = "breaks the type of"
 
-# What Spark and `_typed` say when the file is at fault, as opposed to the cluster.
+# What Spark and this library say when the file is at fault, as opposed to the cluster.
 _FILE_FAULTS = (
+    BAD_RECORD,
     _BAD_VALUE,
     "CSV header does not conform",
     "Number of column in CSV header",
@@ -29,7 +34,7 @@ def read_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
 
     A header that is not exactly the declared names is refused at once. Evaluating the result fails if a
     folder's other files name other columns, or if a record has the wrong length or a value that breaks
-    its type. Fields may span lines, so each file is read by one task: deliver a large table as many files.
+    its type. Fields may span lines, so each file is read by one task; `large_csv` spreads one over many.
     """
     schema = as_schema(schema)
     header = spark.read.options(**FILE_OPTIONS["csv"]).csv(str(path)).columns
@@ -37,21 +42,22 @@ def read_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
         raise InputRefused(f"the header of {path} is {header} and not {schema.names}")
     as_text = T.StructType([T.StructField(name, T.StringType()) for name in schema.names])
     texts = spark.read.options(**FILE_OPTIONS["csv"]).schema(as_text).csv(str(path))
-    return texts.select(*[_typed(field).alias(field.name, metadata=field.metadata) for field in schema])
+    return texts.select(*[typed_value(F.col(quoted(field.name)), field) for field in schema])
 
 
-def _typed(field: T.StructField) -> Column:
-    text = F.col(quoted(field.name))
-    if isinstance(field.dataType, T.StringType):
-        return text
-    complaint = F.concat(F.lit("'"), text, F.lit(f"' {_BAD_VALUE} {field.simpleString()}"))
-    return F.when(text.isNotNull(), F.coalesce(strict_cast(text, field.dataType), F.raise_error(complaint)))
+def typed_value(text: Column, field: T.StructField, *place: Column) -> Column:
+    """A field's text as its declared column. Evaluating it fails, naming any `place`, if the text breaks the type."""
+    if not isinstance(field.dataType, T.StringType):
+        complaint = F.concat(F.lit("'"), text, F.lit(f"' {_BAD_VALUE} {field.simpleString()}"), *place)
+        text = F.when(text.isNotNull(), F.coalesce(strict_cast(text, field.dataType), F.raise_error(complaint)))
+    return text.alias(field.name, metadata=field.metadata)
 
 
-def write_seed(store: Store, name: str, path: str, schema: Schema) -> Build:
-    """Write CSV files as a typed build, raising `InputRefused` if they do not fit the declaration."""
+@contextmanager
+def refusing_faults(path: str, name: str) -> Iterator[None]:
+    """Raise `InputRefused` if a job inside the block fails because of what the file holds."""
     try:
-        return store.write(name, read_csv(store.spark, path, schema))
+        yield
     except (PySparkException, Py4JJavaError) as error:
         for line in str(error).splitlines():
             if any(fault in line for fault in _FILE_FAULTS):
@@ -59,6 +65,12 @@ def write_seed(store: Store, name: str, path: str, schema: Schema) -> Build:
         raise
 
 
+def write_seed(store: Store, name: str, path: str, schema: Schema) -> Build:
+    """Write CSV files as a typed build, raising `InputRefused` if they do not fit the declaration."""
+    with refusing_faults(path, name):
+        return store.write(name, read_csv(store.spark, path, schema))
+
+
 def load_seed(store: Store, name: str, path: str, schema: Schema) -> DataFrame:
     """Replace a table by the content of CSV files. If they are refused, the former table stays."""
     store.commit({name: write_seed(store, name, path, schema)})

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tablewright.frames import Schema
+from tablewright.session import session_with
 
 
 def read_stream(spark: SparkSession, folder: str, schema: Schema, **options: str) -> DataFrame:
@@ -17,11 +18,7 @@ def with_state_partitions(spark: SparkSession, partitions: int) -> SparkSession:
     Adaptive execution cannot merge the partitions of state, and a checkpoint keeps their number for good. So a
     stream should not inherit the large number that suits the batch jobs beside it.
     """
-    session = spark.newSession()
-    for key, value in {**spark.conf.getAll, "spark.sql.shuffle.partitions": str(partitions)}.items():
-        if session.conf.isModifiable(key):
-            session.conf.set(key, value)
-    return session
+    return session_with(spark, {"spark.sql.shuffle.partitions": str(partitions)})
 
 
 def catch_up(writer: DataStreamWriter) -> None:
