@@ -1,5 +1,6 @@
 """Ways to state and combine expressions."""
 
+import json
 import operator
 from collections.abc import Callable, Iterable, Mapping, Sequence
 
@@ -45,6 +46,11 @@ def classify(rules: Iterable[tuple[object, Expression]], default: object = None)
     return F.lit(default) if result is None else result.otherwise(default)
 
 
+def constant(values: Sequence, dtype: str) -> Column:
+    """A long list of JSON values as one literal, which keeps the plan small."""
+    return F.from_json(F.lit(json.dumps(values)), dtype)
+
+
 def as_rows(records: Iterable[Mapping[str, Column]]) -> Column:
     """A generator that turns one input row into one output row per record."""
     return F.inline(F.array(*[F.struct(*named(record)) for record in records]))

@@ -19,6 +19,11 @@ def hashed_key(*parts: Expression) -> Column:
     return F.sha2(F.concat(*framed), 256)
 
 
+def short_bytes(text: Column) -> Column:
+    """Text or bytes in at most 32 bytes, for comparing: short values as they are, and others as their SHA-256."""
+    return F.when(F.octet_length(text) < 32, text.cast("binary")).otherwise(F.unhex(F.sha2(text, 256)))
+
+
 def padded_key(widths: Mapping[str, int]) -> Column:
     """The columns, each left-padded with zeros to its width, joined in order.
 
