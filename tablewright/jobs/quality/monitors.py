@@ -9,9 +9,12 @@ from tablewright.frames import conform, union_all
 from tablewright.functions.time import period_date, period_start
 from tablewright.jobs.raw import BUSINESS_START, REPORTING_TIME, RawTables
 from tablewright.jobs.registry import job
+from tablewright.operators.joins import enrich_distinct
 from tablewright.operators.periods import missing_periods
 from tablewright.quality import monitors
 from tablewright.quality.checks import Rule, above, below, filled, meeting, run_checks
+from tablewright.quality.drift import numeric_drift
+from tablewright.quality.shifts import decompose, level_shifts, spikes
 
 # One bin for negative amounts, ten of width 100, and one for 1000 and above.
 AMOUNT_BIN = "CASE WHEN amount < 0 THEN -1 WHEN amount >= 1000 THEN 10 ELSE amount DIV 100 END"
@@ -51,6 +54,40 @@ def check_distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
+def check_numeric_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exactly how far each month's order amounts, quantities and unit prices have moved from the month before."""
+    raw = RawTables(spark, data_dir)
+    orders = raw.orders().dropna(subset="order_date").select("order_id", "order_date", "amount")
+    lines = raw.table("raw_order_lines").select("order_id", "line_no", "quantity", "unit_price")
+    values = union_all([orders, enrich_distinct(lines, orders.drop("amount"), "order_id")], fill_missing=True)
+    months = numeric_drift(values, "order_date", "month", ["amount", "quantity", "unit_price"], max_ks=0.1)
+    return conform(
+        months.withColumnsRenamed({"period_start": "month_start", "baseline_start": "baseline_month"}),
+        "column_name string, month_start date, baseline_month date, value_count bigint, baseline_count bigint, "
+        "ks_distance double, wasserstein_distance double, check_status string",
+    )
+
+
+def _site_revenue_in_parts(raw: RawTables) -> DataFrame:
+    return decompose(raw.orders().dropna(subset="site"), "order_date", "amount", ["site"], min_days=7, penalty=5)
+
+
+@job
+def check_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When, and by how much, each site's daily revenue shifted for a week or more, apart from its weekday rhythm."""
+    return conform(
+        level_shifts(_site_revenue_in_parts(RawTables(spark, data_dir)), ["site"]),
+        "site string, segment_start date, day_count int, level decimal(28,2), shift decimal(28,2)",
+    )
+
+
+@job
+def list_revenue_spikes(raw: RawTables) -> DataFrame:
+    """The days on which a site's revenue is explained by neither its weekday nor a lasting shift."""
+    return spikes(_site_revenue_in_parts(raw))
+
+
 @job
 def slo_attainment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per site and month, on how many days orders arrived by 06:00 the next day and had their amounts."""
