@@ -7,7 +7,8 @@ from tablewright.jobs.raw import RawTables
 from tablewright.jobs.registry import job
 from tablewright.jobs.shared import scratch_store
 from tablewright.plans.publish import full_refresh
-from tablewright.semantic import Periods, Rollup, SemanticLayer
+from tablewright.semantic import DistinctRollup, Periods, Rollup, SemanticLayer
+from tablewright.sources.store import Store
 
 
 @job
@@ -100,3 +101,29 @@ def active_devices_rollup_approx(spark: SparkSession, data_dir: str) -> DataFram
     stored = full_refresh(scratch_store(spark, "device-rollup"), "daily_devices", rollup.build())
     periods = Periods("install_date", ["week", "month", "quarter"])
     return SemanticLayer(rollup.model(stored)).query(["active_devices"], ["region"], periods=periods)
+
+
+def daily_buyers(raw: RawTables) -> DistinctRollup:
+    """Who bought at each site on each day."""
+    return DistinctRollup(models.orders_model(raw), "buyer_count", ["site"], "order_date", "day")
+
+
+@job
+def publish_daily_buyers(raw: RawTables, store: Store) -> DataFrame:
+    """Publish `daily_buyers`: the buyers of each day and site, as bitmaps from which exact counts are answered."""
+    return full_refresh(store, "daily_buyers", daily_buyers(raw).build())
+
+
+def buyer_activity(raw: RawTables, store: Store) -> DataFrame:
+    """Buyers per week, month and quarter, by site and over all sites. Only `daily_buyers` is read."""
+    counts = daily_buyers(raw).counts(store.read("daily_buyers"), ["week", "month", "quarter"], [["site"], []])
+    buyers = ["distinct_ids AS buyers", "retained_ids AS retained_buyers", "new_ids AS new_buyers"]
+    return counts.selectExpr("granularity", "period_start", "size(grouped_by) = 0 AS all_sites", "site", *buyers)
+
+
+@job
+def buyers_rollup_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact counts of distinct, retained and new buyers per week, month and quarter, from stored daily bitmaps."""
+    raw, store = RawTables(spark, data_dir), scratch_store(spark, "buyer-rollup")
+    publish_daily_buyers(raw, store)
+    return buyer_activity(raw, store)

@@ -1,11 +1,13 @@
 """The semantic layer: measures, dimensions, segments and joins declared once and requested by name."""
 
+from tablewright.semantic.distinct import DistinctRollup
 from tablewright.semantic.layer import Metric, Periods, SemanticLayer
 from tablewright.semantic.model import Dimension, Flow, Join, Measure, On, Ratio, Segment, SemanticModel, Simple, Stock
 from tablewright.semantic.rollup import Rollup
 
 __all__ = [
     "Dimension",
+    "DistinctRollup",
     "Flow",
     "Join",
     "Measure",

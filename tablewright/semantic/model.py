@@ -106,7 +106,7 @@ class Measure:
     For the `ROW_TYPES`, `expression` is the value of a row, which `count` may omit. For the
     `FORMULA_TYPES` it is an aggregate expression, or else a formula over the measures named in `inputs`.
     All `filters` must hold, and they affect this measure alone. `default` replaces a null result.
-    An `approximate` distinct count is within about 1% and, unlike an exact one, can be rolled up.
+    An `approximate` distinct count is within about 1% and fits in a `Rollup`; an exact one needs a `DistinctRollup`.
     """
 
     name: str

@@ -60,7 +60,7 @@ class Rollup:
             raise DeclarationError(f"model {self.source.name} has no measure {name}")
         measure = self._measures[name] = self.source.measures[name]
         if not measure.operands and not parts_of(measure):
-            raise DeclarationError(f"measure {name} of type {measure.type} cannot be rolled up exactly")
+            raise DeclarationError(f"measure {name} of type {measure.type} cannot be rolled up from totals")
         if isinstance(stock := measure.behavior, Stock):
             if stock.time_dimension != self.time or not nests_in(self.granularity, stock.period_grain):
                 raise DeclarationError(f"stock {name} must be stored by {stock.period_grain} or finer")
