@@ -1,5 +1,6 @@
-"""Orders as consumers get them: a partitioned table, catalog names and output ports."""
+"""Orders as consumers get them: partitioned and clustered tables, catalog names and output ports."""
 
+import math
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from tablewright.functions.time import period_date
 from tablewright.jobs.raw import RawTables
 from tablewright.jobs.registry import job
 from tablewright.jobs.shared import scratch_database, scratch_store
+from tablewright.operators.clustering import clustered
 from tablewright.plans.publish import full_refresh
 from tablewright.plans.serving import refresh_served
 from tablewright.quality import audits
@@ -22,6 +24,11 @@ from tablewright.sources.store import Store
 ORDER_PORTS = ("parquet", "csv", "json")
 EXPORTED_ORDERS = "order_id bigint, order_date timestamp_ntz, amount decimal(18,2), note string"
 
+LOOKUP_KEYS = ("customer_id", "order_date")
+
+# Fewer files than this leave little to skip, so a small table gets as many, as long as they are not tiny.
+_FEWEST_FILES, _FEWEST_ROWS_PER_FILE = 64, 64
+
 # What an analyst runs against the served orders, knowing only their name.
 ANALYSTS_QUERY = """
 SELECT CAST(trunc(CAST(order_date AS date), 'month') AS timestamp_ntz) AS order_month, site,
@@ -63,6 +70,24 @@ def partitioned_table_write(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
+def publish_orders_for_lookup(raw: RawTables, store: Store, rows_per_file: int = 2_000_000) -> DataFrame:
+    """Publish current orders so that a lookup by either customer or time skips most of the files."""
+    feed = raw.table("raw_orders")
+    (orders,) = feed.agg(F.approx_count_distinct("order_id")).first()
+    files = max(math.ceil(orders / rows_per_file), min(_FEWEST_FILES, orders // _FEWEST_ROWS_PER_FILE), 1)
+    return full_refresh(store, "orders_for_lookup", clustered(raw.orders(), LOOKUP_KEYS, "order_id", files, like=feed))
+
+
+@job
+def two_key_clustered_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order with the number of the file that holds it in the table clustered on both customer and time."""
+    stored = publish_orders_for_lookup(RawTables(spark, data_dir), scratch_store(spark, "orders-for-lookup"))
+    # Spark names a file after its task, and after its turn in that task should it write several.
+    task, turn = (F.regexp_extract("_metadata.file_name", r"part-(\d+)-.*c(\d+)\.", at).cast("long") for at in (1, 2))
+    return stored.select("order_id", *LOOKUP_KEYS, "amount", (F.shiftleft(turn, 32) + task).alias("file_no"))
+
+
 @job
 def refresh_open_orders(raw: RawTables, table: str) -> DataFrame:
     """Rebuild the documented catalog table of open orders."""

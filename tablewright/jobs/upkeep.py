@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from tablewright.errors import TableNotFound
 from tablewright.frames import quoted, small_frame
 from tablewright.jobs.registry import job
+from tablewright.operators.clustering import read_shares
 from tablewright.plans.keyed import KeyedTable
 from tablewright.plans.serving import serve
 from tablewright.sources.catalog import register_view
@@ -42,6 +43,12 @@ def fold_changes(store: Store, table: str) -> None:
     keyed[table].compact()
 
 
+@job
+def rate_clustering(store: Store, table: str, keys: str) -> DataFrame:
+    """The share of a table that a lookup reads, for each of some comma-separated key columns."""
+    return read_shares(store.read(table), keys.split(","))
+
+
 @job
 def serve_table(store: Store, table: str, name: str) -> None:
     """Let plain SQL read a table, as it is published now, under a catalog name."""

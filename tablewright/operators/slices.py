@@ -26,20 +26,21 @@ class Slices:
     about their distribution, such as a feed before deduplication. They only balance the work: every row
     is kept, and any cuts give the same results. They are fixed in the plan, so a retried task agrees
     with its first attempt, and there are fewer than `_MOST_DRAWS` slices however large the table is.
+    They are sized for so many `partitions`, by default the session's.
     """
 
-    def __init__(self, like: DataFrame, keys: Sequence[str], order_by: Sequence[str]):
+    def __init__(self, like: DataFrame, keys: Sequence[str], order_by: Sequence[str], partitions: int | None = None):
         self.keys, self.order_by = list(keys), list(order_by)
         self.grain = [*keys, SLICE]
         self._key_hash = F.xxhash64(F.lit(0), *keys)
         self._position = F.struct(self._key_hash.alias("_key_hash"), *order_by)
 
         positions = like.select(self._position.alias("position")).select("position.*")
-        draws = _draw(positions)
+        draws = _draw(positions, partitions or int(like.sparkSession.conf.get("spark.sql.shuffle.partitions")))
         tally = Counter(draw.key_hash for draw in draws)
         cuts = [draw for draw in draws if tally[draw.key_hash] >= _DRAWS_OF_A_FREQUENT_KEY][::_DRAWS_PER_SLICE]
         self._last_slices = {cut.key_hash: passed for passed, cut in enumerate(cuts, start=1)}
-        self.any_cut = bool(cuts)
+        self.any_cut, self.count = bool(cuts), len(cuts) + 1
         self.is_cut = self._key_hash.isin(list(self._last_slices))
         self._bisection = _bisection([cut.position for cut in cuts], positions.schema)
 
@@ -65,9 +66,8 @@ class Slices:
         return rows.join(F.broadcast(per_slice.withColumnsRenamed(copies)), same_slice, "left").drop(*copies.values())
 
 
-def _draw(positions: DataFrame) -> list[Row]:
+def _draw(positions: DataFrame, partitions: int) -> list[Row]:
     """One arbitrary position, as JSON, from each of a fixed number of hash buckets, in order."""
-    partitions = int(positions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets, lot = min(partitions * _DRAWS_PER_PARTITION, _MOST_DRAWS), F.xxhash64(*positions.columns)
     drawn = positions.groupBy(F.pmod(lot, F.lit(buckets)))
     drawn = drawn.agg(*[F.min_by(name, lot).alias(name) for name in positions.columns])
