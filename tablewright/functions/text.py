@@ -25,6 +25,16 @@ def ascii_lower(text: Expression) -> Column:
     return F.translate(as_column(text), string.ascii_uppercase, string.ascii_lowercase)
 
 
+def simplified(text: Expression) -> Column:
+    """A spelling for comparison: A to Z lowered, and all of ASCII but letters and digits dropped."""
+    return F.regexp_replace(ascii_lower(text), r"[\x00-\x7F&&[^a-z0-9]]", "")
+
+
+def character_runs(text: Expression, length: int) -> Column:
+    """Every run of so many code points, in order; none if the text is shorter."""
+    return F.regexp_extract_all(as_column(text), F.lit(f"(?s)(?=(.{{{length}}}))."), 1)
+
+
 def matches_whole(text: Expression, pattern: str) -> Column:
     """Whether the whole text matches. Unlike `^...$`, this does not forgive a final line break."""
     return as_column(text).rlike(rf"\A(?:{pattern})\z")
