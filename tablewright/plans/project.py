@@ -1,29 +1,71 @@
 """Refresh a project of dependent models. A failed audit holds up only the models that depend on that one."""
 
-from collections.abc import Callable, Sequence
+import hashlib
+import json
+import re
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from graphlib import CycleError, TopologicalSorter
+from string import Formatter
+from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablewright.errors import AuditFailed, DeclarationError
 from tablewright.frames import small_frame
+from tablewright.functions.time import instant
+from tablewright.operators.staging import sql_model
 from tablewright.plans.publish import publish
 from tablewright.quality.audits import Audit
-from tablewright.sources.store import Store
+from tablewright.sources.store import Build, Store
 
 RUNS_TABLE = "project_runs"
 
+_QUOTED_OR_LAYOUT = re.compile(r"""((['"`])(?:\\.|(?!\2).)*\2)|(?:\s|--[^\n]*)+""", re.DOTALL)
+
 
 @dataclass(frozen=True)
 class ProjectModel:
-    """A table that `build` makes from the published tables of its `inputs`, which it gets in their order."""
+    """A table that `build` makes from the published tables of its `inputs`, which it gets in their order.
+
+    `definition` is any text that changes when `build` would give other rows from the same data, such as a version.
+    Only `plans.changes` needs it.
+    """
 
     name: str
     build: Callable[..., DataFrame]
     inputs: Sequence[str] = ()
     audits: Sequence[Audit] = ()
+    definition: str | None = None
+
+    @classmethod
+    def from_sql(
+        cls, spark: SparkSession, name: str, sql: str, sources: Mapping[str, DataFrame], audits: Sequence[Audit] = ()
+    ) -> Self:
+        """A model written as for `sql_model`. Each `{table}` that is not among the `sources` is an input.
+
+        The SQL is its definition, apart from white space and line comments.
+        """
+        definition = _QUOTED_OR_LAYOUT.sub(lambda found: found[1] or " ", sql).strip()
+        tables = dict.fromkeys(table for _, table, _, _ in Formatter().parse(sql) if table)
+        inputs = [table for table in tables if table not in sources]
+
+        def build(*frames: DataFrame) -> DataFrame:
+            return sql_model(spark, sql, **sources, **dict(zip(inputs, frames, strict=True)))
+
+        return cls(name, build, inputs, audits, definition)
+
+    @property
+    def fingerprint(self) -> str:
+        """Differs between two models that differ in their definition, their inputs or the names of their audits."""
+        described = [self.definition, list(self.inputs), sorted(audit.name for audit in self.audits)]
+        return hashlib.sha256(json.dumps(described).encode()).hexdigest()
+
+    def origin(self, tables: Store | Mapping[str, Build]) -> dict:
+        """The notes that say which definition made a table of this model, and from which builds of its inputs."""
+        return {"fingerprint": self.fingerprint, "made_from": [list(tables[name].folders) for name in self.inputs]}
 
 
 def refresh_project(store: Store, models: Sequence[ProjectModel], run_at: datetime) -> DataFrame:
@@ -31,40 +73,46 @@ def refresh_project(store: Store, models: Sequence[ProjectModel], run_at: dateti
 
     A model is `published`, `blocked` by one of its audits, or `waiting` because an input was not published in
     this run. The last two keep their former table. Models that do not depend on each other are built at once.
+    Repeating a run replaces its rows in the log.
     """
-    by_name, order, outcomes = {model.name: model for model in models}, _dependency_order(models), {}
-    while ready := [by_name[name] for name in order.get_ready()]:
-        runnable = [model for model in ready if all(outcomes[name] == "published" for name in model.inputs)]
+    outcomes = {}
+    for wave in in_waves(models):
+        runnable = [model for model in wave if all(outcomes[name] == "published" for name in model.inputs)]
         builds = store.write_all({model.name: model.build(*map(store.read, model.inputs)) for model in runnable})
-        outcomes |= {model.name: "waiting" for model in ready}
-        for name, build in builds.items():
+        outcomes |= {model.name: "waiting" for model in wave}
+        for model in runnable:
+            build = builds[model.name].noting(built_at=run_at.isoformat(), **model.origin(store))
             try:
-                publish(store, {name: build.noting(built_at=run_at.isoformat())}, {name: by_name[name].audits})
-                outcomes[name] = "published"
+                publish(store, {model.name: build}, {model.name: model.audits})
+                outcomes[model.name] = "published"
             except AuditFailed:
-                outcomes[name] = "blocked"
-        order.done(*(model.name for model in ready))
+                outcomes[model.name] = "blocked"
 
-    records = [(run_at, *outcome) for outcome in outcomes.items()]
+    records, this_run = [(run_at, *outcome) for outcome in outcomes.items()], F.col("run_at") == instant(run_at)
     log = small_frame(store.spark, records, "run_at timestamp_ntz, model_name string, outcome string")
-    store.append({RUNS_TABLE: (logged := store.write(RUNS_TABLE, log.coalesce(1)))})
-    return store.read(logged)
+    if RUNS_TABLE in store:
+        log = store.read(RUNS_TABLE).filter(~this_run).unionByName(log)
+    store.commit({RUNS_TABLE: store.write(RUNS_TABLE, log.coalesce(1))})
+    return store.read(RUNS_TABLE).filter(this_run)
 
 
 def built_at(store: Store, name: str) -> datetime | None:
-    """The time of the run that wrote a model's published table, if it has one."""
-    return datetime.fromisoformat(store.notes(name)["built_at"]) if name in store else None
+    """The time of the run that wrote a model's published table, if a run did."""
+    return datetime.fromisoformat(noted) if (noted := store.notes(name).get("built_at")) else None
 
 
-def _dependency_order(models: Sequence[ProjectModel]) -> TopologicalSorter:
-    inputs = {model.name: model.inputs for model in models}
-    if len(inputs) < len(models):
+def in_waves(models: Sequence[ProjectModel]) -> Iterator[list[ProjectModel]]:
+    """The models in groups that depend only on earlier groups."""
+    by_name = {model.name: model for model in models}
+    if len(by_name) < len(models):
         raise DeclarationError("the models of a project need different names")
-    if unknown := {name for model in models for name in model.inputs} - inputs.keys():
+    if unknown := {name for model in models for name in model.inputs} - by_name.keys():
         raise DeclarationError(f"the project has no models named {sorted(unknown)}")
-    order = TopologicalSorter(inputs)
+    order = TopologicalSorter({model.name: model.inputs for model in models})
     try:
         order.prepare()
     except CycleError as error:
         raise DeclarationError(f"the models {error.args[1]} depend on each other") from error
-    return order
+    while ready := order.get_ready():
+        yield [by_name[name] for name in ready]
+        order.done(*ready)

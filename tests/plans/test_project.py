@@ -21,6 +21,9 @@ def test_a_blocked_model_holds_up_only_its_dependents_which_keep_their_tables(sp
     assert found == {"any": (3, day(2)), "small": (2, day(1)), "both": (4, day(1))}
     assert store.read(RUNS_TABLE).count() == 6
 
+    refresh_project(store, project(2), day(2))
+    assert rows(store.read(RUNS_TABLE), "run_at", "outcome") == bag(*[(day(1), "published"), (day(2), "published")] * 3)
+
 
 @pytest.mark.parametrize("inputs", [[("a", ["b"]), ("b", ["a"])], [("a", ["missing"])], [("a", []), ("a", [])]])
 def test_cycles_unknown_inputs_and_repeated_names_are_refused(store, inputs):
