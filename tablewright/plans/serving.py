@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructField
 
 from tablewright.errors import DeclarationError
 from tablewright.frames import quoted
@@ -22,24 +23,25 @@ def serve(store: Store, table: str, name: str) -> None:
     """Point the catalog view `name` at the files of a table as it is published now.
 
     The files never change and the view switches in one step, so a query sees one whole build. Repeating the
-    call is safe, as after a stop between a publication and this step.
+    call is safe, as after a stop between a publication and this step. The view is one scan, however many folders.
     """
     build = store[table]
     if build.format != "parquet":
         raise DeclarationError(f"only Parquet tables can be served, and {table} is {build.format}")
-    selects = [
-        f"SELECT {_columns(build, partition)} FROM parquet.{quoted(location)}"
-        for partition in sorted(build.partitions)
-        for location in store.locations(build.only([partition]))
-    ]
-    nulls = ", ".join(f"CAST(NULL AS {item.dataType.simpleString()}) AS {quoted(item.name)}" for item in build.schema)
-    sql = " UNION ALL ".join(selects) or f"SELECT {nulls} WHERE false"
+    if build.folders:
+        files = f"{store.root.path}/data/{{{','.join(build.folders)}}}"
+        sql = f"SELECT {', '.join(_column(build, field) for field in build.schema)} FROM parquet.{quoted(files)}"
+    else:
+        sql = f"SELECT {', '.join(_as_field('NULL', field) for field in build.schema)} WHERE false"
     create_view(store.spark, name, sql, f"The last build of {table} that passed its audits.")
 
 
-def _columns(build: Build, partition: str) -> str:
-    """The partition column is not in the files; its value is in the folder's name, which for null is no value."""
-    values = {name: quoted(name) for name in build.schema.names}
-    if name := build.partition_by:
-        values[name] = f"TRY_CAST('{partition}' AS {build.schema[name].dataType.simpleString()}) AS {quoted(name)}"
-    return ", ".join(values.values())
+def _column(build: Build, field: StructField) -> str:
+    """The partition column is not in the files but in their folders' names. A filter on it still skips the others."""
+    if field.name == build.partition_by:
+        return _as_field("regexp_extract(_metadata.file_path, '=([^/]*)/[^/]*$')", field)
+    return quoted(field.name)
+
+
+def _as_field(value: str, field: StructField) -> str:
+    return f"TRY_CAST({value} AS {field.dataType.simpleString()}) AS {quoted(field.name)}"

@@ -5,7 +5,7 @@ from tablewright.jobs.shared import scratch_database
 from tablewright.plans.publish import full_refresh
 from tablewright.plans.serving import refresh_served, serve
 from tablewright.quality import audits
-from tests.support import bag, rows
+from tests.support import bag, physical_plan, rows
 
 
 def test_another_session_reads_the_last_build_that_passed_by_name_alone(spark, store):
@@ -26,3 +26,18 @@ def test_a_partitioned_table_is_served_with_its_partition_column(spark, store, s
     serve(store, "parts", name)
     assert spark.table(name).dtypes == numbers.dtypes
     assert rows(spark.table(name)) == rows(numbers)
+
+
+def test_many_appends_and_partitions_are_one_scan_that_skips_other_partitions(spark, store):
+    for first in (0, 3, 6):
+        numbers = spark.range(first, first + 3).selectExpr("id % 3 AS part", "id")
+        store.append({"parts": store.write("parts", numbers, partition_by="part")})
+    store.commit({"parts": store["parts"].without([2])})
+    serve(store, "parts", name := f"{scratch_database(spark)}.appended")
+    assert physical_plan(spark.table(name)).count("FileScan") == 1
+    assert rows(spark.table(name), "id") == bag((0,), (1,), (3,), (4,), (6,), (7,))
+
+    one_part = spark.table(name).filter("part = 1")
+    assert rows(one_part) == bag((1, 1), (1, 4), (1, 7))
+    scan = one_part._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numFiles").value() == 3
