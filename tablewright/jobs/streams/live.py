@@ -18,7 +18,7 @@ from tablewright.sources.store import Store
 from tablewright.streaming.deliveries import DeliveryGate
 from tablewright.streaming.metrics import append_to_folder, closed_periods
 from tablewright.streaming.streams import read_stream, with_state_partitions
-from tablewright.streaming.tables import TotalsTable, for_each_batch, for_each_named_batch
+from tablewright.streaming.tables import KEEP_VERSIONS, TotalsTable, for_each_named_batch, keep_current
 
 INSTALL_LATENESS = timedelta(hours=48)
 HOURLY_INSTALLS = "hour_start timestamp_ntz, release_version string, total_installs bigint, failed_installs bigint"
@@ -78,11 +78,13 @@ def live_revenue(store: Store) -> TotalsTable:
 
 
 @job
-def stream_live_revenue(store: Store, inbox: str, checkpoint: str) -> DataStreamWriter:
+def stream_live_revenue(
+    store: Store, inbox: str, checkpoint: str, keep_versions: int = KEEP_VERSIONS
+) -> DataStreamWriter:
     """Keep `live_revenue` current from the order feed, withdrawing what corrections and cancellations undo."""
     feed = read_stream(store.spark, inbox, SCHEMAS["raw_orders"])
     changes = feed.select("order_id", "site", "order_date", "status", "amount", "updated_at")
-    return for_each_batch(changes, live_revenue(store).merge, checkpoint)
+    return keep_current(changes, live_revenue(store), checkpoint, keep_versions)
 
 
 def live_customers(store: Store) -> KeyedTable:
@@ -91,10 +93,12 @@ def live_customers(store: Store) -> KeyedTable:
 
 
 @job
-def stream_live_customers(store: Store, inbox: str, checkpoint: str) -> DataStreamWriter:
+def stream_live_customers(
+    store: Store, inbox: str, checkpoint: str, keep_versions: int = KEEP_VERSIONS
+) -> DataStreamWriter:
     """Keep `live_customers` current from versions that may be repeated or out of order."""
     versions = read_stream(store.spark, inbox, SCHEMAS["raw_customers"]).select(*LIVE_CUSTOMER_COLUMNS)
-    return for_each_batch(versions, live_customers(store).merge, checkpoint)
+    return keep_current(versions, live_customers(store), checkpoint, keep_versions)
 
 
 def snapshot_gate(store: Store) -> DeliveryGate:

@@ -1,7 +1,7 @@
 """Tables that hold one current row per key and take in batches of a change feed."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +15,10 @@ from tablewright.plans.publish import enforce_audits
 from tablewright.quality.audits import Audit
 from tablewright.sources.store import Build, Store
 
+# `tidy` waits for this many folders of like size, and rewrites the base once the changes weigh this share of it.
+_FOLDERS_AT_ONCE = 8
+_SHARE_TO_FOLD = 0.25
+
 
 @dataclass(frozen=True)
 class Merge:
@@ -37,7 +41,7 @@ class KeyedTable:
 
     A merge writes only the batch's winners, however scattered their keys are: rows of new keys are appended
     to a base table and all others to a table of changes. Reading resolves the changes against the base, and
-    `compact`, run on a schedule, folds them into it.
+    `compact` folds them into it. `tidy`, called after each merge, does that and lesser upkeep only when it pays.
     """
 
     store: Store
@@ -95,6 +99,27 @@ class KeyedTable:
         base = self.store.write(self.name, self.read(), cluster_by=self.keys)
         self.store.commit({self._base: base.noting(**self.store.notes(self._base)), self._changes: Build(base.schema)})
 
+    def tidy(self) -> None:
+        """Keep the table's folders few however many merges it takes. Its rows stay the same, and so after a stop.
+
+        The newest folders are rewritten as one when enough of them together outweigh the oldest among them. So the
+        work follows the batches, not the table, and folders number under 8 a side plus one per doubling of its size.
+        """
+        store, names = self.store, (self._changes, self._base)
+        if all(len(store[name].folders) < _FOLDERS_AT_ONCE for name in names):
+            return
+        sizes = {name: [store.root.size(f"data/{folder}") for folder in store[name].folders] for name in names}
+        if sum(sizes[self._changes]) >= _SHARE_TO_FOLD * sum(sizes[self._base]):
+            self.compact()
+            return
+        for name, weights in sizes.items():
+            due = [at for at in range(len(weights) - _FOLDERS_AT_ONCE + 1) if weights[at] <= sum(weights[at + 1 :])]
+            if due:
+                folders = store[name].folders
+                older, newer = (replace(store[name], folders=some) for some in (folders[: due[0]], folders[due[0] :]))
+                rows = store.read(newer) if name == self._base else latest(store.read(newer), self.keys, [self.version])
+                store.commit({name: older.plus(store.write(self.name, rows, cluster_by=self.keys))})
+
     def _vet(self, batch: DataFrame) -> Column:
         """Refuse an unfit batch. Else give the range of its keys, by which stored files are skipped."""
         required, key = [*self.keys, self.version], F.col(self.keys[0])

@@ -76,4 +76,8 @@ class Folder:
         try:
             yield made
         finally:
-            self._system.delete(self._hadoop_path(made), True)
+            self.remove(name)
+
+    def remove(self, name: str) -> None:
+        """Remove a folder that the caller itself has made inside this one."""
+        self._system.delete(self._child(name), True)

@@ -7,8 +7,9 @@ up each table:
     <root>/data/_build=daily_sales-<id>/[<partition column>=<value>/]part-*.parquet
     <root>/commits/000000000007.json
 
-Creating the next numbered file is the one step that changes what readers see. Nothing is overwritten
-or deleted, so a DataFrame taken from a store keeps its rows whatever is committed afterwards.
+Creating the next numbered file is the one step that changes what readers see. Nothing is overwritten,
+so a DataFrame taken from a store keeps its rows whatever is committed afterwards. Nothing is deleted either,
+unless a writer that runs without end asks to `discard_own` superseded folders.
 """
 
 import json
@@ -97,6 +98,8 @@ class Store:
         self.version = self._last_version()
         saved = json.loads(self.root.read_text(_commit_file(self.version))) if self.version else {}
         self._tables = {name: Build.from_json(build) for name, build in saved.items()}
+        # The folders that this very object wrote, each with the last version that needed it.
+        self._own: dict[str, int] = {}
 
     def _last_version(self) -> int:
         """Versions have no gaps, so bisection finds the last without listing a long history."""
@@ -183,6 +186,7 @@ class Store:
         folder = f"_build={re.sub(r'[^A-Za-z0-9_]', '_', name)}-{uuid.uuid4().hex}"
         writer = rows.write.format(format).options(**FILE_OPTIONS[format]).partitionBy(*partition)
         writer.save(f"{self.root.path}/data/{folder}")
+        self._own[folder] = self.version
         if not partition:
             return (folder,)
         return tuple(f"{folder}/{entry}" for entry in self.root.names(f"data/{folder}") if "=" in entry)
@@ -232,13 +236,23 @@ class Store:
         except FileExistsError as error:
             raise CommitConflict(f"{self.root.path} has changed since version {self.version}") from error
         self._tables, self.version = tables, self.version + 1
+        self._own |= dict.fromkeys(self._own.keys() & self._used(), self.version)
         log.info("published %s as version %d of %s", ", ".join(changed), self.version, self.root.path)
 
     def unused_locations(self) -> list[str]:
         """Folders of superseded or rejected builds, for a retention policy to act on."""
-        used = {folder.split("/")[0] for build in self._tables.values() for folder in build.folders}
+        used = self._used()
         return [f"{self.root.path}/data/{name}" for name in self.root.names("data") if name not in used]
 
+    def discard_own(self, keep_versions: int) -> None:
+        """Remove the folders that this very object wrote, and that no table has needed for over `keep_versions`."""
+        for folder in [folder for folder, needed in self._own.items() if self.version - needed > keep_versions]:
+            self.root.remove(f"data/{folder}")
+            del self._own[folder]
+
+    def _used(self) -> set[str]:
+        return {folder.split("/")[0] for build in self._tables.values() for folder in build.folders}
+
 
 def _commit_file(version: int) -> str:
     return f"commits/{version:012d}.json"

@@ -14,6 +14,8 @@ from tablewright.functions.expressions import Expression, as_column
 from tablewright.functions.numbers import total
 from tablewright.plans.keyed import KeyedTable
 
+KEEP_VERSIONS = 24
+
 _PARTITION = "_partition"
 
 
@@ -78,3 +80,21 @@ class TotalsTable:
     def _totals(self, rows: DataFrame) -> DataFrame:
         sums = [total(value).alias(name) for name, value in self.sums.items()]
         return self.model(rows).groupBy(*self.by).agg(F.count("*").alias(self.count), *sums)
+
+
+def keep_current(
+    stream: DataFrame, table: KeyedTable | TotalsTable, checkpoint: str, keep_versions: int = KEEP_VERSIONS
+) -> DataStreamWriter:
+    """Merge every batch into the table, and do its upkeep between batches, so that no other job has to.
+
+    What this run of the stream wrote and has superseded is removed after `keep_versions` more commits, about as many
+    batches. Allow enough for the slowest reader. What earlier runs left is listed by `Store.unused_locations`.
+    """
+    keyed = table.source if isinstance(table, TotalsTable) else table
+
+    def apply(batch: DataFrame) -> None:
+        table.merge(batch)
+        keyed.tidy()
+        keyed.store.discard_own(keep_versions)
+
+    return for_each_batch(stream, apply, checkpoint)

@@ -66,6 +66,17 @@ def test_merging_goes_on_after_the_changes_were_folded(table, batch):
     assert rows(query_store(table.store, "SELECT id FROM t WHERE text = 'changed'")) == bag((1,), (4,))
 
 
+def test_tidying_small_batches_leaves_a_large_base_alone(spark, store):
+    table = KeyedTable(store, "t", ["id"], "version")
+    table.merge(spark.range(100_000).selectExpr("id", "0 AS version"))
+    (large,) = store["t_base"].folders
+    for version in range(1, 9):
+        table.merge(small_frame(spark, [(-version, version), (version % 2, version)], "id long, version int"))
+        table.tidy()
+    assert store["t_base"].folders[:-1] == (large,) and len(store["t_changes"].folders) == 1
+    assert rows(store.read("t_changes")) == bag((0, 8), (1, 7)) and table.read().count() == 100_008
+
+
 def test_a_stop_in_mid_merge_leaves_the_former_table(table, batch):
     before = rows(table.read())
     with crash_at_commit():

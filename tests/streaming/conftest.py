@@ -21,10 +21,11 @@ class Inbox:
         return str(self.root / "checkpoint")
 
     def deliver(self, *records: tuple) -> None:
-        small_frame(self.spark, records, self.schema).write.mode("append").parquet(str(self.root / "inbox"))
+        one_file = small_frame(self.spark, records, self.schema).coalesce(1)
+        one_file.write.mode("append").parquet(str(self.root / "inbox"))
 
-    def stream(self) -> DataFrame:
-        return read_stream(self.spark, str(self.root / "inbox"), self.schema)
+    def stream(self, **options: str) -> DataFrame:
+        return read_stream(self.spark, str(self.root / "inbox"), self.schema, **options)
 
 
 @pytest.fixture

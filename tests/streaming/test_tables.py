@@ -5,7 +5,7 @@ import pytest
 from tablewright.frames import small_frame
 from tablewright.plans.keyed import KeyedTable
 from tablewright.streaming.streams import catch_up
-from tablewright.streaming.tables import TotalsTable, for_each_batch
+from tablewright.streaming.tables import TotalsTable, for_each_batch, keep_current
 from tests.support import Crash, bag, crash_at_commit, rows
 
 
@@ -61,3 +61,36 @@ def test_only_the_partitions_whose_totals_move_are_rewritten(spark, totals):
     table.merge(small_frame(spark, [(2, 2, None, 6)], schema))
     assert rows(table.read()) == bag(("a", 1, 10), (None, 2, 7))
     assert files_of_a and files_of_a < set(table.read().inputFiles())
+
+
+def folders_of(table):
+    return [folder for side in ("base", "changes") for folder in table.store[f"{table.name}_{side}"].folders]
+
+
+def test_a_hundred_batches_leave_few_folders_and_a_replay_of_all_changes_nothing(inbox, store):
+    feed = [[(at, 0, "new", 1), (at // 2, at, "changed", at)] for at in range(1, 101)]
+    for batch in feed:
+        inbox.deliver(*batch)
+    earlier_run = store.reopened().write("other", store.spark.range(1))
+    table = KeyedTable(store, "orders", ["id"], "version")
+    catch_up(keep_current(inbox.stream(maxFilesPerTrigger="1"), table, inbox.checkpoint, keep_versions=3))
+
+    assert rows(table.read()) == bag(*{row[0]: row for row in sorted(sum(feed, []))}.values())
+    assert len(folders_of(table)) <= 16 and len(store.root.names("data")) <= 16
+    assert store.read(earlier_run).count() == 1
+    version = store.version
+    catch_up(keep_current(inbox.stream(), table, f"{inbox.checkpoint}-lost"))
+    assert store.reopened().version == version > 100
+
+
+def test_a_stop_during_a_fold_loses_nothing_and_the_restart_folds(inbox, totals):
+    for at in range(8):
+        inbox.deliver((at, 0, "a", 1), (0, at + 1, "b", at))
+    with crash_at_commit(9):
+        catch_up(keep_current(inbox.stream(maxFilesPerTrigger="1"), totals(), inbox.checkpoint))
+    before = rows(totals().source.read())
+    assert len(folders_of(totals().source)) == 15
+
+    catch_up(keep_current(inbox.stream(maxFilesPerTrigger="1"), totals(), inbox.checkpoint, keep_versions=0))
+    assert len(folders_of(totals().source)) == 1 and rows(totals().source.read()) == before
+    assert rows(totals().read()) == bag(("a", 7, 7), ("b", 1, 7))
