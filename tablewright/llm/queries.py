@@ -5,25 +5,30 @@ The results are reports of counts and digests. Call the operators themselves for
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.llm import personal_data, secret_scan
+from tablewright.llm.alignment import COUNTS, align_tokens, with_pair_support
 from tablewright.llm.curriculum import plan_mix, rotating_schedules
 from tablewright.llm.decontamination import find_contamination
 from tablewright.llm.documents import utf8, word_count
 from tablewright.llm.findings import listed, of_kinds
 from tablewright.llm.host_rules import judge_documents
 from tablewright.llm.line_quality import score_documents, train_quality_model
+from tablewright.llm.packing import pack_documents
+from tablewright.llm.periodic_runs import collapse_loops
 from tablewright.llm.ring import assign_shards
 from tablewright.llm.simhash import near_duplicate_groups
 from tablewright.llm.substrings import remove_repeated_passages
 from tablewright.llm.suffix_arrays import remove_repeated_bytes
+from tablewright.llm.tokens import TokenizerFile
 from tablewright.session import materialize
 
 SHINGLE_WORDS, MAX_BIT_DISTANCE = 3, 2
 SHARDS = 40
 MIN_QUALITY = 0.7
+SEQUENCE_TOKENS, END_OF_DOCUMENT = 2048, 1
 
 # Weights at the start, middle and end of training. They integrate to 5, 2 and 1: the bulk sources give way
 # to the rarest ones towards the end.
@@ -45,8 +50,7 @@ def host_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the runs of 50 words that an earlier document holds."""
     kept = remove_repeated_passages(read_table(spark, data_dir, "documents"), min_words=50)
-    single_spaced = F.trim(F.regexp_replace("kept_text", r"\s{2,}|[\x09-\x0D]", " "))
-    return kept.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256"))
+    return kept.select("doc_id", "n_words", "n_removed", _words_digest("kept_text").alias("kept_sha256"))
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,6 +121,42 @@ def line_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
 
 
+def loop_report(docs: DataFrame) -> DataFrame:
+    """How many loops each document has, the longest of them, and what is left once all are collapsed."""
+    collapsed = collapse_loops(docs, min_repeats=4, min_words=6)
+    longest = F.array_min(F.transform("runs", lambda run: F.struct(-run.length, run.alias("run"))))["run"]
+    listing = F.transform("runs", lambda run: F.format_string("%d,%d,%d\n", run.start, run.length, run.period))
+    return collapsed.withColumn("longest", longest).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "longest.*",
+        F.expr("1000 * longest.length DIV longest.period AS exponent_milli"),
+        F.sha2(F.array_join(listing, ""), 256).alias("runs_sha256"),
+        _words_digest("collapsed_text").alias("collapsed_sha256"),
+    )
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How each document's byte-level tokens line up with its SentencePiece tokens, and how usual its links are."""
+    a, b = (TokenizerFile.read(name, tokenizer_dir) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    aligned = align_tokens(read_table(spark, data_dir, "documents"), a, b, ["groups", "id_pairs"])
+    digest = F.when(F.col("groups") != "", F.sha2("groups", 256)).otherwise("")
+    supported = with_pair_support(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return supported.select("doc_id", *COUNTS, "n_best", "count_sum", "groups_sha256")
+
+
+def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of each document's tokens lies among the training sequences."""
+    tokenizer = TokenizerFile.read("word_bpe_49k.json", tokenizer_dir, plain_specials=False)
+    docs = read_table(spark, data_dir, "documents")
+    return pack_documents(docs, tokenizer, capacity=SEQUENCE_TOKENS, end_id=END_OF_DOCUMENT).drop("ids")
+
+
+def _words_digest(text: str) -> Column:
+    """The SHA-256 of a text's words joined by one space."""
+    return F.sha2(F.trim(F.regexp_replace(text, r"\s{2,}|[\x09-\x0D]", " ")), 256)
+
+
 def _span_report(found: DataFrame, base_kinds: Sequence[str]) -> DataFrame:
     counts = [F.size(of_kinds("spans", kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds]
     digest = F.sha2(listed(of_kinds("spans", *base_kinds)), 256)

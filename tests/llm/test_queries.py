@@ -18,6 +18,11 @@ COLUMNS = {
     "base_sha256:string,spans:string",
     queries.ring_shards: "size:bigint,text_crc32:bigint,law:string,shard:int,slot:bigint,grown_shard:int",
     queries.line_quality_scores: "held_out:boolean,score:double,predicted:int",
+    queries.benchmark_decontamination: "item_id:bigint,edit_distance:int",
+    queries.tokenizer_alignment: "n_a:bigint,n_b:bigint,n_groups:bigint,n_links:bigint,n_best:bigint,"
+    "count_sum:bigint,groups_sha256:string",
+    queries.packed_pieces: "start:bigint,length:bigint,ids_crc32:bigint,doc_tokens:bigint,sequence_id:bigint,"
+    "offset:bigint",
 }
 
 
