@@ -8,7 +8,8 @@ WITH split AS (
     SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place, len(words) AS n_words FROM split
 ), windows AS (
     SELECT doc_id, place, n_words,
-           string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 7 FOLLOWING) AS run
+           string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 7 FOLLOWING)
+           AS run
     FROM numbered
 ), flagged AS (
     SELECT doc_id, place, place + 7 <= n_words AND count(*) OVER (PARTITION BY doc_id, run) > 1 AS twice FROM windows

@@ -57,7 +57,8 @@ def judge_documents(docs: DataFrame, host: Expression = "source", rules: Rules =
 
     A document is kept if it passes the base rules and its host is not rejected. A null or empty text has no
     words and fails. A document with a null host is judged alone. Repeated rows each count towards their host,
-    a rate exactly on the threshold passes, and other columns are ignored.
+    a rate exactly on the threshold passes, and other columns are ignored. A very long text is measured whole, and
+    an empty table gives no rows.
     """
     return _judged(docs, as_column(host), rules).drop(*IDENTITY)
 

@@ -78,8 +78,8 @@ def quality_score(text: Column | str, model: ChainCrf) -> Column:
 def score_documents(docs: DataFrame, model: ChainCrf) -> DataFrame:
     """One row per input row, repeated ones included: `doc_id`, `score` and `line_scores`.
 
-    Only the text bears on a score. One that is null or has no word is scored as a single empty line. Other
-    columns are ignored, and nothing is shuffled.
+    Only the text bears on a score. One that is null or has no word is scored as a single empty line. A very
+    long one is scored whole, an empty table gives no rows, other columns are ignored, and nothing is shuffled.
     """
     return docs.select("doc_id", quality_score("text", model).alias("quality")).select("doc_id", "quality.*")
 

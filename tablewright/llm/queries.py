@@ -159,5 +159,6 @@ def _words_digest(text: str) -> Column:
 
 def _span_report(found: DataFrame, base_kinds: Sequence[str]) -> DataFrame:
     counts = [F.size(of_kinds("spans", kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds]
-    digest = F.sha2(listed(of_kinds("spans", *base_kinds)), 256)
-    return found.select("doc_id", *counts, digest.alias("base_sha256"), listed("spans").alias("spans"))
+    digest = F.sha2(listed(of_kinds("spans", *base_kinds)), 256).alias("base_sha256")
+    every = listed("spans").alias("spans"), F.size("spans").cast("long").alias("n_spans")
+    return found.select("doc_id", *counts, digest, *every)

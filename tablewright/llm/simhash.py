@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from tablewright.errors import DeclarationError
 from tablewright.frames import small_frame, union_all
 from tablewright.llm.arrays import run_starts
-from tablewright.llm.components import least_reachable
 from tablewright.llm.documents import IDENTITY, identity, per_row, row_hash, utf8, whole_row
+from tablewright.operators.components import least_reachable
 from tablewright.operators.joins import enrich
 from tablewright.operators.staging import earliest
 from tablewright.session import materialize
@@ -45,8 +45,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
     """One row per input row: `doc_id`, `fingerprint` and `component_id`, the least id that links lead to.
 
     Fingerprints link if they differ in at most `max_distance` bits. Texts without words form a group like any
-    other. Repeated rows share their group; `component_id` is null only if all ids in the group are. Other
-    columns are ignored.
+    other. Repeated rows share their group; `component_id` is null only if all ids in the group are. A very
+    long text is hashed whole, an empty table gives no rows, and other columns are ignored.
     """
     return _grouped(docs, shingle_words, max_distance).select("doc_id", "fingerprint", "component_id")
 

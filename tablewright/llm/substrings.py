@@ -48,7 +48,8 @@ def remove_repeated_passages(
     Returns one row per input row: `doc_id`, `n_words`, `n_removed`, the maximal removed `spans` as half-open
     ranges of words, and `kept_text` in its original layout. Runs are judged on the input, and the white space
     between words plays no part. A null text is empty. Rows with the same id never remove each other's words, a
-    null id comes after all others, and other columns are ignored.
+    null id comes after all others, and other columns are ignored. A very long text is searched whole, and an empty
+    table gives no rows.
 
     The broadcast holds fewer than `2 * min_words * broadcast_passages` words, whatever the size of the corpus.
     Neither that limit nor `passages_per_anchor` changes the result.

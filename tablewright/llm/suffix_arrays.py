@@ -30,7 +30,8 @@ def remove_repeated_bytes(
     ranges of UTF-8 bytes, and `kept_bytes`, which is binary because a span may end inside a character. Strings
     are judged on the input; they may overlap and never cross documents. A null text is empty. Repeated rows are
     one document and get the same result. Different texts under one id follow each other in a fixed order, a
-    null id comes after all others, and other columns are ignored.
+    null id comes after all others, and other columns are ignored. A very long text is searched whole, and an empty
+    table gives no rows.
     """
     texts, windowing = as_texts(docs), Windowing(min_bytes, "bytes", within_documents=True)
     sites = shared_sites(texts, windowing)

@@ -102,4 +102,4 @@ def test_the_sample_corpus(spark, sample_tables):
         return doc_id, *counts, hashlib.sha256(listing.encode()).hexdigest()
 
     expected = [report(*record) for record in sample_texts(sample_tables)]
-    assert rows(personal_data_findings(spark, sample_tables).drop("spans")) == bag(*expected)
+    assert rows(personal_data_findings(spark, sample_tables).drop("spans", "n_spans")) == bag(*expected)

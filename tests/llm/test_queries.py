@@ -13,9 +13,10 @@ COLUMNS = {
     queries.benchmark_contamination: "contaminated:boolean,n_items:bigint,edit_distance:int,items:string",
     queries.suffix_array_dedup: "n_bytes:bigint,n_removed:bigint,n_spans:bigint,kept_sha256:string",
     queries.curriculum_mix: "size:bigint,source_size:bigint,target:double,taken:bigint,positions:array<double>",
-    queries.secret_findings: "n_assign:bigint,n_access:bigint,n_hex:bigint,base_sha256:string,spans:string",
+    queries.secret_findings: "n_assign:bigint,n_access:bigint,n_hex:bigint,"
+    "base_sha256:string,spans:string,n_spans:bigint",
     queries.personal_data_findings: "n_email:bigint,n_ip:bigint,n_card:bigint,n_phone:bigint,"
-    "base_sha256:string,spans:string",
+    "base_sha256:string,spans:string,n_spans:bigint",
     queries.ring_shards: "size:bigint,text_crc32:bigint,law:string,shard:int,slot:bigint,grown_shard:int",
     queries.line_quality_scores: "held_out:boolean,score:double,predicted:int",
     queries.benchmark_decontamination: "item_id:bigint,edit_distance:int",

@@ -143,4 +143,4 @@ def test_the_sample_corpus(spark, sample_tables):
         return doc_id, *map(len, spans), hashlib.sha256(listing.encode()).hexdigest()
 
     expected = [report(*record) for record in sample_texts(sample_tables)]
-    assert rows(secret_findings(spark, sample_tables).drop("spans")) == bag(*expected)
+    assert rows(secret_findings(spark, sample_tables).drop("spans", "n_spans")) == bag(*expected)
