@@ -6,8 +6,9 @@ distinct word to the tokenizer only once, which gives the same ids several times
 
 import os
 import string
+from collections.abc import Iterator
 from dataclasses import dataclass, field
-from itertools import chain
+from itertools import chain, product
 from pathlib import Path
 from typing import Self
 
@@ -110,6 +111,10 @@ class Encoder:
         self._is_edge = np.zeros((256, 256), bool)
         for before, after in self._tokenizer.edges:
             self._is_edge[np.ix_(list(before.encode()), list(after.encode()))] = True
+        # The rarest word of two letters that is a single token.
+        short = [f" {one}{other}" for one, other in product(string.ascii_lowercase, repeat=2)]
+        singles = [(ids[0], short[at]) for at, ids in enumerate(self._tokenizer.encode(short)) if len(ids) == 1]
+        self._marker_id, self._marker = max(singles, default=(-1, ""))
         probe = pa.array([_PROBE + " x ".join([*self._tokenizer.added_tokens, "x"])], pa.large_binary())
         self._by_word = file.by_word and self._word_by_word(probe) == self._whole(probe)
 
@@ -152,11 +157,28 @@ class Encoder:
         met, places = pc.index_in(self._words, words), np.full(len(words), -1)
         places[met.drop_null().to_numpy()] = pc.indices_nonzero(met.is_valid()).to_numpy()
         if len(new := np.flatnonzero(places < 0)):
-            places[new] = len(self._words) + np.arange(len(new))
-            ids = pa.concat_arrays([self._ids, self._whole(unknown := words.take(new))])
-            self._words, self._ids = pa.concat_arrays([self._words, unknown]), ids
+            data, bounds = flat_bytes(words)
+            first, second, last = data.take([bounds[new], bounds[new] + 1, bounds[new + 1] - 1], mode="clip")
+            joinable = (first == ord(" ")) & ~_MAY_OPEN_SPACE[second] & ~_MAY_CLOSE_SPACE[last]
+            places[np.append(new[joinable], new[~joinable])] = len(self._words) + np.arange(len(new))
+            together, apart = words.take(new[joinable]), words.take(new[~joinable])
+            ids = pa.concat_arrays([self._ids, *self._between_markers(together), self._whole(apart)])
+            self._words, self._ids = pa.concat_arrays([self._words, together, apart]), ids
         return self._ids.take(places)
 
+    def _between_markers(self, words: pa.Array) -> Iterator[pa.ListArray]:
+        """One long text is far cheaper to encode than many short ones, so words are joined by a marker word.
+
+        Its id then shows where each one ends, unless a word holds that id itself.
+        """
+        for some in (words[block] for block in blocks(words, _BYTES_PER_CALL)):
+            text = self._marker.encode().join([*some.to_pylist(), b""]).decode(errors="replace")
+            ids = np.array(self._tokenizer.encode([text])[0], np.int32)
+            if len(marks := np.flatnonzero(ids == self._marker_id)) == len(some):
+                yield cut_lists(np.delete(ids, marks), np.append(0, marks - np.arange(len(marks))))
+            else:
+                yield self._whole(some)
+
 
 def with_space(texts: pa.Array) -> pa.Array:
     """Each text in bytes with a space in front, unless it is empty."""
