@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tablewright.errors import DeclarationError
 from tablewright.functions.expressions import Expression, as_column
-from tablewright.llm.documents import row_hash, whole_row, word_count
+from tablewright.llm.documents import row_hash, whole_row, with_place, word_count
 from tablewright.operators.joins import enrich
 from tablewright.operators.windows import over_ordered, row_number, running_sum
 from tablewright.session import materialize
@@ -23,6 +23,7 @@ def plan_mix(
     schedules: DataFrame,
     *,
     size: Expression | None = None,
+    content: Expression | None = None,
     budget_share: float = 1.0,
     max_epochs: int = 3,
     seed: int = 0,
@@ -32,15 +33,17 @@ def plan_mix(
     `schedules` has one `schedule`, an array of two or more weights, per `source`; a source without one gives
     nothing. Sources share `budget_share` of the total size by weight, none beyond `max_epochs` times its own size.
     Each is read in a seeded order, epoch after epoch, in whole documents, so it ends within half a document of its
-    target. `size` is the number of words unless given.
+    target. `size` is the number of words unless given, and `content` a hash of all the columns.
 
-    A null source is a source like any other. A null or empty text has size 0 and no position. Repeated rows are
-    separate documents, ties are broken by content, and reruns agree.
+    A null source is a source like any other. A null or empty text has size 0 and no position, and a very long one is
+    taken whole or not at all. Repeated rows are separate documents, ties are broken by `content`, and reruns agree.
+    An empty table gives no rows, and other columns stay inside `row`.
     """
     if budget_share < 0 or max_epochs < 1:
         raise DeclarationError("a mix needs a budget of 0 or more and at least one epoch")
     size = word_count("text") if size is None else F.zeroifnull(as_column(size)).cast("long")
-    order = [F.xxhash64("doc_id", F.lit(seed)).alias("lot"), row_hash(docs).alias("tie")]
+    tie = row_hash(docs) if content is None else as_column(content)
+    order = [F.xxhash64("doc_id", F.lit(seed)).alias("lot"), tie.alias("tie")]
     rows = docs.select(whole_row(), "source", size.alias("size"), *order)
     sources = _source_targets(rows, schedules, budget_share, max_epochs)
 
@@ -61,6 +64,19 @@ def training_order(plan: DataFrame) -> DataFrame:
     return plan.select("row", F.explode("positions").alias("position")).orderBy("position", "row.doc_id")
 
 
+def mix_documents(docs: DataFrame, schedules: Sequence[Sequence[float]], **options: float) -> DataFrame:
+    """Each row, unchanged, as often as `plan_mix` takes it under `rotating_schedules`, in `training_order`.
+
+    Words are counted once, and the plan is made from stored sizes. The texts join it only at the end.
+    """
+    docs, place = with_place(docs)
+    measures = word_count("text").alias("size"), row_hash(docs).alias("content")
+    sized = materialize(docs.select("doc_id", "source", place, *measures))
+    plan = plan_mix(sized, rotating_schedules(sized, schedules), size="size", content="content", **options)
+    taken = materialize(plan.filter("taken > 0").select("row.place", "positions"))
+    return training_order(docs.select(whole_row(), place).join(taken, "place")).select("row.*")
+
+
 def rotating_schedules(docs: DataFrame, schedules: Sequence[Sequence[float]]) -> DataFrame:
     """Deal the schedules in turn to the sources, taken by code point with null last. No source is collected."""
     sources = materialize(docs.select("source", F.isnull("source").alias("unnamed")).distinct())

@@ -15,6 +15,7 @@ from pyspark.sql.types import DataType
 
 from tablewright.frames import quoted
 from tablewright.operators.python_models import arrow_function
+from tablewright.session import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -56,18 +57,29 @@ def row_hash(df: DataFrame) -> Column:
     return F.xxhash64(*map(quoted, hashable))
 
 
-def stored_order(docs: DataFrame) -> Column | None:
-    """Each row's place in the Parquet table that Spark wrote and `docs` reads; None if it reads no such table.
+def with_place(docs: DataFrame) -> tuple[DataFrame, Column]:
+    """The rows as a stored table, and a column for each one's place: unique, lasting, and sorting as the rows do.
 
-    A scan hands out files by size, so the order of a sorted table survives only in its files' numbers.
+    Rows that are simply read from Parquet have the order in which Spark wrote them. A scan hands out files by size,
+    so that survives only in the files' numbers. Any other frame has the order that it gives its rows, and is stored.
     """
+    if not _is_plain_scan(docs):
+        docs = materialize(docs)
+    file = docs.metadataColumn("_metadata")
+    number = F.split_part(file.file_name, F.lit("-"), F.lit(2)).try_cast("long")
+    return docs, F.struct(number.alias("number"), file.file_path.alias("file"), file.row_index).alias("place")
+
+
+def _is_plain_scan(docs: DataFrame) -> bool:
+    """Whether the frame only picks rows and columns of Parquet files."""
+    step = docs._jdf.queryExecution().analyzed()
+    while step.nodeName() in ("Project", "Filter", "SubqueryAlias"):
+        step = step.child()
     try:
-        file = docs.metadataColumn("_metadata")
-        docs.select(file.row_index)
+        docs.select(docs.metadataColumn("_metadata").row_index)
     except AnalysisException:
-        return None
-    number = F.split_part(file.file_name, F.lit("-"), F.lit(2)).try_cast("long")
-    return F.struct(number.alias("number"), file.file_name.alias("file"), file.row_index.alias("index"))
+        return False
+    return step.nodeName() == "LogicalRelation"
 
 
 def python_values(array: pa.Array) -> Iterator:

@@ -8,7 +8,6 @@ Overflow depends only on how many rows each arc holds. It is worked out once fro
 fixed by the ring, and each row then finds its shard from its rank within its arc.
 """
 
-import json
 import math
 from collections.abc import Iterator, Mapping, Sequence
 from itertools import count
@@ -18,8 +17,8 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.errors import DeclarationError
-from tablewright.functions.expressions import Expression, as_column
-from tablewright.llm.documents import row_hash, whole_row
+from tablewright.functions.expressions import Expression, as_column, constant
+from tablewright.llm.documents import row_hash, whole_row, with_place
 from tablewright.operators.windows import over_ordered, row_number
 
 MOST_POINTS = 1 << 20
@@ -50,6 +49,7 @@ def assign_shards(
     apart. More slack moves fewer rows when the ring changes. A null key hashes like any other. Rows that share a
     key start at the same point and overflow one by one, so even a key with most of the rows breaks no bound.
     Repeated rows each get a slot, ties are broken by content, and reruns agree. `docs` is read several times.
+    A text, be it null, empty or very long, has no other bearing, and an empty table gives no rows.
 
     Slots follow the ring unless an `order` is given, such as a training position. That costs a second shuffle, and
     it takes the place of content in breaking ties, so it should tell apart the rows that share a key.
@@ -64,7 +64,7 @@ def assign_shards(
     arrivals = dict(rows.groupBy("arc").count().collect())
     grants = overflow_clockwise(points, arrivals, _capacities(sum(arrivals.values()), shards, slack))
     schema = "array<struct<arc: int, after: long, through: long, shard: int, first_slot: long>>"
-    grants = docs.sparkSession.range(1).select(F.inline(_constant([grant._asdict() for grant in grants], schema)))
+    grants = docs.sparkSession.range(1).select(F.inline(constant([grant._asdict() for grant in grants], schema)))
 
     ranked = over_ordered(rows, ["arc"], ["angle", "tie"], {"rank": row_number()})
     placed = ranked.join(F.broadcast(grants), "arc").filter("rank > after AND rank <= through")
@@ -73,8 +73,17 @@ def assign_shards(
         dealt_evenly = rows.withColumn("shard", F.pmod("angle", F.lit(shards)).cast("int"))
         placed = over_ordered(placed, ["shard"], ["tie", "angle"], {"turn": row_number()}, like=dealt_evenly)
         slot = F.col("turn") - 1
-    own = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in ("shard", "slot")]
-    return placed.select(*own, "shard", slot.alias("slot"))
+    return placed.select(*_own_columns(docs), "shard", slot.alias("slot"))
+
+
+def assign_shards_in_order(docs: DataFrame, shards: int, **ring: float) -> DataFrame:
+    """As `assign_shards`, with the slots of each shard in the order that the rows have; see `with_place`.
+
+    Shards and slots are worked out from ids and places alone, so the texts move once.
+    """
+    docs, place = with_place(docs)
+    slots = assign_shards(docs.select("doc_id", place), shards, order="place", **ring).drop("doc_id")
+    return docs.select(whole_row(), place).join(slots, "place").select(*_own_columns(docs), "shard", "slot")
 
 
 def write_shards(assigned: DataFrame, path: str) -> None:
@@ -104,6 +113,10 @@ def overflow_clockwise(points: Sequence[Row], arrivals: Mapping[int, int], capac
             return
 
 
+def _own_columns(docs: DataFrame) -> list[Column]:
+    return [F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in ("shard", "slot")]
+
+
 def _ring(spark: SparkSession, shards: int, virtual_nodes: int) -> list[Row]:
     """The points in clockwise order. A point's angle does not depend on how many shards there are."""
     nodes = spark.range(shards).selectExpr("id AS shard", f"explode(sequence(1, {virtual_nodes})) AS node")
@@ -118,15 +131,10 @@ def _capacities(rows: int, shards: int, slack: float) -> list[int]:
 
 def _arc_of(angle: Column, angles: Sequence[int]) -> Column:
     """The number of the first point at or after the angle, by bisection; past the last point comes the first."""
-    ring = _constant(angles, "array<long>")
+    ring = constant(angles, "array<long>")
     strides = F.lit([1 << bit for bit in reversed(range(len(angles).bit_length()))])
 
     def advance(passed: Column, stride: Column) -> Column:
         return F.when(F.get(ring, passed + stride - 1) < angle, passed + stride).otherwise(passed)
 
     return F.aggregate(strides, F.lit(0), advance) % len(angles)
-
-
-def _constant(values: Sequence, dtype: str) -> Column:
-    """A long list as one literal, which keeps the plan small."""
-    return F.from_json(F.lit(json.dumps(values)), dtype)

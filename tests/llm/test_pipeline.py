@@ -6,7 +6,7 @@ import pytest
 
 import corpus_pipeline
 from tablewright.frames import small_frame
-from tablewright.llm.documents import stored_order
+from tablewright.llm.documents import with_place
 from tablewright.session import materialize
 from tests.llm.corpus import CLASHING, documents, odd_records, prose
 from tests.support import bag, crash_at_commit, rows
@@ -43,11 +43,14 @@ def test_every_stage_takes_effect(spark, folder):
     assert sorted(rows(sharded, "shard").values()) == [1] * 10 + [2] * 30
 
 
-def test_every_shard_is_read_in_training_order(spark, folder):
+def test_every_shard_is_read_in_training_order_whether_the_mix_was_stored_or_not(spark, folder):
     docs = documents(spark, [(at, prose(20 + at % 9, at), "abc"[at % 3]) for at in range(400)])
     mixed = corpus_pipeline.mixing(spark, docs, folder)
     training = [row.doc_id for row in mixed.collect()]
     assert_in_training_order(corpus_pipeline.sharding(spark, materialize(mixed), folder), training)
+    assert_in_training_order(corpus_pipeline.sharding(spark, mixed, folder), training)
+    backwards = corpus_pipeline.sharding(spark, docs.orderBy("doc_id", ascending=False), folder)
+    assert_in_training_order(backwards, range(399, -1, -1))
 
 
 def test_a_stopped_build_resumes_and_writes_its_shards_in_training_order(spark, folder, store, monkeypatch, capsys):
@@ -61,8 +64,8 @@ def test_a_stopped_build_resumes_and_writes_its_shards_in_training_order(spark,
     corpus_pipeline.main(arguments)
 
     assert store.reopened()["mixing"] == mixed
-    stored = store.read(mixed)
-    training = [doc_id for _, doc_id in sorted(stored.select(stored_order(stored), "doc_id").collect())]
+    stored, place = with_place(store.read(mixed))
+    training = [doc_id for _, doc_id in sorted(stored.select(place, "doc_id").collect())]
     assert f"sharding: {len(training)} rows" in capsys.readouterr().out
     assert_in_training_order(spark.read.parquet(f"{folder}/out"), training)
 

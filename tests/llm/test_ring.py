@@ -6,7 +6,7 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 
-from tablewright.llm.documents import stored_order
+from tablewright.llm.documents import with_place
 from tablewright.llm.queries import ring_shards
 from tablewright.llm.ring import assign_shards, write_shards
 from tablewright.session import materialize
@@ -76,9 +76,9 @@ def test_an_order_decides_the_slots_but_not_the_shards(spark, large_cluster, pos
 def test_the_stored_order_is_that_of_the_sort_whatever_the_sizes_of_the_files(spark, large_cluster):
     growing = spark.range(200).selectExpr("id", "repeat(sha2(string(id), 256), int(id)) AS _metadata")
     stored = materialize(growing.orderBy("id"))
-    places = stored.select(stored_order(stored).alias("place"), "id").collect()
-    assert [row.id for row in sorted(places)] == list(range(200))
-    assert stored_order(growing) is None
+    assert with_place(stored)[0] is stored
+    for table, place in map(with_place, (stored, growing.orderBy("id"))):
+        assert [row.id for row in sorted(table.select(place, "id").collect())] == list(range(200))
 
 
 def test_a_large_shard_is_written_by_many_tasks_in_slot_order(spark, large_cluster, tmp_path):
