@@ -11,12 +11,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewright.llm.curriculum import plan_mix, rotating_schedules, training_order
+from tablewright.llm.curriculum import mix_documents
 from tablewright.llm.decontamination import drop_contaminated
-from tablewright.llm.documents import stored_order
 from tablewright.llm.host_rules import drop_rejected
 from tablewright.llm.queries import MAX_BIT_DISTANCE, SCHEDULES, SHARDS, SHINGLE_WORDS, read_table
-from tablewright.llm.ring import assign_shards, write_shards
+from tablewright.llm.ring import assign_shards_in_order, write_shards
 from tablewright.llm.simhash import drop_near_duplicates
 from tablewright.plans.resumable import Step, build_missing
 from tablewright.session import build_session, materialize
@@ -24,32 +23,44 @@ from tablewright.sources.store import Store
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop null, short and repetitive texts, and all of a source that mostly fails. A null source is no host."""
+    """Drop null, empty, short and repetitive texts, and all of a source that mostly fails. A null source is no host.
+
+    A very long text is judged whole, repeated rows share their verdict, and a figure exactly on a limit passes.
+    """
     return drop_rejected(docs, host="source")
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the one row of least id in each group of near duplicates, copies and repeated rows."""
+    """Keep the one row of least id in each group of near duplicates, copies and repeated rows; content breaks ties.
+
+    Null and empty texts form one group, so one of them stays. A very long text is fingerprinted whole.
+    """
     return drop_near_duplicates(docs, SHINGLE_WORDS, MAX_BIT_DISTANCE)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row that holds a benchmark item, verbatim or edited. Null and empty texts stay."""
+    """Drop every row that holds a benchmark item, verbatim or edited. Null and empty texts stay.
+
+    A very long text is searched whole, repeated rows share their fate, and a leak exactly on the budget is dropped.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row as often as the mix takes it, up to three times, in training order. Texts without words go."""
-    return training_order(plan_mix(docs, rotating_schedules(docs, SCHEDULES))).select("row.*")
+    """Each row as often as the mix takes it, up to three times, in training order. Null and empty texts go.
+
+    A very long text is taken whole or not at all, repeated rows are separate documents, and content breaks ties.
+    """
+    return mix_documents(docs, SCHEDULES)
 
 
 def sharding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row, null or repeated ones included, a `shard` and a `slot`, replacing columns so named.
+    """Give every row, null, very long or repeated, a `shard` and a `slot`, replacing columns so named.
 
-    Slots keep the order in which the rows are stored, so reading the shards side by side follows the curriculum.
-    Rows that do not come from Parquet files have no such order and follow the ring.
+    Slots keep the order of `docs`, which also breaks ties: that of its files if it is a stored table, and otherwise
+    its own. So the shards follow the curriculum whether the mix was stored or not; sort `docs` for another order.
     """
-    return assign_shards(docs, SHARDS, order=stored_order(docs))
+    return assign_shards_in_order(docs, SHARDS)
 
 
 STAGES = [
