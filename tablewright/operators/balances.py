@@ -22,10 +22,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablewright.operators.joins import flag_related
+from tablewright.operators.joins import enrich
 from tablewright.operators.python_models import GROUP_END, GROUP_START, Batches, ordered_model, with_arrays
 from tablewright.operators.slices import SLICE, Slices
-from tablewright.operators.windows import floored_sum, over_ordered
+from tablewright.operators.windows import floored_sum, over_slices
 from tablewright.session import materialize
 
 _BALANCE_DIGITS = 30
@@ -51,11 +51,12 @@ def with_limited_balance(
 
     rows = rows.withColumn("_key", F.struct(*keys, "_limit"))
     claimed = rows.groupBy("_key").agg(F.sum(_positive(wide_amount)).alias("_claimed"))
-    rows = flag_related(rows, claimed.filter("_claimed > _key._limit"), "_key", "_contested")
-    rows = materialize(rows.drop("_key"))
+    contested = materialize(claimed.filter("_claimed > _key._limit").select("_key"))
+    calm, disputed = (enrich(rows, contested, "_key", how=how).drop("_key") for how in ("left_anti", "left_semi"))
 
-    within_limit = over_ordered(rows.filter("NOT _contested"), keys, order_by, {"_balance": floored_sum(wide_amount)})
-    decided = _replayed(rows.filter("_contested"), keys, order_by)
+    slices = Slices(rows, keys, order_by)
+    within_limit = over_slices(calm, slices, {"_balance": floored_sum(wide_amount)})
+    decided = _replayed(disputed, slices)
     decided = decided.unionByName(within_limit.withColumn("approved", F.lit(True)))
     balance = F.col("_balance").cast(T.DecimalType(_BALANCE_DIGITS, 0)) * F.lit(Decimal(1).scaleb(-scale))
     return decided.select(
@@ -65,9 +66,9 @@ def with_limited_balance(
     )
 
 
-def _replayed(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+def _replayed(rows: DataFrame, slices: Slices) -> DataFrame:
     """Add `_balance` and `approved` by the rule itself."""
-    slices = Slices(rows, keys, order_by)
+    keys, order_by = slices.keys, slices.order_by
     opened = slices.number(rows).withColumn("_opening", F.lit(0))
     if slices.any_cut:
         cut = slices.cut_rows(rows.select(*keys, *order_by, "_amount", "_limit"))

@@ -27,16 +27,15 @@ def versions_by_time(open_versions: DataFrame | None, changes: DataFrame, keys:
     return over_ordered(starts, keys, ["valid_from"], {"valid_to": following("valid_from")}, like=like)
 
 
-def snapshot_calendar(snapshots: DataFrame) -> DataFrame:
-    """Each snapshot's time, `valid_from`, with that of the `_next`. The times are stored, so their size is known."""
-    times = materialize(snapshots.select("valid_from").distinct())
-    return over_ordered(times, [], ["valid_from"], {"_next": following("valid_from")})
+def snapshot_times(snapshots: DataFrame) -> DataFrame:
+    """Each snapshot's time, `valid_from`. The times are stored, so their size is known and rereading them is cheap."""
+    return materialize(snapshots.select("valid_from").distinct())
 
 
 def versions_by_column(
     open_versions: DataFrame | None,
     snapshots: DataFrame,
-    calendar: DataFrame,
+    times: DataFrame,
     keys: Sequence[str],
     tracked: Sequence[str],
     *,
@@ -44,15 +43,17 @@ def versions_by_column(
 ) -> DataFrame:
     """Apply any number of full snapshots at once, starting a version where a tracked column differs.
 
-    Each row's `valid_from` is the time of its snapshot, and `calendar` is their `snapshot_calendar`; all are
+    Each row's `valid_from` is the time of its snapshot, and `times` are their `snapshot_times`; all are
     later than the open versions. With `close_missing`, a key ends at the first snapshot that lacks it
     and starts anew if it returns. Untracked columns keep the values of a version's first snapshot.
 
-    A key has one row per snapshot once copies are gone, which bounds each window by the calendar.
+    No window has more than one row per snapshot, however many rows the snapshots hold.
     """
+    whole_calendar = Window.partitionBy(F.isnull("valid_from")).orderBy("valid_from")
+    calendar = times.withColumn("_next", F.lead("valid_from").over(whole_calendar))
     rows = enrich(snapshots.dropDuplicates([*keys, "valid_from"]), calendar, "valid_from", how="inner")
     if open_versions is not None:
-        first = calendar.agg(F.min("valid_from")).scalar()
+        first = times.agg(F.min("valid_from")).scalar()
         rows = rows.unionByName(open_versions.drop("valid_to").withColumn("_next", first))
 
     in_order = Window.partitionBy(*keys).orderBy("valid_from")

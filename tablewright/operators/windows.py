@@ -53,13 +53,17 @@ def over_ordered(
     key is cut, `df` is read several times; `store_input` then evaluates a costly one once and reads the copy.
     """
     slices = Slices(df if like is None else like, keys, order_by)
-    within = Window.partitionBy(*slices.grain).orderBy(*order_by)
+    return over_slices(materialize(df) if store_input and slices.any_cut else df, slices, functions)
+
+
+def over_slices(df: DataFrame, slices: Slices, functions: Mapping[str, WindowFunction]) -> DataFrame:
+    """As `over_ordered`, with cuts that have been drawn already."""
+    within = Window.partitionBy(*slices.grain).orderBy(*slices.order_by)
     local = {name: function.local(within) for name, function in functions.items()}
     if not slices.any_cut:
         presented = {name: function.present(F.col(name)) for name, function in functions.items()}
         return slices.number(df).withColumns(local).select(*df.columns, *named(presented))
 
-    df = materialize(df) if store_input else df
     ends = {_OPENS_SLICE: F.row_number().over(within) == 1, _CLOSES_SLICE: F.lead(F.lit(1)).over(within).isNull()}
     rows, cut_rows = slices.number(df).withColumns(local | ends), slices.cut_rows(df).withColumns(local)
 

@@ -15,7 +15,7 @@ from tablewright.frames import require_schema
 from tablewright.functions.expressions import any_of
 from tablewright.functions.time import instant
 from tablewright.operators.asof import join_as_of
-from tablewright.operators.history import snapshot_calendar, versions_by_column, versions_by_time
+from tablewright.operators.history import snapshot_times, versions_by_column, versions_by_time
 from tablewright.sources.store import Store
 
 
@@ -53,10 +53,10 @@ class HistoryTable:
         open_versions = self._open_versions(snapshots)
         if applied := self.store.notes(self._open).get("last_snapshot"):
             snapshots = snapshots.filter(F.col("valid_from") > instant(datetime.fromisoformat(applied)))
-        calendar = snapshot_calendar(snapshots)
-        if last := calendar.agg(F.max("valid_from")).first()[0]:
+        times = snapshot_times(snapshots)
+        if last := times.agg(F.max("valid_from")).first()[0]:
             versions = versions_by_column(
-                open_versions, snapshots, calendar, self.keys, tracked, close_missing=close_missing
+                open_versions, snapshots, times, self.keys, tracked, close_missing=close_missing
             )
             self._save(versions, last_snapshot=last.isoformat())
         elif open_versions is None:
