@@ -4,7 +4,9 @@ from pathlib import Path
 from tablewright import llm
 
 
-def test_the_example_runs(spark, sample_tables, tmp_path):
-    (code,) = re.findall(r"```python\n(.*?)```", Path(llm.__file__).with_name("README.md").read_text(), re.DOTALL)
+def test_the_examples_run(spark, sample_tables, tmp_path):
+    page = Path(llm.__file__).with_name("README.md").read_text()
+    code = "\n".join(re.findall(r"```python\n(.*?)```", page, re.DOTALL))
     exec(code.replace("/data/corpus", sample_tables).replace("/data/shards", str(tmp_path / "shards")), {})
     assert len(list(tmp_path.glob("shards/shard=*/*.parquet"))) == 8
+    assert spark.read.parquet(f"{tmp_path}/shards-of-tokens").count() > 100
