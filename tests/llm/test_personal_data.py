@@ -46,29 +46,36 @@ def test_expanded_anchors_give_what_patterns_over_the_whole_text_give(text):
     assert [span for span in find_personal_data(AUTOMATON, text.encode()) if span[0] in BASE_KINDS] == by_patterns(text)
 
 
-@pytest.mark.parametrize(
-    ("template", "kind", "value"),
-    [
-        ("<mailto:{}>.", "email", "a.b+c@mail.example.org"),
-        ("from {}.", "ip", "192.0.2.1"),
-        ("paid by {}", "card", "4111 1111 1111 1111"),
-        ("call {}.", "phone", "+1 (202) 555-0100"),
-        ("write to {} today", "spelled_email", "ada [at] example [dot] org"),
-        ("follow {}.", "handle", "@made_up"),
-        ("ftp://{}@localhost/file", "login", "ada:n0t!"),
-        ("host {} is up", "ipv6", "2001:db8::8a2e:370:7334"),
-        ("to {} EUR", "iban", "GB82 WEST 1234 5698 7654 32"),
-        ("at {}, Springfield", "street", "742 Evergreen Avenue"),
-        ("Phone: {}", "local_phone", "(202) 555-0100"),
-        ("SSN is {}.", "ssn", "078-05-1120"),
-        ("Account no. {}", "account", "12345678"),
-        ("passport number: {}", "passport", "X1234567"),
-    ],
-)
+EXAMPLES = [
+    ("<mailto:{}>.", "email", "a.b+c@mail.example.org"),
+    ("from {}.", "ip", "192.0.2.1"),
+    ("paid by {}", "card", "4111 1111 1111 1111"),
+    ("call {}.", "phone", "+1 (202) 555-0100"),
+    ("write to {} today", "spelled_email", "ada [at] example [dot] org"),
+    ("follow {}.", "handle", "@made_up"),
+    ("ftp://{}@localhost/file", "login", "ada:n0t!"),
+    ("host {} is up", "ipv6", "2001:db8::8a2e:370:7334"),
+    ("to {} EUR", "iban", "GB82 WEST 1234 5698 7654 32"),
+    ("at {}, Springfield", "street", "742 Evergreen Avenue"),
+    ("Phone: {}", "local_phone", "(202) 555-0100"),
+    ("SSN is {}.", "ssn", "078-05-1120"),
+    ("Account no. {}", "account", "12345678"),
+    ("passport number: {}", "passport", "X1234567"),
+]
+
+
+@pytest.mark.parametrize(("template", "kind", "value"), EXAMPLES)
 def test_each_kind_is_found_with_its_boundaries(template, kind, value):
     assert found(template.format(value)) == [(kind, value)]
 
 
+@settings(deadline=None)
+@given(st.lists(st.sampled_from(EXAMPLES), max_size=8), st.sampled_from(["\n\n", " and then ", " é 😀 "]))
+def test_any_mix_of_kinds_gives_exactly_what_was_planted(planted, between):
+    text = between.join(template.format(value) for template, _, value in planted)
+    assert found(text) == [(kind, value) for _, kind, value in planted]
+
+
 @pytest.mark.parametrize(
     "text",
     [
