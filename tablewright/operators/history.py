@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from tablewright.operators.joins import enrich
 from tablewright.operators.windows import following, over_ordered
-from tablewright.session import materialize
 
 
 def versions_by_time(open_versions: DataFrame | None, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -27,11 +26,6 @@ def versions_by_time(open_versions: DataFrame | None, changes: DataFrame, keys:
     return over_ordered(starts, keys, ["valid_from"], {"valid_to": following("valid_from")}, like=like)
 
 
-def snapshot_times(snapshots: DataFrame) -> DataFrame:
-    """Each snapshot's time, `valid_from`. The times are stored, so their size is known and rereading them is cheap."""
-    return materialize(snapshots.select("valid_from").distinct())
-
-
 def versions_by_column(
     open_versions: DataFrame | None,
     snapshots: DataFrame,
@@ -43,7 +37,7 @@ def versions_by_column(
 ) -> DataFrame:
     """Apply any number of full snapshots at once, starting a version where a tracked column differs.
 
-    Each row's `valid_from` is the time of its snapshot, and `times` are their `snapshot_times`; all are
+    Each row's `valid_from` is the time of its snapshot, and `times` holds each of those once; all are
     later than the open versions. With `close_missing`, a key ends at the first snapshot that lacks it
     and starts anew if it returns. Untracked columns keep the values of a version's first snapshot.
 

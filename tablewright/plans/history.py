@@ -7,7 +7,7 @@ to, so they never change and a load never reads them.
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.errors import InputRefused
@@ -15,7 +15,8 @@ from tablewright.frames import require_schema
 from tablewright.functions.expressions import any_of
 from tablewright.functions.time import instant
 from tablewright.operators.asof import join_as_of
-from tablewright.operators.history import snapshot_times, versions_by_column, versions_by_time
+from tablewright.operators.history import versions_by_column, versions_by_time
+from tablewright.session import materialize
 from tablewright.sources.store import Store
 
 
@@ -42,7 +43,9 @@ class HistoryTable:
     def load_changes(self, changes: DataFrame, updated_at: str) -> None:
         """Start a version for each row whose `updated_at`, stored as `valid_from`, advances its key."""
         changes = changes.withColumnRenamed(updated_at, "valid_from")
-        self._save(versions_by_time(self._open_versions(changes), changes, self.keys))
+        open_versions = self._open_versions(changes)
+        self._refuse(changes.filter(self._is_unkeyed()).count())
+        self._save(versions_by_time(open_versions, changes, self.keys))
 
     def load_snapshots(
         self, snapshots: DataFrame, taken_at: str, tracked: Sequence[str], *, close_missing: bool = True
@@ -52,25 +55,33 @@ class HistoryTable:
         snapshots = snapshots.withColumnRenamed(taken_at, "valid_from")
         open_versions = self._open_versions(snapshots)
         if applied := self.store.notes(self._open).get("last_snapshot"):
-            snapshots = snapshots.filter(F.col("valid_from") > instant(datetime.fromisoformat(applied)))
-        times = snapshot_times(snapshots)
-        if last := times.agg(F.max("valid_from")).first()[0]:
+            is_later = F.col("valid_from") > instant(datetime.fromisoformat(applied))
+            snapshots = snapshots.filter(is_later | F.isnull("valid_from"))
+        times = materialize(snapshots.groupBy("valid_from").agg(F.count_if(self._is_unkeyed()).alias("unkeyed")))
+        last, unkeyed = times.agg(F.max("valid_from"), F.sum("unkeyed")).first()
+        self._refuse(unkeyed)
+        if last:
             versions = versions_by_column(
-                open_versions, snapshots, times, self.keys, tracked, close_missing=close_missing
+                open_versions, snapshots, times.drop("unkeyed"), self.keys, tracked, close_missing=close_missing
             )
             self._save(versions, last_snapshot=last.isoformat())
         elif open_versions is None:
             self._save(snapshots.withColumn("valid_to", F.col("valid_from")))
 
     def _open_versions(self, batch: DataFrame) -> DataFrame | None:
-        """The versions that a batch continues, once the batch is found fit to continue them."""
+        """The versions that a batch continues, once it is found to have their columns."""
         open_versions = self.current() if self._open in self.store else None
         if open_versions is not None:
             require_schema(batch.schema, open_versions.drop("valid_to").schema, self.name)
-        if unkeyed := batch.filter(any_of(map(F.isnull, [*self.keys, "valid_from"]))).count():
-            raise InputRefused(f"{unkeyed} rows for {self.name} have a null key or time")
         return open_versions
 
+    def _is_unkeyed(self) -> Column:
+        return any_of(map(F.isnull, [*self.keys, "valid_from"]))
+
+    def _refuse(self, unkeyed: int | None) -> None:
+        if unkeyed:
+            raise InputRefused(f"{unkeyed} rows for {self.name} have a null key or time")
+
     def _save(self, versions: DataFrame, **notes: str) -> None:
         still_open, closed = self.store.write_split(self.name, versions, "valid_to IS NULL")
         self.store.commit(
