@@ -1,0 +1,99 @@
+"""The rows at given ranks of a whole table, found exactly without sorting the table.
+
+1. A fixed number of drawn rows cut each column's order into slices.
+2. Counting the slices, which shuffles only counts, shows in which slice and at which place each rank lies.
+3. Only those slices are shuffled and sorted, each on its own.
+
+The steps are the same at every size. The draws only balance the work: any cuts give the same result.
+"""
+
+from bisect import bisect_left
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
+
+from tablewright.frames import quoted
+from tablewright.sources.formats import MICROSECOND_TIMES
+
+# A slice holds an eighth of a shuffle partition on average.
+_CUTS_PER_PARTITION = 8
+_MOST_CUTS = 32_768
+
+
+def position_of(column: str, row_id: str) -> Column:
+    """A row's `value` and `id` as one struct, which compares as the rows are ranked: ascending, nulls first."""
+    return F.expr(f"struct({quoted(column)} AS value, {quoted(row_id)} AS id)")
+
+
+def count_at_or_before(ascending: Column, most: int, value: Column) -> Column:
+    """How many elements of a sorted array of at `most` so many do not exceed the value, by bisection."""
+    strides = ", ".join(str(2**bit) for bit in reversed(range(max(most, 1).bit_length())))
+
+    def advance(passed: Column, stride: Column) -> Column:
+        further = passed + stride
+        return F.when(F.try_element_at(ascending, further) <= value, further).otherwise(passed)
+
+    return F.aggregate(F.expr(f"array({strides})"), F.lit(0), advance)
+
+
+def positions_at_ranks(
+    df: DataFrame, row_id: str, columns: Sequence[str], ranks: Callable[[int], Iterable[int]]
+) -> DataFrame:
+    """One row with, under each column's name, the sorted positions that have the wanted ranks in its order.
+
+    `ranks` is given the number of rows and names ranks from 1; one that is repeated counts once, and one that no row
+    has is left out. `row_id` is unique and never null. `df` is read three times and must not change meanwhile. The
+    driver receives at most `_MOST_CUTS` positions, and one count more, per column.
+    """
+    names = [f"position{number}" for number in range(len(columns))]
+    positions = df.select(*[position_of(column, row_id).alias(names[at]) for at, column in enumerate(columns)])
+    sliced = positions.select("*", F.posexplode(F.array(*_slice_numbers(positions))).alias("number", "slice"))
+
+    sizes = [{} for _ in columns]
+    for number, slice_number, size in sliced.groupBy("number", "slice").count().collect():
+        sizes[number][slice_number] = size
+    wanted = {(number, *place) for number, of_column in enumerate(sizes) for place in _places(of_column, ranks)}
+
+    own = [f"IF(number = {number}, {name}, NULL)" for number, name in enumerate(names)]
+    placed = sliced.filter(_among(["number", "slice"], {place[:2] for place in wanted})).selectExpr(
+        "*", f"row_number() OVER (PARTITION BY number, slice ORDER BY {', '.join(own)}) AS place"
+    )
+    lists = [f"sort_array(collect_list({item})) AS {quoted(column)}" for item, column in zip(own, columns, strict=True)]
+    return placed.filter(_among(["number", "slice", "place"], wanted)).selectExpr(*lists)
+
+
+def _slice_numbers(positions: DataFrame) -> list[Column]:
+    """Per column, the number of cuts at or before a row. The cuts are one row from each of a few hash buckets."""
+    partitions = int(positions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lot, buckets = f"xxhash64({positions.columns[0]}.id)", min(partitions * _CUTS_PER_PARTITION, _MOST_CUTS)
+    drawn = [
+        F.to_json(F.expr(f"struct(min_by({name}.value, {lot}) value, min_by({name}.id, {lot}) id)"), MICROSECOND_TIMES)
+        for name in positions.columns
+    ]
+    draws = positions.groupBy(F.expr(f"pmod({lot}, {buckets})")).agg(*drawn).collect()
+
+    numbers = []
+    for at, field in enumerate(positions.schema, start=1):
+        listing = F.lit(f"[{','.join(sorted(draw[at] for draw in draws))}]")
+        cuts = F.sort_array(F.from_json(listing, ArrayType(field.dataType), MICROSECOND_TIMES))
+        numbers.append(count_at_or_before(cuts, len(draws), F.col(field.name)))
+    return numbers
+
+
+def _places(sizes: Mapping[int, int], ranks: Callable[[int], Iterable[int]]) -> Iterator[tuple[int, int]]:
+    """The slice of each rank, and its place there from 1."""
+    slices = sorted(sizes)
+    passed = [0, *accumulate(sizes[number] for number in slices)]
+    for rank in ranks(passed[-1]):
+        if 1 <= rank <= passed[-1]:
+            at = bisect_left(passed, rank) - 1
+            yield slices[at], rank - passed[at]
+
+
+def _among(columns: Sequence[str], combinations: Iterable[tuple[int, ...]]) -> str:
+    """SQL for whether whole-numbered columns hold one of the combinations."""
+    listing = ", ".join(f"array{combination}" for combination in sorted(combinations))
+    return f"array({', '.join(columns)}) IN ({listing})" if listing else "false"

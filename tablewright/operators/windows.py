@@ -7,6 +7,7 @@ over a one-row summary of each slice, and finally from both.
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.expressions import Expression, as_column, as_rows, named
 from tablewright.functions.numbers import exact_ratio
 from tablewright.operators.joins import enrich
+from tablewright.operators.selection import count_at_or_before, position_of, positions_at_ranks
 from tablewright.operators.slices import SLICE, Slices
 from tablewright.session import materialize
 
@@ -256,39 +258,44 @@ def with_ntiles(
     unique and never null. A row is not ranked but compared with the few rows that open the buckets, so without
     `keys` the table is never shuffled. `df` is read several times.
     """
-    sort_keys = {f"_by_{column}": column for column in scores.values()}
-    per_score = [
-        {"_score": F.lit(score), **{key: F.when(F.lit(name == column), F.col(name)) for key, name in sort_keys.items()}}
-        for score, column in scores.items()
-    ]
-    stacked = df.select(*keys, row_id, as_rows(per_score))
-    slices = Slices(stacked, [*keys, "_score"], [*sort_keys, row_id])
-    openers = _bucket_openers(slices.number(stacked), slices, tiles, few_keys=not keys)
-
-    def position(column: str) -> Column:
-        return F.struct(F.col(column).alias("value"), F.col(row_id).alias("id"))
-
-    def listed(score: str) -> Column:
-        return F.collect_list(F.when(F.col("_score") == score, position(f"_by_{scores[score]}"))).alias(score)
-
-    def tile(score: str) -> Column:
-        firsts, own = F.col("_openers")[score], position(scores[score])
-        return F.size(F.filter(firsts, lambda opener: opener <= own)).alias(score)
-
-    lists = F.struct(*map(listed, scores)).alias("_openers")
+    columns = list(dict.fromkeys(scores.values()))
     if keys:
-        key = F.struct(*keys).alias("_key")
-        compared = enrich(df.select("*", key), openers.groupBy(key).agg(lists), "_key")
+        openers = _openers_by_key(df, row_id, columns, tiles, keys)
+        compared = enrich(df.select("*", F.struct(*keys).alias("_key")), openers, "_key")
     else:
-        compared = df.withColumn("_openers", openers.agg(lists).scalar())
-    return compared.select(*df.columns, *map(tile, scores))
+        openers = positions_at_ranks(df, row_id, columns, partial(_opening_ranks, tiles))
+        compared = df.withColumn("_openers", openers.select(F.struct("*")).scalar())
+    buckets = {
+        score: count_at_or_before(F.col("_openers")[column], tiles, position_of(column, row_id))
+        for score, column in scores.items()
+    }
+    return compared.select(*df.columns, *named(buckets))
 
 
-def _bucket_openers(rows: DataFrame, slices: Slices, tiles: int, few_keys: bool) -> DataFrame:
-    """The first row of each key's buckets. Counting the slices shows where they lie, and only those are sorted.
+def _opening_ranks(tiles: int, rows: int) -> list[int]:
+    size, larger = divmod(rows, tiles)
+    return [1 + tile * size + min(tile, larger) for tile in range(tiles)]
 
-    That is at most `tiles` slices of a key, so with `few_keys` they are picked by a broadcast.
-    """
+
+def _openers_by_key(df: DataFrame, row_id: str, columns: Sequence[str], tiles: int, keys: Sequence[str]) -> DataFrame:
+    """Per `_key`, a struct `_openers` with the sorted positions that open each column's buckets."""
+    sort_keys = {name: f"_by_{name}" for name in columns}
+    per_column = [
+        {"_column": F.lit(own), **{key: F.when(F.lit(name == own), F.col(name)) for name, key in sort_keys.items()}}
+        for own in columns
+    ]
+    stacked = df.select(*keys, row_id, as_rows(per_column))
+    slices = Slices(stacked, [*keys, "_column"], [*sort_keys.values(), row_id])
+    lists = {
+        name: F.sort_array(F.collect_list(F.when(F.col("_column") == name, position_of(key, row_id))))
+        for name, key in sort_keys.items()
+    }
+    openers = _bucket_openers(slices.number(stacked), slices, tiles)
+    return openers.groupBy(F.struct(*keys).alias("_key")).agg(F.struct(*named(lists)).alias("_openers"))
+
+
+def _bucket_openers(rows: DataFrame, slices: Slices, tiles: int) -> DataFrame:
+    """The first row of each key's buckets. Counting the slices shows where they lie, and only those are sorted."""
     across, grain = Window.partitionBy(*slices.keys).orderBy(SLICE), F.struct(*slices.grain).alias("_grain")
     sizes = rows.groupBy(*slices.grain).agg(F.count("*").alias("_size"))
     sizes = sizes.withColumns(
@@ -297,7 +304,7 @@ def _bucket_openers(rows: DataFrame, slices: Slices, tiles: int, few_keys: bool)
     opening = f"1 + tile * (_rows DIV {tiles}) + least(tile, _rows % {tiles}) - _passed"
     places = F.expr(f"filter(transform(sequence(0, {tiles - 1}), tile -> {opening}), at -> at BETWEEN 1 AND _size)")
     wanted = sizes.select(grain, places.alias("_places")).filter(F.size("_places") > 0)
-    picked = rows.select("*", grain).join(F.broadcast(wanted) if few_keys else wanted, "_grain")
+    picked = rows.select("*", grain).join(wanted, "_grain")
     place = F.row_number().over(Window.partitionBy("_grain").orderBy(*slices.order_by))
     return picked.withColumn("_place", place.cast("long")).filter("array_contains(_places, _place)")
 

@@ -1,0 +1,50 @@
+"""Selection finds the rows that a full sort puts at the same ranks, and sorts only a small part of the table."""
+
+from bisect import bisect_right
+
+import pytest
+from pyspark.sql import functions as F
+
+from tablewright.operators import selection
+from tablewright.operators.selection import count_at_or_before, position_of, positions_at_ranks
+from tests.support import bag, rows
+
+# Orders with heavy ties, nulls, and values that do not survive being written as text.
+COLUMNS = {
+    "tied": "IF(id % 3 = 0, 1, id % 7)",
+    "all null": "CAST(NULL AS int)",
+    "number": "CAST(element_at(array('NaN', 'inf', '-inf', NULL, '0.1', '-1e300'), CAST(id % 6 AS int) + 1) AS double)",
+    "place": "CAST(unhex(hex(id * 7919 % 1009)) AS string)",
+    "value": "timestampadd(MICROSECOND, id * 31 % 97, TIMESTAMP_NTZ '2024-03-10 02:30:00')",
+    "slice": "CAST(id * 17 % 101 / 100 AS decimal(38,2))",
+}
+
+
+@pytest.mark.parametrize("partitions", [1, 64])
+def test_ranks_equal_those_of_a_full_sort(spark, configure, partitions):
+    configure({"spark.sql.shuffle.partitions": partitions})
+    df = spark.range(3000).withColumns({name: F.expr(value) for name, value in COLUMNS.items()})
+    found = positions_at_ranks(df, "id", list(COLUMNS), lambda size: [size, 1, 2, 2, size // 2, 0, size + 1])
+    ids = found.select(*[F.col(name)["id"].alias(name) for name in COLUMNS]).first()
+    for name in COLUMNS:
+        in_order = [row.id for row in df.orderBy(name, "id").select("id").collect()]
+        assert ids[name] == [in_order[rank - 1] for rank in (1, 2, 1500, 3000)]
+
+
+@pytest.mark.parametrize(("size", "ranks"), [(0, [1]), (5, [])])
+def test_without_rows_or_ranks_the_list_is_empty(spark, size, ranks):
+    assert positions_at_ranks(spark.range(size), "id", ["id"], lambda _: ranks).first().id == []
+
+
+def test_slices_stay_small_when_a_third_of_the_values_tie(spark, large_cluster):
+    df = spark.range(60_000).selectExpr("id", "IF(id % 3 = 0, 0, id) AS value")
+    positions = df.select(position_of("value", "id").alias("position"))
+    sizes = rows(positions.select(*selection._slice_numbers(positions)))
+    assert max(sizes.values()) < 0.04 * sizes.total()
+
+
+@pytest.mark.parametrize("length", [0, 1, 4, 7])
+def test_bisection_counts_ties_too(spark, length):
+    ascending = [1, 3, 3, 4, 6, 6, 8][:length]
+    counted = spark.range(10).withColumn("n", count_at_or_before(F.lit(ascending).cast("array<int>"), 7, F.col("id")))
+    assert rows(counted) == bag(*[(value, bisect_right(ascending, value)) for value in range(10)])
