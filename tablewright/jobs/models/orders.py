@@ -21,10 +21,10 @@ def _sequenced(orders: DataFrame) -> DataFrame:
     return orders.dropna(subset=["customer_id", "order_date"])
 
 
-def _along_customer(raw: RawTables, **functions: windows.WindowFunction) -> DataFrame:
+def _along_customer(raw: RawTables, store_input: bool, **functions: windows.WindowFunction) -> DataFrame:
     feed = _sequenced(raw.table("raw_orders"))
     orders = _sequenced(raw.orders()).select("customer_id", *IN_SEQUENCE, "amount")
-    return windows.over_ordered(orders, ["customer_id"], IN_SEQUENCE, functions, like=feed, store_input=True)
+    return windows.over_ordered(orders, ["customer_id"], IN_SEQUENCE, functions, like=feed, store_input=store_input)
 
 
 @job
@@ -37,9 +37,13 @@ def order_amount_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def customer_order_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each order beside its customer's previous, next, first and last orders."""
+    """Each order beside its customer's previous, next, first and last orders.
+
+    The rows and the ends of their slices need the same columns, so both read one shuffle and nothing is stored.
+    """
     orders = _along_customer(
         RawTables(spark, data_dir),
+        store_input=False,
         previous_amount=windows.previous("amount"),
         previous_at=windows.previous("order_date"),
         next_order_at=windows.following("order_date"),
@@ -58,6 +62,7 @@ def customer_running_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order with its customer's running total, revenue over 30 calendar days and mean of five orders."""
     orders = _along_customer(
         RawTables(spark, data_dir),
+        store_input=True,
         running_revenue=windows.running_sum("coalesce(amount, 0)"),
         revenue_30d=windows.trailing_total("amount", F.unix_date(period_date("order_date")), 30),
         avg_last_5=windows.moving_mean("amount", 5),

@@ -7,6 +7,7 @@ from tablewright.jobs.exchange.outbound import publish_orders_by_month
 from tablewright.jobs.loads.revenue import daily_site_revenue
 from tablewright.jobs.metrics.requests import aggregate_rollup
 from tablewright.jobs.metrics.series import revenue_by_segment
+from tablewright.jobs.models.orders import customer_order_sequence
 from tablewright.jobs.models.staging import embedded_shared_model
 from tablewright.jobs.raw import REPORTING_TIME, RawTables
 from tablewright.session import shared_folder
@@ -49,3 +50,9 @@ def test_embedded_logic_leaves_no_table_view_or_file(spark, awkward_tables):
     before = traces()
     embedded_shared_model(spark, awkward_tables).collect()
     assert traces() == before
+
+
+def test_a_cut_customer_costs_the_order_sequence_no_second_scan(spark, configure, sample_tables):
+    configure({"spark.sql.shuffle.partitions": 64})
+    final = executed_plan(customer_order_sequence(spark, sample_tables)).split("== Initial Plan ==")[0]
+    assert "ReusedExchange" in final and final.count("FileScan") == 1
