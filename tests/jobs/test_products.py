@@ -49,6 +49,17 @@ def build_daily_sales(spark, tmp_path):
     return build
 
 
+def test_daily_sales_share_a_large_file_among_tasks(spark, configure, tmp_path, build_daily_sales):
+    configure({"spark.sql.files.maxPartitionBytes": "128"})
+    assert rows(build_daily_sales(12)) == DAILY_SALES
+    with pytest.raises(InputRefused):
+        build_daily_sales("twelve")
+    store = Store(spark, str(tmp_path / "store"))
+    assert rows(store.read(sales.DAILY_SALES)) == DAILY_SALES
+    assert store.read("raw.orders").columns == as_schema(SCHEMAS["raw_orders"]).names
+    assert len(store.read("raw.orders").inputFiles()) > 1
+
+
 def test_daily_sales_are_published_although_a_check_fails(build_daily_sales, store):
     assert rows(build_daily_sales(12)) == rows(build_daily_sales(12)) == DAILY_SALES
     assert rows(store.reopened().read(sales.DAILY_SALES_CHECKS), "rule_name", "check_status") == bag(

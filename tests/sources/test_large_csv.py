@@ -1,3 +1,4 @@
+import gzip
 import random
 from decimal import Decimal
 
@@ -7,7 +8,7 @@ from tablewright.errors import DeclarationError, InputRefused
 from tablewright.jobs.exchange.inbound import load_order_export
 from tablewright.jobs.raw import SCHEMAS, RawTables
 from tablewright.sources.formats import FILE_OPTIONS
-from tablewright.sources.large_csv import POSITION, load_large_csv
+from tablewright.sources.large_csv import POSITION, load_large_csv, write_delivery
 from tablewright.sources.seeds import read_csv
 from tests.awkward import ODD_TEXTS
 from tests.support import bag, rows
@@ -109,3 +110,16 @@ def test_stray_quotes_far_apart_are_refused_before_a_task_holds_all_between(load
 def test_a_column_named_like_a_position_is_refused(store):
     with pytest.raises(DeclarationError):
         load_large_csv(store, "export", "unread.csv", "Record_No int")
+
+
+@pytest.mark.parametrize(
+    ("suffix", "task_bytes", "is_split"), [("", "1m", False), ("", "1k", True), (".gz", "100", False)]
+)
+def test_a_delivery_is_split_only_if_it_is_large_and_can_be(store, configure, tmp_path, suffix, task_bytes, is_split):
+    configure({"spark.sql.files.maxPartitionBytes": task_bytes})
+    text, expected = exported([*ODD_TEXTS[:-1], *DECOYS] * 20)
+    file = tmp_path / f"delivery.csv{suffix}"
+    file.write_bytes(gzip.compress(text.encode()) if suffix else text.encode())
+    loaded = store.read(write_delivery(store, "delivery", str(file), SCHEMA))
+    assert rows(loaded) == bag(*[record[2:] for record in expected])
+    assert (len(loaded.inputFiles()) > 4) == is_split
