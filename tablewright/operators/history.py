@@ -5,10 +5,14 @@ ones. Versions that closed earlier play no part, so the work does not grow with
 """
 
 from collections.abc import Sequence
+from datetime import datetime
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablewright.frames import small_frame
+from tablewright.functions.time import instant
 from tablewright.operators.joins import enrich
 from tablewright.operators.windows import following, over_ordered
 
@@ -29,7 +33,7 @@ def versions_by_time(open_versions: DataFrame | None, changes: DataFrame, keys:
 def versions_by_column(
     open_versions: DataFrame | None,
     snapshots: DataFrame,
-    times: DataFrame,
+    times: Sequence[datetime],
     keys: Sequence[str],
     tracked: Sequence[str],
     *,
@@ -37,17 +41,17 @@ def versions_by_column(
 ) -> DataFrame:
     """Apply any number of full snapshots at once, starting a version where a tracked column differs.
 
-    Each row's `valid_from` is the time of its snapshot, and `times` holds each of those once; all are
-    later than the open versions. With `close_missing`, a key ends at the first snapshot that lacks it
+    Each row's `valid_from` is the time of its snapshot, and `times` lists those in ascending order; all
+    are later than the open versions. With `close_missing`, a key ends at the first snapshot that lacks it
     and starts anew if it returns. Untracked columns keep the values of a version's first snapshot.
 
     No window has more than one row per snapshot, however many rows the snapshots hold.
     """
-    whole_calendar = Window.partitionBy(F.isnull("valid_from")).orderBy("valid_from")
-    calendar = times.withColumn("_next", F.lead("valid_from").over(whole_calendar))
+    steps = pairwise([*times, None])
+    calendar = small_frame(snapshots.sparkSession, steps, "valid_from timestamp_ntz, _next timestamp_ntz")
     rows = enrich(snapshots.dropDuplicates([*keys, "valid_from"]), calendar, "valid_from", how="inner")
     if open_versions is not None:
-        first = times.agg(F.min("valid_from")).scalar()
+        first = instant(times[0]) if times else F.lit(None)
         rows = rows.unionByName(open_versions.drop("valid_to").withColumn("_next", first))
 
     in_order = Window.partitionBy(*keys).orderBy("valid_from")

@@ -16,9 +16,10 @@ from tablewright.functions.expressions import any_of
 from tablewright.functions.time import instant
 from tablewright.operators.asof import join_as_of
 from tablewright.operators.history import versions_by_column, versions_by_time
-from tablewright.session import materialize
 from tablewright.sources.store import Store
 
+SNAPSHOTS_PER_COMMIT = 50_000
+
 
 class HistoryTable:
     """Every version of every key, with `valid_from` and `valid_to`. Replaying a load changes nothing."""
@@ -50,23 +51,32 @@ class HistoryTable:
     def load_snapshots(
         self, snapshots: DataFrame, taken_at: str, tracked: Sequence[str], *, close_missing: bool = True
     ) -> None:
-        """Apply the full snapshots, one per value of `taken_at`, that are later than all applied so far."""
+        """Apply the full snapshots, one per value of `taken_at`, that are later than all applied so far.
+
+        The driver lists their times, so more than `SNAPSHOTS_PER_COMMIT` are applied in several commits, oldest first.
+        """
         snapshots = snapshots.withColumn(taken_at, F.col(taken_at).cast("timestamp_ntz"))
         snapshots = snapshots.withColumnRenamed(taken_at, "valid_from")
         open_versions = self._open_versions(snapshots)
+        while times := self._next_times(snapshots):
+            due = snapshots.filter(F.col("valid_from").between(instant(times[0]), instant(times[-1])))
+            versions = versions_by_column(open_versions, due, times, self.keys, tracked, close_missing=close_missing)
+            self._save(versions, last_snapshot=times[-1].isoformat())
+            if len(times) < SNAPSHOTS_PER_COMMIT:
+                return
+            open_versions = self.current()
+        if open_versions is None:
+            self._save(snapshots.withColumn("valid_to", F.col("valid_from")))
+
+    def _next_times(self, snapshots: DataFrame) -> list[datetime]:
+        """The oldest snapshots still to apply. Faulty ones sort first, so any of them refuses the whole load."""
         if applied := self.store.notes(self._open).get("last_snapshot"):
             is_later = F.col("valid_from") > instant(datetime.fromisoformat(applied))
             snapshots = snapshots.filter(is_later | F.isnull("valid_from"))
-        times = materialize(snapshots.groupBy("valid_from").agg(F.count_if(self._is_unkeyed()).alias("unkeyed")))
-        last, unkeyed = times.agg(F.max("valid_from"), F.sum("unkeyed")).first()
-        self._refuse(unkeyed)
-        if last:
-            versions = versions_by_column(
-                open_versions, snapshots, times.drop("unkeyed"), self.keys, tracked, close_missing=close_missing
-            )
-            self._save(versions, last_snapshot=last.isoformat())
-        elif open_versions is None:
-            self._save(snapshots.withColumn("valid_to", F.col("valid_from")))
+        times = snapshots.groupBy("valid_from").agg(F.count_if(self._is_unkeyed()).alias("unkeyed"))
+        oldest = times.orderBy(F.desc("unkeyed"), "valid_from").take(SNAPSHOTS_PER_COMMIT)
+        self._refuse(sum(snapshot.unkeyed for snapshot in oldest))
+        return [snapshot.valid_from for snapshot in oldest]
 
     def _open_versions(self, batch: DataFrame) -> DataFrame | None:
         """The versions that a batch continues, once it is found to have their columns."""
@@ -78,7 +88,7 @@ class HistoryTable:
     def _is_unkeyed(self) -> Column:
         return any_of(map(F.isnull, [*self.keys, "valid_from"]))
 
-    def _refuse(self, unkeyed: int | None) -> None:
+    def _refuse(self, unkeyed: int) -> None:
         if unkeyed:
             raise InputRefused(f"{unkeyed} rows for {self.name} have a null key or time")
 

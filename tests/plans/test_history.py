@@ -74,3 +74,21 @@ def test_unfit_batches_are_refused(table, snapshots):
     with pytest.raises(InputRefused):
         table.load_changes(snapshots(2).replace(2, None, "id"), "at")
     assert table.read().count() == 2
+
+
+@pytest.mark.parametrize("per_commit", [1, 2, 100])
+def test_snapshots_give_one_history_in_any_number_of_commits(spark, store, monkeypatch, per_commit):
+    monkeypatch.setattr("tablewright.plans.history.SNAPSHOTS_PER_COMMIT", per_commit)
+    plans = {1: "aab-b", 2: "c-ccd", 3: "--e--"}
+    records = [(key, plan, day(at)) for key, days in plans.items() for at, plan in enumerate(days, 1) if plan != "-"]
+    schema, table = "id int, plan string, at timestamp_ntz", HistoryTable(store, "accounts", ["id"])
+
+    with pytest.raises(InputRefused):
+        table.load_snapshots(small_frame(spark, [*records, (None, "a", day(9))], schema), "at", ["plan"])
+    assert "accounts_open" not in store
+
+    table.load_snapshots(small_frame(spark, records, schema), "at", ["plan"])
+    closed = [(1, "a", 1, 3), (1, "b", 3, 4), (2, "c", 1, 2), (2, "c", 3, 5), (3, "e", 3, 4)]
+    expected = [(key, plan, day(start), day(end)) for key, plan, start, end in closed]
+    still_open = [(1, "b", day(5), None), (2, "d", day(5), None)]
+    assert rows(table.read(), "id", "plan", "valid_from", "valid_to") == bag(*expected, *still_open)
