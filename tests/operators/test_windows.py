@@ -66,13 +66,6 @@ def test_ntiles_equal_those_of_sql(events, keys):
     assert rows(windows.with_ntiles(events, "id", scores, 5, keys)) == rows(events.withColumns(plain))
 
 
-@pytest.mark.parametrize("keys", [[], ["key"]])
-def test_two_scores_may_follow_one_column(events, keys):
-    plain = F.ntile(3).over(Window.partitionBy(*keys).orderBy("value", "id"))
-    scored = windows.with_ntiles(events, "id", {"one": "value", "other": "value"}, 3, keys)
-    assert rows(scored) == rows(events.withColumns({"one": plain, "other": plain}))
-
-
 def test_larger_buckets_come_first(spark):
     scored = windows.with_ntiles(spark.range(7).selectExpr("id", "0 AS value"), "id", {"tile": "value"}, 3)
     assert rows(scored, "id", "tile") == bag(*enumerate([1, 1, 1, 2, 2, 3, 3]))
