@@ -21,7 +21,7 @@ from tablewright.quality import audits
 from tablewright.quality.checks import Rule, above, age_of_newest, below, meeting, record_results, run_checks
 from tablewright.session import concurrently, materialize
 from tablewright.sources.catalog import register_view
-from tablewright.sources.large_csv import write_delivery
+from tablewright.sources.seeds import write_seed
 from tablewright.sources.store import Store
 
 DAILY_SALES = "analytics.daily_sales"
@@ -42,7 +42,7 @@ def build_daily_sales(spark: SparkSession, input_dir: str, output_dir: str, run_
     published table as it was.
     """
     store = Store(spark, output_dir)
-    write = partial(write_delivery, store)
+    write = partial(write_seed, store)
     loads = {
         f"raw.{name}": partial(write, f"raw.{name}", f"{input_dir}/raw_{name}.csv", SCHEMAS[f"raw_{name}"])
         for name in ("orders", "customers", "products")

@@ -1,15 +1,35 @@
-"""The fields of one CSV record, by the strict rules of RFC 4180."""
+"""The fields of one CSV record, by the strict rules of RFC 4180: how they are split, typed and refused."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from tablewright.errors import InputRefused
 from tablewright.functions.expressions import Expression, as_column
-from tablewright.functions.text import matches_whole
+from tablewright.functions.text import matches_whole, strict_cast
 
 # A field is wholly quoted with inner quotes doubled, or has no quote at all. The possessive
 # quantifiers keep matching linear, and off the JVM's stack, however long the record is.
 _FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
 
+BAD_RECORD = "a malformed record"
+_BAD_VALUE = "breaks the type of"
+
+# What Spark and this library say when the file is at fault, as opposed to the cluster.
+_FILE_FAULTS = (
+    BAD_RECORD,
+    _BAD_VALUE,
+    "CSV header does not conform",
+    "Number of column in CSV header",
+    "MALFORMED_RECORD_IN_PARSING",
+    "Unescaped quote character",
+)
+
 
 def split_fields(record: Expression, count: int) -> Column:
     """A record's fields, still in their quotes; null unless there are exactly `count` well-formed ones."""
@@ -21,3 +41,23 @@ def unquoted(field: Column) -> Column:
     """A field's text; null if that is empty."""
     inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.nullif(F.when(field.startswith('"'), inner).otherwise(field), F.lit(""))
+
+
+def typed_value(text: Column, field: T.StructField, *place: Column) -> Column:
+    """A field's text as its declared column. Evaluating it fails, naming any `place`, if the text breaks the type."""
+    if not isinstance(field.dataType, T.StringType):
+        complaint = F.concat(F.lit("'"), text, F.lit(f"' {_BAD_VALUE} {field.simpleString()}"), *place)
+        text = F.when(text.isNotNull(), F.coalesce(strict_cast(text, field.dataType), F.raise_error(complaint)))
+    return text.alias(field.name, metadata=field.metadata)
+
+
+@contextmanager
+def refusing_faults(path: str, name: str) -> Iterator[None]:
+    """Raise `InputRefused` if a job inside the block fails because of what the file holds."""
+    try:
+        yield
+    except (PySparkException, Py4JJavaError) as error:
+        for line in str(error).splitlines():
+            if any(fault in line for fault in _FILE_FAULTS):
+                raise InputRefused(f"{path} cannot be loaded as {name}: {line.strip()}") from error
+        raise

@@ -31,15 +31,13 @@ from tablewright.frames import Schema, as_schema
 from tablewright.functions.text import matches_whole
 from tablewright.operators.python_models import Batches, arrow_model
 from tablewright.session import session_with
-from tablewright.sources.csv_fields import split_fields, unquoted
+from tablewright.sources.csv_fields import BAD_RECORD, refusing_faults, split_fields, typed_value, unquoted
 from tablewright.sources.files import Folder
-from tablewright.sources.seeds import BAD_RECORD, refusing_faults, typed_value, write_seed
 from tablewright.sources.store import Build, Store
 
 POSITION = ("file_name", "record_no", "first_line")
 
 _LARGEST_RANGE = 128 << 20
-_UNSPLITTABLE = r"\.(gz|deflate|lz4|snappy|zst)$"
 _SUMMARY = "file string, start long, has_header boolean, lines long, ends_if_outside long, flips boolean"
 _STRETCH = "_file string, record_no long, first_line long, _text binary, _whole boolean"
 
@@ -94,21 +92,6 @@ def load_large_csv(store: Store, name: str, path: str, schema: Schema, **options
     return store.read(name)
 
 
-def write_delivery(store: Store, name: str, path: str, schema: Schema) -> Build:
-    """Write CSV files of any size as a typed build of the declared columns, with no task reading a large one whole.
-
-    Files that each fit into `spark.sql.files.maxPartitionBytes` are read once, by `write_seed`. If one that can be
-    split is larger, all are read in ranges of that size by `write_large_csv`, which takes two passes. Well-formed files
-    give the same rows either way; blank lines and quotes inside unquoted fields are refused only when files are split.
-    """
-    spark, schema = store.spark, as_schema(schema)
-    range_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    files = spark.read.format("binaryFile").load(str(path)).select("path", "length")
-    if files.filter((F.col("length") > range_bytes) & ~F.col("path").rlike(_UNSPLITTABLE)).isEmpty():
-        return write_seed(store, name, path, schema)
-    return write_large_csv(store, name, path, schema, range_bytes=range_bytes).select(*schema.names)
-
-
 def _even_share(spark: SparkSession, path: str) -> int:
     share = math.ceil(Folder(spark, path).size() / max(spark.sparkContext.defaultParallelism, 2))
     return min(max(share, 1), _LARGEST_RANGE)

@@ -1,32 +1,17 @@
 """CSV files loaded strictly: one wrong header or value refuses the whole load."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablewright.errors import InputRefused
 from tablewright.frames import Schema, as_schema, quoted
-from tablewright.functions.text import strict_cast
+from tablewright.sources.csv_fields import refusing_faults, typed_value
 from tablewright.sources.formats import FILE_OPTIONS
+from tablewright.sources.large_csv import write_large_csv
 from tablewright.sources.store import Build, Store
 
-BAD_RECORD = "a malformed record"
-_BAD_VALUE = "breaks the type of"
-
-# What Spark and this library say when the file is at fault, as opposed to the cluster.
-_FILE_FAULTS = (
-    BAD_RECORD,
-    _BAD_VALUE,
-    "CSV header does not conform",
-    "Number of column in CSV header",
-    "MALFORMED_RECORD_IN_PARSING",
-    "Unescaped quote character",
-)
+_UNSPLITTABLE = r"\.(gz|deflate|lz4|snappy|zst)$"
 
 
 def read_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
@@ -34,7 +19,7 @@ def read_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
 
     A header that is not exactly the declared names is refused at once. Evaluating the result fails if a
     folder's other files name other columns, or if a record has the wrong length or a value that breaks
-    its type. Fields may span lines, so each file is read by one task; `large_csv` spreads one over many.
+    its type. Fields may span lines, so each file is read by one task; `write_seed` shares a large one.
     """
     schema = as_schema(schema)
     header = spark.read.options(**FILE_OPTIONS["csv"]).csv(str(path)).columns
@@ -45,33 +30,23 @@ def read_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     return texts.select(*[typed_value(F.col(quoted(field.name)), field) for field in schema])
 
 
-def typed_value(text: Column, field: T.StructField, *place: Column) -> Column:
-    """A field's text as its declared column. Evaluating it fails, naming any `place`, if the text breaks the type."""
-    if not isinstance(field.dataType, T.StringType):
-        complaint = F.concat(F.lit("'"), text, F.lit(f"' {_BAD_VALUE} {field.simpleString()}"), *place)
-        text = F.when(text.isNotNull(), F.coalesce(strict_cast(text, field.dataType), F.raise_error(complaint)))
-    return text.alias(field.name, metadata=field.metadata)
-
-
-@contextmanager
-def refusing_faults(path: str, name: str) -> Iterator[None]:
-    """Raise `InputRefused` if a job inside the block fails because of what the file holds."""
-    try:
-        yield
-    except (PySparkException, Py4JJavaError) as error:
-        for line in str(error).splitlines():
-            if any(fault in line for fault in _FILE_FAULTS):
-                raise InputRefused(f"{path} cannot be loaded as {name}: {line.strip()}") from error
-        raise
-
-
 def write_seed(store: Store, name: str, path: str, schema: Schema) -> Build:
-    """Write CSV files as a typed build, raising `InputRefused` if they do not fit the declaration."""
+    """Write CSV files of any size as a typed build, raising `InputRefused` if they do not fit the declaration.
+
+    Files that each fit into `spark.sql.files.maxPartitionBytes` are read once, by `read_csv`. If one that can be
+    split is larger, all are read in ranges of that size by `write_large_csv`, which takes two passes. Well-formed files
+    give the same rows either way; blank lines and quotes inside unquoted fields are refused only when files are split.
+    """
+    spark, schema = store.spark, as_schema(schema)
+    range_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    files = spark.read.format("binaryFile").load(str(path)).select("path", "length")
+    if not files.filter((F.col("length") > range_bytes) & ~F.col("path").rlike(_UNSPLITTABLE)).isEmpty():
+        return write_large_csv(store, name, path, schema, range_bytes=range_bytes).select(*schema.names)
     with refusing_faults(path, name):
-        return store.write(name, read_csv(store.spark, path, schema))
+        return store.write(name, read_csv(spark, path, schema))
 
 
 def load_seed(store: Store, name: str, path: str, schema: Schema) -> DataFrame:
-    """Replace a table by the content of CSV files. If they are refused, the former table stays."""
+    """Replace a table by CSV files, as `write_seed` reads them. If they are refused, the former table stays."""
     store.commit({name: write_seed(store, name, path, schema)})
     return store.read(name)

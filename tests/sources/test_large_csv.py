@@ -8,8 +8,8 @@ from tablewright.errors import DeclarationError, InputRefused
 from tablewright.jobs.exchange.inbound import load_order_export
 from tablewright.jobs.raw import SCHEMAS, RawTables
 from tablewright.sources.formats import FILE_OPTIONS
-from tablewright.sources.large_csv import POSITION, load_large_csv, write_delivery
-from tablewright.sources.seeds import read_csv
+from tablewright.sources.large_csv import POSITION, load_large_csv
+from tablewright.sources.seeds import load_seed, read_csv
 from tests.awkward import ODD_TEXTS
 from tests.support import bag, rows
 
@@ -120,6 +120,6 @@ def test_a_delivery_is_split_only_if_it_is_large_and_can_be(store, configure, tm
     text, expected = exported([*ODD_TEXTS[:-1], *DECOYS] * 20)
     file = tmp_path / f"delivery.csv{suffix}"
     file.write_bytes(gzip.compress(text.encode()) if suffix else text.encode())
-    loaded = store.read(write_delivery(store, "delivery", str(file), SCHEMA))
+    loaded = load_seed(store, "delivery", str(file), SCHEMA)
     assert rows(loaded) == bag(*[record[2:] for record in expected])
     assert (len(loaded.inputFiles()) > 4) == is_split

@@ -9,11 +9,17 @@ from tests.support import bag, rows
 SCHEMA = "id int, name string, price decimal(6,2)"
 
 
-@pytest.fixture
-def load(store, tmp_path):
+@pytest.fixture(params=["1m", "12"], ids=["whole", "split"])
+def load(request, store, tmp_path, configure):
+    """Loads a text as a seed, by one task and by tasks that each read a few bytes."""
+
     def load_text(text):
         (tmp_path / "seed.csv").write_bytes(text.encode())
-        return load_seed(store, "seed", str(tmp_path / "seed.csv"), SCHEMA)
+        configure({"spark.sql.files.maxPartitionBytes": request.param})
+        try:
+            return load_seed(store, "seed", str(tmp_path / "seed.csv"), SCHEMA)
+        finally:
+            configure({"spark.sql.files.maxPartitionBytes": "1m"})
 
     return load_text
 
