@@ -44,6 +44,9 @@ class Slices:
         self.is_cut = self._key_hash.isin(list(self._last_slices))
         self._bisection = _bisection([cut.position for cut in cuts], positions.schema)
 
+        # Give positions the very type of the cuts, nullable throughout, or each step would cast a new copy of them.
+        self._position = F.coalesce(self._position, F.from_json(F.lit(None).cast("string"), positions.schema))
+
     def number(self, df: DataFrame) -> DataFrame:
         """Add `SLICE`: null for an ordinary key, and in a cut one the number of cuts at or before the row."""
         df = df.withColumns({SLICE: F.when(self.is_cut, 0), "_position": self._position})
