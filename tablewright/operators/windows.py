@@ -7,13 +7,17 @@ over a one-row summary of each slice, and finally from both.
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tablewright.errors import DeclarationError
+from tablewright.frames import quoted
 from tablewright.functions.expressions import Expression, as_column, as_rows, named
 from tablewright.functions.numbers import exact_ratio
 from tablewright.operators.joins import enrich
+from tablewright.operators.ranks import rows_at
 from tablewright.operators.slices import SLICE, Slices
 from tablewright.session import materialize
 
@@ -256,39 +260,52 @@ def with_ntiles(
     unique and never null. A row is not ranked but compared with the few rows that open the buckets, so without
     `keys` the table is never shuffled. `df` is read several times.
     """
-    sort_keys = {f"_by_{column}": column for column in scores.values()}
-    per_score = [
-        {"_score": F.lit(score), **{key: F.when(F.lit(name == column), F.col(name)) for key, name in sort_keys.items()}}
-        for score, column in scores.items()
-    ]
-    stacked = df.select(*keys, row_id, as_rows(per_score))
-    slices = Slices(stacked, [*keys, "_score"], [*sort_keys, row_id])
-    openers = _bucket_openers(slices.number(stacked), slices, tiles, few_keys=not keys)
-
-    def position(column: str) -> Column:
-        return F.struct(F.col(column).alias("value"), F.col(row_id).alias("id"))
-
-    def listed(score: str) -> Column:
-        return F.collect_list(F.when(F.col("_score") == score, position(f"_by_{scores[score]}"))).alias(score)
+    if tiles < 1:
+        raise DeclarationError("percentile buckets need at least one bucket")
+    sort_keys = {column: f"_by{at}" for at, column in enumerate(dict.fromkeys(scores.values()))}
+    stacked = df.selectExpr("*", f"explode(sequence(0, {len(sort_keys) - 1})) AS _of").selectExpr(
+        *map(quoted, [*keys, row_id, "_of"]),
+        *[f"IF(_of = {at}, {quoted(column)}, NULL) AS {key}" for at, (column, key) in enumerate(sort_keys.items())],
+    )
 
-    def tile(score: str) -> Column:
-        firsts, own = F.col("_openers")[score], position(scores[score])
-        return F.size(F.filter(firsts, lambda opener: opener <= own)).alias(score)
+    def position(column: str) -> str:
+        return f"named_struct('value', {quoted(column)}, 'id', {quoted(row_id)})"
 
-    lists = F.struct(*map(listed, scores)).alias("_openers")
+    lists = [
+        f"sort_array(collect_list(IF(_of = {at}, {position(key)}, NULL))) AS {key}"
+        for at, key in enumerate(sort_keys.values())
+    ]
+    listed = F.expr(f"struct({', '.join(lists)}) AS _openers")
     if keys:
-        key = F.struct(*keys).alias("_key")
-        compared = enrich(df.select("*", key), openers.groupBy(key).agg(lists), "_key")
+        slices, key = Slices(stacked, [*keys, "_of"], [*sort_keys.values(), row_id]), F.struct(*keys).alias("_key")
+        openers = _bucket_openers(slices.number(stacked), slices, tiles)
+        rows = enrich(df.select("*", key), openers.groupBy(key).agg(listed), "_key")
     else:
-        compared = df.withColumn("_openers", openers.agg(lists).scalar())
-    return compared.select(*df.columns, *map(tile, scores))
-
-
-def _bucket_openers(rows: DataFrame, slices: Slices, tiles: int, few_keys: bool) -> DataFrame:
-    """The first row of each key's buckets. Counting the slices shows where they lie, and only those are sorted.
-
-    That is at most `tiles` slices of a key, so with `few_keys` they are picked by a broadcast.
-    """
+        openers = rows_at(stacked, ["_of", *sort_keys.values(), row_id], partial(_opening_ranks, len(sort_keys), tiles))
+        rows = df.withColumn("_openers", openers.agg(listed).scalar())
+
+    # The openers at or before a row are counted by bisection, a projection per step, which stays in generated code.
+    opened = dict.fromkeys(sort_keys, "1")
+    for stride in (2**bit for bit in reversed(range((tiles - 1).bit_length()))):
+        steps = []
+        for column, key in sort_keys.items():
+            is_reached = f"get(_openers.{key}, {opened[column]} + {stride - 1}) <= {position(column)}"
+            steps.append(f"{opened[column]} + IF({is_reached}, {stride}, 0) AS {key}_opened{stride}")
+            opened[column] = f"{key}_opened{stride}"
+        rows = rows.selectExpr("*", *steps)
+    results = [f"{opened[column]} AS {quoted(score)}" for score, column in scores.items()]
+    return rows.selectExpr(*map(quoted, df.columns), *results)
+
+
+def _opening_ranks(orders: int, tiles: int, stacked_rows: int) -> list[int]:
+    """The ranks at which buckets open when the same rows follow one another in so many orders."""
+    rows = stacked_rows // orders
+    opening = [1 + tile * (rows // tiles) + min(tile, rows % tiles) for tile in range(min(tiles, rows))]
+    return [order * rows + rank for order in range(orders) for rank in opening]
+
+
+def _bucket_openers(rows: DataFrame, slices: Slices, tiles: int) -> DataFrame:
+    """The first row of each key's buckets. Counting the slices shows where they lie, and only those are sorted."""
     across, grain = Window.partitionBy(*slices.keys).orderBy(SLICE), F.struct(*slices.grain).alias("_grain")
     sizes = rows.groupBy(*slices.grain).agg(F.count("*").alias("_size"))
     sizes = sizes.withColumns(
@@ -297,7 +314,7 @@ def _bucket_openers(rows: DataFrame, slices: Slices, tiles: int, few_keys: bool)
     opening = f"1 + tile * (_rows DIV {tiles}) + least(tile, _rows % {tiles}) - _passed"
     places = F.expr(f"filter(transform(sequence(0, {tiles - 1}), tile -> {opening}), at -> at BETWEEN 1 AND _size)")
     wanted = sizes.select(grain, places.alias("_places")).filter(F.size("_places") > 0)
-    picked = rows.select("*", grain).join(F.broadcast(wanted) if few_keys else wanted, "_grain")
+    picked = rows.select("*", grain).join(wanted, "_grain")
     place = F.row_number().over(Window.partitionBy("_grain").orderBy(*slices.order_by))
     return picked.withColumn("_place", place.cast("long")).filter("array_contains(_places, _place)")
 

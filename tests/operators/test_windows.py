@@ -7,12 +7,13 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tablewright.errors import DeclarationError
 from tablewright.frames import small_frame
 from tablewright.functions.numbers import exact_ratio
 from tablewright.operators import windows
 from tablewright.operators.slices import SLICE, Slices
 from tablewright.session import materialize
-from tests.support import bag, day, largest_task_share, rows
+from tests.support import bag, day, largest_task_share, physical_plan, rows
 
 ORDER = ["at", "id"]
 
@@ -59,6 +60,12 @@ def test_only_frequent_keys_are_cut_and_their_slices_follow_the_order(events):
     assert numbers == sorted(numbers) and len(set(numbers)) > 8
 
 
+def test_a_position_is_not_cast_again_at_each_step(spark):
+    df = spark.range(500).selectExpr("id", "struct(id % 7 AS part) AS at")
+    plan = physical_plan(Slices(df, [], ORDER).number(df))
+    assert "<= _position" in plan and "cast(_position" not in plan
+
+
 @pytest.mark.parametrize("keys", [[], ["key"]])
 def test_ntiles_equal_those_of_sql(events, keys):
     scores = {"by_time": "at", "by_value": "value"}
@@ -66,6 +73,24 @@ def test_ntiles_equal_those_of_sql(events, keys):
     assert rows(windows.with_ntiles(events, "id", scores, 5, keys)) == rows(events.withColumns(plain))
 
 
+def test_ntiles_of_awkward_values_and_names_stay_in_generated_code(spark):
+    df = spark.range(300).selectExpr(
+        "id",
+        "element_at(array(double('nan'), double('-inf'), NULL, 0.1D, 1e308D), int(id % 5 + 1)) AS `a.b`",
+        "concat(char(39), char(92), 'é', id % 7) AS `c d`",
+    )
+    scores = {"one": "a.b", "same column": "a.b", "other": "c d"}
+    plain = {name: F.ntile(7).over(Window.orderBy(f"`{column}`", "id")) for name, column in scores.items()}
+    scored = windows.with_ntiles(df, "id", scores, 7)
+    assert "lambdafunction" not in physical_plan(scored)
+    assert rows(scored, "id", *scores) == rows(df.withColumns(plain), "id", *scores)
+
+
+def test_ntiles_need_a_bucket(spark):
+    with pytest.raises(DeclarationError):
+        windows.with_ntiles(spark.range(3), "id", {"tile": "id"}, 0)
+
+
 def test_larger_buckets_come_first(spark):
     scored = windows.with_ntiles(spark.range(7).selectExpr("id", "0 AS value"), "id", {"tile": "value"}, 3)
     assert rows(scored, "id", "tile") == bag(*enumerate([1, 1, 1, 2, 2, 3, 3]))
