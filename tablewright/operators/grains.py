@@ -5,36 +5,58 @@ witnesses: pairs of rows that are equal in it. Such a pair is mostly equal in mo
 subset of those at once. The next sets to test are the smallest that no witness has ruled out, so most of the lattice
 is never tested. The search ends when all of those have passed on all rows; they are then exactly the minimal ones.
 
+Few sets need a shuffle of all rows. A set is first probed with a bounded number of rows, which finds witnesses against
+most sets but never passes one. For the others, all rows are searched for those that repeat in the set, or in a nearly
+unique part that several sets share. No other rows can be equal in a set with that part, so these settle all such sets.
+
 Rows stay in Spark. The driver sees only sets of columns.
 """
 
-from collections.abc import Sequence
-from itertools import count
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
+from itertools import combinations, count
+from math import ceil
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablewright.errors import DeclarationError
-from tablewright.frames import quoted
+from tablewright.frames import quoted, union_all
 from tablewright.functions.expressions import any_of, constant
 from tablewright.functions.keys import short_bytes
+from tablewright.operators.joins import enrich
 from tablewright.session import materialize, materialized
 from tablewright.sources.formats import MICROSECOND_TIMES
 
 Columns = frozenset[int]
 
 _WITNESSES_PER_SET = 256
+_PROBE_ROWS = 8192
+# So few rows are tested whole at once, which is cheaper than the further passes of probing them.
+_FEW_ROWS = 250_000
+# The least share of distinct values among the rows.
+_NEARLY_UNIQUE = 0.97
+_MOST_BROADCAST_KEYS = 1_000_000
 _CHOSEN = "chosen: array<boolean>"
 
 
+class _Pool(NamedTuple):
+    """Rows that include every two that are equal in some set. A test takes one in `stride` of them."""
+
+    rows: DataFrame
+    stride: int
+
+
 def minimal_grains(df: DataFrame, sets_per_pass: int = 64) -> DataFrame:
     """One row per minimal `grain`, as a sorted array of column names, among the table's distinct rows.
 
     `row_count` is the number of those rows, and `null_key_rows` that of the ones with a null in the grain. Null
     equals null, and text is compared byte for byte. A table of fewer than two distinct rows has no grain.
 
-    A pass shuffles one hash per row and set, so `sets_per_pass` bounds its disk use. It has no bearing on the result.
+    A pass shuffles at most one hash per row and set, so `sets_per_pass` bounds its disk use. It has no bearing on the
+    result.
     """
     if not df.columns or sets_per_pass < 1:
         raise DeclarationError("a search for grains needs a column, and room for one set in a pass")
@@ -75,29 +97,119 @@ def _comparable(field: T.StructField) -> Column:
 
 
 def _search(rows: DataFrame, values: Sequence[str], sets_per_pass: int) -> set[Columns]:
-    candidates, passed = {frozenset([at]) for at in range(len(values))}, set()
-    for pass_no in count():
-        waiting = sorted(candidates - passed, key=lambda columns: (len(columns), sorted(columns)))[:sets_per_pass]
-        if not waiting:
-            return passed
-        witnessed = _witnessed(rows, values, waiting, seed=pass_no)
-        passed |= {columns for number, columns in enumerate(waiting) if number not in witnessed}
-        for equal in sorted(set().union(*witnessed.values()), key=len, reverse=True):
-            candidates = without_subsets(candidates, equal, len(values))
-
-
-def _witnessed(rows: DataFrame, values: Sequence[str], sets: Sequence[Columns], seed: int) -> dict[int, set[Columns]]:
+    candidates, probed, passed = {frozenset([at]) for at in range(len(values))}, set(), set()
+    whole = _pool(rows, rows.count())
+    pools = {frozenset(): whole}
+
+    def pool_of(columns: Columns) -> _Pool:
+        return min((pool for part, pool in reversed(pools.items()) if part <= columns), key=lambda pool: pool.stride)
+
+    with ExitStack() as stored:
+        for pass_no in count():
+            unprobed = candidates - probed
+            waiting = _smallest_first(unprobed or candidates - passed)[:sets_per_pass]
+            if not waiting:
+                return passed
+            costly = [] if unprobed else [columns for columns in waiting if pool_of(columns) is whole]
+            if costly:
+                for parts in _covering_parts(whole, values, costly, sets_per_pass):
+                    pools |= dict.fromkeys(parts, stored.enter_context(_repeating(whole, values, parts)))
+                    probed -= {columns for columns in candidates - passed if any(part <= columns for part in parts)}
+                continue
+            sets = {columns: pool_of(columns) if unprobed else _Pool(pool_of(columns).rows, 1) for columns in waiting}
+            witnessed = _witnessed(rows, values, sets, seed=pass_no)
+            unrefuted = {columns for number, columns in enumerate(sets) if number not in witnessed}
+            probed |= unrefuted
+            passed |= {columns for columns in unrefuted if sets[columns].stride == 1}
+            for equal in sorted(set().union(*witnessed.values()), key=len, reverse=True):
+                candidates = without_subsets(candidates, equal, len(values))
+
+
+def _smallest_first(sets: Iterable[Columns]) -> list[Columns]:
+    return sorted(sets, key=lambda columns: (len(columns), sorted(columns)))
+
+
+def _pool(rows: DataFrame, size: int) -> _Pool:
+    """At most `size` rows, with the stride of a probe."""
+    return _Pool(rows, ceil(size / _PROBE_ROWS) if size > _FEW_ROWS else 1)
+
+
+def _covering_parts(whole: _Pool, values: Sequence[str], sets: list[Columns], most: int) -> Iterator[list[Columns]]:
+    """Each nearly unique part that several of the sets share, alone, and then the sets without one, together."""
+
+    def sharing(part: Columns) -> int:
+        return sum(part <= columns for columns in sets)
+
+    shared = {one & other for one, other in combinations(sets, 2) if one & other}
+    shared |= {frozenset([at]) for part in shared for at in part}
+    for part in _nearly_unique(whole, values, sorted(_smallest_first(shared), key=sharing, reverse=True)[:most]):
+        if sharing(part) > 1:
+            yield [part]
+            sets = [columns for columns in sets if not part <= columns]
+    if sets:
+        yield sets
+
+
+def _nearly_unique(whole: _Pool, values: Sequence[str], parts: Sequence[Columns]) -> list[Columns]:
+    """The parts in which few rows repeat, judged by a share of their values. A wrong estimate only costs time."""
+    if not parts:
+        return []
+    stride = ceil(whole.stride / 4)
+    drawn = _hashed(values, dict.fromkeys(parts, whole), seed=-1).filter(f"half1 % {stride} = 0")
+    distinct = drawn.groupBy("set_no").agg(F.count_distinct("half1").alias("drawn"))
+    enough = distinct.filter(F.col("drawn") * stride >= _NEARLY_UNIQUE * whole.rows.count())
+    return [parts[number] for number, _ in sorted(enough.collect())]
+
+
+@contextmanager
+def _repeating(whole: _Pool, values: Sequence[str], parts: Sequence[Columns]) -> Iterator[_Pool]:
+    """The rows that equal another in any of these parts. A collision of hashes only adds rows."""
+    hashed = _hashed(values, dict.fromkeys(parts, whole), seed=-1)
+    with materialized(hashed.groupBy("half1").count().filter("count > 1")) as repeated:
+        size = repeated.agg(F.sum("count")).first()[0] or 0
+
+        def among(df: DataFrame, keys: DataFrame) -> DataFrame:
+            return enrich(df, F.broadcast(keys) if size <= _MOST_BROADCAST_KEYS else keys, keys.columns, how="semi")
+
+        if not size:
+            yield _pool(whole.rows.limit(0), size)
+            return
+        with materialized(among(whole.rows, among(hashed, repeated.select("half1")).select("row"))) as repeating:
+            yield _pool(repeating, size)
+
+
+def _hashed(values: Sequence[str], sets: Mapping[Columns, _Pool], seed: int) -> DataFrame:
+    """Each `row` of each set's pool, with the `set_no`, the `stride` and the two halves of its hash in that set.
+
+    A value is hashed once, together with its column's place, and a set's hash combines those of its columns.
+    """
+    cells = [
+        f"xxhash64({seed}, {half}, {at}, {name}) AS h{half}_{at}" for half in (0, 1) for at, name in enumerate(values)
+    ]
+
+    def in_pool(pool: _Pool) -> DataFrame:
+        own = {number: sorted(columns) for number, columns in enumerate(sets) if sets[columns] == pool}
+        first, second = (
+            ", ".join(" ^ ".join(f"h{half}_{at}" for at in columns) for columns in own.values()) for half in (0, 1)
+        )
+        per_set = pool.rows.selectExpr("row", *cells).selectExpr("*", f"posexplode(array({second})) AS (place, half1)")
+        set_no = f"array({', '.join(map(str, own))})[place] AS set_no"
+        return per_set.selectExpr("row", set_no, f"{pool.stride}L AS stride", f"array({first})[place] AS half0", "half1")
+
+    return union_all(map(in_pool, dict.fromkeys(sets.values())))
+
+
+def _witnessed(
+    rows: DataFrame, values: Sequence[str], sets: Mapping[Columns, _Pool], seed: int
+) -> dict[int, set[Columns]]:
     """For each set on which two rows share a hash, by its number: the columns in which some such pairs are equal.
 
-    Equal values have equal hashes, so a set that is absent identifies a row. Witnesses are compared by their values,
-    so a chance collision rules nothing out, and its set is tested again under another seed.
+    Equal values have equal hashes, so a set that is absent at a stride of 1 identifies a row. Witnesses are compared
+    by their values, so a chance collision rules nothing out, and its set is tested again under another seed.
     """
-    listed = [{"set_no": number, "chosen": _flags(columns, values)} for number, columns in enumerate(sets)]
-    per_set = rows.select("*", F.inline(constant(listed, f"array<struct<set_no: int, {_CHOSEN}>>")))
-    # A hash skips nulls, so it is also told where they are.
-    parts = [f"IF(chosen[{at}], {part}, NULL)" for at, name in enumerate(values) for part in (name, f"isnull({name})")]
-    halves = [F.expr(f"xxhash64({seed}, {half}, {', '.join(parts)}) AS half{half}") for half in range(2)]
-    groups = per_set.groupBy("set_no", *halves).agg(F.min("row").alias("one"), F.max("row").alias("other"))
+    # Drawing by value keeps both rows of a pair, and drawing by row meets the few values that most rows hold.
+    drawn = _hashed(values, sets, seed).filter(f"xxhash64({seed}, row) % stride = 0 OR half1 % stride = 0")
+    groups = drawn.groupBy("set_no", "half0", "half1").agg(F.min("row").alias("one"), F.max("row").alias("other"))
 
     lots = groups.filter("one < other").groupBy("set_no", F.pmod("half0", F.lit(_WITNESSES_PER_SET)).alias("lot"))
     pairs = lots.agg(F.min("one").alias("one"), F.min_by("other", "one").alias("other"))

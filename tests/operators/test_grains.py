@@ -10,7 +10,7 @@ from tablewright.frames import small_frame
 from tablewright.jobs.profiles.keys import FEEDS, grain_discovery
 from tablewright.operators import grains
 from tablewright.operators.grains import minimal_grains, without_subsets
-from tests.support import bag, rows
+from tests.support import bag, rows, rows_grouped
 
 
 def minimal_sets(width, qualifies):
@@ -71,6 +71,29 @@ def test_one_pair_among_many_rows_spoils_a_key(spark):
     assert discovered(table) == bag(("nearly,side", 50_000, 0))
 
 
+def test_many_grains_do_not_each_cost_a_shuffle_of_all_rows(spark):
+    others = [f"id % {modulus} AS by{modulus}" for modulus in range(2, 10)]
+    table = spark.range(300_000).selectExpr("greatest(id, 1) AS stamp", *others)
+    with rows_grouped(table) as grouped:
+        assert discovered(table) == bag(*[(f"by{modulus},stamp", 300_000, 0) for modulus in range(2, 10)])
+    assert sum(grouped) < 5 * 300_000
+
+
+@pytest.mark.parametrize(("probe_rows", "nearly_unique", "broadcast_keys"), [(4, 0, 0), (60, 0.9, 1000)])
+def test_probes_and_pools_of_repeating_rows_change_no_grain(
+    spark, monkeypatch, probe_rows, nearly_unique, broadcast_keys
+):
+    monkeypatch.setattr(grains, "_FEW_ROWS", 0)
+    monkeypatch.setattr(grains, "_PROBE_ROWS", probe_rows)
+    monkeypatch.setattr(grains, "_NEARLY_UNIQUE", nearly_unique)
+    monkeypatch.setattr(grains, "_MOST_BROADCAST_KEYS", broadcast_keys)
+    draw = random.Random(probe_rows)
+    pools = [range(9000), [None, *range(900)], [None, "", " ", "a", "A"], range(40), [None, 0, 1]]
+    records = [tuple(map(draw.choice, pools)) for _ in range(400)] * 2
+    table = small_frame(spark, records, "stamp int, place int, text string, stride long, half1 int")
+    assert discovered(table) == bag(*by_brute_force(table.columns, records))
+
+
 def test_nulls_that_change_places_and_nested_values_tell_rows_apart(spark):
     assert discovered(small_frame(spark, product([None, 1], repeat=2), "a int, b int")) == bag(("a,b", 4, 3))
     nested = small_frame(spark, [([1, None], 0.0), ([None, 1], -0.0), (None, 1.0)], "list array<int>, zero double")

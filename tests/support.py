@@ -55,6 +55,19 @@ def largest_task_share(df: DataFrame) -> float:
     return max(tasks.values()) / tasks.total()
 
 
+@contextmanager
+def rows_grouped(like: DataFrame) -> Iterator[list[int]]:
+    """Note how many rows enter each grouping that the enclosed code builds, as a measure of what it shuffles."""
+    counts, group_by = [], type(like).groupBy
+
+    def counting(df: DataFrame, *keys):
+        counts.append(df.count())
+        return group_by(df, *keys)
+
+    with mock.patch.object(type(like), "groupBy", counting):
+        yield counts
+
+
 class Crash(Exception):
     """Stands for the death of the process."""
 
