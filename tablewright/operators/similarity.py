@@ -5,11 +5,14 @@ they share comes early in both: it is enough to list each set under its first fe
 listed together. That is the prefix filter. A very common token comes last, and so lists next to nothing.
 
 In a large table even rare tokens list many sets. A list whose pairs would cost more than splitting it is therefore
-split by the second token that two sets share, which comes early for the same reason, and so on. A list that stays
-long is compared in tiles of bounded size. So no link is lost, and no task's work grows with the table.
+split by the second token that two sets share, which comes early for the same reason, and so on. Each split
+multiplies the entries, so a list that fits a task is shuffled once, with its sets, and is split and compared there.
+Only an oversized list is split by further shuffles, and compared in tiles of bounded size if it stays long. So no
+link is lost, and what a task holds at a time does not grow with the table.
 """
 
 from fractions import Fraction
+from functools import partial
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -18,16 +21,23 @@ from pyspark.sql import functions as F
 from tablewright.errors import DeclarationError
 from tablewright.frames import union_all
 from tablewright.operators.joins import enrich
+from tablewright.operators.python_models import arrow_model
+from tablewright.operators.set_lists import Rules, pairs_in_lists
 from tablewright.session import materialize
 
 # Listing a set once more costs about as much as ruling out this many pairs.
 _PAIRS_PER_ENTRY = 128
 _MOST_SPLITS = 5
 _TILE_SIDE = 4096
+# The same cost inside a task, where nothing is shuffled.
+_PAIRS_PER_HELD_ENTRY = 16
+# A set travels whole to each of its lists, which costs the square of its size. Larger sets travel as digests.
+_LARGEST_HELD_SET = 128
 
 # An entry lists a set under a `signature`: a size class and the tokens taken as shared, the last at place `at`.
 # Passing over its other tokens before that leaves at most `reach` to share. `mask0` and `mask1` digest all tokens.
 _SET = ["id", "size", "mask0", "mask1"]
+_IN_ORDER = ["least(one, other) AS one", "greatest(one, other) AS other"]
 
 
 def similar_pairs(sets: DataFrame, threshold: float, *, spanning: bool = False) -> DataFrame:
@@ -43,9 +53,33 @@ def similar_pairs(sets: DataFrame, threshold: float, *, spanning: bool = False)
     sets = materialize(sets.selectExpr("id", "array_distinct(array_compact(tokens)) AS tokens"))
     ordered = materialize(_rarest_first(sets))
 
-    listed, candidates, splitting = [], [], _in_size_classes(ordered, ratio)
+    entries = _extended(_in_size_classes(ordered, ratio), ratio)
+    lists = entries.groupBy("signature").agg(F.sum("size").alias("tokens"), F.max("size").alias("largest"))
+    too_large = f"tokens > {_TILE_SIDE**2 // 2} OR largest > {_LARGEST_HELD_SET}"
+    oversized = materialize(lists.filter(too_large).select("signature"))
+
+    held = enrich(entries.filter(f"size <= {_LARGEST_HELD_SET}"), oversized, "signature", how="left_anti")
+    pairs = materialize(_pairs_within_tasks(held, ratio, spanning))
+    if not oversized.isEmpty():
+        rest = enrich(entries.drop("ranks"), oversized, "signature", how="left_semi")
+        pairs = pairs.unionByName(_pairs_across_tasks(rest, ordered.select("id", "ranks"), ratio, spanning))
+    return pairs.distinct()
+
+
+def _pairs_within_tasks(entries: DataFrame, ratio: Fraction, spanning: bool) -> DataFrame:
+    """The similar pairs of lists that each fit a task."""
+    lists = entries.select("signature", "id", "at", "at_home", "ranks").repartition("signature")
+    lists = lists.sortWithinPartitions("signature").withColumn("lot", F.xxhash64("id"))
+    search = partial(pairs_in_lists, Rules(ratio, spanning, _PAIRS_PER_HELD_ENTRY, _MOST_SPLITS))
+    schema = entries.selectExpr("id AS one", "id AS other", "0D AS similarity").schema.toNullable()
+    return arrow_model(lists, search, schema).selectExpr(*_IN_ORDER, "similarity")
+
+
+def _pairs_across_tasks(entries: DataFrame, sets: DataFrame, ratio: Fraction, spanning: bool) -> DataFrame:
+    """The similar pairs of lists of any size."""
+    listed, candidates = [], []
     for shared in count(1):
-        entries = materialize(_with_list_sizes(_extended(splitting, ratio), ratio, shared))
+        entries = materialize(_with_list_sizes(entries, ratio, shared))
         listed.append(entries.filter("NOT crowded"))
         if not entries.filter("crowded").count():
             break
@@ -53,10 +87,9 @@ def similar_pairs(sets: DataFrame, threshold: float, *, spanning: bool = False)
         if spanning:
             splitting = materialize(_with_similarity(splitting, sets, ratio, "id", "leader", verdict="follows"))
             candidates.append(splitting.filter("follows AND id != leader").selectExpr("id AS one", "leader AS other"))
-        splitting = enrich(splitting, ordered.select("id", "hashes"), "id")
+        entries = _extended(enrich(splitting, sets, "id"), ratio).drop("ranks")
 
-    pairs = union_all([*candidates, _close_in_tiles(union_all(listed), ratio)])
-    pairs = pairs.selectExpr("least(one, other) AS one", "greatest(one, other) AS other").distinct()
+    pairs = union_all([*candidates, _close_in_tiles(union_all(listed), ratio)]).selectExpr(*_IN_ORDER).distinct()
     return _with_similarity(pairs, sets, ratio, "one", "other", verdict="similar").filter("similar").drop("similar")
 
 
@@ -66,12 +99,14 @@ def _at_least(share: Fraction, of: str) -> str:
 
 
 def _rarest_first(sets: DataFrame) -> DataFrame:
-    """Each set's token `hashes` in the common order. A collision of hashes only adds candidates."""
-    tokens = sets.selectExpr("id", "explode(tokens) AS token").selectExpr("id", "xxhash64(token) AS hash")
-    counted = enrich(tokens, tokens.groupBy("hash").count(), "hash")
+    """Each set's tokens as their ascending `ranks` in the common order. No two tokens share a rank."""
+    tokens = sets.selectExpr("id", "explode(tokens) AS token")
+    counted = tokens.groupBy("token").count().orderBy("count", "token")
+    ranks = materialize(counted.select("token", F.monotonically_increasing_id().alias("rank")))
+    ranked = enrich(tokens, ranks, "token").withColumn("hash", F.xxhash64("rank"))
     masks = [f"bit_xor(shiftleft(bigint(bit_get(hash, 6) = {half}), int(hash & 63))) AS mask{half}" for half in (0, 1)]
-    in_order = "sort_array(collect_list(struct(count, hash))).hash AS hashes"
-    return counted.groupBy("id").agg(*map(F.expr, ["int(count(*)) AS size", *masks, in_order]))
+    in_order = "sort_array(collect_list(rank)) AS ranks"
+    return ranked.groupBy("id").agg(*map(F.expr, ["int(count(*)) AS size", *masks, in_order]))
 
 
 def _in_size_classes(ordered: DataFrame, ratio: Fraction) -> DataFrame:
@@ -84,10 +119,10 @@ def _in_size_classes(ordered: DataFrame, ratio: Fraction) -> DataFrame:
 def _extended(entries: DataFrame, ratio: Fraction) -> DataFrame:
     """Each entry once for every token that may be the next shared one. A set `is_host` to those at least as large."""
     spare = f"int(reach - {_at_least(ratio, 'size')})"
-    nexts = entries.selectExpr("*", f"posexplode(slice(hashes, at + 2, {spare} + 1)) AS (passed, hash)")
-    place = ["xxhash64(signature, hash) AS signature", "at + 1 + passed AS at", "reach - passed AS reach"]
+    nexts = entries.selectExpr("*", f"posexplode(slice(ranks, at + 2, {spare} + 1)) AS (passed, rank)")
+    place = ["xxhash64(signature, rank) AS signature", "at + 1 + passed AS at", "reach - passed AS reach"]
     is_host = f"at_home AND reach >= {_at_least(2 * ratio / (1 + ratio), 'size')} AS is_host"
-    return nexts.selectExpr(*_SET, *place, "at_home", "follows").selectExpr("*", is_host)
+    return nexts.selectExpr(*_SET, "ranks", *place, "at_home", "follows").selectExpr("*", is_host)
 
 
 def _with_list_sizes(entries: DataFrame, ratio: Fraction, shared: int) -> DataFrame:

@@ -10,11 +10,11 @@ from tablewright.frames import small_frame
 from tablewright.functions.text import character_runs, simplified
 from tablewright.jobs.products import master
 from tablewright.jobs.raw import RawTables
-from tablewright.operators import similarity
+from tablewright.operators import set_lists, similarity
 from tablewright.operators.components import least_reachable
 from tablewright.operators.entities import with_entity_id
 from tablewright.operators.similarity import similar_pairs
-from tests.support import bag, rows
+from tests.support import bag, rows, rows_grouped
 
 
 def varied_sets(seed):
@@ -80,6 +80,37 @@ def test_a_third_of_all_sets_being_nearly_equal_costs_links_in_proportion(spark)
     assert rows(least_reachable(links.drop("similarity"))) == bag(*[(node, 0) for node in range(3, 9000, 3)])
 
 
+@pytest.mark.parametrize("threshold", [0.6, 0.75, 1])
+def test_lists_split_inside_a_task_lose_no_pair_and_no_group(spark, configure, monkeypatch, threshold):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 50})
+    monkeypatch.setattr(similarity, "_PAIRS_PER_HELD_ENTRY", 0)
+    monkeypatch.setattr(set_lists, "_CHUNK", 500)
+    sets = {number: tokens for number, tokens in varied_sets(7).items() if len(tokens) < 100}
+    table, expected = table_of(spark, sets), bag(*all_pairs(sets, threshold))
+    assert rows(similar_pairs(table, threshold)) == expected
+    links = rows(similar_pairs(table, threshold, spanning=True))
+    assert links <= expected
+    assert roots_of(links) == roots_of(expected)
+
+
+def test_lists_that_fit_a_task_and_lists_that_do_not_give_each_pair_once(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "_TILE_SIDE", 16)
+    sets = {f"set{number + 500}": tokens for number, tokens in varied_sets(8).items()}
+    records = [(name, list(map(str, tokens))) for name, tokens in sets.items()]
+    table = small_frame(spark, records, "id string, tokens array<string>")
+    assert rows(similar_pairs(table, 0.75)) == bag(*all_pairs(sets, 0.75))
+
+
+def test_more_sets_over_the_same_few_tokens_are_shuffled_in_proportion(spark):
+    def grouped_per_set(count):
+        table = spark.range(count).selectExpr("id", "transform(sequence(1, 20), n -> pmod(hash(id, n), 80)) AS tokens")
+        with rows_grouped(table) as grouped:
+            similar_pairs(table, 0.75, spanning=True).count()
+        return sum(grouped) / count
+
+    assert grouped_per_set(20_000) < 1.05 * grouped_per_set(1000)
+
+
 def test_texts_are_simplified_and_cut_by_code_point(spark):
     texts = small_frame(spark, [("A-b É📦\n",), ("ab",), (None,)], "text string")
     found = texts.select(character_runs(simplified("text"), 3)).collect()
