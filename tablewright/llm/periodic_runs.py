@@ -77,8 +77,10 @@ def _basic_factors(symbols: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray
 
         # Steps of up to the length itself were already proposed at a shorter one.
         steps = np.where(keys[1:] == keys[:-1], np.diff(occurrences), 0)
-        heads = run_starts(steps)
-        heads = heads[(steps[heads] > (length if length > 1 else 0)) & (steps[heads] <= 2 * length)]
+        links = np.flatnonzero((steps > (length if length > 1 else 0)) & (steps <= 2 * length))
+        # A factor can keep its step from one loop into the next, so a progression restarts where other words change.
+        same_lead = _same_factor(names, occurrences[links] - length, occurrences[links + 1] - length)
+        heads = links[(links == 0) | (steps[links] != steps[links - 1]) | ~same_lead]
         yield names, occurrences[heads], steps[heads]
 
         halves = names[positions], names[positions + length]

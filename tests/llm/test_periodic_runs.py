@@ -55,6 +55,14 @@ def test_loops_inside_loops_equal_trying_every_period(symbols, min_repeats, min_
     assert found.tolist() == every_run(symbols, min_repeats, min_words)
 
 
+def test_a_loop_is_found_right_after_another_that_shares_its_period_and_most_words():
+    assert find_runs(np.array([1, 2, 0, 2] * 2 + [1, 2, 2, 2] * 4), 4, 6).tolist() == [[7, 4, 17]]
+    for period in range(1, 6):
+        for before, unit in product(product((0, 1), repeat=period), repeat=2):
+            symbols = before * 4 + unit * 4
+            assert find_runs(np.array(symbols), 4, 6).tolist() == every_run(symbols)
+
+
 def test_every_short_period_of_two_symbols_is_proposed_with_no_word_to_spare():
     for unit in (unit for period in range(1, 10) for unit in product((0, 1), repeat=period)):
         assert find_runs(np.array(unit * 3), 3, 1).tolist() == every_run(unit * 3, 3, 1)
